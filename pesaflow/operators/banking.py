@@ -142,3 +142,63 @@ def bank_sector_kpis(returns: DataFrame) -> DataFrame:
         "bank_id", "bank_name", "tier", "year", *[F.col(k).cast(MONEY).alias(k) for k in kpis],
         pct("profit_after_tax", "total_assets").alias("roa"),
         pct("gross_loans", "customer_deposits").alias("loan_to_deposit"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+_PIVOT_SQL = """
+WITH p AS (
+  SELECT bank_id, year,
+    max(value) FILTER (WHERE metric = 'profit_after_tax') AS profit_after_tax,
+    max(value) FILTER (WHERE metric = 'total_assets') AS total_assets,
+    max(value) FILTER (WHERE metric = 'shareholders_equity') AS shareholders_equity,
+    max(value) FILTER (WHERE metric = 'net_interest_income') AS net_interest_income,
+    max(value) FILTER (WHERE metric = 'non_interest_income') AS non_interest_income,
+    max(value) FILTER (WHERE metric = 'operating_expenses') AS operating_expenses,
+    max(value) FILTER (WHERE metric = 'npl_ratio_pct') AS npl_ratio_pct,
+    max(value) FILTER (WHERE metric = 'non_performing_loans') AS non_performing_loans,
+    max(value) FILTER (WHERE metric = 'gross_loans') AS gross_loans,
+    max(value) FILTER (WHERE metric = 'total_capital') AS total_capital,
+    max(value) FILTER (WHERE metric = 'risk_weighted_assets') AS risk_weighted_assets
+  FROM bank_returns GROUP BY bank_id, year)
+"""
+
+LATEST_RETURNS_SQL = """
+SELECT bank_id, year, metric, bank_name, tier, value, reported_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY bank_id, year, metric ORDER BY reported_date DESC) AS rn
+  FROM bank_returns) WHERE rn = 1
+"""
+
+ASSET_QUALITY_SQL = _PIVOT_SQL + """
+SELECT bank_id, year, non_performing_loans, gross_loans,
+  CASE WHEN gross_loans <> 0 THEN non_performing_loans::DOUBLE / gross_loans::DOUBLE * 100 END AS npl_pct
+FROM p
+"""
+
+CAPITAL_ADEQUACY_SQL = _PIVOT_SQL + """
+SELECT bank_id, year, total_capital, risk_weighted_assets,
+  CASE WHEN risk_weighted_assets <> 0 THEN total_capital::DOUBLE / risk_weighted_assets::DOUBLE * 100 END AS capital_pct,
+  14.5::DOUBLE AS minimum,
+  CASE WHEN risk_weighted_assets <> 0 THEN total_capital::DOUBLE / risk_weighted_assets::DOUBLE * 100 >= 14.5 END
+    AS meets_minimum
+FROM p
+"""
+
+BANK_RATIOS_SQL = _PIVOT_SQL + """
+SELECT bank_id, year,
+  CASE WHEN total_assets <> 0 THEN profit_after_tax::DOUBLE / total_assets::DOUBLE * 100 END AS roa,
+  CASE WHEN shareholders_equity <> 0 THEN profit_after_tax::DOUBLE / shareholders_equity::DOUBLE * 100 END AS roe,
+  CASE WHEN total_assets <> 0 THEN net_interest_income::DOUBLE / total_assets::DOUBLE * 100 END AS nim,
+  CASE WHEN net_interest_income <> 0 THEN operating_expenses::DOUBLE / net_interest_income::DOUBLE * 100 END
+    AS cost_to_income,
+  npl_ratio_pct::DOUBLE / 100 * total_assets::DOUBLE AS npl_amount
+FROM p
+"""
+
+PROFITABILITY_SQL = _PIVOT_SQL + """
+SELECT year, sum(profit_after_tax) AS profit_after_tax, sum(total_assets) AS total_assets,
+  sum(shareholders_equity) AS shareholders_equity,
+  CASE WHEN sum(total_assets) <> 0 THEN sum(profit_after_tax)::DOUBLE / sum(total_assets)::DOUBLE * 100 END AS roa,
+  CASE WHEN sum(shareholders_equity) <> 0 THEN sum(profit_after_tax)::DOUBLE / sum(shareholders_equity)::DOUBLE * 100
+  END AS roe
+FROM p GROUP BY year
+"""

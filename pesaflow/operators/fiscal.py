@@ -107,3 +107,46 @@ def origin_risk_matrix(customs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("declarations"), F.avg("risk_score").alias("mean_risk"))
 
 
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+_LATEST_TAX_SQL = """
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (
+  PARTITION BY tax_head, year, month ORDER BY reported_date DESC) AS rn FROM tax_collections) WHERE rn = 1)
+"""
+
+REVENUE_BY_TAX_HEAD_SQL = _LATEST_TAX_SQL + """
+SELECT tax_head, year, sum(actual_m_kes) AS actual, sum(target_m_kes) AS target,
+  CASE WHEN sum(target_m_kes) <> 0 THEN sum(actual_m_kes)::DOUBLE / sum(target_m_kes)::DOUBLE * 100 END
+    AS collection_pct
+FROM t GROUP BY tax_head, year
+"""
+
+TARGET_VS_ACTUAL_SQL = _LATEST_TAX_SQL + """
+SELECT year, month, sum(actual_m_kes) AS actual, sum(target_m_kes) AS target,
+  sum(actual_m_kes) - sum(target_m_kes) AS gap,
+  CASE WHEN sum(target_m_kes) <> 0 THEN sum(actual_m_kes)::DOUBLE / sum(target_m_kes)::DOUBLE * 100 END
+    AS collection_pct
+FROM t GROUP BY year, month
+"""
+
+_DECLARATIONS_SQL = """
+WITH d AS (
+  SELECT * REPLACE (
+    CASE WHEN length(replace(replace(hs_code, '.', ''), ' ', '')) >= 6
+      THEN substr(replace(replace(hs_code, '.', ''), ' ', ''), 1, 6)
+      ELSE lpad(replace(replace(hs_code, '.', ''), ' ', ''), 6, '0') END AS hs_code)
+  FROM (SELECT DISTINCT ON (declaration_id) * FROM customs_declarations))
+"""
+
+DUTY_COLLECTION_SQL = _DECLARATIONS_SQL + """
+SELECT hs_code, commodity, origin_country, year(declared_on) AS year, count(*) AS declarations,
+  sum(coalesce(weight_kg, 0)) / 1000.0 AS volume_tons, sum(declared_value_kes)::DOUBLE / 1e6 AS value_m_kes,
+  sum(duty_kes)::DOUBLE / 1e6 AS duty_m_kes, avg(risk_score) AS mean_risk
+FROM d GROUP BY hs_code, commodity, origin_country, year(declared_on)
+"""
+
+ORIGIN_RISK_MATRIX_SQL = """
+SELECT origin_country, commodity, count(*) AS declarations, avg(risk_score) AS mean_risk
+FROM (SELECT DISTINCT ON (declaration_id) * FROM customs_declarations) GROUP BY origin_country, commodity
+"""

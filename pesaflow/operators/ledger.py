@@ -159,3 +159,17 @@ def cashflow_credit_score(ledger: DataFrame) -> DataFrame:
                         .when(s > 400, "Fair").otherwise("Poor"))
             .select("account_id", "stability", "surplus", F.col("debts").cast("bigint").alias("debts"),
                     "score", "rating"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+STRUCTURING_COUNT_RULE_SQL = """
+SELECT account_id, count(*) AS deposits_in_band, sum(amount) AS total_in_band, min(booked_at) AS first_at,
+  max(booked_at) AS last_at, 'High' AS severity
+FROM bank_ledger WHERE txn_type = 'deposit' AND amount >= 900000 AND amount < 1000000
+GROUP BY account_id HAVING count(*) >= 3
+"""
+
+PEP_HIGH_VALUE_RULE_SQL = """
+SELECT entry_id, account_id, booked_at, txn_type, amount, 'Medium' AS severity
+FROM bank_ledger WHERE coalesce(is_pep, false) AND abs(amount) > 500000
+"""

@@ -55,3 +55,34 @@ def vintage_performance(loan_book: DataFrame) -> DataFrame:
     return per.select("product", "cohort_month", "max_offset", "disbursed",
                       pct("_peak_npl", "disbursed").alias("peak_default_pct"),
                       "disbursed_sum", "active_loans_sum")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+_OBSERVATIONS_SQL = """
+WITH o AS (SELECT DISTINCT ON (product, cohort_month, month_offset) * FROM loan_book)
+"""
+
+VINTAGE_CURVES_SQL = _OBSERVATIONS_SQL + """
+SELECT product, cohort_month, month_offset, observation_month,
+  CASE WHEN amount_disbursed_m_kes <> 0 THEN amount_repaid_m_kes::DOUBLE / amount_disbursed_m_kes::DOUBLE * 100 END
+    AS repayment_pct,
+  CASE WHEN amount_disbursed_m_kes <> 0 THEN npl_amount_m_kes::DOUBLE / amount_disbursed_m_kes::DOUBLE * 100 END
+    AS default_pct
+FROM o
+"""
+
+COLLECTION_EFFICIENCY_SQL = _OBSERVATIONS_SQL + """
+SELECT product, cohort_month, observation_month, sum(amount_disbursed_m_kes) AS disbursed,
+  sum(amount_repaid_m_kes) AS repaid,
+  CASE WHEN sum(amount_disbursed_m_kes) <> 0
+    THEN sum(amount_repaid_m_kes)::DOUBLE / sum(amount_disbursed_m_kes)::DOUBLE * 100 END AS efficiency_pct
+FROM o GROUP BY product, cohort_month, observation_month
+"""
+
+VINTAGE_PERFORMANCE_SQL = _OBSERVATIONS_SQL + """
+SELECT product, cohort_month, max(month_offset) AS max_offset, max(amount_disbursed_m_kes) AS disbursed,
+  CASE WHEN max(amount_disbursed_m_kes) <> 0
+    THEN max(npl_amount_m_kes)::DOUBLE / max(amount_disbursed_m_kes)::DOUBLE * 100 END AS peak_default_pct,
+  sum(amount_disbursed_m_kes) AS disbursed_sum, sum(active_loans_count) AS active_loans_sum
+FROM o GROUP BY product, cohort_month
+"""

@@ -214,3 +214,18 @@ def callback_signature_audit(callbacks: DataFrame, key: str = CALLBACK_KEY) -> D
     verdict = (F.when(F.col("signature").isNull() | (sig == ""), "missing")
                .when(sig == expected, "valid").otherwise("invalid"))
     return callbacks.select("callback_id", "received_at", verdict.alias("verdict"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+NORMALIZE_PHONES_SQL = """
+WITH n AS (SELECT message_id, phone_number AS phone_raw,
+  regexp_replace(regexp_replace(regexp_replace(phone_number, '[ -]', '', 'g'), '^[+]', ''), '^0', '254') AS phone
+  FROM payment_events)
+SELECT message_id, phone_raw, phone, coalesce(regexp_full_match(phone, '254[0-9]{9}'), false) AS is_valid FROM n
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT transaction_id, count(*) AS deliveries, min(received_at) AS first_arrival, max(received_at) AS last_arrival
+FROM payment_events WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+ORDER BY deliveries DESC, transaction_id LIMIT 50
+"""

@@ -77,3 +77,19 @@ def amount_zscores(clean: DataFrame) -> DataFrame:
     return (clean.withColumn("_day", day).join(stats, "sender_id").join(daily, ["sender_id", "_day"])
             .select("txn_id", "sender_id", "amount", "day_count", "sender_mean", "sender_stddev",
                     z.alias("z")))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+_CLEAN_SQL = """
+WITH c AS (SELECT * FROM (SELECT DISTINCT ON (txn_id) * FROM wallet_transfers) WHERE amount > 0)
+"""
+
+COUNTY_PERFORMANCE_SQL = _CLEAN_SQL + """
+SELECT county, count(*) AS transfers, sum(amount) AS total, avg(amount) AS mean_amount,
+  count(DISTINCT sender_id) AS senders
+FROM c GROUP BY county
+"""
+
+CHANNEL_PERFORMANCE_SQL = _CLEAN_SQL + """
+SELECT channel, count(*) AS transfers, sum(amount) AS total, avg(amount) AS mean_amount FROM c GROUP BY channel
+"""
