@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,3 +92,13 @@ def hmac_sha256_hex(message: str | Column, key: str) -> Column:
     opad = bytes(b ^ 0x5C for b in kb)
     inner = F.unhex(F.sha2(F.concat(F.lit(ipad), F.encode(col(message), "UTF-8")), 256))
     return F.sha2(F.concat(F.lit(opad), inner), 256)
+
+
+def scalars(one_row: DataFrame) -> Column:
+    """The single row of a one-row DataFrame (a global aggregate) as a struct column.
+
+    Spark evaluates it once as a scalar subquery and inlines the value into the
+    outer plan, so attaching totals, bounds or cut-offs to every row needs no
+    join. Read fields with ``scalars(df)["name"]``.
+    """
+    return one_row.select(F.struct(*one_row.columns)).scalar()

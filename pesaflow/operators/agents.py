@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pesaflow.functions.columns import MONEY, money
+from pesaflow.functions.columns import MONEY, money, scalars
 from pesaflow.functions.quantiles import value_at_rank
 from pesaflow.sources.sinks import latest_per_key
 
@@ -103,6 +103,7 @@ def float_distribution(updates: DataFrame) -> DataFrame:
                    F.sum("monthly_volume").cast("double").alias("_vol"))
     upper_median = value_at_rank(cur, "float_balance", lambda n: F.floor(n / 2))
     vol = F.when(F.coalesce(F.col("_vol"), F.lit(0.0)) == 0, F.lit(OVERALL_VOLUME_FALLBACK)).otherwise(F.col("_vol"))
-    return head.crossJoin(upper_median).select(
-        "agents", "total_float", "mean_float", F.col("v").cast(MONEY).alias("median_float"), "below_50k",
+    return head.select(
+        "agents", "total_float", "mean_float", scalars(upper_median)["v"].cast(MONEY).alias("median_float"),
+        "below_50k",
         (F.col("total_float").cast("double") / vol).alias("coverage"))

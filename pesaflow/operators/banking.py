@@ -144,6 +144,30 @@ def bank_sector_kpis(returns: DataFrame) -> DataFrame:
         pct("gross_loans", "customer_deposits").alias("loan_to_deposit"))
 
 
+def latest_year_headline(kpis: DataFrame) -> DataFrame:
+    """Dashboard headline of the newest year in the KPI mart: banks reporting, summed
+    assets, deposits, loans and profit, mean bank ROA, the sector loan-to-deposit
+    ratio from the sums, and the bank with most assets (ties to the smaller id).
+
+    The newest year is found with a one-row aggregate and kept by a semi join,
+    so only that year's rows reach the final aggregate.
+    """
+    newest = kpis.agg(F.max("year").alias("year"))
+    year_rows = kpis.join(F.broadcast(newest), "year", "left_semi")
+    return year_rows.groupBy("year").agg(
+        F.countDistinct("bank_id").alias("banks"),
+        money(F.sum("total_assets")).alias("total_assets"),
+        money(F.sum("customer_deposits")).alias("customer_deposits"),
+        money(F.sum("gross_loans")).alias("gross_loans"),
+        money(F.sum("profit_after_tax")).alias("profit_after_tax"),
+        F.avg("roa").alias("mean_roa"),
+        pct(F.sum("gross_loans"), F.sum("customer_deposits")).alias("loan_to_deposit"),
+        F.min_by("bank_id", F.when(F.col("total_assets").isNotNull(),
+                                   F.struct((-F.col("total_assets")).alias("a"), F.col("bank_id").alias("b"))))
+        .alias("largest_bank"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
 _PIVOT_SQL = """
 WITH p AS (

@@ -9,6 +9,7 @@ by the number of wards or agents overall.
 
 from __future__ import annotations
 
+import json
 import math
 
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pesaflow.functions.columns import money
+from pesaflow.functions.columns import money, scalars
 from pesaflow.functions.geometry import (
     EARTH_RADIUS_KM, convex_hull, haversine_km, polygon_area_km2, representative_point, ring_bbox, strictly_inside,
 )
@@ -97,14 +98,21 @@ def _area_udf(geoms: pd.Series) -> pd.Series:
 
 
 def _as_rings(g):
+    """Rings from the JSON text of a geometry column (see ``_geom_json``)."""
     if g is None:
         return None
-    return [[{"x": p["x"], "y": p["y"]} for p in ring] for ring in g]
+    return json.loads(g)
+
+
+def _geom_json(c: str = "geom") -> F.Column:
+    # Rings of different lengths do not fit one rectangular array, so polygons enter
+    # pandas as JSON text rather than as nested Arrow lists.
+    return F.to_json(F.col(c))
 
 
 def ward_areas(wards: DataFrame) -> DataFrame:
     """Ward area in km2 on the sphere (outer ring minus holes); null without a polygon."""
-    return wards.select("ward_code", _area_udf("geom").alias("area_km2"))
+    return wards.select("ward_code", _area_udf(_geom_json()).alias("area_km2"))
 
 
 def ward_agent_density(wards: DataFrame, aggregates: DataFrame) -> DataFrame:
@@ -127,7 +135,7 @@ def _point_udf(geoms: pd.Series) -> pd.DataFrame:
 
 
 def ward_centroids(wards: DataFrame) -> DataFrame:
-    return wards.select("ward_code", _point_udf("geom").alias("p")).select(
+    return wards.select("ward_code", _point_udf(_geom_json()).alias("p")).select(
         "ward_code", "p.x", "p.y", "p.is_centroid")
 
 
@@ -159,9 +167,9 @@ def coverage_gaps(register: DataFrame, km: float = 2.0) -> DataFrame:
     """
     pts = register.where(~((F.col("latitude") == 0) & (F.col("longitude") == 0))).select(
         "agent_id", "latitude", "longitude")
-    tot = pts.agg(F.count(F.lit(1)).alias("n"), F.avg("latitude").alias("mlat"),
-                  F.sum("latitude").alias("slat"), F.sum("longitude").alias("slon"))
-    scaled = pts.crossJoin(F.broadcast(tot)).withColumn(
+    tot = scalars(pts.agg(F.count(F.lit(1)).alias("n"), F.avg("latitude").alias("mlat"),
+                          F.sum("latitude").alias("slat"), F.sum("longitude").alias("slon")))
+    scaled = pts.select("*", *[tot[c].alias(c) for c in ("n", "mlat", "slat", "slon")]).withColumn(
         "_a", F.col("latitude") * KM_PER_DEG_LAT).withColumn(
         "_b", F.col("longitude") * KM_PER_DEG_LON * F.cos(F.radians("mlat")))
     scaled = (scaled.withColumn("_u", F.col("_a") + F.col("_b")).withColumn("_v", F.col("_a") - F.col("_b"))
@@ -268,10 +276,12 @@ def suggest_sites(register: DataFrame, k: int = 20, min_separation_km: float = 1
         "site_id int, latitude double, longitude double")
     sizes = model.transform(feats).groupBy(F.col("cluster").alias("site_id")).agg(
         F.count(F.lit(1)).alias("cluster_agents"))
-    nearest = (pts.crossJoin(F.broadcast(centres.select("site_id", F.col("latitude").alias("clat"),
-                                                        F.col("longitude").alias("clon"))))
-               .groupBy("site_id").agg(F.min(haversine_km(F.col("latitude"), F.col("longitude"),
-                                                          F.col("clat"), F.col("clon"))).alias("nearest_agent_km")))
+    # one pass over the agents: k running minima, one per centre, combined map-side
+    dists = pts.agg(*[F.min(haversine_km(F.col("latitude"), F.col("longitude"), F.lit(float(c[0])),
+                                         F.lit(float(c[1])))).alias(f"d{i}")
+                      for i, c in enumerate(model.clusterCenters())])
+    stack = ", ".join(f"{i}, d{i}" for i in range(len(model.clusterCenters())))
+    nearest = dists.selectExpr(f"stack({len(model.clusterCenters())}, {stack}) as (site_id, nearest_agent_km)")
     scored = centres.join(sizes, "site_id", "left").join(nearest, "site_id", "left").withColumn(
         "overlap", F.col("nearest_agent_km") < min_separation_km)
     rows = scored.orderBy("site_id").collect()  # k rows
@@ -297,3 +307,37 @@ def _haversine(lat1, lon1, lat2, lon2) -> float:
          + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
     return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
 
+
+
+def ward_gazetteer(wards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Place lookups from the ward table: (county, ward name) -> the ward's representative
+    point, and county -> the mean of its ward points. Names are matched trimmed and
+    lower-cased."""
+    pts = ward_centroids(wards).where(F.col("x").isNotNull())
+    named = wards.select("ward_code", _norm_name("county").alias("_county"), _norm_name("ward_name").alias("_ward"))
+    by_ward = (named.join(pts, "ward_code")
+               .groupBy("_county", "_ward").agg(F.avg("y").alias("_ward_lat"), F.avg("x").alias("_ward_lon")))
+    by_county = (named.join(pts, "ward_code")
+                 .groupBy("_county").agg(F.avg("y").alias("_county_lat"), F.avg("x").alias("_county_lon")))
+    return by_ward, by_county
+
+
+def fill_coordinates(agents: DataFrame, wards: DataFrame) -> DataFrame:
+    """Give agents without a usable point a stand-in: their ward's point when the ward
+    (within the county) is known, else their county's centre. Agents with a point keep
+    it; ``coordinate_source`` says which was used (null when none could be found).
+
+    Both lookups come from the fixed ward table, so they are broadcast.
+    """
+    by_ward, by_county = ward_gazetteer(wards)
+    has = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    keyed = agents.withColumn("_county", _norm_name("county")).withColumn("_ward", _norm_name("ward"))
+    j = (keyed.join(F.broadcast(by_ward), ["_county", "_ward"], "left")
+         .join(F.broadcast(by_county), ["_county"], "left"))
+    ward_ok = F.col("_ward_lat").isNotNull()
+    county_ok = F.col("_county_lat").isNotNull()
+    lat = F.when(has, F.col("latitude")).when(ward_ok, F.col("_ward_lat")).otherwise(F.col("_county_lat"))
+    lon = F.when(has, F.col("longitude")).when(ward_ok, F.col("_ward_lon")).otherwise(F.col("_county_lon"))
+    source = (F.when(has, F.lit("reported")).when(ward_ok, F.lit("ward")).when(county_ok, F.lit("county")))
+    return j.select("agent_id", "agent_name", "county", "ward", lat.alias("latitude"), lon.alias("longitude"),
+                    source.alias("coordinate_source"))

@@ -57,6 +57,17 @@ def vintage_performance(loan_book: DataFrame) -> DataFrame:
                       "disbursed_sum", "active_loans_sum")
 
 
+def overdraft_performance(loan_book: DataFrame) -> DataFrame:
+    """Per product and observation month: money disbursed to the cohorts observed that
+    month, their cumulative repayment, and the unrepaid share
+    ``100 - repaid / disbursed * 100`` to 2 places (null when nothing was disbursed)."""
+    per = observations(loan_book).groupBy("product", "observation_month").agg(
+        F.count(F.lit(1)).alias("cohorts"),
+        money(F.sum("amount_disbursed_m_kes")).alias("disbursed"),
+        money(F.sum("amount_repaid_m_kes")).alias("repaid"))
+    return per.withColumn("npl_pct", F.round(F.lit(100.0) - pct("repaid", "disbursed"), 2))
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
 _OBSERVATIONS_SQL = """
 WITH o AS (SELECT DISTINCT ON (product, cohort_month, month_offset) * FROM loan_book)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pesaflow.functions.columns import (
-    MONEY, amount_category, day_part, iso_weekday, mean6, money, normalize_phone, pct,
+    MONEY, amount_category, day_part, iso_weekday, mean6, money, normalize_phone, pct, scalars,
 )
 from pesaflow.functions.quantiles import exact_quantiles
 from pesaflow.functions.windows import sequence_number
@@ -173,11 +173,11 @@ def customer_concentration(staged: DataFrame) -> DataFrame:
                    F.count_if(F.col("payments") > 1).alias("repeat"),
                    F.sum("total").cast("double").alias("value"),
                    F.max("total").cast("double").alias("top"))
-    median = exact_quantiles(per, "total", [0.5], ["median_value"])
-    return head.crossJoin(median).select(
+    median = scalars(exact_quantiles(per, "total", [0.5], ["median_value"]))["median_value"]
+    return head.select(
         "customers",
         F.coalesce(pct("repeat", "customers"), F.lit(0.0)).alias("repeat_pct"),
-        F.coalesce(F.col("median_value"), F.lit(0.0)).alias("median_value"),
+        F.coalesce(median, F.lit(0.0)).alias("median_value"),
         F.coalesce(pct("top", "value"), F.lit(0.0)).alias("top_share"),
     )
 
@@ -234,10 +234,10 @@ def weekday_patterns(staged: DataFrame, as_of=AS_OF, days: int = 7) -> DataFrame
     per_day = (win.groupBy(F.weekday("transaction_time").alias("weekday"))
                .agg(F.count(F.lit(1)).alias("payments"), money(F.sum("amount")).alias("total"),
                     F.countDistinct("phone").alias("customers")))
-    top = top_hours(win, "payment_hour", 3)
-    return per_day.crossJoin(F.broadcast(top)).select(
+    top = scalars(top_hours(win, "payment_hour", 3))["top"]
+    return per_day.select(
         "weekday", "payments", "total", "customers",
-        *[F.col("top")[i].cast("int").alias(f"hour_rank_{i + 1}") for i in range(3)])
+        *[top[i].cast("int").alias(f"hour_rank_{i + 1}") for i in range(3)])
 
 
 # Phone prefixes (local form) and their regions.
@@ -319,3 +319,34 @@ def approx_daily_payers(staged: DataFrame, rsd: float = 0.02) -> DataFrame:
             .groupBy("payment_date", "short_code")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.approx_count_distinct("phone", rsd).alias("payers")))
+
+
+def high_velocity_customers(staged: DataFrame, as_of=None, min_payments: int = 5,
+                            hours: int = 1) -> DataFrame:
+    """Customers with at least ``min_payments`` payments in the ``hours`` before ``as_of``
+    (default: the newest payment time in the data), busiest first.
+
+    The window is (as_of - hours, as_of]. Counting is a plain per-phone
+    aggregate, combined on the map side, so a heavy payer costs one partial row
+    per task.
+    """
+    t = F.col("transaction_time")
+    timed = staged.where(t.isNotNull())
+    span = F.expr(f"INTERVAL {int(hours)} HOURS")
+    if as_of is None:
+        e = scalars(timed.agg(F.max("transaction_time").alias("end")))["end"]
+        recent = timed.where((t > e - span) & (t <= e))
+    else:
+        e = ts_lit(as_of)
+        recent = timed.where((t > e - span) & (t <= e))
+    per = recent.groupBy("phone").agg(
+        F.count(F.lit(1)).alias("payments"), money(F.sum("amount")).alias("total"),
+        F.min("transaction_time").alias("first_at"), F.max("transaction_time").alias("last_at"))
+    return per.where(F.col("payments") >= min_payments)
+
+
+def latest_payments(staged: DataFrame, k: int = 50) -> DataFrame:
+    """The k most recent payments, newest first (ties by transaction id)."""
+    order = [F.col("transaction_time").desc_nulls_last(), F.col("transaction_id").asc()]
+    return _ranked_top(staged.where(F.col("transaction_time").isNotNull()), order, k).select(
+        "rank", "transaction_id", "phone", "amount", "account_reference", "short_code", "transaction_time")

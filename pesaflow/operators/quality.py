@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pesaflow.functions.columns import hmac_sha256_hex, is_valid_phone, normalize_phone
+from pesaflow.functions.columns import hmac_sha256_hex, is_valid_phone, normalize_phone, scalars
 from pesaflow.operators.payments import AS_OF, parse_payloads, resolved_event_type, ts_lit
 
 
@@ -128,9 +128,9 @@ def check_constraints(events: DataFrame, as_of: dt.datetime = AS_OF) -> DataFram
         F.count_if(a < 0).alias("neg"),
         F.count_if(phone.isNotNull() & ~(phone.startswith("2547") | phone.startswith("2541"))).alias("pfx"),
         F.count_if(F.col("transaction_time") > ts_lit(as_of)).alias("fut"))
-    distinct_ids = events.where(tid.isNotNull()).select("transaction_id").distinct().agg(
-        F.count(F.lit(1)).alias("_distinct"))
-    both = counts.crossJoin(distinct_ids)
+    distinct_ids = scalars(events.where(tid.isNotNull()).select("transaction_id").distinct().agg(
+        F.count(F.lit(1)).alias("n")))["n"]
+    both = counts.withColumn("_distinct", distinct_ids)
     rules = [("not_null", "transaction_id", "nn_transaction_id"), ("not_null", "phone_number", "nn_phone_number"),
              ("not_null", "amount", "nn_amount"), ("not_null", "transaction_time", "nn_transaction_time"),
              ("unique_transaction_id", "transaction_id", "_ids - _distinct"),

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pesaflow.functions.columns import scalars
+
 
 def daily_totals(df: DataFrame, ts: str, amount: str, keys=()) -> DataFrame:
     """Per key and UTC date: ``y`` (sum of amount, double) and ``advances`` (row count)."""
@@ -58,11 +60,10 @@ def feature_table(series: DataFrame) -> DataFrame:
               .withColumn(f"roll_std_{n}", F.when(full, F.stddev_samp("y").over(rw)))
               .withColumn(f"roll_min_{n}", F.when(full, F.min("y").over(rw)))
               .withColumn(f"roll_max_{n}", F.when(full, F.max("y").over(rw))))
-    fit = df.agg(F.avg("_i").alias("_mi"), F.avg("y").alias("_my"),
-                 F.covar_pop("_i", "y").alias("_cov"), F.var_pop("_i").alias("_var"))
-    slope = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0))
-    df = df.crossJoin(F.broadcast(fit)).withColumn(
-        "trend", F.col("_my") + slope * (F.col("_i") - F.col("_mi")))
+    fit = scalars(df.agg(F.avg("_i").alias("mi"), F.avg("y").alias("my"),
+                         F.covar_pop("_i", "y").alias("cov"), F.var_pop("_i").alias("var")))
+    slope = F.when(fit["var"] > 0, fit["cov"] / fit["var"]).otherwise(F.lit(0.0))
+    df = df.withColumn("trend", fit["my"] + slope * (F.col("_i") - fit["mi"]))
     wd = F.weekday("ds")
     two_pi = 2 * math.pi
     prev = F.lag("y", 1).over(w)
@@ -123,12 +124,11 @@ def event_impact(series: DataFrame) -> DataFrame:
 def treat_outliers(series: DataFrame, k: float = 1.5) -> DataFrame:
     """Clip y to [Q1 - k IQR, Q3 + k IQR] (interpolated quartiles) and flag what lay outside."""
     q = series.agg(F.percentile("y", F.lit(0.25)).alias("q1"), F.percentile("y", F.lit(0.75)).alias("q3"))
-    fences = q.select((F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lo"),
-                      (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("hi"))
-    y = F.col("y")
-    return series.crossJoin(F.broadcast(fences)).select(
-        "ds", "y", F.least(F.greatest(y, F.col("lo")), F.col("hi")).alias("y_treated"),
-        ((y < F.col("lo")) | (y > F.col("hi"))).alias("is_outlier"))
+    fences = scalars(q.select((F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lo"),
+                              (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("hi")))
+    y, lo, hi = F.col("y"), fences["lo"], fences["hi"]
+    return series.select(
+        "ds", "y", F.least(F.greatest(y, lo), hi).alias("y_treated"), ((y < lo) | (y > hi)).alias("is_outlier"))
 
 
 def seasonal_naive(series: DataFrame, lag_days: int = 7) -> DataFrame:
@@ -219,3 +219,63 @@ def seasonal_forecast(series: DataFrame, horizon: int = 30, yearly_order: int =
     """
     return (series.select(F.lit(1).alias("_g"), "ds", "y").groupBy("_g")
             .applyInPandas(lambda pdf: _fit_seasonal(pdf, horizon, yearly_order, ridge), SEASONAL_SCHEMA))
+
+
+# ---------------------------------------------------------------- look-back windows and business days
+
+def sequence_windows(series: DataFrame, lookback: int = 30) -> DataFrame:
+    """Supervised windows for sequence models: y min-max scaled to [0, 1] over the whole
+    series (0 when the series is flat), each day paired with the ``lookback`` scaled
+    values before it, oldest first. Days without a full look-back are left out."""
+    b = scalars(series.agg(F.min("y").alias("lo"), F.max("y").alias("hi")))
+    span = b["hi"] - b["lo"]
+    scaled = series.select("ds", "y", b["lo"].alias("_lo"), b["hi"].alias("_hi")).withColumn(
+        "y_scaled", F.when(span > 0, (F.col("y") - F.col("_lo")) / span).otherwise(F.lit(0.0)))
+    w = _ordered().rowsBetween(-lookback, -1)
+    return (scaled.withColumn("history", F.collect_list("y_scaled").over(w))
+            .where(F.size("history") == lookback)
+            .select("ds", "y", "y_scaled", "history", F.col("_lo").alias("y_min"), F.col("_hi").alias("y_max")))
+
+
+# Fixed-date public holidays: New Year, Labour Day, Jamhuri Day, Christmas, Boxing Day.
+FIXED_HOLIDAYS = tuple(EVENT_WEIGHTS)
+
+
+def business_days(ranges: DataFrame, start: str, end: str, holidays=FIXED_HOLIDAYS) -> DataFrame:
+    """Add ``business_days``: weekdays that are not fixed-date holidays in each inclusive
+    [start, end] range (0 when end < start).
+
+    A calendar of one row per day between the earliest start and latest end
+    carries a running count of business days; each range then needs two
+    equi-joins to it, whatever its length. The calendar grows with the date
+    span only, so it is broadcast.
+    """
+    bounds = ranges.agg(F.min(start).alias("_lo"), F.max(end).alias("_hi"))
+    days = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("d"))
+    m, dd = F.month("d"), F.dayofmonth("d")
+    holiday = F.lit(False)
+    for hm, hd in holidays:
+        holiday = holiday | ((m == hm) & (dd == hd))
+    is_bd = ((F.weekday("d") < 5) & ~holiday).cast("int")
+    cal = days.withColumn("_bd", is_bd).withColumn(
+        "_cum", F.sum("_bd").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)))
+    lo = F.broadcast(cal.select(F.col("d").alias("_ls"), F.col("_cum").alias("_cs"), F.col("_bd").alias("_bs")))
+    hi = F.broadcast(cal.select(F.col("d").alias("_le"), F.col("_cum").alias("_ce")))
+    out = (ranges.join(lo, F.col(start) == F.col("_ls"), "left")
+           .join(hi, F.col(end) == F.col("_le"), "left"))
+    n = F.col("_ce") - F.col("_cs") + F.col("_bs")
+    return out.withColumn("business_days", F.when(F.col(end) < F.col(start), F.lit(0)).otherwise(n)) \
+        .drop("_ls", "_cs", "_bs", "_le", "_ce")
+
+
+def monthly_business_days(series: DataFrame) -> DataFrame:
+    """Per calendar month of the daily series: first and last day covered, business days,
+    credit issued and issued per business day."""
+    months = series.groupBy(F.trunc("ds", "month").alias("month")).agg(
+        F.min("ds").alias("first_day"), F.max("ds").alias("last_day"),
+        F.sum("y").alias("issued"), F.sum("advances").alias("advances"))
+    out = business_days(months, "first_day", "last_day")
+    return out.select("month", "first_day", "last_day", F.col("business_days").cast("int").alias("business_days"),
+                      "issued", "advances",
+                      F.when(F.col("business_days") > 0, F.col("issued") / F.col("business_days"))
+                      .alias("issued_per_business_day"))

@@ -67,6 +67,12 @@ def amount_zscores(clean: DataFrame) -> DataFrame:
     and joined back, so a very active sender is split by adaptive skew-join
     handling rather than sorted in one window task.
     """
+    return with_zscores(clean).select("txn_id", "sender_id", "amount", "day_count", "sender_mean",
+                                      "sender_stddev", "z")
+
+
+def with_zscores(clean: DataFrame) -> DataFrame:
+    """The cleaned transfers with the sender statistics and z-score of ``amount_zscores``."""
     a = F.col("amount").cast("double")
     stats = clean.groupBy("sender_id").agg(F.avg(a).alias("sender_mean"),
                                            F.stddev_samp(a).alias("sender_stddev"))
@@ -75,8 +81,17 @@ def amount_zscores(clean: DataFrame) -> DataFrame:
     z = F.when(F.col("sender_stddev") != 0,
                (F.col("amount").cast("double") - F.col("sender_mean")) / F.col("sender_stddev"))
     return (clean.withColumn("_day", day).join(stats, "sender_id").join(daily, ["sender_id", "_day"])
-            .select("txn_id", "sender_id", "amount", "day_count", "sender_mean", "sender_stddev",
-                    z.alias("z")))
+            .withColumn("z", z).drop("_day"))
+
+
+def fraud_by_county(clean: DataFrame) -> DataFrame:
+    """Per county: transfers, fraud count, value, mean amount z-score (over transfers
+    that have one) and the fraud share in percent."""
+    f = F.col("is_fraud_flag")
+    return (with_zscores(clean).groupBy("county").agg(
+        F.count(F.lit(1)).alias("transfers"), F.count_if(f).alias("fraud_count"),
+        money(F.sum("amount")).alias("volume"), F.avg("z").alias("mean_z"))
+        .withColumn("fraud_pct", pct("fraud_count", "transfers")))
 
 
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.

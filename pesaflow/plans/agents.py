@@ -97,3 +97,9 @@ def export_geojson(spark, base):
 
 def ward_hulls(spark, base):
     return G.ward_hulls(wards(spark, base), register(spark, base))
+
+
+def fill_agent_coordinates(spark, base):
+    """Current agents (newest extract each), with missing points filled from ward and county centres."""
+    current = A.normalize_agents(A.current_agents(updates(spark, base)))
+    return G.fill_coordinates(current, wards(spark, base))

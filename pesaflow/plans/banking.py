@@ -61,3 +61,7 @@ def bank_sector_kpis(spark, base):
     """Rebuild the bank KPI mart in full and return it as written."""
     return rebuild_mart(spark, B.bank_sector_kpis(returns(spark, base)), "bank_sector_kpis",
                         sort_by=["bank_id", "year"])
+
+
+def latest_year_headline(spark, base):
+    return B.latest_year_headline(B.bank_sector_kpis(returns(spark, base)))

@@ -65,3 +65,11 @@ def moving_average_forecast(spark, base):
 
 def ridge_forecast(spark, base):
     return FC.ridge_forecast(staged(spark, base))
+
+
+def sequence_windows(spark, base):
+    return S.sequence_windows(series(spark, base))
+
+
+def monthly_business_days(spark, base):
+    return S.monthly_business_days(series(spark, base))

@@ -49,3 +49,7 @@ def under_valuation(spark, base):
 
 def origin_risk_matrix(spark, base):
     return X.origin_risk_matrix(read_table(spark, base, "customs_declarations"))
+
+
+def overdraft_performance(spark, base):
+    return LN.overdraft_performance(read_table(spark, base, "loan_book"))

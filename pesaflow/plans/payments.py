@@ -82,3 +82,11 @@ def payment_sequence(spark, base):
 
 def approx_daily_payers(spark, base):
     return P.approx_daily_payers(staged(spark, base))
+
+
+def high_velocity_customers(spark, base):
+    return P.high_velocity_customers(staged(spark, base))
+
+
+def latest_payments(spark, base):
+    return P.latest_payments(staged(spark, base))

@@ -90,3 +90,9 @@ def fraud_ensemble(spark, base):
     return M.fraud_ensemble(st, R.fraud_features(st), _labelled(spark, base))
 
 
+
+
+def suspicious_senders(spark, base):
+    """Senders with most classifier fraud calls, from a freshly trained and saved model."""
+    clean = read_table(spark, base, "wallet_transfers").dropDuplicates(["txn_id"])
+    return M.suspicious_senders(fraud_scoring(spark, base), clean)

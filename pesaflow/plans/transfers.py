@@ -38,3 +38,7 @@ def fraud_by_hour_channel(spark, base):
 
 def amount_zscores(spark, base):
     return T.amount_zscores(cleaned(spark, base))
+
+
+def fraud_by_county(spark, base):
+    return T.fraud_by_county(cleaned(spark, base))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pesaflow.functions.columns import scalars
 from pesaflow.session import new_location
 
 
@@ -57,11 +58,8 @@ def incremental_append(spark: SparkSession, target_path: str, incoming: DataFram
     """
     if _exists(spark, target_path):
         target = spark.read.schema(incoming.schema).parquet(target_path)
-        mark = target.agg(F.max(ts_col).alias("_mark"))
-        # one-row high-water mark: a broadcast of a proven size
-        new_rows = (incoming.crossJoin(F.broadcast(mark))
-                    .where(F.col("_mark").isNull() | (F.col(ts_col) > F.col("_mark")))
-                    .drop("_mark"))
+        mark = scalars(target.agg(F.max(ts_col).alias("mark")))["mark"]
+        new_rows = incoming.where(mark.isNull() | (F.col(ts_col) > mark))
     else:
         new_rows = incoming
     new_rows = new_rows.persist()
