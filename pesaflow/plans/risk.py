@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pesaflow.operators import ml as M
@@ -10,6 +11,7 @@ from pesaflow.operators import risk as R
 from pesaflow.plans.payments import staged
 from pesaflow.session import new_location
 from pesaflow.sources.tables import read_table
+from pesaflow.streaming.tables import path_exists
 
 
 def customer_fraud_score(spark, base):
@@ -62,37 +64,49 @@ def _labelled(spark: SparkSession, base: str) -> DataFrame:
     return raw.select("txn_id", "ts", "sender_id", "amount", "sim_swap_days", "label")
 
 
+# Saved classifier per (application, table folder): scoring jobs in the same
+# application use the model the training job saved instead of fitting another.
+_SAVED_MODELS: dict[tuple[str, str], str] = {}
+
+
 def train_and_save(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
     """Fit the fraud classifier, save it under the storage root and return (path, report)."""
     model, report = M.train_fraud_classifier(_labelled(spark, base))
     path = new_location(spark, "models/fraud_gbt")
     model.write().overwrite().save(path)
+    _SAVED_MODELS[(spark.sparkContext.applicationId, base)] = path
     return path, report
 
 
+def saved_model_path(spark: SparkSession, base: str) -> str:
+    """The classifier saved for these tables in this application, trained now if there is none."""
+    path = _SAVED_MODELS.get((spark.sparkContext.applicationId, base))
+    if path is None or not path_exists(spark, path):
+        path, _ = train_and_save(spark, base)
+    return path
+
+
 def fraud_classifier_training(spark, base):
     return train_and_save(spark, base)[1]
 
 
 def fraud_scoring(spark, base, model_path: str | None = None):
-    """Score every distinct transfer with a saved classifier (trained now if none is given)."""
-    from pyspark.ml import PipelineModel
-    if model_path is None:
-        model_path, _ = train_and_save(spark, base)
-    model = PipelineModel.load(model_path)
+    """Score every distinct transfer with a saved classifier (the one saved for these
+    tables, trained now if there is none)."""
+    model = PipelineModel.load(model_path or saved_model_path(spark, base))
     clean = read_table(spark, base, "wallet_transfers").dropDuplicates(["txn_id"])
     feats = M.transfer_features(clean.withColumn("label", clean["is_fraud"].cast("double")))
     return M.score_transfers(model, feats)
 
 
 def fraud_ensemble(spark, base):
+    """Isolation forest, random forest and the saved boosted-tree classifier vote on each payment."""
     st = staged(spark, base)
-    return M.fraud_ensemble(st, R.fraud_features(st), _labelled(spark, base))
-
-
+    gbt = PipelineModel.load(saved_model_path(spark, base))
+    return M.fraud_ensemble(st, R.fraud_features(st), _labelled(spark, base), gbt=gbt)
 
 
 def suspicious_senders(spark, base):
-    """Senders with most classifier fraud calls, from a freshly trained and saved model."""
+    """Senders with most classifier fraud calls, scored with the saved classifier."""
     clean = read_table(spark, base, "wallet_transfers").dropDuplicates(["txn_id"])
     return M.suspicious_senders(fraud_scoring(spark, base), clean)

@@ -43,6 +43,19 @@ def rebuild_mart(spark: SparkSession, df: DataFrame, name: str, partition_by: Se
     return read_mart(spark, path, df)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the storage root and read it back.
+
+    Later steps that read the result several times (a cut-off over all rows and
+    the rows themselves, say) then scan a file instead of recomputing the plan,
+    and the lineage is cut, so a lost executor costs a re-read, not a rerun.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, f"work/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

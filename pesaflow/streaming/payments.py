@@ -4,8 +4,8 @@
 parse, keep the first delivery of each transaction id (across batches too) and
 append. The other jobs read that staged table as a stream:
 
-* per-minute volumes, kept as ``applyInPandasWithState`` state per minute and
-  upserted so late rows update their minute;
+* per-minute volumes, kept by Spark's streaming aggregation and upserted so
+  late rows update their minute;
 * velocity alerts, each judged against only the payments that arrived before it;
 * first fraud alerts, one per customer, from running per-customer state;
 * payment-prompt status from the request and callback streams.
@@ -90,40 +90,27 @@ def staged_stream(spark: SparkSession, target: str) -> DataFrame:
 MINUTE_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("payments", T.LongType()), T.StructField("total", MONEY),
                               T.StructField("customers", T.LongType())])
-_MINUTE_STATE = T.StructType([T.StructField("payments", T.LongType()), T.StructField("cents", T.LongType()),
-                              T.StructField("phones", T.ArrayType(T.StringType()))])
-
-
-def _minute_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    payments, cents, phones = (state.get if state.exists else (0, 0, []))
-    phones = set(phones or [])
-    for pdf in batches:
-        payments += len(pdf)
-        cents += int(pdf["cents"].sum())
-        phones.update(pdf["phone"].tolist())
-    state.update((payments, cents, sorted(phones)))
-    window_end_ms = int(pd.Timestamp(key[0]).value // 1_000_000) + 60_000
-    state.setTimeoutTimestamp(max(window_end_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame({"window_start": [key[0]], "payments": [payments],
-                        "total": [Decimal(cents).scaleb(-2)], "customers": [len(phones)]})
 
 
 def start_minute_volumes(spark: SparkSession, staged_target: str, table_root: str, checkpoint: str,
                          lateness: str = "30 days", available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Count, value and distinct customers per minute of transaction time, updated as rows
-    (late ones included, within ``lateness``) arrive; state is dropped once the
-    watermark passes a minute."""
+    """Count, value and distinct customers per minute of transaction time, kept by Spark's
+    streaming aggregation and upserted so late rows (within ``lateness``) update their
+    minute; a minute's state is dropped once the watermark passes it.
+
+    Distinct customers must be exact, which a streaming ``countDistinct`` cannot give;
+    each minute's state holds the set of its payers instead, so state grows with the
+    payers of a minute, not with the stream.
+    """
     _prepare_state_store(spark)
     pays = (staged_stream(spark, staged_target).where(F.col("transaction_time").isNotNull())
-            .select(F.date_trunc("minute", "transaction_time").alias("window_start"), "phone",
-                    (F.col("amount") * 100).cast("bigint").alias("cents"))
-            .withWatermark("window_start", lateness))
-    out = pays.groupBy("window_start").applyInPandasWithState(
-        _minute_update, MINUTE_SCHEMA, _MINUTE_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+            .withWatermark("transaction_time", lateness))
+    out = (pays.groupBy(F.window("transaction_time", "1 minute").alias("w"))
+           .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total"),
+                F.size(F.collect_set("phone")).cast("bigint").alias("customers"))
+           .select(F.col("w.start").alias("window_start"), "payments", F.col("total").cast(MONEY).alias("total"),
+                   "customers"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert_versioned(batch, batch_id, table_root, ["window_start"], MINUTE_SCHEMA)
