@@ -107,3 +107,13 @@ def float_distribution(updates: DataFrame) -> DataFrame:
         "agents", "total_float", "mean_float", scalars(upper_median)["v"].cast(MONEY).alias("median_float"),
         "below_50k",
         (F.col("total_float").cast("double") / vol).alias("coverage"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+STAGE_AGENT_FLAGS_SQL = """
+SELECT agent_id, extracted_at, status, float_balance,
+  CASE WHEN float_balance < 0 THEN 1 ELSE 0 END AS negative_float,
+  CASE WHEN float_balance > 100000 THEN 1 ELSE 0 END AS high_float,
+  CASE WHEN DATE '2024-07-01' - last_transaction_date > 7 THEN 1 ELSE 0 END AS stale
+FROM agent_updates WHERE agent_id IS NOT NULL AND status IN ('ACTIVE', 'INACTIVE')
+"""

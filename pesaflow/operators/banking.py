@@ -226,3 +226,32 @@ SELECT year, sum(profit_after_tax) AS profit_after_tax, sum(total_assets) AS tot
   END AS roe
 FROM p GROUP BY year
 """
+
+EFFICIENCY_RATIO_SQL = _PIVOT_SQL + """
+SELECT bank_id, year, operating_expenses, net_interest_income, non_interest_income,
+  CASE WHEN net_interest_income + non_interest_income <> 0
+       THEN CAST(operating_expenses AS DOUBLE) / CAST(net_interest_income + non_interest_income AS DOUBLE) * 100
+  END AS efficiency_pct
+FROM p
+"""
+
+PROFIT_GROWTH_SQL = _PIVOT_SQL + """
+SELECT bank_id, year, profit, previous_profit,
+  CASE WHEN previous_profit <> 0
+       THEN CAST(profit - previous_profit AS DOUBLE) / CAST(previous_profit AS DOUBLE) * 100 END AS growth_pct
+FROM (SELECT bank_id, year, profit_after_tax AS profit,
+        lag(profit_after_tax) OVER (PARTITION BY bank_id ORDER BY year) AS previous_profit
+      FROM p WHERE profit_after_tax IS NOT NULL)
+"""
+
+BANK_CONTRIBUTION_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bank_id, year, metric
+                                                      ORDER BY reported_date DESC) AS rn FROM bank_returns)
+           WHERE rn = 1 AND metric = 'profit_after_tax')
+SELECT year, bank_id, value AS profit,
+  CASE WHEN sum(value) OVER (PARTITION BY year) > 0
+       THEN CAST(value AS DOUBLE) / CAST(sum(value) OVER (PARTITION BY year) AS DOUBLE) * 100 ELSE 0 END
+    AS share_pct,
+  CAST(row_number() OVER (PARTITION BY year ORDER BY value DESC, bank_id) AS INTEGER) AS rank
+FROM l
+"""

@@ -173,3 +173,10 @@ PEP_HIGH_VALUE_RULE_SQL = """
 SELECT entry_id, account_id, booked_at, txn_type, amount, 'Medium' AS severity
 FROM bank_ledger WHERE coalesce(is_pep, false) AND abs(amount) > 500000
 """
+
+ACCOUNT_ACTIVITY_SQL = """
+SELECT account_id, CAST(booked_at AS DATE) AS day, count(*) AS entries, sum(amount) AS net
+FROM bank_ledger GROUP BY 1, 2
+UNION ALL
+SELECT account_id, NULL, count(*), sum(amount) FROM bank_ledger GROUP BY 1
+"""

@@ -350,3 +350,113 @@ def latest_payments(staged: DataFrame, k: int = 50) -> DataFrame:
     order = [F.col("transaction_time").desc_nulls_last(), F.col("transaction_id").asc()]
     return _ranked_top(staged.where(F.col("transaction_time").isNotNull()), order, k).select(
         "rank", "transaction_id", "phone", "amount", "account_reference", "short_code", "transaction_time")
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+STAGED_PAYMENTS_SQL = """
+WITH ev AS (
+  SELECT *, coalesce(json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT', false) AS ok
+  FROM payment_events),
+msg AS (
+  SELECT message_id, transaction_id,
+    regexp_replace(regexp_replace(regexp_replace(phone_number, '[ -]', '', 'g'), '^[+]', ''), '^0', '254') AS phone,
+    amount, transaction_time, received_at, short_code,
+    coalesce(event_type, json_extract_string(js, '$.event_type'), 'c2b_confirmation') AS event_type,
+    coalesce(json_extract_string(js, '$.BillRefNumber'), json_extract_string(js, '$.AccountReference'))
+      AS account_reference
+  FROM (SELECT *, CASE WHEN ok THEN payload END AS js FROM ev) WHERE transaction_id IS NOT NULL),
+firsts AS (
+  SELECT * FROM msg QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, message_id) = 1),
+staged AS (
+  SELECT transaction_id, phone, amount, account_reference, short_code, transaction_time,
+    CAST(transaction_time AS DATE) AS payment_date, CAST(hour(transaction_time) AS INTEGER) AS payment_hour,
+    CAST(isodow(transaction_time) AS INTEGER) AS iso_weekday,
+    CASE WHEN amount >= 100000 THEN 'high' WHEN amount >= 10000 THEN 'medium' ELSE 'low' END AS amount_category
+  FROM firsts WHERE event_type = 'c2b_confirmation' AND phone IS NOT NULL AND amount IS NOT NULL)
+"""
+
+STAGE_PAYMENTS_SQL = STAGED_PAYMENTS_SQL + "SELECT * FROM staged"
+
+# mean rounded half away from zero in exact integer cents
+DAILY_CUSTOMER_PAYMENTS_SQL = STAGED_PAYMENTS_SQL + """
+, g AS (
+  SELECT payment_date, phone, account_reference, count(DISTINCT transaction_id) AS payments,
+    sum(amount) AS total, CAST(sum(amount) * 100 AS HUGEINT) AS cents, count(*) AS n,
+    min(amount) AS min_amount, max(amount) AS max_amount,
+    round(stddev_samp(CAST(amount AS DOUBLE)), 2) AS stddev,
+    count(*) FILTER (WHERE payment_hour BETWEEN 6 AND 11) AS morning_count,
+    count(*) FILTER (WHERE payment_hour BETWEEN 12 AND 17) AS afternoon_count,
+    count(*) FILTER (WHERE payment_hour IS NULL OR NOT payment_hour BETWEEN 6 AND 17) AS other_count,
+    round(count(*) FILTER (WHERE amount_category = 'low') * CAST(100 AS DOUBLE) / count(*), 2) AS pct_low,
+    round(count(*) FILTER (WHERE amount_category = 'medium') * CAST(100 AS DOUBLE) / count(*), 2) AS pct_medium,
+    round(count(*) FILTER (WHERE amount_category = 'high') * CAST(100 AS DOUBLE) / count(*), 2) AS pct_high
+  FROM staged GROUP BY payment_date, phone, account_reference)
+SELECT payment_date, phone, account_reference, payments, total,
+  CAST(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) AS DECIMAL(18, 2)) / 100 AS mean,
+  min_amount, max_amount, stddev, morning_count, afternoon_count, other_count, pct_low, pct_medium, pct_high,
+  isodow(payment_date) >= 6 AS is_weekend
+FROM g
+"""
+
+HOURLY_VOLUMES_SQL = STAGED_PAYMENTS_SQL + """
+SELECT date_trunc('hour', transaction_time) AS hour, count(*) AS payments, sum(amount) AS total,
+  count(DISTINCT phone) AS customers
+FROM staged WHERE transaction_time IS NOT NULL GROUP BY 1
+"""
+
+ACCOUNT_DAILY_HEATMAP_SQL = STAGED_PAYMENTS_SQL + """
+SELECT payment_date, account_reference, count(*) AS payments, sum(amount) AS total
+FROM staged GROUP BY payment_date, account_reference
+"""
+
+PAYMENT_STATISTICS_SQL = STAGED_PAYMENTS_SQL + """
+SELECT count(*) AS payments, sum(amount) AS total, avg(amount) AS mean, min(amount) AS min_amount,
+  max(amount) AS max_amount, count(DISTINCT phone) AS customers
+FROM staged
+WHERE transaction_time >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND transaction_time <= TIMESTAMPTZ '2024-06-30 23:59:59.999999+00'
+"""
+
+CUSTOMER_VALUE_BANDS_SQL = STAGED_PAYMENTS_SQL + """
+SELECT phone, count(*) AS payments, sum(amount) AS total,
+  CASE WHEN sum(amount) >= 100000 THEN 'Enterprise' WHEN sum(amount) >= 25000 THEN 'High Value'
+       WHEN sum(amount) >= 5000 THEN 'Core' ELSE 'Long Tail' END AS band
+FROM staged GROUP BY phone
+"""
+
+AMOUNT_HISTOGRAM_SQL = STAGED_PAYMENTS_SQL + """
+, bounds(le) AS (VALUES (100), (500), (1000), (5000), (10000), (50000), (100000), (500000), (NULL))
+SELECT CAST(le AS DECIMAL(18, 2)) AS le,
+  (SELECT count(*) FROM staged WHERE le IS NULL OR amount <= le) AS payments
+FROM bounds
+"""
+
+PAYMENT_MIX_SQL = STAGED_PAYMENTS_SQL + """
+, t AS (SELECT *, CASE WHEN payment_hour BETWEEN 6 AND 11 THEN 'Morning'
+                       WHEN payment_hour BETWEEN 12 AND 17 THEN 'Afternoon' ELSE 'Evening/Night' END AS part
+        FROM staged WHERE transaction_time IS NOT NULL),
+b(dimension, bucket) AS (VALUES ('amount_category', 'low'), ('amount_category', 'medium'),
+  ('amount_category', 'high'), ('day_part', 'Morning'), ('day_part', 'Afternoon'), ('day_part', 'Evening/Night'))
+SELECT dimension, bucket,
+  (SELECT count(*) FROM t WHERE (CASE WHEN dimension = 'amount_category' THEN amount_category ELSE part END)
+     = bucket) AS payments,
+  (SELECT coalesce(sum(amount), 0) FROM t WHERE (CASE WHEN dimension = 'amount_category' THEN amount_category
+     ELSE part END) = bucket) AS total
+FROM b
+"""
+
+TOP_CUSTOMERS_SQL = STAGED_PAYMENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, phone) AS INTEGER) AS rank, phone, total, payments,
+  mean_ticket, latest
+FROM (SELECT phone, sum(amount) AS total, count(*) AS payments, avg(amount) AS mean_ticket,
+        max(transaction_time) AS latest FROM staged GROUP BY phone)
+QUALIFY rank <= 50
+"""
+
+TOP_MERCHANTS_SQL = STAGED_PAYMENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY payments DESC, total DESC, account_reference) AS INTEGER) AS rank,
+  account_reference, payments, total
+FROM (SELECT account_reference, count(*) AS payments, sum(amount) AS total FROM staged
+      WHERE account_reference IS NOT NULL GROUP BY account_reference)
+QUALIFY rank <= 10
+"""

@@ -279,3 +279,89 @@ def monthly_business_days(series: DataFrame) -> DataFrame:
                       "issued", "advances",
                       F.when(F.col("business_days") > 0, F.col("issued") / F.col("business_days"))
                       .alias("issued_per_business_day"))
+
+
+# ---------------------------------------------------------------- standardisation and blended forecasts
+
+def standardization(df: DataFrame, cols) -> DataFrame:
+    """One row per column: its mean and sample standard deviation, the parameters
+    ``standardize`` applies (kept so scoring can reuse them)."""
+    stats = df.agg(*[F.struct(F.lit(c).alias("column"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"))
+                     .alias(c) for c in cols])
+    return stats.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("p")).select("p.*")
+
+
+def standardize(df: DataFrame, cols, eps: float = 1e-8) -> DataFrame:
+    """Replace each of ``cols`` by (x - mean) / (sample std + eps); other columns (the
+    target among them) are left as they are."""
+    stats = scalars(df.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
+                           *[F.coalesce(F.stddev_samp(c), F.lit(0.0)).alias(f"s_{i}") for i, c in enumerate(cols)]))
+    out = df
+    for i, c in enumerate(cols):
+        out = out.withColumn(c, (F.col(c).cast("double") - stats[f"m_{i}"]) / (stats[f"s_{i}"] + eps))
+    return out
+
+
+def standardized_features(features: DataFrame, target: str = "y") -> DataFrame:
+    """The forecasting feature table with every numeric feature standardized; the date
+    and the target stay in their own units."""
+    numeric = [f.name for f in features.schema.fields
+               if f.name not in ("ds", target) and f.dataType.typeName() in ("double", "integer", "long")]
+    return standardize(features, numeric)
+
+
+BLEND_SCHEMA = ("ds date, yhat double, yhat_lower double, yhat_upper double, seasonal double, naive double, "
+                "weight double, holdout_mae double")
+
+
+def _weekly_naive(history: pd.DataFrame, days: pd.DatetimeIndex) -> np.ndarray:
+    """Each day's forecast is the value on the same weekday in the last week of history."""
+    last = history.tail(7)
+    by_weekday = dict(zip(pd.to_datetime(last["ds"]).dt.weekday, last["y"].to_numpy(dtype=float)))
+    return np.array([by_weekday.get(d.weekday(), np.nan) for d in days], dtype=float)
+
+
+def _blend(pdf: pd.DataFrame, horizon: int, holdout: int, yearly_order: int, ridge: float,
+           weights: np.ndarray) -> pd.DataFrame:
+    pdf = pdf.sort_values("ds").reset_index(drop=True)
+    cols = ["ds", "yhat", "yhat_lower", "yhat_upper", "seasonal", "naive", "weight", "holdout_mae"]
+    if len(pdf) < holdout + 14:
+        return pd.DataFrame(columns=cols)
+    train, test = pdf.iloc[:-holdout], pdf.iloc[-holdout:]
+    test_days = pd.DatetimeIndex(pd.to_datetime(test["ds"]))
+    a = _fit_seasonal(train, holdout, yearly_order, ridge).tail(holdout)["yhat"].to_numpy(dtype=float)
+    b = _weekly_naive(train, test_days)
+    actual = test["y"].to_numpy(dtype=float)
+    maes = [float(np.mean(np.abs(w * a + (1 - w) * b - actual))) for w in weights]
+    best = int(np.argmin(maes))  # first of equal errors
+    w = float(weights[best])
+    full = _fit_seasonal(pdf, horizon, yearly_order, ridge).tail(horizon).reset_index(drop=True)
+    days = pd.DatetimeIndex(pd.to_datetime(full["ds"]))
+    naive = _weekly_naive(pdf, days)
+    seasonal = full["yhat"].to_numpy(dtype=float)
+    return pd.DataFrame({"ds": full["ds"], "yhat": w * seasonal + (1 - w) * naive,
+                         "yhat_lower": full["yhat_lower"], "yhat_upper": full["yhat_upper"],
+                         "seasonal": seasonal, "naive": naive, "weight": w, "holdout_mae": maes[best]})
+
+
+def blended_forecast(series: DataFrame, horizon: int = 30, holdout: int = 30, yearly_order: int = 3,
+                     ridge: float = 1e-6, grid: int = 20) -> DataFrame:
+    """Next ``horizon`` days as a weighted mean of the seasonal model and a weekly naive
+    forecast. The weight is the one of ``grid`` evenly spaced values in [0.1, 0.9]
+    with the lowest mean absolute error over the last ``holdout`` days (models fitted
+    without them; the first wins a tie); the interval is the seasonal model's.
+
+    Like ``seasonal_forecast`` this fits one bounded daily series in one group.
+    """
+    weights = np.linspace(0.1, 0.9, grid)
+    return (series.select(F.lit(1).alias("_g"), "ds", "y").groupBy("_g")
+            .applyInPandas(lambda pdf: _blend(pdf, horizon, holdout, yearly_order, ridge, weights), BLEND_SCHEMA))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+DAILY_CREDIT_SERIES_SQL = """
+WITH d AS (SELECT CAST(transaction_time AS DATE) AS ds, sum(CAST(credit_amount AS DOUBLE)) AS y,
+             count(*) AS advances FROM credit_advances WHERE credit_amount > 0 GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY)) AS DATE) AS ds FROM d)
+SELECT days.ds, coalesce(y, 0) AS y, coalesce(advances, 0) AS advances FROM days LEFT JOIN d USING (ds)
+"""

@@ -108,3 +108,44 @@ FROM c GROUP BY county
 CHANNEL_PERFORMANCE_SQL = _CLEAN_SQL + """
 SELECT channel, count(*) AS transfers, sum(amount) AS total, avg(amount) AS mean_amount FROM c GROUP BY channel
 """
+
+CLEAN_TRANSFERS_SQL = _CLEAN_SQL + """
+SELECT txn_id, ts, sender_id, receiver_id, amount, txn_type, channel, county, sim_swap_days,
+  coalesce(is_fraud = 1, false) AS is_fraud_flag, CAST(hour(ts) AS INTEGER) AS hour,
+  CASE WHEN hour(ts) < 6 THEN 'Night' WHEN hour(ts) < 12 THEN 'Morning' WHEN hour(ts) < 18 THEN 'Afternoon'
+       ELSE 'Evening' END AS time_bin
+FROM c
+"""
+
+VOLUME_TREND_SQL = _CLEAN_SQL + """
+, d AS (SELECT CAST(ts AS DATE) AS day, count(*) AS transfers, sum(amount) AS total,
+          count(*) FILTER (WHERE is_fraud = 1) AS fraud_count FROM c GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT days.day, coalesce(transfers, 0) AS transfers, coalesce(total, 0) AS total,
+  coalesce(fraud_count, 0) AS fraud_count
+FROM days LEFT JOIN d USING (day)
+"""
+
+FRAUD_BY_TIME_BIN_SQL = _CLEAN_SQL + """
+, b AS (SELECT *, CASE WHEN hour(ts) < 6 THEN 'Night' WHEN hour(ts) < 12 THEN 'Morning'
+                       WHEN hour(ts) < 18 THEN 'Afternoon' ELSE 'Evening' END AS time_bin FROM c)
+SELECT county, time_bin, count(*) AS transfers, count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+  sum(amount) AS volume, coalesce(sum(amount) FILTER (WHERE is_fraud = 1), 0) AS fraud_volume,
+  count(*) FILTER (WHERE is_fraud = 1) * CAST(100 AS DOUBLE) / count(*) AS fraud_pct
+FROM b GROUP BY county, time_bin
+"""
+
+FRAUD_BY_HOUR_CHANNEL_SQL = _CLEAN_SQL + """
+SELECT CAST(hour(ts) AS INTEGER) AS hour, channel, count(*) AS transfers,
+  count(*) FILTER (WHERE is_fraud = 1) AS fraud_count, avg(amount) AS mean_amount
+FROM c GROUP BY 1, 2
+"""
+
+AMOUNT_ZSCORES_SQL = _CLEAN_SQL + """
+, s AS (SELECT sender_id, avg(CAST(amount AS DOUBLE)) AS sender_mean,
+          stddev_samp(CAST(amount AS DOUBLE)) AS sender_stddev FROM c GROUP BY sender_id),
+dc AS (SELECT sender_id, CAST(ts AS DATE) AS day, count(*) AS day_count FROM c GROUP BY 1, 2)
+SELECT txn_id, c.sender_id, amount, day_count, sender_mean, sender_stddev,
+  CASE WHEN sender_stddev <> 0 THEN (CAST(amount AS DOUBLE) - sender_mean) / sender_stddev END AS z
+FROM c JOIN s USING (sender_id) JOIN dc ON dc.sender_id = c.sender_id AND dc.day = CAST(c.ts AS DATE)
+"""

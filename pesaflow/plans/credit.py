@@ -73,3 +73,11 @@ def sequence_windows(spark, base):
 
 def monthly_business_days(spark, base):
     return S.monthly_business_days(series(spark, base))
+
+
+def standardized_features(spark, base):
+    return S.standardized_features(S.feature_table(series(spark, base)))
+
+
+def blended_forecast(spark, base):
+    return S.blended_forecast(series(spark, base))
