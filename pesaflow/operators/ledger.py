@@ -180,3 +180,75 @@ FROM bank_ledger GROUP BY 1, 2
 UNION ALL
 SELECT account_id, NULL, count(*), sum(amount) FROM bank_ledger GROUP BY 1
 """
+
+_WINDOW_END_SQL = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
+
+STRUCTURED_DEPOSITS_SQL = f"""
+SELECT account_id, deposits, band_deposits, total, band_deposits * 100.0 / deposits AS score FROM (
+  SELECT account_id, count(*) AS deposits, count(*) FILTER (WHERE amount BETWEEN 950000 AND 1000000) AS band_deposits,
+    sum(amount) AS total
+  FROM bank_ledger WHERE txn_type = 'deposit'
+    AND booked_at BETWEEN {_WINDOW_END_SQL} - INTERVAL 7 DAY AND {_WINDOW_END_SQL}
+  GROUP BY account_id)
+WHERE band_deposits >= 3 AND total > 1000000
+"""
+
+RAPID_CYCLES_SQL = f"""
+WITH w AS (SELECT account_id, entry_id, booked_at, txn_type,
+             lead(booked_at) OVER (PARTITION BY account_id ORDER BY booked_at, entry_id) AS nb,
+             lead(txn_type) OVER (PARTITION BY account_id ORDER BY booked_at, entry_id) AS nt
+           FROM bank_ledger WHERE booked_at BETWEEN {_WINDOW_END_SQL} - INTERVAL 7 DAY AND {_WINDOW_END_SQL}),
+p AS (SELECT account_id, count(*) AS transactions,
+        count(*) FILTER (WHERE ((txn_type = 'deposit' AND nt = 'withdrawal') OR (txn_type = 'withdrawal' AND nt = 'deposit'))
+                           AND nb > booked_at AND nb <= booked_at + INTERVAL 24 HOUR) AS pairs
+      FROM w GROUP BY account_id)
+SELECT account_id, transactions, pairs, least(100.0, 20.0 * pairs) AS score FROM p
+WHERE transactions >= 3 AND pairs >= 2
+"""
+
+AML_RISK_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT account_id,
+    count(*) FILTER (WHERE inw) AS transactions,
+    coalesce(sum(amount) FILTER (WHERE inw AND txn_type = 'deposit'), 0) AS deposits,
+    coalesce(sum(abs(amount)) FILTER (WHERE inw AND txn_type = 'withdrawal'), 0) AS withdrawals,
+    count(*) FILTER (WHERE inw AND abs(amount) > 1000000) AS over_1m,
+    count(*) FILTER (WHERE inw AND abs(amount) >= 900000 AND abs(amount) < 1000000) AS in_band
+  FROM (SELECT *, booked_at BETWEEN {_WINDOW_END_SQL} - INTERVAL 90 DAY AND {_WINDOW_END_SQL} AS inw
+        FROM bank_ledger)
+  GROUP BY account_id)
+SELECT account_id, transactions, deposits, withdrawals, deposits - withdrawals AS net_flow, over_1m, in_band,
+  CASE WHEN transactions > 0 THEN in_band / transactions END AS band_share,
+  CASE WHEN transactions = 0 THEN 'unknown'
+       WHEN in_band / transactions > 0.5 OR in_band > 5 THEN 'high'
+       WHEN in_band / transactions > 0.2 OR in_band > 2 THEN 'medium' ELSE 'low' END AS risk_level
+FROM p
+"""
+
+CASHFLOW_CREDIT_SCORE_SQL = """
+WITH m AS (
+  SELECT account_id, date_trunc('month', booked_at) AS m,
+    CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DOUBLE) AS inflow,
+    CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS outflow,
+    count(*) AS n,
+    count(*) FILTER (WHERE regexp_matches(lower(description), 'loan|interest|debt|penalty')) AS debts
+  FROM bank_ledger GROUP BY 1, 2),
+a AS (
+  SELECT account_id, count(*) AS months, avg(inflow) AS mean_in, stddev_samp(inflow) AS sd_in,
+    sum(inflow) AS total_in, sum(outflow) AS total_out, sum(n) AS n, sum(debts) AS debts
+  FROM m GROUP BY account_id),
+s AS (
+  SELECT account_id, debts, n,
+    CASE WHEN months = 1 THEN 150.0
+         ELSE greatest(0.0, 300.0 * (1 - CASE WHEN mean_in = 0 THEN 1.0 ELSE sd_in / mean_in END)) END AS stability,
+    CASE WHEN total_in = 0 THEN 0.0 ELSE (total_in - abs(total_out)) / total_in END AS surplus
+  FROM a),
+t AS (
+  SELECT *, CAST(least(1000, greatest(0, floor(stability + least(300.0, greatest(0.0, 1000.0 * surplus))
+    + least(200.0, 5.0 * n) + greatest(0.0, 200.0 - 20.0 * debts)))) AS INTEGER) AS score
+  FROM s)
+SELECT account_id, stability, surplus, debts, score,
+  CASE WHEN score > 800 THEN 'Excellent' WHEN score > 600 THEN 'Good' WHEN score > 400 THEN 'Fair' ELSE 'Poor' END
+    AS rating
+FROM t
+"""

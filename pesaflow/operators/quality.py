@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pesaflow.functions.columns import hmac_sha256_hex, is_valid_phone, normalize_phone, scalars
-from pesaflow.operators.payments import AS_OF, parse_payloads, resolved_event_type, ts_lit
+from pesaflow.operators.payments import AS_OF, STAGED_PAYMENTS_SQL, parse_payloads, resolved_event_type, ts_lit
 
 
 def strip_ws(c: str | F.Column) -> F.Column:
@@ -229,3 +229,46 @@ SELECT transaction_id, count(*) AS deliveries, min(received_at) AS first_arrival
 FROM payment_events WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
 ORDER BY deliveries DESC, transaction_id LIMIT 50
 """
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+CHECK_CONSTRAINTS_SQL = """
+WITH e AS (SELECT *, regexp_replace(regexp_replace(regexp_replace(phone_number, '[ -]', '', 'g'), '^[+]', ''),
+                                    '^0', '254') AS phone FROM payment_events)
+SELECT 'not_null' AS rule, 'transaction_id' AS column_name, count(*) FILTER (WHERE transaction_id IS NULL) AS violations FROM e
+UNION ALL SELECT 'not_null', 'phone_number', count(*) FILTER (WHERE phone_number IS NULL) FROM e
+UNION ALL SELECT 'not_null', 'amount', count(*) FILTER (WHERE amount IS NULL) FROM e
+UNION ALL SELECT 'not_null', 'transaction_time', count(*) FILTER (WHERE transaction_time IS NULL) FROM e
+UNION ALL SELECT 'unique_transaction_id', 'transaction_id', count(transaction_id) - count(DISTINCT transaction_id) FROM e
+UNION ALL SELECT 'accepted_event_type', 'event_type', count(*) FILTER (WHERE event_type IS NOT NULL AND event_type NOT IN
+  ('c2b_confirmation', 'c2b_validation', 'b2c_result', 'stk_callback', 'transaction_status')) FROM e
+UNION ALL SELECT 'amount_range', 'amount', count(*) FILTER (WHERE amount < 1 OR amount > 1000000) FROM e
+UNION ALL SELECT 'negative_amount', 'amount', count(*) FILTER (WHERE amount < 0) FROM e
+UNION ALL SELECT 'bad_phone_prefix', 'phone_number', count(*) FILTER (WHERE phone IS NOT NULL
+  AND NOT (phone LIKE '2547%' OR phone LIKE '2541%')) FROM e
+UNION ALL SELECT 'future_date', 'transaction_time', count(*) FILTER (WHERE transaction_time > TIMESTAMPTZ '2024-07-01 00:00:00+00') FROM e
+UNION ALL SELECT 'empty_table', NULL, CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM e
+"""
+
+COMPLETENESS_SQL = r"""
+SELECT CAST(received_at AS DATE) AS day, count(*) AS rows,
+  count(*) FILTER (WHERE transaction_id IS NULL OR regexp_replace(transaction_id, '^\s+|\s+$', '', 'g') = '')
+    AS missing_id,
+  count(*) FILTER (WHERE phone_number IS NULL OR regexp_replace(phone_number, '^\s+|\s+$', '', 'g') = '')
+    AS missing_phone,
+  count(*) FILTER (WHERE amount IS NULL) AS null_amount, count(*) FILTER (WHERE amount < 0) AS negative_amount
+FROM payment_events
+WHERE received_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 14 DAY
+  AND received_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+GROUP BY 1
+"""
+
+VOLUME_DEVIATION_SQL = STAGED_PAYMENTS_SQL + """
+, d AS (SELECT payment_date AS day, count(*) AS actual FROM staged WHERE payment_date IS NOT NULL GROUP BY 1)
+SELECT d.day, d.actual, coalesce(p.actual, 0) AS expected,
+  CASE WHEN coalesce(p.actual, 0) = 0 THEN 0.0
+       ELSE abs(d.actual - p.actual) / CAST(p.actual AS DOUBLE) * 100 END AS deviation_pct,
+  CASE WHEN coalesce(p.actual, 0) = 0 THEN false
+       ELSE abs(d.actual - p.actual) / CAST(p.actual AS DOUBLE) * 100 > 20 END AS alert
+FROM d LEFT JOIN d p ON p.day = d.day - INTERVAL 7 DAY
+"""
