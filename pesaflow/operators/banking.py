@@ -255,3 +255,64 @@ SELECT year, bank_id, value AS profit,
   CAST(row_number() OVER (PARTITION BY year ORDER BY value DESC, bank_id) AS INTEGER) AS rank
 FROM l
 """
+
+_LATEST_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bank_id, year, metric
+                                                      ORDER BY reported_date DESC) AS rn FROM bank_returns)
+           WHERE rn = 1)
+"""
+
+SECTOR_CONSOLIDATION_SQL = _LATEST_SQL + """
+, s AS (
+  SELECT year, count(DISTINCT bank_id) AS banks,
+    sum(value) FILTER (WHERE metric = 'total_assets') AS ta,
+    sum(value) FILTER (WHERE metric = 'customer_deposits') AS cd,
+    sum(value) FILTER (WHERE metric = 'gross_loans') AS gl,
+    sum(value) FILTER (WHERE metric = 'profit_after_tax') AS pat,
+    sum(value) FILTER (WHERE metric = 'shareholders_equity') AS se,
+    sum(value) FILTER (WHERE metric = 'net_interest_income') AS nii,
+    sum(value) FILTER (WHERE metric = 'non_interest_income') AS noi,
+    sum(value) FILTER (WHERE metric = 'operating_expenses') AS opex
+  FROM l GROUP BY year)
+SELECT year, banks, ta AS total_assets, cd AS customer_deposits, gl AS gross_loans, pat AS profit_after_tax,
+  se AS shareholders_equity,
+  CASE WHEN gl IS NULL THEN NULL WHEN coalesce(ta, 0) <= 0 THEN 0 ELSE gl::DOUBLE / ta::DOUBLE END AS loans_to_assets,
+  CASE WHEN cd IS NULL THEN NULL WHEN coalesce(ta, 0) <= 0 THEN 0 ELSE cd::DOUBLE / ta::DOUBLE END
+    AS deposits_to_assets,
+  CASE WHEN pat IS NULL THEN NULL WHEN coalesce(ta, 0) <= 0 THEN 0 ELSE pat::DOUBLE / ta::DOUBLE * 100 END AS roa,
+  CASE WHEN pat IS NULL THEN NULL WHEN coalesce(se, 0) <= 0 THEN 0 ELSE pat::DOUBLE / se::DOUBLE * 100 END AS roe,
+  CASE WHEN nii IS NULL THEN NULL WHEN coalesce(ta, 0) <= 0 THEN 0 ELSE nii::DOUBLE / ta::DOUBLE * 100 END AS nim,
+  CASE WHEN opex IS NULL THEN NULL WHEN coalesce(nii, 0) + coalesce(noi, 0) <= 0 THEN 0
+       ELSE opex::DOUBLE / (coalesce(nii, 0) + coalesce(noi, 0))::DOUBLE * 100 END AS cost_to_income
+FROM s
+"""
+
+PEER_RANKING_SQL = _LATEST_SQL + """
+, y AS (
+  SELECT bank_id, max(value) FILTER (WHERE metric = 'total_assets') AS total_assets,
+    max(value) FILTER (WHERE metric = 'profit_after_tax') AS profit_after_tax,
+    max(bank_name) FILTER (WHERE metric = 'total_assets') AS bank_name,
+    max(tier) FILTER (WHERE metric = 'total_assets') AS tier
+  FROM l WHERE year = 2024 GROUP BY bank_id)
+SELECT CAST(row_number() OVER (ORDER BY total_assets DESC, bank_id) AS INTEGER) AS rank, bank_id, bank_name, tier,
+  total_assets, profit_after_tax
+FROM y WHERE total_assets IS NOT NULL QUALIFY rank <= 10
+"""
+
+BANK_SECTOR_KPIS_SQL = """
+WITH p AS (
+  SELECT bank_id, year, max(bank_name) AS bank_name, max(tier) AS tier,
+    max(value) FILTER (WHERE metric = 'total_assets') AS total_assets,
+    max(value) FILTER (WHERE metric = 'customer_deposits') AS customer_deposits,
+    max(value) FILTER (WHERE metric = 'gross_loans') AS gross_loans,
+    max(value) FILTER (WHERE metric = 'profit_after_tax') AS profit_after_tax,
+    max(value) FILTER (WHERE metric = 'npl_ratio_pct') AS npl_ratio_pct,
+    max(value) FILTER (WHERE metric = 'capital_ratio_pct') AS capital_ratio_pct
+  FROM bank_returns GROUP BY bank_id, year)
+SELECT bank_id, bank_name, tier, year, total_assets, customer_deposits, gross_loans, profit_after_tax,
+  npl_ratio_pct, capital_ratio_pct,
+  CASE WHEN total_assets <> 0 THEN profit_after_tax::DOUBLE / total_assets::DOUBLE * 100 END AS roa,
+  CASE WHEN customer_deposits <> 0 THEN gross_loans::DOUBLE / customer_deposits::DOUBLE * 100 END
+    AS loan_to_deposit
+FROM p
+"""

@@ -150,3 +150,39 @@ ORIGIN_RISK_MATRIX_SQL = """
 SELECT origin_country, commodity, count(*) AS declarations, avg(risk_score) AS mean_risk
 FROM (SELECT DISTINCT ON (declaration_id) * FROM customs_declarations) GROUP BY origin_country, commodity
 """
+
+TAX_HEAD_SUMMARY_SQL = _LATEST_TAX_SQL + """
+, y AS (SELECT tax_head, sum(actual_m_kes) AS total, count(*) AS months, avg(actual_m_kes) AS mean,
+          sum(target_m_kes) AS target FROM t WHERE year = 2023 GROUP BY tax_head),
+p AS (SELECT tax_head, sum(actual_m_kes) AS previous_total FROM t WHERE year = 2022 GROUP BY tax_head)
+SELECT tax_head, total, months, CAST(mean AS DECIMAL(18, 6)) AS mean,
+  CASE WHEN target > 0 THEN CAST(total AS DOUBLE) / CAST(target AS DOUBLE) * 100 ELSE 0 END AS collection_pct,
+  previous_total,
+  CASE WHEN previous_total IS NULL OR previous_total = 0 THEN 0
+       ELSE CAST(total - previous_total AS DOUBLE) / abs(CAST(previous_total AS DOUBLE)) * 100 END AS growth_pct
+FROM y LEFT JOIN p USING (tax_head)
+"""
+
+TRADE_BY_HS_CODE_SQL = _DECLARATIONS_SQL + """
+, duty AS (
+  SELECT hs_code, commodity, origin_country, year(declared_on) AS year, count(*) AS declarations,
+    sum(coalesce(weight_kg, 0)) / 1000.0 AS volume_tons, sum(declared_value_kes)::DOUBLE / 1e6 AS value_m_kes,
+    sum(duty_kes)::DOUBLE / 1e6 AS duty_m_kes
+  FROM d GROUP BY hs_code, commodity, origin_country, year(declared_on))
+SELECT hs_code, commodity, CAST(year AS INTEGER) AS year, sum(declarations) AS declarations,
+  sum(volume_tons) AS volume_tons, sum(value_m_kes) AS value_m_kes, sum(duty_m_kes) AS duty_m_kes,
+  count(DISTINCT origin_country) AS origins,
+  CASE WHEN sum(value_m_kes) <> 0 THEN sum(duty_m_kes) / sum(value_m_kes) * 100 END AS effective_duty_pct
+FROM duty GROUP BY hs_code, commodity, year
+"""
+
+UNDER_VALUATION_SQL = _DECLARATIONS_SQL + """
+, p AS (SELECT declaration_id, hs_code,
+          CASE WHEN weight_kg IS NOT NULL AND weight_kg <> 0
+               THEN CAST(declared_value_kes AS DOUBLE) / (weight_kg / 1000.0) END AS unit_price FROM d),
+s AS (SELECT hs_code, avg(unit_price) AS code_mean, stddev_samp(unit_price) AS code_stddev
+      FROM p WHERE unit_price IS NOT NULL GROUP BY hs_code)
+SELECT declaration_id, hs_code, unit_price, code_mean, code_stddev, (unit_price - code_mean) / code_stddev AS z
+FROM p JOIN s USING (hs_code)
+WHERE unit_price IS NOT NULL AND code_stddev IS NOT NULL AND unit_price < code_mean - 1.5 * code_stddev
+"""

@@ -97,3 +97,15 @@ SELECT product, cohort_month, max(month_offset) AS max_offset, max(amount_disbur
   sum(amount_disbursed_m_kes) AS disbursed_sum, sum(active_loans_count) AS active_loans_sum
 FROM o GROUP BY product, cohort_month
 """
+
+VINTAGE_MATRIX_SQL = _OBSERVATIONS_SQL + """
+, c AS (SELECT product, cohort_month, month_offset,
+          CASE WHEN amount_disbursed_m_kes <> 0
+               THEN CAST(npl_amount_m_kes AS DOUBLE) / CAST(amount_disbursed_m_kes AS DOUBLE) * 100 END AS d
+        FROM o)
+SELECT product, cohort_month,
+  max(d) FILTER (WHERE month_offset = 0) AS m0, max(d) FILTER (WHERE month_offset = 3) AS m3,
+  max(d) FILTER (WHERE month_offset = 6) AS m6, max(d) FILTER (WHERE month_offset = 12) AS m12,
+  max(d) FILTER (WHERE month_offset = 18) AS m18, max(d) FILTER (WHERE month_offset = 23) AS m23
+FROM c GROUP BY product, cohort_month
+"""
