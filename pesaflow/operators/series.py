@@ -365,3 +365,89 @@ WITH d AS (SELECT CAST(transaction_time AS DATE) AS ds, sum(CAST(credit_amount A
 days AS (SELECT CAST(unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY)) AS DATE) AS ds FROM d)
 SELECT days.ds, coalesce(y, 0) AS y, coalesce(advances, 0) AS advances FROM days LEFT JOIN d USING (ds)
 """
+
+_SERIES_SQL = """
+WITH d AS (SELECT CAST(transaction_time AS DATE) AS ds, sum(CAST(credit_amount AS DOUBLE)) AS y,
+             count(*) AS advances FROM credit_advances WHERE credit_amount > 0 GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY)) AS DATE) AS ds FROM d),
+series AS (SELECT days.ds, coalesce(y, 0) AS y FROM days LEFT JOIN d USING (ds))
+"""
+
+SALARY_CALENDAR_SQL = _SERIES_SQL + """
+SELECT ds, day(ds) IN (25, 28) AS is_salary_day, day(ds) >= 25 AS post_salary, day(ds) BETWEEN 22 AND 27 AS pre_salary,
+  1 - ((day(last_day(ds)) - day(ds) + 1) / day(last_day(ds))) / 30.0 AS month_end_impact,
+  month(ds) IN (5, 6) AS school_fees
+FROM series
+"""
+
+EVENT_IMPACT_SQL = _SERIES_SQL + """
+, e AS (SELECT ds,
+          (month(ds) = 1 AND day(ds) = 1) OR (month(ds) = 5 AND day(ds) = 1) OR (month(ds) = 12 AND day(ds) IN (12, 25, 26))
+            AS is_holiday,
+          (year(ds) = 2022 AND month(ds) = 8) OR (year(ds) = 2027 AND month(ds) = 8) AS is_election,
+          month(ds) IN (8, 11, 12) OR (month(ds) = 1 AND day(ds) <= 5) AS in_season,
+          CASE WHEN month(ds) = 1 AND day(ds) = 1 THEN 0.8 WHEN month(ds) = 5 AND day(ds) = 1 THEN 0.7
+               WHEN month(ds) = 12 AND day(ds) = 12 THEN 0.7 WHEN month(ds) = 12 AND day(ds) = 25 THEN 0.9
+               WHEN month(ds) = 12 AND day(ds) = 26 THEN 0.8 ELSE 0.0 END AS event_weight
+        FROM series)
+SELECT ds, is_holiday, is_election, in_season, event_weight,
+  least(1.0, 0.3 * CAST(is_holiday AS INTEGER) + 0.4 * CAST(is_election AS INTEGER) + 0.2 * event_weight) AS impact
+FROM e
+"""
+
+TREAT_OUTLIERS_SQL = _SERIES_SQL + """
+, q AS (SELECT quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.75) AS q3 FROM series),
+f AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT ds, y, least(greatest(y, lo), hi) AS y_treated, y < lo OR y > hi AS is_outlier FROM series, f
+"""
+
+_NAIVE_SQL = _SERIES_SQL + """
+, pairs AS (SELECT a.ds, a.y, b.y AS yhat, a.y - b.y AS e FROM series a JOIN series b ON b.ds = a.ds - INTERVAL 7 DAY)
+"""
+
+FORECAST_METRICS_SQL = _NAIVE_SQL + """
+, dir AS (SELECT *, y - lag(y) OVER (ORDER BY ds) AS dy, yhat - lag(yhat) OVER (ORDER BY ds) AS dh FROM pairs)
+SELECT avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, avg(abs(e / y)) FILTER (WHERE y <> 0) * 100 AS mape,
+  median(abs(e)) AS median_ae,
+  avg(CASE WHEN abs(y) + abs(yhat) = 0 THEN 0 ELSE 200 * abs(e) / (abs(y) + abs(yhat)) END) AS smape,
+  avg(CASE WHEN dy IS NOT NULL THEN CAST((dy > 0) = (dh > 0) AS DOUBLE) END) * 100 AS directional_accuracy,
+  sqrt(sum(e * e) / (sum(y * y) + sum(yhat * yhat))) AS theil_u
+FROM dir
+"""
+
+RESIDUAL_STATS_SQL = _NAIVE_SQL + """
+SELECT avg(e) AS mean, stddev_pop(e) AS std, min(e) AS min, max(e) AS max, median(e) AS median,
+  CASE WHEN stddev_pop(e) = 0 THEN 0 ELSE avg(e * e * e) / pow(stddev_pop(e), 3) END AS skew
+FROM pairs
+"""
+
+FEATURE_TABLE_SQL = _SERIES_SQL + """
+, s AS (SELECT ds, y, row_number() OVER (ORDER BY ds) - 1 AS i FROM series),
+fit AS (SELECT avg(i) AS mi, avg(y) AS my, regr_slope(y, i) AS slope FROM s),
+f AS (
+  SELECT ds, y,
+    lag(y, 1) OVER w AS lag_1, lag(y, 7) OVER w AS lag_7, lag(y, 30) OVER w AS lag_30,
+    CASE WHEN i >= 6 THEN avg(y) OVER w7 END AS roll_mean_7, CASE WHEN i >= 6 THEN stddev_samp(y) OVER w7 END AS roll_std_7,
+    CASE WHEN i >= 6 THEN min(y) OVER w7 END AS roll_min_7, CASE WHEN i >= 6 THEN max(y) OVER w7 END AS roll_max_7,
+    CASE WHEN i >= 13 THEN avg(y) OVER w14 END AS roll_mean_14,
+    CASE WHEN i >= 13 THEN stddev_samp(y) OVER w14 END AS roll_std_14,
+    CASE WHEN i >= 13 THEN min(y) OVER w14 END AS roll_min_14, CASE WHEN i >= 13 THEN max(y) OVER w14 END AS roll_max_14,
+    CASE WHEN i >= 29 THEN avg(y) OVER w30 END AS roll_mean_30,
+    CASE WHEN i >= 29 THEN stddev_samp(y) OVER w30 END AS roll_std_30,
+    CASE WHEN i >= 29 THEN min(y) OVER w30 END AS roll_min_30, CASE WHEN i >= 29 THEN max(y) OVER w30 END AS roll_max_30,
+    CAST(isodow(ds) - 1 AS INTEGER) AS weekday, CAST(day(ds) AS INTEGER) AS day, CAST(month(ds) AS INTEGER) AS month,
+    CAST(quarter(ds) AS INTEGER) AS quarter, CAST(dayofyear(ds) AS INTEGER) AS day_of_year,
+    CAST(weekofyear(ds) AS INTEGER) AS iso_week,
+    sin(2 * pi() * (isodow(ds) - 1) / 7) AS weekday_sin, cos(2 * pi() * (isodow(ds) - 1) / 7) AS weekday_cos,
+    sin(2 * pi() * month(ds) / 12) AS month_sin, cos(2 * pi() * month(ds) / 12) AS month_cos,
+    isodow(ds) <= 5 AS is_business_day,
+    my + coalesce(slope, 0) * (i - mi) AS trend,
+    y - lag(y, 1) OVER w AS diff_1, y - lag(y, 7) OVER w AS diff_7,
+    CASE WHEN lag(y, 1) OVER w <> 0 THEN (y - lag(y, 1) OVER w) / lag(y, 1) OVER w END AS pct_change
+  FROM s, fit
+  WINDOW w AS (ORDER BY ds), w7 AS (ORDER BY ds ROWS 6 PRECEDING), w14 AS (ORDER BY ds ROWS 13 PRECEDING),
+         w30 AS (ORDER BY ds ROWS 29 PRECEDING))
+SELECT * FROM f
+WHERE lag_1 IS NOT NULL AND lag_7 IS NOT NULL AND lag_30 IS NOT NULL AND roll_std_30 IS NOT NULL
+  AND roll_std_7 IS NOT NULL AND roll_std_14 IS NOT NULL AND diff_7 IS NOT NULL AND pct_change IS NOT NULL
+"""
