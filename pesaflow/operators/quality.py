@@ -80,8 +80,11 @@ def validate_messages(events: DataFrame) -> DataFrame:
            | ~F.coalesce(p("TransTime").rlike("^[0-9]{14}$"), F.lit(False)))
     checked = considered.withColumn(
         "_reason", F.when(~F.col("payload_ok"), "invalid_format").when(bad, "validation_error"))
-    first = Window.partitionBy("_tid").orderBy("received_at", "message_id")
+    # rejected rows carry no id to rank; keying them by their own message keeps them
+    # from piling into one null-key partition
     passed = checked.withColumn("_tid", F.when(F.col("_reason").isNull(), p("TransID")))
+    first = (Window.partitionBy("_tid", F.when(F.col("_tid").isNull(), F.col("message_id")))
+             .orderBy("received_at", "message_id"))
     ranked = passed.withColumn("_rn", F.when(F.col("_tid").isNotNull(), F.row_number().over(first)))
     return ranked.select(
         "message_id", "received_at", "transaction_id", "phone_number", "amount", "short_code",
