@@ -117,3 +117,59 @@ SELECT agent_id, extracted_at, status, float_balance,
   CASE WHEN DATE '2024-07-01' - last_transaction_date > 7 THEN 1 ELSE 0 END AS stale
 FROM agent_updates WHERE agent_id IS NOT NULL AND status IN ('ACTIVE', 'INACTIVE')
 """
+
+NORMALIZE_AGENTS_SQL = """
+SELECT agent_id, agent_name, CASE WHEN abs(latitude) <= 90 THEN latitude END AS latitude,
+  CASE WHEN abs(longitude) <= 180 THEN longitude END AS longitude,
+  coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180, false) AS has_point,
+  county, constituency, ward, agent_type, coalesce(float_balance, 0) AS float_balance,
+  coalesce(txns_today, 0) AS txns_today, coalesce(monthly_volume, 0) AS monthly_volume, last_transaction_date,
+  status, is_active, extracted_at
+FROM agent_updates
+"""
+
+# agents' current state: the newest extract of every non-null id (the tables hold no ties)
+_CURRENT_SQL = """
+WITH cur AS (SELECT * FROM agent_updates WHERE agent_id IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY agent_id ORDER BY extracted_at DESC) = 1)
+"""
+
+AGENTS_AT_RISK_SQL = _CURRENT_SQL + """
+SELECT agent_id, agent_name, county, float_balance,
+  CASE WHEN float_balance < 5000 THEN 'Critical' ELSE 'Low' END AS risk_level
+FROM cur WHERE is_active AND float_balance < 20000
+"""
+
+COUNTY_FLOAT_COVERAGE_SQL = _CURRENT_SQL + """
+SELECT county, count(*) AS agents, sum(float_balance) AS total_float, avg(CAST(float_balance AS DOUBLE)) AS mean_float,
+  sum(txns_today) AS transactions
+FROM cur WHERE is_active GROUP BY county
+"""
+
+AGENT_GEOGRAPHY_COUNTS_SQL = _CURRENT_SQL + """
+SELECT 'county' AS level, county AS value, count(*) AS agents FROM cur GROUP BY county
+UNION ALL SELECT 'constituency', constituency, count(*) FROM cur GROUP BY constituency
+UNION ALL SELECT 'agent_type', agent_type, count(*) FROM cur GROUP BY agent_type
+UNION ALL SELECT 'overall', NULL, count(*) FROM cur
+"""
+
+FLOAT_DISTRIBUTION_SQL = _CURRENT_SQL + """
+, o AS (SELECT float_balance, row_number() OVER (ORDER BY float_balance) - 1 AS r, count(*) OVER () AS n FROM cur)
+SELECT count(*) AS agents, sum(float_balance) AS total_float, avg(CAST(float_balance AS DOUBLE)) AS mean_float,
+  (SELECT float_balance FROM o WHERE r = n // 2) AS median_float,
+  count(*) FILTER (WHERE float_balance < 50000) AS below_50k,
+  CAST(sum(float_balance) AS DOUBLE) / CASE WHEN coalesce(sum(monthly_volume), 0) = 0 THEN 1.2e12
+                                             ELSE CAST(sum(monthly_volume) AS DOUBLE) END AS coverage
+FROM cur
+"""
+
+AGENT_REGISTER_UPSERT_SQL = """
+WITH n AS (
+  SELECT agent_id, agent_name, CASE WHEN abs(latitude) <= 90 THEN latitude END AS latitude,
+    CASE WHEN abs(longitude) <= 180 THEN longitude END AS longitude, county, constituency, ward, agent_type,
+    coalesce(float_balance, 0) AS float_balance, coalesce(txns_today, 0) AS txns_today,
+    coalesce(monthly_volume, 0) AS monthly_volume, last_transaction_date, status, is_active, extracted_at
+  FROM agent_updates)
+SELECT * FROM n WHERE agent_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY agent_id ORDER BY extracted_at DESC) = 1
+"""

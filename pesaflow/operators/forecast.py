@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pesaflow.operators.payments import STAGED_PAYMENTS_SQL
 from pesaflow.operators.series import gap_fill
 
 
@@ -91,3 +92,17 @@ def ridge_forecast(staged: DataFrame, horizon: int = 30, alpha: float = 1.0, min
     return (daily.select("short_code", "ds", "y").groupBy("short_code")
             .applyInPandas(lambda pdf: _ridge_group(pdf, horizon, alpha, min_days),
                            "short_code string, ds date, yhat double"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+MOVING_AVERAGE_FORECAST_SQL = STAGED_PAYMENTS_SQL + """
+, d AS (SELECT short_code, payment_date, CAST(sum(amount) AS DOUBLE) AS v FROM staged
+        WHERE payment_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY short_code ORDER BY payment_date DESC) AS k FROM d),
+s AS (SELECT short_code, count(*) AS n, avg(v) FILTER (WHERE k <= 7) AS ma_7, avg(v) FILTER (WHERE k <= 14) AS ma_14,
+        avg(v) FILTER (WHERE k BETWEEN 8 AND 14) AS prev_7 FROM r GROUP BY short_code)
+SELECT short_code, ma_7, ma_14,
+  CASE WHEN n < 14 THEN NULL WHEN ma_7 > prev_7 THEN 'up' ELSE 'down' END AS trend,
+  CAST(trunc(ma_7) AS BIGINT) AS forecast
+FROM s WHERE n >= 7
+"""
