@@ -341,3 +341,22 @@ def fill_coordinates(agents: DataFrame, wards: DataFrame) -> DataFrame:
     source = (F.when(has, F.lit("reported")).when(ward_ok, F.lit("ward")).when(county_ok, F.lit("county")))
     return j.select("agent_id", "agent_name", "county", "ward", lat.alias("latitude"), lon.alias("longitude"),
                     source.alias("coordinate_source"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+DENSITY_GRID_SQL = """
+WITH reg AS (
+  SELECT * FROM (
+    SELECT agent_id, CASE WHEN abs(latitude) <= 90 THEN latitude END AS latitude,
+      CASE WHEN abs(longitude) <= 180 THEN longitude END AS longitude, coalesce(float_balance, 0) AS float_balance,
+      coalesce(txns_today, 0) AS txns_today, extracted_at
+    FROM agent_updates)
+  WHERE agent_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY agent_id ORDER BY extracted_at DESC) = 1),
+c AS (SELECT *, CAST(floor(longitude / 0.02) AS BIGINT) AS cell_x, CAST(floor(latitude / 0.02) AS BIGINT) AS cell_y
+      FROM reg)
+SELECT cell_x, cell_y, cell_x * 0.02 AS min_lon, cell_y * 0.02 AS min_lat, (cell_x + 1) * 0.02 AS max_lon,
+  (cell_y + 1) * 0.02 AS max_lat, count(*) AS agents, sum(txns_today) AS transactions, sum(float_balance) AS total_float,
+  avg(CAST(float_balance AS DOUBLE)) AS mean_float
+FROM c GROUP BY cell_x, cell_y
+"""

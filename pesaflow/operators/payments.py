@@ -460,3 +460,62 @@ FROM (SELECT account_reference, count(*) AS payments, sum(amount) AS total FROM
       WHERE account_reference IS NOT NULL GROUP BY account_reference)
 QUALIFY rank <= 10
 """
+
+CUSTOMER_CONCENTRATION_SQL = STAGED_PAYMENTS_SQL + """
+, c AS (SELECT phone, count(*) AS n, sum(amount) AS v FROM staged GROUP BY phone)
+SELECT count(*) AS customers,
+  coalesce(count(*) FILTER (WHERE n > 1) * 100.0 / nullif(count(*), 0), 0) AS repeat_pct,
+  coalesce(quantile_cont(CAST(v AS DOUBLE), 0.5), 0) AS median_value,
+  coalesce(CAST(max(v) AS DOUBLE) / nullif(CAST(sum(v) AS DOUBLE), 0) * 100, 0) AS top_share
+FROM c
+"""
+
+WEEKDAY_PATTERNS_SQL = STAGED_PAYMENTS_SQL + """
+, w AS (SELECT * FROM staged WHERE transaction_time >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 7 DAY
+                               AND transaction_time < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+h AS (SELECT list(payment_hour ORDER BY c DESC, payment_hour) AS top FROM
+        (SELECT payment_hour, count(*) AS c FROM w GROUP BY payment_hour))
+SELECT CAST(isodow(transaction_time) - 1 AS INTEGER) AS weekday, count(*) AS payments, sum(amount) AS total,
+  count(DISTINCT phone) AS customers, any_value(top[1]) AS hour_rank_1, any_value(top[2]) AS hour_rank_2,
+  any_value(top[3]) AS hour_rank_3
+FROM w, h GROUP BY 1
+"""
+
+REGIONAL_SHARES_SQL = STAGED_PAYMENTS_SQL + """
+, w AS (SELECT *, CASE substr('0' || substr(phone, 4), 1, 4)
+                    WHEN '0700' THEN 'Nairobi' WHEN '0701' THEN 'Nairobi' WHEN '0702' THEN 'Nairobi'
+                    WHEN '0703' THEN 'Nairobi' WHEN '0704' THEN 'Central' WHEN '0705' THEN 'Coast'
+                    WHEN '0706' THEN 'Coast' WHEN '0707' THEN 'Rift Valley' WHEN '0708' THEN 'Western'
+                    WHEN '0709' THEN 'Western' WHEN '0711' THEN 'Eastern' WHEN '0712' THEN 'Nyanza'
+                    ELSE 'Unknown' END AS region
+        FROM staged WHERE phone LIKE '254%'
+          AND transaction_time >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 30 DAY
+          AND transaction_time < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+        UNION ALL
+        SELECT *, 'Unknown' FROM staged WHERE phone NOT LIKE '254%'
+          AND transaction_time >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 30 DAY
+          AND transaction_time < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+r AS (SELECT region, count(*) AS payments, sum(amount) AS total, avg(CAST(amount AS DOUBLE)) AS mean_amount,
+        count(DISTINCT phone) AS customers FROM w GROUP BY region)
+SELECT region, payments, total, mean_amount, customers,
+  payments * 100.0 / sum(payments) OVER () AS pct_count,
+  CAST(total AS DOUBLE) / CAST(sum(total) OVER () AS DOUBLE) * 100 AS pct_value,
+  stddev_samp(mean_amount) OVER () AS stddev_of_means
+FROM r
+"""
+
+MERCHANT_SEGMENTS_SQL = STAGED_PAYMENTS_SQL + """
+SELECT short_code, payments, total, months, monthly_volume,
+  CASE WHEN monthly_volume > 10000000 THEN 'Enterprise' WHEN monthly_volume > 1000000 THEN 'Key Account'
+       ELSE 'SME' END AS segment
+FROM (SELECT short_code, count(*) AS payments, sum(amount) AS total,
+        count(DISTINCT date_trunc('month', payment_date)) AS months,
+        CAST(sum(amount) AS DOUBLE) / count(DISTINCT date_trunc('month', payment_date)) AS monthly_volume
+      FROM staged WHERE payment_date IS NOT NULL GROUP BY short_code)
+"""
+
+PAYMENT_SEQUENCE_SQL = STAGED_PAYMENTS_SQL + """
+SELECT transaction_id, phone, transaction_time,
+  CAST(row_number() OVER (PARTITION BY phone ORDER BY transaction_time NULLS LAST, transaction_id) AS INTEGER) AS seq
+FROM staged
+"""

@@ -275,3 +275,16 @@ SELECT d.day, d.actual, coalesce(p.actual, 0) AS expected,
        ELSE abs(d.actual - p.actual) / CAST(p.actual AS DOUBLE) * 100 > 20 END AS alert
 FROM d LEFT JOIN d p ON p.day = d.day - INTERVAL 7 DAY
 """
+
+FRESHNESS_SQL = """
+WITH n AS (
+  SELECT 'payment_events' AS table_name, max(received_at) AS newest FROM payment_events
+  UNION ALL SELECT 'stk_callbacks', max(received_at) FROM stk_callbacks
+  UNION ALL SELECT 'wallet_transfers', max(ingested_at) FROM wallet_transfers
+  UNION ALL SELECT 'bank_ledger', max(booked_at) FROM bank_ledger)
+SELECT table_name, newest,
+  epoch(TIMESTAMPTZ '2024-07-05 00:00:00+00') - epoch(newest) AS age_seconds,
+  CASE WHEN newest IS NULL OR epoch(TIMESTAMPTZ '2024-07-05 00:00:00+00') - epoch(newest) > 86400 THEN 'error'
+       WHEN epoch(TIMESTAMPTZ '2024-07-05 00:00:00+00') - epoch(newest) > 43200 THEN 'warn' ELSE 'ok' END AS status
+FROM n
+"""
