@@ -519,3 +519,59 @@ SELECT transaction_id, phone, transaction_time,
   CAST(row_number() OVER (PARTITION BY phone ORDER BY transaction_time NULLS LAST, transaction_id) AS INTEGER) AS seq
 FROM staged
 """
+
+
+# ---------------------------------------------------------------- payment status register
+
+STATUS_REGISTER_COLUMNS = ("transaction_id", "transaction_type", "phone_number", "amount", "account_reference",
+                           "status", "api_response", "created_at", "updated_at")
+
+
+def status_messages(events: DataFrame) -> DataFrame:
+    """Confirmations (type C2B, status confirmed) and payout results (type B2C, status
+    completed for result code 0, else failed) with their arrival order."""
+    parsed = parse_payloads(events)
+    etype = resolved_event_type(parsed)
+    kind = F.when(etype == DEFAULT_EVENT_TYPE, "C2B").when(etype == "b2c_result", "B2C")
+    code = F.expr("try_cast(p.ResultCode as int)")
+    status = F.when(kind == "C2B", "confirmed").when(code == 0, "completed").otherwise("failed")
+    return (parsed.where(kind.isNotNull() & F.col("transaction_id").isNotNull())
+            .select("transaction_id", kind.alias("transaction_type"), "phone_number", "amount",
+                    F.col("p.BillRefNumber").alias("account_reference"), status.alias("status"),
+                    F.col("payload").alias("api_response"), "received_at", "message_id"))
+
+
+def merge_status(current: DataFrame | None, messages: DataFrame) -> DataFrame:
+    """Fold newly arrived status messages into the register.
+
+    Per transaction id, the first message ever seen inserts the row. A later
+    confirmation updates only status, api_response and updated_at (the latest
+    one wins); a later payout result changes nothing, as a second insert of the
+    same id is refused. Messages are aggregated per id before the join, so a
+    busy id adds one row to the shuffle.
+    """
+    order = F.struct("received_at", "message_id")
+    first_cols = ["transaction_type", "phone_number", "amount", "account_reference", "status", "api_response"]
+    per = messages.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*first_cols, F.col("received_at").alias("created_at")), order).alias("f"),
+        F.max_by(F.struct("status", "api_response", "received_at"), order).alias("l"),
+        F.count(F.lit(1)).alias("n"))
+    if current is None:
+        j = per.select("*", *[F.lit(None).alias(f"o_{c}") for c in STATUS_REGISTER_COLUMNS[1:]])
+    else:
+        old = current.select("transaction_id", *[F.col(c).alias(f"o_{c}") for c in STATUS_REGISTER_COLUMNS[1:]])
+        j = per.join(old, "transaction_id", "left")
+    exists = F.col("o_created_at").isNotNull()
+    c2b = F.coalesce(F.col("o_transaction_type"), F.col("f.transaction_type")) == "C2B"
+    updated = c2b & (exists | (F.col("n") > 1))
+    out = j.select(
+        "transaction_id",
+        *[F.when(exists, F.col(f"o_{c}")).otherwise(F.col(f"f.{c}")).alias(c)
+          for c in ("transaction_type", "phone_number", "amount", "account_reference")],
+        F.when(updated, F.lit("confirmed")).when(exists, F.col("o_status")).otherwise(F.col("f.status"))
+        .alias("status"),
+        F.when(updated, F.col("l.api_response")).when(exists, F.col("o_api_response"))
+        .otherwise(F.col("f.api_response")).alias("api_response"),
+        F.when(exists, F.col("o_created_at")).otherwise(F.col("f.created_at")).alias("created_at"),
+        F.when(updated, F.col("l.received_at")).otherwise(F.col("o_updated_at")).cast("timestamp").alias("updated_at"))
+    return out

@@ -73,3 +73,10 @@ def stk_payment_status(spark, base):
     root = new_location(spark, "streams/prompt_status")
     _finish(S.start_prompt_status(spark, base, f"{root}/table", f"{root}/_checkpoint"))
     return read_versioned(spark, f"{root}/table", S.STATUS_SCHEMA)
+
+
+def stream_confirm_upsert(spark, base):
+    """The payment status register kept by the message stream, as it stands after the run."""
+    root = new_location(spark, "streams/status_register")
+    _finish(S.start_status_register(spark, base, f"{root}/table", f"{root}/_checkpoint"))
+    return read_versioned(spark, f"{root}/table", S.STATUS_REGISTER_SCHEMA)

@@ -27,10 +27,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pesaflow.operators.payments import DEFAULT_EVENT_TYPE, INGEST_COLUMNS, first_deliveries, ingest_rows
+from pesaflow.operators.payments import (
+    DEFAULT_EVENT_TYPE, INGEST_COLUMNS, first_deliveries, ingest_rows, merge_status, status_messages,
+)
 from pesaflow.operators.stk import STATUS_BY_CODE, parse_callbacks
 from pesaflow.sources.tables import MONEY, read_table_stream
-from pesaflow.streaming.tables import append_new_keys, upsert_versioned
+from pesaflow.streaming.tables import append_new_keys, upsert_versioned, version_before
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("phone", T.StringType()),
@@ -259,6 +261,39 @@ def start_first_alerts(spark: SparkSession, staged_target: str, alerts_target: s
     return _trigger(w, available_now, processing_time).start()
 
 
+# ---------------------------------------------------------------- payment status register
+
+STATUS_REGISTER_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()), T.StructField("transaction_type", T.StringType()),
+    T.StructField("phone_number", T.StringType()), T.StructField("amount", MONEY),
+    T.StructField("account_reference", T.StringType()), T.StructField("status", T.StringType()),
+    T.StructField("api_response", T.StringType()), T.StructField("created_at", T.TimestampType()),
+    T.StructField("updated_at", T.TimestampType())])
+
+
+def start_status_register(spark: SparkSession, source_base: str, table_root: str, checkpoint: str,
+                          available_now: bool = True, processing_time: str | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the payment status register current from the landed message stream: each
+    micro-batch is folded into the latest register version and written as the version
+    named after the batch, so a replayed batch rewrites the same version."""
+    src = read_table_stream(spark, source_base, "payment_events", max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = version_before(batch.sparkSession, table_root, batch_id)
+        mine = f"{table_root}/v={batch_id:012d}"
+        current = None
+        if before is not None:
+            current = batch.sparkSession.read.schema(STATUS_REGISTER_SCHEMA).parquet(before)
+        merged = merge_status(current, status_messages(batch))
+        if current is not None:
+            merged = current.join(merged.select("transaction_id"), "transaction_id", "left_anti").unionByName(merged)
+        merged.select(*STATUS_REGISTER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(mine)
+
+    w = src.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, processing_time).start()
+
+
 # ---------------------------------------------------------------- payment-prompt status
 
 STATUS_SCHEMA = T.StructType([

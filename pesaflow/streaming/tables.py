@@ -48,6 +48,13 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{v[-1]}" if v else None
 
 
+def version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The newest complete version written by an earlier batch than ``batch_id``."""
+    mine = f"v={batch_id:012d}"
+    earlier = [v for v in _versions(spark, root) if v < mine]
+    return f"{root}/{earlier[-1]}" if earlier else None
+
+
 def upsert_versioned(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
                      schema: T.StructType) -> None:
     """Replace rows by key: current version minus the batch's keys, plus the batch, written

@@ -42,3 +42,32 @@ def test_minute_volumes_equal_batch_aggregate(spark, odd_dir):
              .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("total"),
                   F.countDistinct("phone").alias("customers")))
     assert _rows(streamed, ["window_start"]) == _rows(batch, ["window_start"])
+
+
+def test_status_register_equals_batch_fold_and_survives_replay(spark, odd_dir):
+    streamed = jobs.stream_confirm_upsert(spark, odd_dir)
+    batch = P.merge_status(None, P.status_messages(read_table(spark, odd_dir, "payment_events")))
+    cols = list(S.STATUS_REGISTER_SCHEMA.fieldNames())
+    assert _rows(streamed.select(*cols), ["transaction_id"]) == _rows(batch.select(*cols), ["transaction_id"])
+    # folding the same messages again changes nothing but the update stamps of confirmations
+    again = P.merge_status(batch, P.status_messages(read_table(spark, odd_dir, "payment_events")))
+    keep = [c for c in cols if c not in ("updated_at", "api_response", "status")]
+    assert _rows(again.select(*keep), ["transaction_id"]) == _rows(batch.select(*keep), ["transaction_id"])
+
+
+def test_status_register_rules(spark):
+    # made-up messages for the test
+    def ev(mid, sec, tid, etype, payload):
+        import datetime as dt
+        return (mid, dt.datetime(2024, 3, 1, 10, 0, sec), "c2b_api", etype, tid, "0712345678", None, "880100",
+                None, payload)
+    rows = [ev(1, 0, "A", None, '{"BillRefNumber":"x"}'), ev(2, 5, "A", None, '{"BillRefNumber":"y"}'),
+            ev(3, 1, "B", "b2c_result", '{"ResultCode":0}'), ev(4, 9, "B", "b2c_result", '{"ResultCode":1}'),
+            ev(5, 2, "C", "b2c_result", '{"ResultCode":"2001"}')]
+    from pesaflow.sources.tables import SCHEMAS
+    df = spark.createDataFrame(rows, SCHEMAS["payment_events"])
+    got = {r.transaction_id: r for r in P.merge_status(None, P.status_messages(df)).collect()}
+    assert got["A"].account_reference == "x" and got["A"].api_response == '{"BillRefNumber":"y"}'
+    assert got["A"].updated_at is not None and got["A"].status == "confirmed"
+    assert got["B"].status == "completed" and got["B"].updated_at is None
+    assert got["C"].status == "failed"
