@@ -39,3 +39,21 @@ def test_fallback_order(spark):
     missing = os.path.join(folder, "missing")
     assert table_scan_with_fallback(spark, missing, snap, SCHEMA).collect()[0].name == "s"
     assert table_scan_with_fallback(spark, missing, os.path.join(folder, "nope.csv"), SCHEMA).count() == 0
+
+
+def test_multi_layout_scan(spark):
+    from pesaflow.sources.files import multi_file_scan
+    folder = tempfile.mkdtemp(prefix="pesaflow-files-")
+    # made-up agent extracts for the test, in two layouts
+    _write(folder, "a.csv", "agent_id,name,float\n1,Ann,10\n2,Ben,20\n")
+    _write(folder, "b.csv", "agent_id,name,float\n3,Cy,30\n")
+    _write(folder, "c.csv", "Agent_ID,lat,lon\n4,-1.2,36.8\n")
+    df, level = multi_file_scan(spark, [os.path.join(folder, n) for n in ("a.csv", "b.csv", "c.csv")])
+    assert level == "agent"
+    rows = {r.agent_id: r for r in df.collect()}
+    assert set(rows) == {"1", "2", "3", "4"}
+    assert rows["4"].name is None and rows["4"].lat == "-1.2" and rows["1"].lat is None
+    assert rows["3"].source_file.endswith("b.csv")
+    _write(folder, "d.csv", "transaction_id,amount\nT1,5\n")
+    _, level = multi_file_scan(spark, folder)
+    assert level == "transaction"
