@@ -69,6 +69,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "tax_collections": _schema(
         ("tax_head", _S), ("year", _I), ("month", _I), ("actual_m_kes", MONEY),
         ("target_m_kes", MONEY), ("reported_date", _DT)),
+    "documents": _schema(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)),
+    "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
 }
 
 
