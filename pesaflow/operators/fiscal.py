@@ -186,3 +186,26 @@ SELECT declaration_id, hs_code, unit_price, code_mean, code_stddev, (unit_price
 FROM p JOIN s USING (hs_code)
 WHERE unit_price IS NOT NULL AND code_stddev IS NOT NULL AND unit_price < code_mean - 1.5 * code_stddev
 """
+
+
+def contraband_score(customs: DataFrame, country_risk: DataFrame) -> DataFrame:
+    """Per declaration: 0.4 x the origin country's risk score (0 for an unlisted country)
+    + 0.4 x the declaration's own risk score, capped at 100. The country table has one
+    row per country, so it is broadcast."""
+    c = country_risk.select(F.col("origin_country"), F.col("risk_score").alias("_country"))
+    score = 0.4 * F.coalesce(F.col("_country"), F.lit(0.0)) + 0.4 * F.coalesce(F.col("risk_score"), F.lit(0.0))
+    return (declarations(customs).join(F.broadcast(c), "origin_country", "left")
+            .select("declaration_id", "hs_code", "origin_country", F.least(F.lit(100.0), score).alias("contraband_score")))
+
+
+def unpivot_years(wide: DataFrame, label_col: str, value_name: str = "value") -> DataFrame:
+    """Year columns of a wide statistics table to (label, year, value) rows. Newlines in
+    labels become spaces; values lose thousands commas, an en dash reads as a minus
+    sign, and text that is still not a number becomes null."""
+    years = [c for c in wide.columns if c.strip().isdigit() and len(c.strip()) == 4]
+    stacked = wide.select(F.regexp_replace(F.col(label_col), r"[\r\n]+", " ").alias(label_col),
+                          F.explode(F.array(*[F.struct(F.lit(int(y.strip())).alias("year"),
+                                                       F.col(f"`{y}`").cast("string").alias("raw")) for y in years]))
+                          .alias("c"))
+    text = F.regexp_replace(F.regexp_replace(F.trim(F.col("c.raw")), ",", ""), "–", "-")
+    return stacked.select(label_col, F.col("c.year").alias("year"), text.try_cast("double").alias(value_name))

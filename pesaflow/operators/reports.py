@@ -129,3 +129,24 @@ def extract_html_table(pages: DataFrame, id_col: str = "page_id", html_col: str
     return cells.where(F.size("td") >= 5).select(
         id_col, "row_idx", F.col("td")[0].alias("hs_code"), F.col("td")[1].alias("commodity"),
         F.regexp_replace(F.col("td")[2], ",", "").alias("value"), F.col("td")[3].alias("growth_rate"))
+
+
+REPORTING_PERIOD = r"(?i)(?:Q[1-4]|Year ended|Six months ended)\s*(?:30|31)?\s*(?:June|December|March|September)?\s*(\d{4})"
+# Result figures: the first number after any of the keywords (case ignored, same line).
+RESULT_KEYWORDS = (
+    ("revenue", "revenue|total revenue"), ("ebitda", "ebitda"), ("net_profit", "profit|net profit|net income"),
+    ("earnings_per_share", "eps|earnings per share"), ("dividend_per_share", "dividend|dps"),
+)
+
+
+def extract_results(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per results announcement: the reporting period ('Q3 2024', 'Year ended 31 March
+    2024', ...; 'unknown' when absent) and the first number after each figure's
+    keywords, commas removed, 0 when there is none."""
+    text = F.col(text_col)
+    period = F.regexp_extract(text, REPORTING_PERIOD, 0)
+    figures = [F.coalesce(F.regexp_replace(F.regexp_extract(text, f"(?i)(?:{words}).*?([0-9,]+)", 1), ",", "")
+                          .try_cast("double"), F.lit(0.0)).alias(name)
+               for name, words in RESULT_KEYWORDS]
+    return docs.select(F.col(id_col), F.when(period != "", period).otherwise(F.lit("unknown")).alias("reporting_period"),
+                       *figures)

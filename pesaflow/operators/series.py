@@ -291,15 +291,24 @@ def standardization(df: DataFrame, cols) -> DataFrame:
     return stats.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("p")).select("p.*")
 
 
-def standardize(df: DataFrame, cols, eps: float = 1e-8) -> DataFrame:
-    """Replace each of ``cols`` by (x - mean) / (sample std + eps); other columns (the
-    target among them) are left as they are."""
-    stats = scalars(df.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
-                           *[F.coalesce(F.stddev_samp(c), F.lit(0.0)).alias(f"s_{i}") for i, c in enumerate(cols)]))
-    out = df
-    for i, c in enumerate(cols):
-        out = out.withColumn(c, (F.col(c).cast("double") - stats[f"m_{i}"]) / (stats[f"s_{i}"] + eps))
-    return out
+def fit_standardization(df: DataFrame, cols) -> dict[str, tuple[float, float]]:
+    """Mean and sample standard deviation of each column, fitted with one aggregate.
+    The result is one pair of numbers per column, like a fitted scaler's state."""
+    row = df.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
+                 *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(cols)]).first()
+    return {c: (row[f"m_{i}"], row[f"s_{i}"]) for i, c in enumerate(cols)}
+
+
+def standardize(df: DataFrame, params: dict[str, tuple[float, float]], eps: float = 1e-8) -> DataFrame:
+    """Replace each fitted column by (x - mean) / (sample std + eps), in one projection;
+    other columns (the target among them) are left as they are. A column without a
+    deviation (one row) is scaled by eps alone."""
+    def scaled(c: str) -> F.Column:
+        mean, std = params[c]
+        if mean is None:
+            return F.lit(None).cast("double").alias(c)
+        return ((F.col(c).cast("double") - F.lit(mean)) / F.lit((std or 0.0) + eps)).alias(c)
+    return df.select(*[scaled(c) if c in params else F.col(c) for c in df.columns])
 
 
 def standardized_features(features: DataFrame, target: str = "y") -> DataFrame:
@@ -307,7 +316,7 @@ def standardized_features(features: DataFrame, target: str = "y") -> DataFrame:
     and the target stay in their own units."""
     numeric = [f.name for f in features.schema.fields
                if f.name not in ("ds", target) and f.dataType.typeName() in ("double", "integer", "long")]
-    return standardize(features, numeric)
+    return standardize(features, fit_standardization(features, numeric))
 
 
 BLEND_SCHEMA = ("ds date, yhat double, yhat_lower double, yhat_upper double, seasonal double, naive double, "

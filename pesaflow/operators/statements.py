@@ -140,3 +140,27 @@ def extract_statement_metrics(cells: DataFrame, value_col: int = 5, scale: float
         "table_id", *[F.col(m).cast("double").alias(m) for m in metrics],
         (F.coalesce(F.col("interest_income"), F.lit(0.0))
          - F.coalesce(F.col("interest_expense"), F.lit(0.0))).alias("net_interest_income"))
+
+
+# Filing labels and the canonical metric each one reports.
+FILING_LABELS = {
+    "Profit After Tax": "Net Income",
+    "Interest Income": "Net Interest Income",
+    "Total Assets": "Average Earning Assets",
+    "Total Shareholders Equity": "Average Shareholders Equity",
+    "Operating Expenses": "Operating Expenses",
+    "Total Operating Income": "Total Operating Income",
+    "Gross Non-Performing Loans": "Non-Performing Loans",
+    "Gross Loans and Advances": "Gross Loans",
+    "Total Regulatory Capital": "Total Capital",
+    "Total Risk Weighted Assets": "Risk-Weighted Assets",
+}
+
+
+def map_filing_labels(filings: DataFrame, mapping: dict[str, str] = FILING_LABELS) -> DataFrame:
+    """Rows of (label, period, value) filings whose label is one of the known filing
+    labels, exactly, renamed to the canonical metric; other labels are dropped. The
+    mapping is a literal map, so no join is needed."""
+    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    name = F.try_element_at(m, F.col("label"))
+    return filings.where(name.isNotNull()).select(name.alias("metric_name"), "period", "value")

@@ -80,3 +80,14 @@ def stream_confirm_upsert(spark, base):
     root = new_location(spark, "streams/status_register")
     _finish(S.start_status_register(spark, base, f"{root}/table", f"{root}/_checkpoint"))
     return read_versioned(spark, f"{root}/table", S.STATUS_REGISTER_SCHEMA)
+
+
+def stream_publish(spark, base):
+    """Republish the landed messages as keyed envelopes (JSON-lines sink here; Kafka on
+    a cluster with a broker) and return the published records."""
+    from pesaflow.sources.tables import read_table_stream
+    from pesaflow.streaming import publish as PB
+    root = new_location(spark, "streams/publish")
+    events = read_table_stream(spark, base, "payment_events")
+    _finish(PB.publish_transactions(spark, events, f"{root}/_checkpoint", f"{root}/sink"))
+    return spark.read.schema("key string, value string, topic string").json(f"{root}/sink")

@@ -65,3 +65,44 @@ def test_revenue_statements_match_python_regex_on_random_texts(spark):
             want.append((m.group(1).strip(), v))
         mine = [(n, v) for _, n, v in sorted(got.get(i, []))]
         assert mine == want, (t, mine, want)
+
+
+def test_results_figures(spark):
+    text = ("Results for the Year ended 31 March 2024.\nTotal revenue grew to KES 335,420 million. EBITDA of 160,1 "
+            "billion\nNet income 52,000. Earnings per share 1.3; no payout")
+    docs = spark.createDataFrame([(1, text), (2, "nothing here")], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in R.extract_results(docs).collect()}
+    assert got[1].reporting_period == "Year ended 31 March 2024"
+    assert got[1].revenue == 335420.0 and got[1].ebitda == 1601.0 and got[1].net_profit == 52000.0
+    assert got[1].earnings_per_share == 1.0 and got[1].dividend_per_share == 0.0
+    assert got[2].reporting_period == "unknown" and got[2].revenue == 0.0
+
+
+def test_filing_labels(spark):
+    from pesaflow.operators.statements import map_filing_labels
+    rows = [("Profit After Tax", "FY2023", 10.0), ("profit after tax", "FY2023", 1.0), ("Notes", "FY2023", 2.0),
+            ("Total Assets", "FY2023", 90.0)]
+    df = spark.createDataFrame(rows, "label string, period string, value double")
+    got = sorted(tuple(r) for r in map_filing_labels(df).collect())
+    assert got == [("Average Earning Assets", "FY2023", 90.0), ("Net Income", "FY2023", 10.0)]
+
+
+def test_contraband_and_unpivot(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pesaflow.operators.fiscal import contraband_score, unpivot_years
+    from pesaflow.sources.tables import SCHEMAS
+    # made-up declarations and country scores for the test
+    d = dt.date(2024, 1, 1)
+    one = Decimal(1)
+    rows = [(1, d, "0303.89", "Fish", "CN", "P1", 10.0, one, one, 90.0),
+            (2, d, "030389", "Fish", "ZZ", "P2", 10.0, one, one, 50.0)]
+    customs = spark.createDataFrame(rows, SCHEMAS["customs_declarations"])
+    risk = spark.createDataFrame([("CN", 200.0)], "origin_country string, risk_score double")
+    got = {r.declaration_id: r.contraband_score for r in contraband_score(customs, risk).collect()}
+    assert got == {1: 100.0, 2: 20.0}
+    wide = spark.createDataFrame([("Agri-\nculture", "1,200", "–5", "n/a")],
+                                 "industry string, `2021` string, `2022` string, `2023` string")
+    out = sorted(tuple(r) for r in unpivot_years(wide, "industry").collect())
+    assert out == [("Agri- culture", 2021, 1200.0), ("Agri- culture", 2022, -5.0), ("Agri- culture", 2023, None)]

@@ -71,3 +71,29 @@ def test_status_register_rules(spark):
     assert got["A"].updated_at is not None and got["A"].status == "confirmed"
     assert got["B"].status == "completed" and got["B"].updated_at is None
     assert got["C"].status == "failed"
+
+
+def test_published_envelopes(spark, sf_small):
+    import json
+    published = jobs.stream_publish(spark, sf_small)
+    events = read_table(spark, sf_small, "payment_events")
+    assert published.count() == events.count()
+    rows = published.limit(200).collect()
+    assert {r.topic for r in rows} == {"mpesa-transactions"}
+    for r in rows:
+        v = json.loads(r.value)
+        assert set(v) >= {"event_type", "transaction_id", "phone_number", "amount", "received_at", "source"}
+        assert r.key == v["phone_number"]
+        if v.get("data") is not None:
+            assert isinstance(v["data"], dict)
+
+
+def test_alert_envelopes(spark):
+    import json
+    from pesaflow.streaming.publish import alert_envelopes
+    # made-up alert for the test
+    alerts = spark.createDataFrame([("254700000001", "T9", 0.9)], "phone string, transaction_id string, score double")
+    r = alert_envelopes(alerts, severity="high").collect()[0]
+    v = json.loads(r.value)
+    assert r.topic == "fraud-alerts" and r.key == "254700000001"
+    assert v["severity"] == "high" and v["alert_data"]["transaction_id"] == "T9"
