@@ -173,3 +173,29 @@ WITH n AS (
 SELECT * FROM n WHERE agent_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY agent_id ORDER BY extracted_at DESC) = 1
 """
+
+
+def merchant_density(merchants: DataFrame) -> DataFrame:
+    """Per county and category: merchants and their monthly volume."""
+    return merchants.groupBy("county", "category").agg(
+        F.countDistinct("merchant_id").alias("merchants"), F.sum("monthly_volume").alias("volume"))
+
+
+def agents_from_transactions(rows: DataFrame, order_col: str = "transaction_time") -> DataFrame:
+    """Agents from transaction-level rows: per agent the first non-null name, county,
+    ward and coordinates in ``order_col`` order, the number and sum of transactions,
+    and a float of 0 (transactions do not carry it)."""
+    def first(c: str) -> F.Column:
+        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(order_col, "transaction_id"))).alias(c)
+
+    return rows.groupBy("agent_id").agg(
+        first("agent_name"), first("county"), first("ward"), first("latitude"), first("longitude"),
+        F.count(F.lit(1)).alias("transactions"), F.sum("transaction_amount").alias("transaction_value"),
+        F.lit(0.0).alias("float_balance"))
+
+
+def stage_flow_summary(flows: DataFrame) -> DataFrame:
+    """Daily agent flow summaries with a date: the mean transaction value, amount over
+    count, null when the count is 0."""
+    return flows.where(F.col("date").isNotNull()).withColumn(
+        "avg_transaction_value", F.try_divide(F.col("amount"), F.when(F.col("count") != 0, F.col("count"))))

@@ -209,3 +209,29 @@ def unpivot_years(wide: DataFrame, label_col: str, value_name: str = "value") ->
                           .alias("c"))
     text = F.regexp_replace(F.regexp_replace(F.trim(F.col("c.raw")), ",", ""), "–", "-")
     return stacked.select(label_col, F.col("c.year").alias("year"), text.try_cast("double").alias(value_name))
+
+
+def union_trade_feeds(feeds: list[DataFrame], usd_rate: float = 130.0) -> DataFrame:
+    """Several partner import feeds (hs_code, commodity, year, origin_country, weight_kg,
+    value_usd) as one conformed table: exact repeats dropped; tons = weight / 1,000 (0
+    when missing), value in million KES, duty = value x 0.25 x 0.95, risk 10."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    value = F.col("value_usd") * usd_rate / 1e6
+    return out.distinct().select(
+        "hs_code", "commodity", "year", "origin_country",
+        (F.coalesce(F.col("weight_kg"), F.lit(0.0)) / 1000.0).alias("volume_tons"), value.alias("value_m_kes"),
+        (value * 0.25 * 0.95).alias("duty_m_kes"), F.lit(10.0).alias("risk_score"))
+
+
+def trade_balance(duty: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Per year: recorded imports (from ``duty_collection``), the benchmark import value
+    and their difference. Each side is summed to (HS code, year) before the join, so a
+    code with many origins does not multiply the other side."""
+    d = duty.groupBy("hs_code", "year").agg(F.sum("value_m_kes").alias("imports_m_kes"))
+    b = benchmarks.groupBy("hs_code", "year").agg(F.sum("value_m_kes").alias("benchmark_m_kes"))
+    j = d.join(b, ["hs_code", "year"], "left")
+    return (j.groupBy("year").agg(F.sum("imports_m_kes").alias("imports_m_kes"),
+                                  F.sum("benchmark_m_kes").alias("benchmark_m_kes"))
+            .withColumn("difference_m_kes", F.col("imports_m_kes") - F.col("benchmark_m_kes")))
