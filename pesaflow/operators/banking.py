@@ -316,3 +316,46 @@ SELECT bank_id, bank_name, tier, year, total_assets, customer_deposits, gross_lo
     AS loan_to_deposit
 FROM p
 """
+
+
+def reconcile_npl(regulator: DataFrame, statements: DataFrame, order_col: str = "reported_at",
+                  amount_tolerance_pct: float = 5.0, ratio_tolerance: float = 1.0) -> DataFrame:
+    """Bridge the regulator's NPL figures and the published statements' per bank and period.
+
+    Each side keeps its first record (lowest ``order_col``) per (bank_code,
+    reporting_period); the sides are outer-joined, and a pair with a side missing is
+    'incomplete'. The amount gap is in percent of the regulator's amount (0 when that
+    is not positive): 'reconciled' within the amount tolerance and the ratio
+    tolerance, 'minor_variance' within 1.5 times the amount tolerance, else
+    'unreconciled'. The reconciled amount is the mean of both within tolerance, else
+    the regulator's.
+    """
+    cols = ["npl_gross_amount", "npl_count", "npl_ratio"]
+
+    def first(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("bank_code", "reporting_period").agg(
+            *[F.min_by(c, order_col).alias(f"{prefix}_{c}") for c in cols])
+
+    j = first(regulator, "cbk").join(first(statements, "stmt"), ["bank_code", "reporting_period"], "full")
+    cbk, stmt = F.col("cbk_npl_gross_amount").cast("double"), F.col("stmt_npl_gross_amount").cast("double")
+    diff = cbk - stmt
+    diff_pct = F.when(cbk > 0, diff / cbk * 100).otherwise(F.lit(0.0))
+    ratio_diff = F.col("cbk_npl_ratio") - F.col("stmt_npl_ratio")
+    complete = F.col("cbk_npl_gross_amount").isNotNull() & F.col("stmt_npl_gross_amount").isNotNull()
+    status = (F.when(~complete, "incomplete")
+              .when((F.abs(diff_pct) <= amount_tolerance_pct) & (F.abs(ratio_diff) <= ratio_tolerance), "reconciled")
+              .when(F.abs(diff_pct) <= amount_tolerance_pct * 1.5, "minor_variance").otherwise("unreconciled"))
+    notes = F.array_compact(F.array(
+        F.when(F.abs(diff_pct) > amount_tolerance_pct,
+               F.format_string("Material difference in NPL amounts: %.2f%%", diff_pct)),
+        F.when(F.abs(ratio_diff) > ratio_tolerance, F.format_string("NPL ratio difference: %.2f%%", ratio_diff))))
+    return j.select(
+        "bank_code", "reporting_period", cbk.alias("cbk_npl_amount"), stmt.alias("statement_npl_amount"),
+        F.when(complete, diff).alias("amount_difference"), F.when(complete, diff_pct).alias("amount_difference_pct"),
+        F.col("cbk_npl_count"), F.col("stmt_npl_count").alias("statement_npl_count"),
+        (F.col("cbk_npl_count") - F.col("stmt_npl_count")).alias("count_difference"),
+        F.col("cbk_npl_ratio"), F.col("stmt_npl_ratio").alias("statement_npl_ratio"), ratio_diff.alias("ratio_difference"),
+        status.alias("status"),
+        F.when(complete, F.when(F.abs(diff_pct) <= amount_tolerance_pct, (cbk + stmt) / 2).otherwise(cbk))
+        .alias("reconciled_amount"),
+        F.when(complete, notes).alias("notes"))

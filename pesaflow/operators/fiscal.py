@@ -235,3 +235,17 @@ def trade_balance(duty: DataFrame, benchmarks: DataFrame) -> DataFrame:
     return (j.groupBy("year").agg(F.sum("imports_m_kes").alias("imports_m_kes"),
                                   F.sum("benchmark_m_kes").alias("benchmark_m_kes"))
             .withColumn("difference_m_kes", F.col("imports_m_kes") - F.col("benchmark_m_kes")))
+
+
+# Shares of monthly revenue assigned to each tax head when only totals are known.
+ALLOCATION_WEIGHTS = (("income_tax", 0.40), ("customs", 0.35), ("vat", 0.15), ("excise", 0.10))
+
+
+def allocate_by_weight(totals: DataFrame, weights=ALLOCATION_WEIGHTS) -> DataFrame:
+    """Split each month's actual and target totals over tax heads by fixed weights, to 2
+    places. The weights are a literal array exploded per row, so no join is needed."""
+    w = F.array(*[F.struct(F.lit(h).alias("tax_head"), F.lit(x).alias("weight")) for h, x in weights])
+    return totals.select("year", "month", F.explode(w).alias("w"), "actual", "target").select(
+        "year", "month", F.col("w.tax_head").alias("tax_head"),
+        F.round(F.col("actual") * F.col("w.weight"), 2).alias("actual_m_kes"),
+        F.round(F.col("target") * F.col("w.weight"), 2).alias("target_m_kes"))

@@ -150,3 +150,35 @@ def extract_results(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                for name, words in RESULT_KEYWORDS]
     return docs.select(F.col(id_col), F.when(period != "", period).otherwise(F.lit("unknown")).alias("reporting_period"),
                        *figures)
+
+
+DECIMAL = r"(\d+\.\d+)"
+
+
+def extract_macro_indicators(pages: DataFrame, id_col: str = "doc_id", page_col: str = "page_no",
+                             text_col: str = "text", trade_page: int = 5, inflation_page: int = 9,
+                             fx_page: int = 10) -> DataFrame:
+    """Indicators from the pages of an economic bulletin, one row per document and
+    indicator found: total exports and imports ('KSh <n> billion' after the phrase, in
+    million KES), the inflation rate (the last decimal on its page) and the KES per US
+    dollar rate (the last decimal on the '1 US Dollar' line)."""
+    text, page = F.col(text_col), F.col(page_col)
+
+    def billions(phrase: str) -> F.Column:
+        found = F.regexp_extract(text, rf"(?is){phrase}.*?KSh ([\d\.,]+) billion", 1)
+        return F.when(page == trade_page, F.regexp_replace(found, ",", "").try_cast("double") * 1000)
+
+    decimals = F.regexp_extract_all(text, F.lit(DECIMAL), 1)
+    usd_line = F.regexp_extract(text, r"(?m)^(.*1 US Dollar.*)$", 1)
+    usd = F.element_at(F.regexp_extract_all(usd_line, F.lit(DECIMAL), 1), -1)
+    per_page = pages.select(
+        F.col(id_col),
+        billions("total exports").alias("exports"), billions("value of imports").alias("imports"),
+        F.when((page == inflation_page) & (F.size(decimals) > 0), F.element_at(decimals, -1).cast("double"))
+        .alias("inflation"),
+        F.when((page == fx_page) & (usd_line != ""), usd.cast("double")).alias("usd"))
+    per_doc = per_page.groupBy(id_col).agg(*[F.max(c).alias(c) for c in ("exports", "imports", "inflation", "usd")])
+    stacked = per_doc.selectExpr(
+        id_col, "stack(4, 'Total Exports', exports, 'M KES', 'Total Imports', imports, 'M KES', "
+                "'Inflation Rate', inflation, '%', 'USD/KES Rate', usd, 'KES') as (indicator, value, unit)")
+    return stacked.where(F.col("value").isNotNull())

@@ -90,3 +90,33 @@ def multi_file_scan(spark: SparkSession, paths: list[str] | str) -> tuple[DataFr
     if out is None:
         out = spark.createDataFrame([], "source_file string")
     return out, level
+
+
+def latest_year_benchmark(spark: SparkSession, path: str, usd_rate: float = 130.0) -> DataFrame:
+    """World import benchmarks from a trade-statistics export: a preamble, then a headed
+    CSV table with 'Code', 'Product label' and one 'Value in <year>' column per year (in
+    thousand USD). Keeps the last year's column as million KES (at ``usd_rate``), with
+    duty at 25% of value, origin 'World', volume 0 and risk 5."""
+    import csv
+
+    lines = spark.read.text(path).withColumn("_i", F.monotonically_increasing_id())
+    is_header = F.regexp_replace(F.col("value"), '"', "").startswith("Code,")
+    header = lines.where(is_header).orderBy("_i").first()  # one line of column names
+    if header is None:
+        raise ValueError(f"no 'Code' header line in {path}")
+    names = next(csv.reader([header.value]))
+    value_cols = [n for n in names if "Value in" in n]
+    if not value_cols:
+        raise ValueError(f"no 'Value in <year>' column in {path}")
+    latest = value_cols[-1]
+    year = int(latest.split()[-1])
+    fields = [f"c{i}" for i in range(len(names))]
+    row = F.from_csv(F.col("value"), ", ".join(f"{f} string" for f in fields))
+    body = lines.where(F.col("_i") > header._i).select(row.alias("r"))
+    value = F.regexp_replace(F.col(f"r.{fields[names.index(latest)]}"), ",", "").try_cast("double") * 1000 * usd_rate / 1e6
+    return body.select(
+        F.col(f"r.{fields[names.index('Code')]}").alias("hs_code"),
+        F.col(f"r.{fields[names.index('Product label')]}").alias("commodity"),
+        F.lit("World").alias("origin_country"), F.lit(year).alias("year"), F.lit(0.0).alias("volume_tons"),
+        value.alias("value_m_kes"), (value * 0.25).alias("duty_m_kes"), F.lit(5.0).alias("risk_score")
+    ).where(F.col("hs_code").isNotNull() & (F.col("hs_code") != ""))

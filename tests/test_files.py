@@ -57,3 +57,18 @@ def test_multi_layout_scan(spark):
     _write(folder, "d.csv", "transaction_id,amount\nT1,5\n")
     _, level = multi_file_scan(spark, folder)
     assert level == "transaction"
+
+
+def test_trade_benchmark_export(spark):
+    from pesaflow.sources.files import latest_year_benchmark
+    folder = tempfile.mkdtemp(prefix="pesaflow-files-")
+    # made-up export for the test: a preamble, then the table
+    text = ("Trade statistics\nList of products imported by Kenya\nUnit : US Dollar thousand\n\n"
+            '"Code","Product label","Value in 2022","Value in 2023"\n'
+            '"0303","Fish, frozen","1,000","2,000"\n"8703","Motor cars","5","10"\n')
+    path = _write(folder, "export.csv", text)
+    got = {r.hs_code: r for r in latest_year_benchmark(spark, path).collect()}
+    assert set(got) == {"0303", "8703"}
+    assert got["0303"].year == 2023 and got["0303"].commodity == "Fish, frozen"
+    assert abs(got["0303"].value_m_kes - 260.0) < 1e-9 and abs(got["0303"].duty_m_kes - 65.0) < 1e-9
+    assert got["8703"].origin_country == "World"

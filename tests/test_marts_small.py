@@ -116,3 +116,34 @@ def test_remittances_trade_and_agents(spark):
                                   "date date, amount double, count int")
     s = {r.date: r.avg_transaction_value for r in AG.stage_flow_summary(flows).collect()}
     assert s == {dt.date(2024, 1, 1): 2.5, dt.date(2024, 1, 2): None}
+
+
+def test_npl_bridge(spark):
+    from pesaflow.operators.banking import reconcile_npl
+    cols = "bank_code string, reporting_period string, reported_at int, npl_gross_amount double, npl_count int, npl_ratio double"
+    cbk = spark.createDataFrame([("A", "2024-06", 1, 100.0, 10, 5.0), ("A", "2024-06", 2, 999.0, 1, 1.0),
+                                 ("B", "2024-06", 1, 100.0, 10, 5.0), ("C", "2024-06", 1, 100.0, 10, 5.0),
+                                 ("D", "2024-06", 1, 100.0, 1, 1.0)], cols)
+    stmt = spark.createDataFrame([("A", "2024-06", 1, 96.0, 9, 4.5), ("B", "2024-06", 1, 93.0, 10, 5.0),
+                                  ("C", "2024-06", 1, 80.0, 10, 7.0)], cols)
+    got = {r.bank_code: r for r in reconcile_npl(cbk, stmt).collect()}
+    assert got["A"].status == "reconciled" and got["A"].reconciled_amount == 98.0 and got["A"].count_difference == 1
+    assert got["B"].status == "minor_variance" and got["B"].reconciled_amount == 100.0
+    assert got["C"].status == "unreconciled" and len(got["C"].notes) == 2
+    assert got["D"].status == "incomplete" and got["D"].notes is None
+
+
+def test_macro_indicators_and_allocation(spark):
+    from pesaflow.operators.fiscal import allocate_by_weight
+    from pesaflow.operators.reports import extract_macro_indicators
+    pages = spark.createDataFrame([
+        (1, 5, "Trade. The total exports rose to KSh 71.2 billion while the value of imports was KSh 1,59.0 billion"),
+        (1, 9, "Figure 1: Inflation rates 8.1 9.0 9.23"),
+        (1, 10, "Exchange rates\n1 US Dollar........ 113.38 113.66 125.45\n1 Euro 130.1")],
+        "doc_id bigint, page_no int, text string")
+    got = {r.indicator: r.value for r in extract_macro_indicators(pages).collect()}
+    assert got == {"Total Exports": 71200.0, "Total Imports": 159000.0, "Inflation Rate": 9.23, "USD/KES Rate": 125.45}
+    totals = spark.createDataFrame([(2024, 1, 1000.0, 1100.0)], "year int, month int, actual double, target double")
+    alloc = {r.tax_head: (r.actual_m_kes, r.target_m_kes) for r in allocate_by_weight(totals).collect()}
+    assert alloc == {"income_tax": (400.0, 440.0), "customs": (350.0, 385.0), "vat": (150.0, 165.0),
+                     "excise": (100.0, 110.0)}
