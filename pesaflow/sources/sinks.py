@@ -19,8 +19,14 @@ from pesaflow.session import new_location
 def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                sort_by: Sequence[str] = ()) -> str:
     """Rebuild a mart in full at ``path`` (overwrite), partitioned by the given
-    columns and sorted inside each file for tight Parquet statistics."""
-    writer_df = df
+    columns and sorted inside each file for tight Parquet statistics.
+
+    A partitioned write is rebalanced on the partition columns first: adaptive
+    execution gathers each partition value's rows into a few tasks (splitting a
+    value too big for one), so every folder gets a few well-sized files instead
+    of one small file from every task.
+    """
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     keys = [*partition_by, *sort_by]
     if keys:
         writer_df = writer_df.sortWithinPartitions(*keys)
