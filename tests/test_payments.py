@@ -102,3 +102,15 @@ def test_customer_concentration_median(spark, sf_small):
     got = P.customer_concentration(staged).first()
     assert got.customers == len(totals)
     assert abs(got.median_value - float(np.median(totals))) < 1e-6
+
+
+def test_exact_quantiles_random_shapes(spark):
+    rng = np.random.default_rng(11)
+    shapes = [rng.normal(0, 100, 5000).round(2), rng.integers(0, 3, 777).astype(float),
+              np.array([5.0]), np.concatenate([np.full(400, 1.5), rng.uniform(-1e6, 1e6, 3000)])]
+    for values in shapes:
+        df = spark.createDataFrame([(float(v),) for v in values], "x double")
+        probs = [0.0, 0.05, 0.25, 0.5, 0.95, 1.0]
+        got = exact_quantiles(df, "x", probs).collect()[0]
+        want = np.quantile(values, probs)
+        assert np.allclose([got[f"q{i}"] for i in range(len(probs))], want, rtol=1e-12, atol=1e-9)
