@@ -288,3 +288,20 @@ SELECT table_name, newest,
        WHEN epoch(TIMESTAMPTZ '2024-07-05 00:00:00+00') - epoch(newest) > 43200 THEN 'warn' ELSE 'ok' END AS status
 FROM n
 """
+
+RAW_VS_STAGED_HOURLY_SQL = STAGED_PAYMENTS_SQL + """
+, raw AS (SELECT date_trunc('hour', received_at) AS hour, count(*) AS raw_count FROM payment_events GROUP BY 1),
+st AS (SELECT date_trunc('hour', transaction_time) AS hour, count(*) AS staged_count FROM firsts
+       WHERE transaction_time IS NOT NULL GROUP BY 1)
+SELECT coalesce(raw.hour, st.hour) AS hour, coalesce(raw_count, 0) AS raw_count, coalesce(staged_count, 0) AS staged_count,
+  coalesce(raw_count, 0) - coalesce(staged_count, 0) AS gap
+FROM raw FULL JOIN st ON raw.hour = st.hour
+"""
+
+INCREMENTAL_PAYMENT_APPEND_SQL = """
+WITH target AS (SELECT * FROM payment_events WHERE received_at < TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+mark AS (SELECT max(received_at) AS m FROM target)
+SELECT * FROM target
+UNION ALL
+SELECT e.* FROM payment_events e, mark WHERE m IS NULL OR e.received_at > m
+"""

@@ -53,3 +53,30 @@ def stk_payment_status(requests: DataFrame, callbacks: DataFrame) -> DataFrame:
                     F.coalesce(F.col("callback_count"), F.lit(0)).cast("bigint").alias("callback_count"),
                     F.col("_last.received_at").alias("last_callback_at"),
                     F.when(status == "completed", F.col("_last.receipt")).alias("receipt"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+STK_PAYMENT_STATUS_SQL = """
+WITH cb AS (
+  SELECT callback_id, received_at,
+    json_extract_string(js, '$.Body.stkCallback.CheckoutRequestID') AS checkout_request_id,
+    CAST(TRY_CAST(json_extract_string(js, '$.Body.stkCallback.ResultCode') AS DOUBLE) AS INTEGER) AS result_code,
+    json_extract_string(list_filter(CAST(json_extract(js, '$.Body.stkCallback.CallbackMetadata.Item') AS JSON[]),
+                                    lambda x: json_extract_string(x, '$.Name') = 'MpesaReceiptNumber')[1], '$.Value')
+      AS receipt
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS js FROM stk_callbacks)),
+ok AS (SELECT * FROM cb WHERE checkout_request_id IS NOT NULL),
+per AS (SELECT checkout_request_id, count(*) AS callback_count,
+          arg_max(struct_pack(received_at := received_at, result_code := result_code, receipt := receipt),
+                  struct_pack(r := received_at, i := callback_id)) AS l
+        FROM ok GROUP BY checkout_request_id),
+j AS (SELECT coalesce(r.checkout_request_id, per.checkout_request_id) AS checkout_request_id, r.phone, r.amount,
+        r.account_reference, r.initiated_at, per.callback_count, per.l
+      FROM stk_requests r FULL JOIN per ON r.checkout_request_id = per.checkout_request_id)
+SELECT checkout_request_id, phone, amount, account_reference, initiated_at,
+  CASE WHEN l IS NULL THEN 'initiated' WHEN l.result_code = 0 THEN 'completed' WHEN l.result_code = 1 THEN 'cancelled'
+       WHEN l.result_code = 10 THEN 'expired' ELSE 'failed' END AS status,
+  l.result_code AS result_code, coalesce(callback_count, 0) AS callback_count, l.received_at AS last_callback_at,
+  CASE WHEN l.result_code = 0 THEN l.receipt END AS receipt
+FROM j
+"""
