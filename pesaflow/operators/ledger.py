@@ -252,3 +252,18 @@ SELECT account_id, stability, surplus, debts, score,
     AS rating
 FROM t
 """
+
+# amounts divided by integer rates and rounded half away from zero in exact integer cents
+FX_NORMALIZE_SQL = """
+WITH r AS (
+  SELECT entry_id, currency, amount, CAST(amount * 100 AS HUGEINT) AS cents,
+    CASE upper(trim(currency)) WHEN 'KES' THEN 130 WHEN 'UGX' THEN 3800 WHEN 'TZS' THEN 2600 WHEN 'CDF' THEN 2800
+      WHEN 'RWF' THEN 1280 WHEN 'SSP' THEN 1100 WHEN 'ETB' THEN 57 WHEN 'USD' THEN 1 END AS rate
+  FROM bank_ledger)
+SELECT entry_id, currency, amount,
+  CASE WHEN rate IS NULL THEN 0 ELSE CAST(sign(cents) * ((2 * abs(cents) + rate) // (2 * rate)) AS DECIMAL(18, 2)) / 100
+  END AS amount_usd,
+  CASE WHEN rate IS NULL THEN 0
+       ELSE CAST(sign(cents) * ((2 * abs(cents) * 130 + rate) // (2 * rate)) AS DECIMAL(18, 2)) / 100 END AS amount_kes
+FROM r
+"""
