@@ -305,3 +305,42 @@ SELECT * FROM target
 UNION ALL
 SELECT e.* FROM payment_events e, mark WHERE m IS NULL OR e.received_at > m
 """
+
+_VALIDATED_SQL = """
+WITH e AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS js0 FROM payment_events),
+f AS (SELECT *, CASE WHEN json_type(js0) = 'OBJECT' THEN js0 END AS js FROM e),
+c AS (SELECT * FROM f
+      WHERE coalesce(event_type, json_extract_string(js, '$.event_type'), 'c2b_confirmation') <> 'b2c_result'),
+chk AS (
+  SELECT message_id, received_at, json_extract_string(js, '$.TransID') AS trans_id,
+    CASE WHEN js IS NULL THEN 'invalid_format'
+         WHEN json_extract_string(js, '$.TransactionType') IS NULL OR json_extract_string(js, '$.TransID') IS NULL
+           OR json_extract_string(js, '$.TransTime') IS NULL OR json_extract_string(js, '$.TransAmount') IS NULL
+           OR json_extract_string(js, '$.BusinessShortCode') IS NULL OR json_extract_string(js, '$.InvoiceNumber') IS NULL
+           OR json_extract_string(js, '$.MSISDN') IS NULL
+           OR (json_extract_string(js, '$.BillRefNumber') IS NULL AND json_extract_string(js, '$.AccountReference') IS NULL)
+           OR NOT coalesce(regexp_full_match(regexp_replace(regexp_replace(regexp_replace(
+                json_extract_string(js, '$.MSISDN'), '[ -]', '', 'g'), '^[+]', ''), '^0', '254'), '254[0-9]{9}'), false)
+           OR NOT coalesce(TRY_CAST(json_extract_string(js, '$.TransAmount') AS DOUBLE) BETWEEN 1 AND 1000000, false)
+           OR NOT coalesce(regexp_full_match(json_extract_string(js, '$.TransTime'), '[0-9]{14}'), false)
+           THEN 'validation_error' END AS reason
+  FROM c),
+v AS (
+  SELECT message_id, received_at, trans_id,
+    coalesce(reason, CASE WHEN row_number() OVER (PARTITION BY CASE WHEN reason IS NULL THEN trans_id END,
+                                                    CASE WHEN reason IS NULL THEN NULL ELSE message_id END
+                                                  ORDER BY received_at, message_id) > 1
+                          THEN 'duplicate_transaction' END) AS failure_reason
+  FROM chk)
+"""
+
+PAYMENT_DEAD_LETTERS_SQL = _VALIDATED_SQL + """
+SELECT message_id, received_at, trans_id, failure_reason FROM v WHERE failure_reason IS NOT NULL
+"""
+
+DEAD_LETTER_STATS_SQL = _VALIDATED_SQL + """
+SELECT failure_reason AS reason, count(*) AS errors, CAST(NULL AS DOUBLE) AS error_pct
+FROM v WHERE failure_reason IS NOT NULL GROUP BY failure_reason
+UNION ALL
+SELECT NULL, count(failure_reason), count(failure_reason) * 100.0 / count(*) FROM v
+"""
