@@ -114,3 +114,16 @@ def test_exact_quantiles_random_shapes(spark):
         got = exact_quantiles(df, "x", probs).collect()[0]
         want = np.quantile(values, probs)
         assert np.allclose([got[f"q{i}"] for i in range(len(probs))], want, rtol=1e-12, atol=1e-9)
+
+
+def test_approx_daily_payers_within_bound(spark, data_root):
+    import os
+    base = os.path.join(data_root, "sf0.01")
+    approx = jobs.approx_daily_payers(spark, base)
+    exact = (jobs.staged(spark, base).where(F.col("payment_date").isNotNull())
+             .groupBy("payment_date", "short_code").agg(F.countDistinct("phone").alias("exact")))
+    j = approx.join(exact, ["payment_date", "short_code"]).toPandas()
+    assert len(j) == approx.count()
+    rel = (j["payers"] - j["exact"]).abs() / j["exact"]
+    assert (rel <= 0.05).mean() >= 0.95
+    assert (j["payers"] <= j["payments"] * 1.05 + 1).all()
