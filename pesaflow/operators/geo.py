@@ -360,3 +360,75 @@ SELECT cell_x, cell_y, cell_x * 0.02 AS min_lon, cell_y * 0.02 AS min_lat, (cell
   avg(CAST(float_balance AS DOUBLE)) AS mean_float
 FROM c GROUP BY cell_x, cell_y
 """
+
+# register rows (agent_register_upsert) and ward matches by ray casting, the same arithmetic as strictly_inside
+_ASSIGN_SQL = """
+WITH reg AS (
+  SELECT * FROM (
+    SELECT agent_id, CASE WHEN abs(latitude) <= 90 THEN latitude END AS latitude,
+      CASE WHEN abs(longitude) <= 180 THEN longitude END AS longitude, ward,
+      coalesce(float_balance, 0) AS float_balance, coalesce(txns_today, 0) AS txns_today,
+      coalesce(monthly_volume, 0) AS monthly_volume, extracted_at
+    FROM agent_updates)
+  WHERE agent_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY agent_id ORDER BY extracted_at DESC) = 1),
+rings AS (SELECT ward_code, generate_subscripts(geom, 1) AS ring_no, unnest(geom) AS ring
+          FROM wards WHERE geom IS NOT NULL AND len(geom) > 0),
+edges AS (SELECT ward_code, ring_no, ring[i].x AS ax, ring[i].y AS ay, ring[i + 1].x AS bx, ring[i + 1].y AS by
+          FROM rings, range(1, len(ring)) t(i)),
+pairs AS (SELECT e.ward_code, a.agent_id, e.ring_no,
+            sum(CASE WHEN ((e.ay > a.latitude) <> (e.by > a.latitude))
+                      AND (a.longitude < (e.bx - e.ax) * (a.latitude - e.ay) / (e.by - e.ay) + e.ax) THEN 1 ELSE 0 END)
+              AS crossings,
+            bool_or((e.bx - e.ax) * (a.latitude - e.ay) - (e.by - e.ay) * (a.longitude - e.ax) = 0
+                    AND a.longitude BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
+                    AND a.latitude BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by)) AS on_edge
+          FROM edges e, reg a GROUP BY 1, 2, 3),
+by_polygon AS (SELECT ward_code, agent_id, 'polygon' AS matched_by FROM pairs GROUP BY ward_code, agent_id
+               HAVING bool_or(ring_no = 1 AND crossings % 2 = 1 AND NOT on_edge)
+                  AND NOT bool_or(ring_no > 1 AND (crossings % 2 = 1 OR on_edge))),
+by_name AS (SELECT w.ward_code, a.agent_id, 'name' AS matched_by
+            FROM wards w JOIN reg a ON nullif(lower(trim(w.ward_name)), '') = nullif(lower(trim(a.ward)), '')
+            WHERE w.geom IS NULL OR len(w.geom) = 0),
+matched AS (SELECT * FROM by_polygon UNION ALL SELECT * FROM by_name),
+assigned AS (
+  SELECT w.ward_code, w.county, w.ward_name, m.agent_id, m.matched_by
+  FROM wards w LEFT JOIN matched m USING (ward_code))
+"""
+
+ASSIGN_WARDS_SQL = _ASSIGN_SQL + "SELECT * FROM assigned"
+
+_WARD_SUMS_SQL = _ASSIGN_SQL + """
+, s AS (SELECT x.ward_code, count(DISTINCT x.agent_id) AS agents, coalesce(sum(r.txns_today), 0) AS transactions,
+          coalesce(sum(r.float_balance), 0) AS total_float, avg(CAST(r.float_balance AS DOUBLE)) AS mean_float,
+          count(*) FILTER (WHERE r.float_balance < 50000) AS low_float,
+          coalesce(sum(r.monthly_volume), 0) AS total_volume
+        FROM assigned x LEFT JOIN reg r USING (agent_id) GROUP BY x.ward_code)
+"""
+
+# ratios rounded half away from zero in exact integers
+WARD_AGGREGATES_SQL = _WARD_SUMS_SQL + """
+SELECT ward_code, agents, transactions, total_float, mean_float,
+  CASE WHEN transactions > 0 THEN CAST(sign(total_float) * ((2 * abs(CAST(total_float * 100 AS HUGEINT)) * 10000
+       + transactions) // (2 * transactions)) AS DOUBLE) / 1e6 ELSE 0 END AS float_per_txn,
+  low_float
+FROM s
+"""
+
+WARD_FLOAT_COVERAGE_SQL = _WARD_SUMS_SQL + """
+SELECT ward_code, total_float, mean_float, low_float, total_volume,
+  CASE WHEN total_volume <> 0 AND agents > 0
+       THEN CAST(sign(total_float) * sign(total_volume)
+                 * ((2 * abs(CAST(total_float * 100 AS HUGEINT)) * 10000 + abs(CAST(total_volume * 100 AS HUGEINT)))
+                    // (2 * abs(CAST(total_volume * 100 AS HUGEINT)))) AS DOUBLE) / 1e4 END AS float_to_volume
+FROM s
+"""
+
+# average rank of ties: (first rank + last rank) / 2
+WARD_DEMAND_WEIGHTS_SQL = _WARD_SUMS_SQL + """
+, a AS (SELECT ward_code, transactions FROM s WHERE agents > 0),
+r AS (SELECT ward_code, transactions,
+        (2 * rank() OVER (ORDER BY transactions) + count(*) OVER (PARTITION BY transactions) - 1) / 2.0 AS avg_rank,
+        count(*) OVER () AS n FROM a)
+SELECT ward_code, transactions, least(0.95, greatest(0.05, avg_rank / n)) AS weight FROM r
+"""
