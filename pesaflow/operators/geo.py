@@ -432,3 +432,15 @@ r AS (SELECT ward_code, transactions,
         count(*) OVER () AS n FROM a)
 SELECT ward_code, transactions, least(0.95, greatest(0.05, avg_rank / n)) AS weight FROM r
 """
+
+# every pair of register points, by brute force (fine at test sizes; the job itself only forms near pairs)
+COVERAGE_GAPS_SQL = _ASSIGN_SQL + """
+, pts AS (SELECT agent_id, latitude, longitude FROM reg WHERE NOT (latitude = 0 AND longitude = 0)),
+m AS (SELECT avg(latitude) AS mlat, count(*) AS n FROM pts),
+d AS (SELECT a.agent_id, b.latitude, b.longitude,
+        abs(a.latitude - b.latitude) * 110.574 + abs(a.longitude - b.longitude) * 111.320 * cos(radians(m.mlat)) AS km
+      FROM pts a JOIN pts b ON a.agent_id <> b.agent_id, m WHERE m.n >= 3)
+SELECT p.agent_id, count(d.km) FILTER (WHERE d.km > 2) AS far_count,
+  avg(d.latitude) FILTER (WHERE d.km > 2) AS gap_lat, avg(d.longitude) FILTER (WHERE d.km > 2) AS gap_lon
+FROM pts p JOIN d USING (agent_id) GROUP BY p.agent_id
+"""
