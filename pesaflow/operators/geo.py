@@ -444,3 +444,25 @@ SELECT p.agent_id, count(d.km) FILTER (WHERE d.km > 2) AS far_count,
   avg(d.latitude) FILTER (WHERE d.km > 2) AS gap_lat, avg(d.longitude) FILTER (WHERE d.km > 2) AS gap_lon
 FROM pts p JOIN d USING (agent_id) GROUP BY p.agent_id
 """
+
+# ring areas on the sphere as a fan of spherical triangles from each ring's first vertex
+WARD_AGENT_DENSITY_SQL = _WARD_SUMS_SQL + """
+, v AS (SELECT ward_code, ring_no, i, len(ring) AS l,
+          cos(radians(ring[i].y)) * cos(radians(ring[i].x)) AS x, cos(radians(ring[i].y)) * sin(radians(ring[i].x)) AS y,
+          sin(radians(ring[i].y)) AS z
+        FROM rings, range(1, len(ring)) t(i)),
+tri AS (SELECT b.ward_code, b.ring_no,
+          2 * atan2(a.x * (b.y * c.z - b.z * c.y) + a.y * (b.z * c.x - b.x * c.z) + a.z * (b.x * c.y - b.y * c.x),
+                    1 + (a.x * b.x + a.y * b.y + a.z * b.z) + (b.x * c.x + b.y * c.y + b.z * c.z)
+                      + (c.x * a.x + c.y * a.y + c.z * a.z)) AS e
+        FROM v a JOIN v b ON a.ward_code = b.ward_code AND a.ring_no = b.ring_no AND a.i = 1 AND b.i >= 2
+          JOIN v c ON c.ward_code = b.ward_code AND c.ring_no = b.ring_no AND c.i = b.i + 1
+        WHERE b.l >= 4),
+ra AS (SELECT r.ward_code, r.ring_no, coalesce(abs(sum(t.e)), 0) * 6371.0088 * 6371.0088 AS area
+       FROM rings r LEFT JOIN tri t USING (ward_code, ring_no) GROUP BY 1, 2),
+wa AS (SELECT ward_code, sum(CASE WHEN ring_no = 1 THEN area ELSE -area END) AS area_km2 FROM ra GROUP BY 1)
+SELECT s.ward_code, wa.area_km2, s.agents,
+  CASE WHEN wa.area_km2 <> 0 THEN s.agents / wa.area_km2 END AS agents_per_km2,
+  CASE WHEN s.agents > 0 THEN s.transactions / s.agents ELSE 0 END AS txns_per_agent
+FROM s LEFT JOIN wa USING (ward_code)
+"""
