@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesaflow.llm import exact, mixing, packing, personal, quality
+from pesaflow.llm import exact, language, mixing, near, packing, personal, quality, repeats
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -18,6 +18,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each text. A tenth of the documents, by checksum of the id, is held
+    out of training."""
+    docs = documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = language.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix at weights 5, 2, 1 takes of each document, and its source's target."""
     mix = mixing.mix_sources(documents(spark, folder))
@@ -48,3 +57,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of each document and whether it stays."""
     return quality.clean_lines(documents(spark, folder)).drop("clean_text")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates (five-word n-grams, Jaccard 0.8 or more) and links of each document."""
+    return near.similar_texts(documents(spark, folder)).select("doc_id", "class_id", "links", "text_id", "copies")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 400-byte strings that occur more than once."""
+    left = repeats.remove_repeats(documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
