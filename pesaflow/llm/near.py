@@ -10,7 +10,7 @@ return each text's number of links and what it is connected with.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
+from pesaflow.llm.bits import bit_table, may_hold
 from pesaflow.llm.graph import components
 from pesaflow.llm.text import Texts, combine, map_texts, mix
 from pesaflow.session import new_location
@@ -141,7 +142,15 @@ def similar_texts(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall:
     placed = (candidates.join(sizes, "component")
               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
               .withColumnsRenamed({"node": "id"}))
-    members = (read.join(placed, read["doc_id"] == placed["id"]).select("id", "text", "component", "block", "blocks").distinct()
+    known = spark.sparkContext.broadcast(bit_table(candidates.select(F.xxhash64("node"))))
+
+    def candidate_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(known.value, batch.column("key").to_numpy()))).select(["doc_id", "text"])
+
+    # Texts without a candidate partner leave before the shuffle.
+    texts_left = read.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(candidate_texts, read.select("doc_id", "text").schema)
+    members = (texts_left.join(placed, texts_left["doc_id"] == placed["id"]).select("id", "text", "component", "block", "blocks").distinct()
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")))
     (members.drop("other", "blocks").groupBy("component", "left", "right")

@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from pesaflow.llm.bits import bit_table, may_hold
 from pesaflow.llm.text import Texts, map_texts, pieces
 from pesaflow.session import new_location
 
 LENGTH = 400
-TABLE_BITS = 28
 BUCKET = 10_000
-OFTEN = 5_000
+# Surroundings with equal leads that one task can sort: about 650 bytes each, a few times over.
+OFTEN = 50_000
 MOST_OFTEN = 1_000_000
 SHORT = 32
 
@@ -173,10 +174,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     total = shared.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
     often = max(OFTEN, total // MOST_OFTEN)
     hot = np.sort(np.array(shared.where(F.col("times") > often).select("lead").toArrow()["lead"]).astype(np.int64))
-    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
-    slot = F.col("lead").bitwiseAND((1 << TABLE_BITS) - 1)
-    words = (shared.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(lead & 63 as int))")).alias("bits"))).toArrow()
-    table[np.array(words["word"])] = np.array(words["bits"]).astype(np.int64).view(np.uint64)
+    table = bit_table(shared.select("lead"))
     buckets = min(-(-total // BUCKET), 100_000)
     cuts = shared.where(F.col("times") <= often).agg(F.percentile_approx("bytes", [i / buckets for i in range(1, buckets)] or [0.5], 10 * max(buckets, 100)).alias("c")).first()[0]
     known = spark.sparkContext.broadcast((table, hot, np.array(cuts or [], np.int64)))
@@ -191,9 +189,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for part in pieces(batch, "text"):
                 texts = Texts(part.column("text"))
                 found = anchors(texts, length, texts.sums())
-                low = found.lead & np.uint64((1 << TABLE_BITS) - 1)
-                hit = (table[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63))) & np.uint64(1) == 1
-                select = np.flatnonzero(hit & ~np.isin(found.lead.view(np.int64), hot))
+                select = np.flatnonzero(may_hold(table, found.lead.view(np.int64)) & ~np.isin(found.lead.view(np.int64), hot))
                 bucket = np.searchsorted(cuts, leading(texts.data, found.at[select]), side="right")
                 base, whole = texts.bounds[found.row], texts.data.tobytes()
                 for k in range(0, len(select), 4096):
