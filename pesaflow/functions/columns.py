@@ -53,7 +53,7 @@ def normalize_phone(c: str | Column) -> Column:
 
 def is_valid_phone(c: str | Column) -> Column:
     """True only for '254' followed by exactly 9 ASCII digits."""
-    return F.coalesce(col(c).rlike("^254[0-9]{9}$"), F.lit(False))
+    return F.coalesce(col(c).rlike(r"^254[0-9]{9}\z"), F.lit(False))
 
 
 def amount_category(c: str | Column) -> Column:

@@ -346,9 +346,7 @@ def reconcile_npl(regulator: DataFrame, statements: DataFrame, order_col: str =
               .when((F.abs(diff_pct) <= amount_tolerance_pct) & (F.abs(ratio_diff) <= ratio_tolerance), "reconciled")
               .when(F.abs(diff_pct) <= amount_tolerance_pct * 1.5, "minor_variance").otherwise("unreconciled"))
     notes = F.array_compact(F.array(
-        F.when(F.abs(diff_pct) > amount_tolerance_pct,
-               F.format_string("Material difference in NPL amounts: %.2f%%", diff_pct)),
-        F.when(F.abs(ratio_diff) > ratio_tolerance, F.format_string("NPL ratio difference: %.2f%%", ratio_diff))))
+        F.when(F.abs(diff_pct) > amount_tolerance_pct, "amount"), F.when(F.abs(ratio_diff) > ratio_tolerance, "ratio")))
     return j.select(
         "bank_code", "reporting_period", cbk.alias("cbk_npl_amount"), stmt.alias("statement_npl_amount"),
         F.when(complete, diff).alias("amount_difference"), F.when(complete, diff_pct).alias("amount_difference_pct"),
@@ -358,4 +356,4 @@ def reconcile_npl(regulator: DataFrame, statements: DataFrame, order_col: str =
         status.alias("status"),
         F.when(complete, F.when(F.abs(diff_pct) <= amount_tolerance_pct, (cbk + stmt) / 2).otherwise(cbk))
         .alias("reconciled_amount"),
-        F.when(complete, notes).alias("notes"))
+        F.when(complete, notes).alias("exceeded"))

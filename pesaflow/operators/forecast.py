@@ -18,10 +18,10 @@ from pesaflow.operators.series import gap_fill
 
 
 def short_code_daily(staged: DataFrame) -> DataFrame:
-    """Per short code and payment date with payments: ``y`` = total amount (double)."""
+    """Per short code and payment date with payments: ``y`` = total amount (exact decimal)."""
     return (staged.where(F.col("payment_date").isNotNull())
             .groupBy("short_code", F.col("payment_date").alias("ds"))
-            .agg(F.sum(F.col("amount").cast("double")).alias("y")))
+            .agg(F.sum("amount").alias("y")))
 
 
 def moving_average_forecast(staged: DataFrame, min_values: int = 7) -> DataFrame:
@@ -32,13 +32,12 @@ def moving_average_forecast(staged: DataFrame, min_values: int = 7) -> DataFrame
     r, y = F.col("_r"), F.col("y")
     per = ranked.groupBy("short_code").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.avg(F.when(r <= 7, y)).alias("ma_7"),
-        F.avg(F.when(r <= 14, y)).alias("ma_14"),
-        F.avg(F.when((r > 7) & (r <= 14), y)).alias("_prev7"))
-    trend = F.when(F.col("_n") >= 14, F.when(F.col("ma_7") > F.col("_prev7"), "up").otherwise("down"))
+        *[F.try_divide(F.sum(F.when(values, y)), F.count_if(values)).alias(name) for name, values in
+          (("_ma_7", r <= 7), ("ma_14", r <= 14), ("_prev7", (r > 7) & (r <= 14)))])
+    trend = F.when(F.col("_n") >= 14, F.when(F.col("_ma_7") > F.col("_prev7"), "up").otherwise("down"))
     return (per.where(F.col("_n") >= min_values)
-            .select("short_code", "ma_7", "ma_14", trend.alias("trend"),
-                    F.col("ma_7").cast("bigint").alias("forecast")))
+            .select("short_code", F.col("_ma_7").cast("double").alias("ma_7"), F.col("ma_14").cast("double").alias("ma_14"), trend.alias("trend"),
+                    F.col("_ma_7").cast("bigint").alias("forecast")))
 
 
 def _lag_features(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -44,8 +44,13 @@ def ts_lit(value: dt.datetime | str) -> F.Column:
 
 def parse_payloads(events: DataFrame) -> DataFrame:
     """Add ``payload_ok`` (payload is a JSON object) and ``p`` (its fields as text,
-    null when the payload is unreadable)."""
-    ok = F.expr("json_object_keys(payload)").isNotNull()
+    null when the payload is unreadable).
+
+    The parser stops after the object. Whether text follows it shows when the payload stands
+    before another item in a list.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), "payload", F.lit(",0]"))) == 2
+    ok = F.json_object_keys("payload").isNotNull() & F.coalesce(alone, F.lit(False))
     return (events.withColumn("payload_ok", ok)
             .withColumn("p", F.when(F.col("payload_ok"), F.from_json("payload", PAYLOAD_SCHEMA))))
 
@@ -123,7 +128,7 @@ def daily_customer_payments(staged: DataFrame) -> DataFrame:
     return (staged.groupBy("payment_date", "phone", "account_reference").agg(
         F.count("transaction_id").alias("payments"),
         money(F.sum("amount")).alias("total"),
-        F.round(F.avg("amount"), 2).cast(MONEY).alias("mean"),
+        F.round(F.sum("amount") / F.count("amount"), 2).cast(MONEY).alias("mean"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.round(F.stddev_samp(F.col("amount").cast("double")), 2).alias("stddev"),
@@ -237,7 +242,7 @@ def weekday_patterns(staged: DataFrame, as_of=AS_OF, days: int = 7) -> DataFrame
     top = scalars(top_hours(win, "payment_hour", 3))["top"]
     return per_day.select(
         "weekday", "payments", "total", "customers",
-        *[top[i].cast("int").alias(f"hour_rank_{i + 1}") for i in range(3)])
+        *[F.get(top, F.lit(i)).cast("int").alias(f"hour_rank_{i + 1}") for i in range(3)])
 
 
 # Phone prefixes (local form) and their regions.

@@ -27,7 +27,12 @@ def normalize_phones(events: DataFrame) -> DataFrame:
 # Log redaction rules, applied in this order, each to the previous result.
 PHONE_RUN = r"(?<![0-9])[0-9]{10,12}(?![0-9])"
 LONG_KEY = r"[A-Za-z0-9]{40,}"
-AMOUNT_MEMBER = r'("[^"]*(?i:amount)[^"]*"\s*:\s*)("(?:[^"\\]|\\.)*"|[^,}\]\s]+)'
+QUOTED = r'"(?:[^"\\]|\\.)*"'
+# A list or object as a value, with others inside it up to four levels deep.
+NESTED = r'[\[{][^\[\]{}]*+[\]}]'
+for _ in range(4):
+    NESTED = rf'[\[{{](?:[^\[\]{{}}"]++|{QUOTED}|{NESTED})*+[\]}}]'
+AMOUNT_MEMBER = rf'("[^"]*(?i:amount)[^"]*"\s*:\s*)({QUOTED}|{NESTED}|[^,}}\]\s]+)'
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 
 
@@ -77,7 +82,7 @@ def validate_messages(events: DataFrame) -> DataFrame:
     amount = F.expr("try_cast(p.TransAmount as double)")
     bad = (missing | ~is_valid_phone(normalize_phone(p("MSISDN")))
            | ~F.coalesce(amount.between(1, 1_000_000), F.lit(False))
-           | ~F.coalesce(p("TransTime").rlike("^[0-9]{14}$"), F.lit(False)))
+           | ~F.coalesce(p("TransTime").rlike(r"^[0-9]{14}\z"), F.lit(False)))
     checked = considered.withColumn(
         "_reason", F.when(~F.col("payload_ok"), "invalid_format").when(bad, "validation_error"))
     # rejected rows carry no id to rank; keying them by their own message keeps them

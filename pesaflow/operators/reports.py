@@ -105,7 +105,11 @@ def extract_report_links(pages: DataFrame, id_col: str = "page_id", url_col: str
     for w in REPORT_WORDS:
         worded = worded | label.contains(w)
     site = F.concat(F.expr(f"parse_url({url_col}, 'PROTOCOL')"), F.lit("://"), F.expr(f"parse_url({url_col}, 'HOST')"))
-    absolute = F.when(href.startswith("http"), href).otherwise(F.concat(site, href))
+    folder = F.concat(site, F.regexp_replace(F.coalesce(F.expr(f"parse_url({url_col}, 'PATH')"), F.lit("")), "[^/]*$", ""))
+    absolute = (F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+                .when(href.startswith("//"), F.concat(F.expr(f"parse_url({url_col}, 'PROTOCOL')"), F.lit(":"), href))
+                .when(href.startswith("/"), F.concat(site, href))
+                .otherwise(F.concat(F.when(folder.endswith("/"), folder).otherwise(F.concat(folder, F.lit("/"))), href)))
     return (anchors.where(pdf | worded)
             .select(id_col, F.when(pdf, href).otherwise(absolute).alias("link"),
                     F.when(pdf, F.lit("pdf")).otherwise(F.lit("anchor")).alias("kind"))
@@ -131,7 +135,12 @@ def extract_html_table(pages: DataFrame, id_col: str = "page_id", html_col: str
         F.regexp_replace(F.col("td")[2], ",", "").alias("value"), F.col("td")[3].alias("growth_rate"))
 
 
-REPORTING_PERIOD = r"(?i)(?:Q[1-4]|Year ended|Six months ended)\s*(?:30|31)?\s*(?:June|December|March|September)?\s*(\d{4})"
+# Periods to be read: a numbered quarter or half ("Q3 2024", "H1 FY2024"), and a span that ends
+# on a date ("year ended 31 March 2024", "nine months to 30 September 2024").
+SPANS = ("quarter", "half year", "financial year", "year", "three months", "six months", "nine months", "twelve months")
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
+REPORTING_PERIOD = (rf"(?i)\b(?:[QH][1-4],? +(?:FY ?)?|(?:{'|'.join(SPANS)}) +(?:ended|ending|to) +(?:[0-9]{{1,2}} +)?"
+                    rf"(?:(?:{'|'.join(MONTHS)}),? +)?)[0-9]{{4}}\b")
 # Result figures: the first number after any of the keywords (case ignored, same line).
 RESULT_KEYWORDS = (
     ("revenue", "revenue|total revenue"), ("ebitda", "ebitda"), ("net_profit", "profit|net profit|net income"),
@@ -145,7 +154,7 @@ def extract_results(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keywords, commas removed, 0 when there is none."""
     text = F.col(text_col)
     period = F.regexp_extract(text, REPORTING_PERIOD, 0)
-    figures = [F.coalesce(F.regexp_replace(F.regexp_extract(text, f"(?i)(?:{words}).*?([0-9,]+)", 1), ",", "")
+    figures = [F.coalesce(F.regexp_replace(F.regexp_extract(text, f"(?i)(?:{words}).*?([0-9][0-9,]*)", 1), ",", "")
                           .try_cast("double"), F.lit(0.0)).alias(name)
                for name, words in RESULT_KEYWORDS]
     return docs.select(F.col(id_col), F.when(period != "", period).otherwise(F.lit("unknown")).alias("reporting_period"),

@@ -23,7 +23,7 @@ def parse_callbacks(callbacks: DataFrame) -> DataFrame:
     not parse, or names no checkout id, is dropped)."""
     cb = F.from_json("body", CALLBACK_SCHEMA)["Body"]["stkCallback"]
     items = cb["CallbackMetadata"]["Item"]
-    receipt = F.filter(items, lambda i: i["Name"] == "MpesaReceiptNumber")[0]["Value"]
+    receipt = F.get(F.filter(items, lambda i: i["Name"] == "MpesaReceiptNumber"), F.lit(0))["Value"]
     return (callbacks.select("callback_id", "received_at", cb["CheckoutRequestID"].alias("checkout_request_id"),
                              cb["ResultCode"].try_cast("double").cast("int").alias("result_code"),
                              receipt.alias("receipt"))

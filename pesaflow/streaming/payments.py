@@ -95,19 +95,19 @@ MINUTE_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 
 def start_minute_volumes(spark: SparkSession, staged_target: str, table_root: str, checkpoint: str,
-                         lateness: str = "30 days", available_now: bool = True,
+                         available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     """Count, value and distinct customers per minute of transaction time, kept by Spark's
-    streaming aggregation and upserted so late rows (within ``lateness``) update their
-    minute; a minute's state is dropped once the watermark passes it.
+    streaming aggregation and upserted, so a payment updates its minute however late it
+    arrives. There is no watermark: one would drop late payments, and a single payment dated
+    in the future would make it drop all others.
 
     Distinct customers must be exact, which a streaming ``countDistinct`` cannot give;
     each minute's state holds the set of its payers instead, so state grows with the
     payers of a minute, not with the stream.
     """
     _prepare_state_store(spark)
-    pays = (staged_stream(spark, staged_target).where(F.col("transaction_time").isNotNull())
-            .withWatermark("transaction_time", lateness))
+    pays = staged_stream(spark, staged_target).where(F.col("transaction_time").isNotNull())
     out = (pays.groupBy(F.window("transaction_time", "1 minute").alias("w"))
            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total"),
                 F.size(F.collect_set("phone")).cast("bigint").alias("customers"))

@@ -129,8 +129,8 @@ def test_npl_bridge(spark):
     got = {r.bank_code: r for r in reconcile_npl(cbk, stmt).collect()}
     assert got["A"].status == "reconciled" and got["A"].reconciled_amount == 98.0 and got["A"].count_difference == 1
     assert got["B"].status == "minor_variance" and got["B"].reconciled_amount == 100.0
-    assert got["C"].status == "unreconciled" and len(got["C"].notes) == 2
-    assert got["D"].status == "incomplete" and got["D"].notes is None
+    assert got["C"].status == "unreconciled" and got["C"].exceeded == ["amount", "ratio"]
+    assert got["D"].status == "incomplete" and got["D"].exceeded is None
 
 
 def test_macro_indicators_and_allocation(spark):
