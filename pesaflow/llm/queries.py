@@ -49,7 +49,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in each document."""
     line = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
     found = personal.personal_data(documents(spark, folder))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    kinds = F.transform("spans", lambda s: s.kind)
+    counts = [F.size(F.array_remove(kinds, other)).cast("long") for other in BASE_KINDS]
+    counts = [(F.size("spans") - left).alias(f"n_{kind}") for kind, left in zip(BASE_KINDS, counts)]
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(line(base), 256).alias("base_sha256"), line(F.col("spans")).alias("spans"))
 
