@@ -28,7 +28,7 @@ from pesaflow.session import new_location
 
 MODEL_BYTES = 256 << 20
 SHARD_BYTES = 8 << 20  # training text per shard
-FLUSH_TOKENS = 2_000_000
+FLUSH_TOKENS = 1_000_000
 BITS_PER_ENTRY = 8
 PROBES = 4
 SMOOTHING = 50.0
@@ -164,11 +164,14 @@ def train(docs: DataFrame) -> tuple[DataFrame, int]:
 
 def load(shards: DataFrame, first: int, last: int, total: int) -> Part:
     """Shards ``first`` to ``last`` (exclusive), at most about MODEL_BYTES, on the driver."""
-    rows = shards.where(F.col("shard").between(first, last - 1)).select("shard", "words", "counts", "bits").toArrow().sort_by("shard")
-    join = lambda name, kind: np.frombuffer(b"".join(x.as_buffer() for chunk in rows[name].chunks for x in chunk), kind)
+    rows = shards.where(F.col("shard").between(first, last - 1)).select("shard", "words", "counts", "bits").toArrow()
+    order = np.argsort(rows["shard"].to_numpy())
+    join = lambda name, kind: np.frombuffer(b"".join(rows[name][int(i)].as_buffer() for i in order), kind)
     sizes = np.zeros(last - first, np.int64)
     sizes[rows["shard"].to_numpy() - first] = [8 * len(x.as_buffer()) for x in rows["bits"]]
-    return Part(64 - int(math.log2(total)), first, join("words", np.uint64), join("counts", np.int64), np.cumsum(sizes) - sizes, sizes, join("bits", np.uint8))
+    counts = join("counts", np.int64)
+    counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))  # as small as the largest count allows
+    return Part(64 - int(math.log2(total)), first, join("words", np.uint64), counts, np.cumsum(sizes) - sizes, sizes, join("bits", np.uint8))
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
