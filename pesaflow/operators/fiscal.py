@@ -191,10 +191,10 @@ WHERE unit_price IS NOT NULL AND code_stddev IS NOT NULL AND unit_price < code_m
 def contraband_score(customs: DataFrame, country_risk: DataFrame) -> DataFrame:
     """Per declaration: 0.4 x the origin country's risk score (0 for an unlisted country)
     + 0.4 x the declaration's own risk score, capped at 100. The country table has one
-    row per country, so it is broadcast."""
+    row per country."""
     c = country_risk.select(F.col("origin_country"), F.col("risk_score").alias("_country"))
     score = 0.4 * F.coalesce(F.col("_country"), F.lit(0.0)) + 0.4 * F.coalesce(F.col("risk_score"), F.lit(0.0))
-    return (declarations(customs).join(F.broadcast(c), "origin_country", "left")
+    return (declarations(customs).join(c, "origin_country", "left")
             .select("declaration_id", "hs_code", "origin_country", F.least(F.lit(100.0), score).alias("contraband_score")))
 
 

@@ -55,10 +55,25 @@ def ridge_fit(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, f
     return w, float(my - mx @ w)
 
 
+def _settles(w: np.ndarray) -> bool:
+    """Whether forecasts fed back with these weights settle down instead of growing without end."""
+    step = np.eye(7, k=-1)  # moves the last seven values on by one day
+    step[0] = w[2] / 7
+    step[0, 0] += w[0]
+    step[0, 6] += w[1]
+    return bool(np.abs(np.linalg.eigvals(step)).max() < 1)
+
+
 def ridge_recursive(history: np.ndarray, horizon: int, alpha: float = 1.0) -> np.ndarray:
-    """Fit on the history, then forecast ``horizon`` steps feeding each forecast back."""
+    """Fit on the history, then forecast ``horizon`` steps feeding each forecast back.
+
+    Where the recursion would diverge, the penalty is doubled until it settles.
+    """
     x, y = _lag_features(history)
     w, b = ridge_fit(x, y, alpha)
+    while not _settles(w):
+        alpha *= 2
+        w, b = ridge_fit(x, y, alpha)
     h = list(history.astype(float))
     out = []
     for _ in range(horizon):
@@ -69,12 +84,22 @@ def ridge_recursive(history: np.ndarray, horizon: int, alpha: float = 1.0) -> np
     return np.array(out)
 
 
+def forecast_amounts(history: np.ndarray, horizon: int, alpha: float = 1.0) -> np.ndarray:
+    """Ridge forecast of daily amounts, fitted on their square roots.
+
+    Most days of most series are small or empty and a few are very large. On the amounts
+    themselves those few days decide the fit, and repeating the last week errs less. The
+    forecasts are those of a typical day: their sum lies below that of the payments to come.
+    """
+    return np.maximum(ridge_recursive(np.sqrt(np.maximum(history, 0)), horizon, alpha), 0) ** 2
+
+
 def _ridge_group(pdf: pd.DataFrame, horizon: int, alpha: float, min_days: int) -> pd.DataFrame:
     pdf = pdf.sort_values("ds")
     if len(pdf) < min_days:
         return pd.DataFrame({"short_code": pd.Series(dtype=str), "ds": pd.Series(dtype=object),
                              "yhat": pd.Series(dtype=float)})
-    yhat = ridge_recursive(pdf["y"].to_numpy(dtype=float), horizon, alpha)
+    yhat = forecast_amounts(pdf["y"].to_numpy(dtype=float), horizon, alpha)
     last = pd.Timestamp(pdf["ds"].iloc[-1])
     days = pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D").date
     return pd.DataFrame({"short_code": pdf["short_code"].iloc[0], "ds": days, "yhat": yhat})
@@ -83,7 +108,8 @@ def _ridge_group(pdf: pd.DataFrame, horizon: int, alpha: float, min_days: int) -
 def ridge_forecast(staged: DataFrame, horizon: int = 30, alpha: float = 1.0, min_days: int = 60) -> DataFrame:
     """Thirty-day recursive ridge forecast per short code on lag-1, lag-7 and 7-day-mean features.
 
-    Series are gap-filled with zeros between their first and last day; series
+    The features and the fit are on square roots of the daily totals (see
+    ``forecast_amounts``). Series are gap-filled with zeros between their first and last day; series
     shorter than ``min_days`` are skipped. Each series is fitted in its own
     pandas group (one row per day, so groups stay small).
     """

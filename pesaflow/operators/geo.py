@@ -326,14 +326,12 @@ def fill_coordinates(agents: DataFrame, wards: DataFrame) -> DataFrame:
     """Give agents without a usable point a stand-in: their ward's point when the ward
     (within the county) is known, else their county's centre. Agents with a point keep
     it; ``coordinate_source`` says which was used (null when none could be found).
-
-    Both lookups come from the fixed ward table, so they are broadcast.
     """
     by_ward, by_county = ward_gazetteer(wards)
     has = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     keyed = agents.withColumn("_county", _norm_name("county")).withColumn("_ward", _norm_name("ward"))
-    j = (keyed.join(F.broadcast(by_ward), ["_county", "_ward"], "left")
-         .join(F.broadcast(by_county), ["_county"], "left"))
+    j = (keyed.join(by_ward, ["_county", "_ward"], "left")
+         .join(by_county, ["_county"], "left"))
     ward_ok = F.col("_ward_lat").isNotNull()
     county_ok = F.col("_county_lat").isNotNull()
     lat = F.when(has, F.col("latitude")).when(ward_ok, F.col("_ward_lat")).otherwise(F.col("_county_lat"))

@@ -247,8 +247,7 @@ def business_days(ranges: DataFrame, start: str, end: str, holidays=FIXED_HOLIDA
 
     A calendar of one row per day between the earliest start and latest end
     carries a running count of business days; each range then needs two
-    equi-joins to it, whatever its length. The calendar grows with the date
-    span only, so it is broadcast.
+    equi-joins to it, whatever its length.
     """
     bounds = ranges.agg(F.min(start).alias("_lo"), F.max(end).alias("_hi"))
     days = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("d"))
@@ -259,8 +258,8 @@ def business_days(ranges: DataFrame, start: str, end: str, holidays=FIXED_HOLIDA
     is_bd = ((F.weekday("d") < 5) & ~holiday).cast("int")
     cal = days.withColumn("_bd", is_bd).withColumn(
         "_cum", F.sum("_bd").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)))
-    lo = F.broadcast(cal.select(F.col("d").alias("_ls"), F.col("_cum").alias("_cs"), F.col("_bd").alias("_bs")))
-    hi = F.broadcast(cal.select(F.col("d").alias("_le"), F.col("_cum").alias("_ce")))
+    lo = cal.select(F.col("d").alias("_ls"), F.col("_cum").alias("_cs"), F.col("_bd").alias("_bs"))
+    hi = cal.select(F.col("d").alias("_le"), F.col("_cum").alias("_ce"))
     out = (ranges.join(lo, F.col(start) == F.col("_ls"), "left")
            .join(hi, F.col(end) == F.col("_le"), "left"))
     n = F.col("_ce") - F.col("_cs") + F.col("_bs")

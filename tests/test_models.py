@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pesaflow.operators import forecast
+from pesaflow.plans import payments
 from pesaflow.plans import risk as jobs
 from pesaflow.sources.tables import read_table
 
@@ -61,3 +64,26 @@ def test_standardized_features_have_zero_mean_unit_deviation(spark, sf_small):
     raw = credit.feature_table(spark, sf_small).agg(F.avg("y")).collect()[0][0]
     assert abs(stats.m) < 1e-9 and abs(stats.s - 1) < 1e-6
     assert abs(stats.y_mean - raw) < 1e-6 * max(1.0, abs(raw))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_ridge_forecast_beats_the_repeated_week(spark, data_root, folder):
+    staged = payments.stage_payments(spark, os.path.join(data_root, folder))
+    daily = forecast.gap_fill(forecast.short_code_daily(staged), ["short_code"], ("y",), ()).select("short_code", "ds", "y")
+    error = repeated = 0.0
+    for _, days in daily.toPandas().sort_values("ds").groupby("short_code"):
+        y = days["y"].to_numpy(float)
+        if len(y) < 90:
+            continue
+        known, later = y[:-30], y[-30:]
+        got = forecast.forecast_amounts(known, 30)
+        assert 0 <= got.min() and got.max() <= 1.5 * known.max()
+        error += np.abs(got - later).sum()
+        repeated += np.abs(np.resize(known[-7:], 30) - later).sum()
+    assert 0 < error < repeated
+
+
+def test_ridge_forecast_settles_on_growing_series():
+    growing = 1.2 ** np.arange(70)
+    got = forecast.ridge_recursive(growing, 2000)
+    assert np.isfinite(got).all() and abs(got[-1] - got[-2]) <= 1e-3 * abs(got[-1])
