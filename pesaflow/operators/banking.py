@@ -318,42 +318,51 @@ FROM p
 """
 
 
-def reconcile_npl(regulator: DataFrame, statements: DataFrame, order_col: str = "reported_at",
-                  amount_tolerance_pct: float = 5.0, ratio_tolerance: float = 1.0) -> DataFrame:
-    """Bridge the regulator's NPL figures and the published statements' per bank and period.
-
-    Each side keeps its first record (lowest ``order_col``) per (bank_code,
-    reporting_period); the sides are outer-joined, and a pair with a side missing is
-    'incomplete'. The amount gap is in percent of the regulator's amount (0 when that
-    is not positive): 'reconciled' within the amount tolerance and the ratio
-    tolerance, 'minor_variance' within 1.5 times the amount tolerance, else
-    'unreconciled'. The reconciled amount is the mean of both within tolerance, else
-    the regulator's.
+def returned_npl(returns: DataFrame) -> DataFrame:
+    """Per bank and year, the first reported amount and ratio of non-performing loans."""
+    def first(metric: str) -> F.Column:
+        return F.min_by("value", F.when((F.col("metric") == metric) & F.col("value").isNotNull(),
+                                        F.col("reported_date"))).cast("double")
+
+    return returns.groupBy("bank_id", "year").agg(first("non_performing_loans").alias("amount"),
+                                                  first("npl_ratio_pct").alias("ratio"))
+
+
+def published_npl(lines: DataFrame) -> DataFrame:
+    """Per bank and year, the first published amount and ratio of non-performing loans in tidy
+    statement lines, taken from the column of the statement's own year."""
+    label = F.lower("label")
+
+    def first(name: str) -> F.Column:
+        return F.min_by("value", F.when(label == name, F.struct("published_on", "table_id", "row_no")))
+
+    return (lines.where((F.col("header") == F.col("year").cast("string")) & F.col("value").isNotNull()
+                        & label.isin("non-performing loans", "npl ratio (%)"))
+            .groupBy("bank_id", "year").agg(first("non-performing loans").alias("amount"),
+                                            first("npl ratio (%)").alias("ratio")))
+
+
+def reconcile_npl(returned: DataFrame, published: DataFrame, tolerance_pct: float = 5.0,
+                  ratio_tolerance: float = 1.0) -> DataFrame:
+    """Compare non-performing loans in supervisory returns with those in published statements; both
+    sides are ``(bank_id, year, amount, ratio)``, one row per bank and year.
+
+    The difference is in percent of the returned amount, 0 where that isn't positive. A pair is
+    'reconciled' within both tolerances, a 'minor_variance' within 1.5 times the amount's, else
+    'unreconciled', and 'incomplete' if any figure is missing. The agreed amount is the mean of
+    both within tolerance, else the returned one.
     """
-    cols = ["npl_gross_amount", "npl_count", "npl_ratio"]
-
-    def first(df: DataFrame, prefix: str) -> DataFrame:
-        return df.groupBy("bank_code", "reporting_period").agg(
-            *[F.min_by(c, order_col).alias(f"{prefix}_{c}") for c in cols])
-
-    j = first(regulator, "cbk").join(first(statements, "stmt"), ["bank_code", "reporting_period"], "full")
-    cbk, stmt = F.col("cbk_npl_gross_amount").cast("double"), F.col("stmt_npl_gross_amount").cast("double")
-    diff = cbk - stmt
-    diff_pct = F.when(cbk > 0, diff / cbk * 100).otherwise(F.lit(0.0))
-    ratio_diff = F.col("cbk_npl_ratio") - F.col("stmt_npl_ratio")
-    complete = F.col("cbk_npl_gross_amount").isNotNull() & F.col("stmt_npl_gross_amount").isNotNull()
-    status = (F.when(~complete, "incomplete")
-              .when((F.abs(diff_pct) <= amount_tolerance_pct) & (F.abs(ratio_diff) <= ratio_tolerance), "reconciled")
-              .when(F.abs(diff_pct) <= amount_tolerance_pct * 1.5, "minor_variance").otherwise("unreconciled"))
-    notes = F.array_compact(F.array(
-        F.when(F.abs(diff_pct) > amount_tolerance_pct, "amount"), F.when(F.abs(ratio_diff) > ratio_tolerance, "ratio")))
-    return j.select(
-        "bank_code", "reporting_period", cbk.alias("cbk_npl_amount"), stmt.alias("statement_npl_amount"),
-        F.when(complete, diff).alias("amount_difference"), F.when(complete, diff_pct).alias("amount_difference_pct"),
-        F.col("cbk_npl_count"), F.col("stmt_npl_count").alias("statement_npl_count"),
-        (F.col("cbk_npl_count") - F.col("stmt_npl_count")).alias("count_difference"),
-        F.col("cbk_npl_ratio"), F.col("stmt_npl_ratio").alias("statement_npl_ratio"), ratio_diff.alias("ratio_difference"),
-        status.alias("status"),
-        F.when(complete, F.when(F.abs(diff_pct) <= amount_tolerance_pct, (cbk + stmt) / 2).otherwise(cbk))
-        .alias("reconciled_amount"),
-        F.when(complete, notes).alias("exceeded"))
+    pairs = returned.alias("r").join(published.alias("p"), ["bank_id", "year"], "full").where(
+        F.col("r.amount").isNotNull() | F.col("p.amount").isNotNull())
+    mine, theirs = F.col("r.amount"), F.col("p.amount")
+    ratio_gap = F.col("r.ratio") - F.col("p.ratio")
+    whole = (mine - theirs + ratio_gap).isNotNull()
+    gap = F.when(mine > 0, (mine - theirs) / mine * 100).otherwise(0.0)
+    near = F.abs(gap) <= tolerance_pct
+    status = (F.when(~whole, "incomplete").when(near & (F.abs(ratio_gap) <= ratio_tolerance), "reconciled")
+              .when(F.abs(gap) <= 1.5 * tolerance_pct, "minor_variance").otherwise("unreconciled"))
+    return pairs.select(
+        "bank_id", "year", mine.alias("returns_npl"), theirs.alias("statement_npl"),
+        F.when(whole, mine - theirs).alias("difference"), F.when(whole, gap).alias("difference_pct"),
+        F.when(whole, ratio_gap).alias("ratio_gap"), status.alias("status"),
+        F.when(whole, F.when(near, (mine + theirs) / 2).otherwise(mine)).alias("agreed_npl"))

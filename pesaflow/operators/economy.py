@@ -64,3 +64,10 @@ def registrations_summary(taxpayers: DataFrame) -> DataFrame:
     return (taxpayers.groupBy("county", "sector", F.trunc("registration_date", "month").alias("registration_month"))
             .agg(F.count("pin").alias("new_registrations"),
                  F.count_if(F.coalesce(F.col("is_active"), F.lit(False))).alias("active_registrations")))
+
+
+TAXPAYER_REGISTRATIONS_SQL = """
+SELECT county, sector, CAST(date_trunc('month', registered_on) AS DATE) AS registration_month,
+  count(pin) AS new_registrations, count(*) FILTER (WHERE is_active) AS active_registrations
+FROM customer_records GROUP BY ALL
+"""

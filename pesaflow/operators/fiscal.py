@@ -84,8 +84,9 @@ def trade_by_hs_code(duty: DataFrame) -> DataFrame:
     return per.withColumn("effective_duty_pct", pct("duty_m_kes", "value_m_kes"))
 
 
-def under_valuation(customs: DataFrame, k: float = 1.5) -> DataFrame:
-    """Declarations whose price per ton is below their code's mean by more than k sample stddevs.
+def priced_declarations(customs: DataFrame, k: float = 1.5) -> DataFrame:
+    """All declarations with price per ton, its mean and sample stddev over their HS code, and
+    ``undervalued``: whether the price lies below the mean by more than k stddevs.
 
     Per-code statistics are a partial aggregation joined back on the code, so a
     code with a third of all declarations is never sorted in a single task.
@@ -95,11 +96,38 @@ def under_valuation(customs: DataFrame, k: float = 1.5) -> DataFrame:
         "unit_price", F.when(w.isNotNull() & (w != 0), F.col("declared_value_kes").cast("double") / (w / 1000.0)))
     stats = (priced.where(F.col("unit_price").isNotNull()).groupBy("hs_code")
              .agg(F.avg("unit_price").alias("code_mean"), F.stddev_samp("unit_price").alias("code_stddev")))
-    flagged = (priced.where(F.col("unit_price").isNotNull()).join(stats, "hs_code")
-               .where(F.col("code_stddev").isNotNull()
-                      & (F.col("unit_price") < F.col("code_mean") - k * F.col("code_stddev"))))
-    return flagged.select("declaration_id", "hs_code", "unit_price", "code_mean", "code_stddev",
-                          ((F.col("unit_price") - F.col("code_mean")) / F.col("code_stddev")).alias("z"))
+    low = F.col("unit_price") < F.col("code_mean") - k * F.col("code_stddev")
+    return priced.join(stats, "hs_code", "left").withColumn("undervalued", F.coalesce(low, F.lit(False)))
+
+
+def under_valuation(customs: DataFrame, k: float = 1.5) -> DataFrame:
+    """Declarations whose price per ton is below their code's mean by more than k sample stddevs."""
+    return priced_declarations(customs, k).where("undervalued").select(
+        "declaration_id", "hs_code", "unit_price", "code_mean", "code_stddev",
+        ((F.col("unit_price") - F.col("code_mean")) / F.col("code_stddev")).alias("z"))
+
+
+# Smuggling risk of goods by the country they come from, 0 to 100.
+ORIGIN_RISK = {
+    "Kenya": 35.31, "Uganda": 36.36, "Tanzania": 29.06, "Rwanda": 47.77, "Ethiopia": 41.94, "Nigeria": 35.33,
+    "Ghana": 27.81, "South Africa": 28.18, "Egypt": 28.1, "Morocco": 39.31, "Algeria": 31.35, "Botswana": 44.16,
+    "Namibia": 25.85, "Zambia": 36.16, "Angola": 37.07, "DR Congo": 33.24, "Cameroon": 42.26, "Senegal": 26.51,
+    "Ivory Coast": 33.88, "Mozambique": 37.19, "India": 39.73, "China": 25.84, "Japan": 30.43,
+    "United States": 24.31, "Canada": 35.35, "United Kingdom": 28.3, "Germany": 37.78, "France": 43.7,
+    "Brazil": 29.8, "Mexico": 33.86,
+}
+
+
+def shipment_risk(customs: DataFrame, origin_risk: dict[str, float] = ORIGIN_RISK) -> DataFrame:
+    """Inspection score of every declaration: 0.4 x its origin's risk + 0.4 x its own risk score,
+    plus 20 if it is undervalued, at most 100. Null for origins without a known risk."""
+    scores = F.create_map(*[F.lit(x) for pair in origin_risk.items() for x in pair])
+    total = (0.4 * F.col("country_score") + 0.4 * F.col("risk_score")
+             + F.when(F.col("undervalued"), 20.0).otherwise(0.0))
+    return (priced_declarations(customs)
+            .withColumn("country_score", F.try_element_at(scores, F.col("origin_country")))
+            .select("declaration_id", "origin_country", "country_score", "undervalued",
+                    F.when(total > 100, 100.0).otherwise(total).alias("risk")))
 
 
 def origin_risk_matrix(customs: DataFrame) -> DataFrame:
@@ -187,6 +215,19 @@ FROM p JOIN s USING (hs_code)
 WHERE unit_price IS NOT NULL AND code_stddev IS NOT NULL AND unit_price < code_mean - 1.5 * code_stddev
 """
 
+SHIPMENT_RISK_SQL = _DECLARATIONS_SQL + """
+, p AS (SELECT *, CASE WHEN weight_kg <> 0 THEN declared_value_kes::DOUBLE / (weight_kg / 1000.0) END AS price FROM d),
+s AS (SELECT hs_code, avg(price) AS m, stddev_samp(price) AS sd FROM p GROUP BY hs_code),
+c(origin_country, country_score) AS (VALUES """ + ", ".join(f"('{c}', {r}::DOUBLE)" for c, r in ORIGIN_RISK.items()) + """),
+j AS (SELECT declaration_id, p.origin_country, country_score, risk_score,
+        coalesce(price < m - 1.5 * sd, false) AS undervalued
+      FROM p LEFT JOIN s USING (hs_code) LEFT JOIN c ON c.origin_country = p.origin_country)
+SELECT declaration_id, origin_country, country_score, undervalued,
+  CASE WHEN country_score IS NOT NULL AND risk_score IS NOT NULL
+       THEN least(100, 0.4 * country_score + 0.4 * risk_score + CASE WHEN undervalued THEN 20 ELSE 0 END) END AS risk
+FROM j
+"""
+
 
 def contraband_score(customs: DataFrame, country_risk: DataFrame) -> DataFrame:
     """Per declaration: 0.4 x the origin country's risk score (0 for an unlisted country)
@@ -249,3 +290,12 @@ def allocate_by_weight(totals: DataFrame, weights=ALLOCATION_WEIGHTS) -> DataFra
         "year", "month", F.col("w.tax_head").alias("tax_head"),
         F.round(F.col("actual") * F.col("w.weight"), 2).alias("actual_m_kes"),
         F.round(F.col("target") * F.col("w.weight"), 2).alias("target_m_kes"))
+
+
+TAX_TO_GDP_SQL = _LATEST_TAX_SQL + """
+, g(year, gdp) AS (VALUES (2021, 41621226), (2022, 46914777), (2023, 52309268), (2024, 56646868), (2025, 61356874)),
+r AS (SELECT year, sum(actual_m_kes) AS revenue FROM t GROUP BY year)
+SELECT g.year, CAST(gdp AS DECIMAL(18, 2)) AS gdp_m_kes, revenue AS revenue_m_kes,
+  revenue::DOUBLE / gdp * 100 AS tax_to_gdp_pct
+FROM g LEFT JOIN r USING (year)
+"""

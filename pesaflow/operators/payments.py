@@ -357,6 +357,32 @@ def latest_payments(staged: DataFrame, k: int = 50) -> DataFrame:
         "rank", "transaction_id", "phone", "amount", "account_reference", "short_code", "transaction_time")
 
 
+def find_payments(events: DataFrame, transaction_id: str | None = None, phone: str | None = None,
+                  first_date: dt.date | str | None = None, last_date: dt.date | str | None = None) -> DataFrame:
+    """Payments that meet all the conditions given, newest first. ``phone`` may be in any format
+    that ``normalize_phone`` reads; both dates are included, and payments without a time match
+    only where no date is given.
+
+    Only the messages of transactions that any message names with this phone or id are staged,
+    so a search shuffles what it finds and not the whole table.
+    """
+    wanted = None if phone is None else normalize_phone(F.lit(phone))
+    if transaction_id is not None:
+        events = events.where(F.col("transaction_id") == transaction_id)
+    if wanted is not None:
+        named = events.where(normalize_phone("phone_number") == wanted).select("transaction_id").distinct()
+        events = events.join(named, "transaction_id", "left_semi")
+    found = staged_from_events(events)
+    if wanted is not None:
+        found = found.where(F.col("phone") == wanted)
+    if first_date is not None:
+        found = found.where(F.col("payment_date") >= F.lit(str(first_date)).cast("date"))
+    if last_date is not None:
+        found = found.where(F.col("payment_date") <= F.lit(str(last_date)).cast("date"))
+    return (found.select("transaction_id", "phone", "amount", "account_reference", "short_code", "transaction_time")
+            .orderBy(F.col("transaction_time").desc_nulls_last(), "transaction_id"))
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
 STAGED_PAYMENTS_SQL = """
 WITH ev AS (
@@ -383,6 +409,11 @@ staged AS (
 STAGE_PAYMENTS_SQL = STAGED_PAYMENTS_SQL + "SELECT * FROM staged"
 
 # mean rounded half away from zero in exact integer cents
+CUSTOMER_PAYMENTS_FOUND_SQL = STAGED_PAYMENTS_SQL + """
+SELECT transaction_id, phone, amount, account_reference, short_code, transaction_time FROM staged
+WHERE phone = '254700999001' AND payment_date BETWEEN DATE '2024-02-01' AND DATE '2024-05-31'
+"""
+
 DAILY_CUSTOMER_PAYMENTS_SQL = STAGED_PAYMENTS_SQL + """
 , g AS (
   SELECT payment_date, phone, account_reference, count(DISTINCT transaction_id) AS payments,

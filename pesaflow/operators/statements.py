@@ -164,3 +164,129 @@ def map_filing_labels(filings: DataFrame, mapping: dict[str, str] = FILING_LABEL
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     name = F.try_element_at(m, F.col("label"))
     return filings.where(name.isNotNull()).select(name.alias("metric_name"), "period", "value")
+
+
+OUTER_SPACE = r"^\s+|\s+$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+NEGATIVE_IN_PARENTHESES = r"^\(([0-9]+(?:\.[0-9]+)?)\)\z"
+
+
+def _mentions(text: F.Column, phrases: tuple[str, ...]) -> F.Column:
+    found = F.lit(False)
+    for phrase in phrases:
+        found = found | F.lower(text).contains(phrase)
+    return found
+
+
+def _line_value(text: F.Column) -> F.Column:
+    t = F.regexp_replace(F.regexp_replace(text, ",", ""), OUTER_SPACE, "")
+    return (F.when(t.isin("", "-"), 0.0)
+            .when(t.rlike(NEGATIVE_IN_PARENTHESES), -F.regexp_extract(t, NEGATIVE_IN_PARENTHESES, 1).try_cast("double"))
+            .when(t.rlike(PLAIN_NUMBER), t.try_cast("double")))
+
+
+def _header_names(cells: F.Column) -> F.Column:
+    """Column numbers of a header row to names: its texts trimmed and lower-cased, ``col_<number>``
+    for blank ones, and ``_1``, ``_2``, ... after names that stand further left already."""
+    text = F.transform(F.array_sort(cells), lambda c: F.struct(
+        c["col_no"].alias("col_no"), F.lower(F.regexp_replace(F.coalesce(c["text"], F.lit("")), OUTER_SPACE, "")).alias("t")))
+    base = F.transform(text, lambda c: F.struct(
+        c["col_no"].alias("col_no"),
+        F.when(c["t"] == "", F.concat(F.lit("col_"), c["col_no"])).otherwise(c["t"]).alias("name")))
+
+    def numbered(c: F.Column) -> F.Column:
+        before = F.size(F.filter(base, lambda o: (o["col_no"] < c["col_no"]) & (o["name"] == c["name"])))
+        return F.struct(c["col_no"], F.when(before == 0, c["name"]).otherwise(F.concat(c["name"], F.lit("_"), before)))
+
+    return F.map_from_entries(F.transform(base, numbered))
+
+
+def statement_lines(cells: DataFrame) -> DataFrame:
+    """Tidy lines of scanned statement tables ``(table_id, bank_id, year, published_on, row_no,
+    col_no, text)``: one row per filled cell below a table's header and right of its labels.
+
+    The header is the first row with three or more non-blank texts; a table without one gives
+    nothing. ``value`` reads accounting notation and is null for other text. ``statement`` is
+    the kind of statement that the labels below the header tell, null where they tell none.
+
+    Cells are gathered per row of a table, never per table: what a table needs to know of itself
+    (its header, the last row that mentions each kind) is a small aggregate joined back.
+    """
+    label = F.max(F.when(F.col("col_no") == 0, F.col("text")))
+    filled = F.count_if(F.regexp_replace("text", OUTER_SPACE, "") != "")
+    rows = (cells.groupBy("table_id", "row_no", "bank_id", "year", "published_on")
+            .agg(F.collect_list(F.struct("col_no", "text")).alias("cells"), label.alias("label"), filled.alias("filled")))
+    header = F.min(F.when(F.col("filled") >= 3, F.struct("row_no", "cells")))
+    last = [F.max(F.when(_mentions(F.col("label"), phrases), F.col("row_no"))).alias(kind)
+            for kind, phrases in STATEMENT_PHRASES]
+    kind = F.coalesce(*[F.when(F.col(k) > F.col("header.row_no"), k) for k, _ in STATEMENT_PHRASES])
+    tables = (rows.groupBy("table_id").agg(header.alias("header"), *last).where(F.col("header").isNotNull())
+              .select("table_id", F.col("header.row_no").alias("header_row"), kind.alias("statement"),
+                      _header_names(F.col("header.cells")).alias("names")))
+    lines = (rows.join(tables, "table_id").where(F.col("row_no") > F.col("header_row"))
+             .withColumn("cell", F.explode("cells"))
+             .where((F.col("cell.col_no") > 0) & F.col("cell.text").isNotNull()))
+    return lines.select(
+        "table_id", "row_no", "cell.col_no", "bank_id", "year", "published_on", "statement",
+        F.regexp_replace("label", OUTER_SPACE, "").alias("label"),
+        F.coalesce(F.try_element_at("names", F.col("cell.col_no")), F.concat(F.lit("col_"), F.col("cell.col_no")))
+        .alias("header"),
+        _line_value(F.col("cell.text")).alias("value"))
+
+
+_LINES_SQL = r"""
+WITH cells AS (
+  SELECT *, regexp_replace(text, '^\s+|\s+$', '', 'g') AS t FROM statement_cells),
+head AS (
+  SELECT table_id, min(row_no) AS header_row
+  FROM (SELECT table_id, row_no FROM cells WHERE t <> '' GROUP BY ALL HAVING count(*) >= 3) GROUP BY table_id),
+names AS (
+  SELECT table_id, col_no, name || CASE WHEN n > 1 THEN '_' || (n - 1) ELSE '' END AS header
+  FROM (SELECT *, row_number() OVER (PARTITION BY table_id, name ORDER BY col_no) AS n
+        FROM (SELECT table_id, col_no, coalesce(nullif(lower(t), ''), 'col_' || col_no) AS name
+              FROM cells JOIN head USING (table_id) WHERE row_no = header_row))),
+labels AS (
+  SELECT table_id, row_no, t AS label FROM cells JOIN head USING (table_id) WHERE col_no = 0 AND row_no > header_row),
+kinds AS (
+  SELECT table_id, CASE
+    WHEN bool_or(regexp_matches(lower(label), 'interest income|profit before tax')) THEN 'income_statement'
+    WHEN bool_or(regexp_matches(lower(label), 'total assets|shareholders'' equity')) THEN 'balance_sheet' END AS statement
+  FROM labels GROUP BY table_id),
+plain AS (SELECT *, regexp_replace(replace(text, ',', ''), '^\s+|\s+$', '', 'g') AS v FROM cells),
+lines AS (
+  SELECT p.table_id, p.row_no, p.col_no, bank_id, year, published_on, statement, label,
+    coalesce(n.header, 'col_' || p.col_no) AS header,
+    CASE WHEN v IN ('', '-') THEN 0
+         WHEN regexp_full_match(v, '\([0-9]+(\.[0-9]+)?\)') THEN -CAST(v[2:-2] AS DOUBLE)
+         WHEN regexp_full_match(v, '-?[0-9]+(\.[0-9]+)?') THEN CAST(v AS DOUBLE) END AS value
+  FROM plain p JOIN head h ON h.table_id = p.table_id AND p.row_no > h.header_row
+  LEFT JOIN names n ON n.table_id = p.table_id AND n.col_no = p.col_no
+  LEFT JOIN labels l ON l.table_id = p.table_id AND l.row_no = p.row_no
+  LEFT JOIN kinds k ON k.table_id = p.table_id
+  WHERE p.col_no > 0 AND text IS NOT NULL)
+"""
+
+STATEMENT_LINES_SQL = _LINES_SQL + "SELECT * FROM lines"
+
+NPL_RECONCILIATION_SQL = _LINES_SQL + """
+, r AS (
+  SELECT bank_id, year, arg_min(value, reported_date) FILTER (WHERE metric = 'non_performing_loans')::DOUBLE AS rn,
+    arg_min(value, reported_date) FILTER (WHERE metric = 'npl_ratio_pct')::DOUBLE AS rr
+  FROM bank_returns GROUP BY bank_id, year),
+f AS (
+  SELECT bank_id, year, lower(label) AS what, value FROM lines
+  WHERE header = CAST(year AS VARCHAR) AND value IS NOT NULL AND lower(label) IN ('non-performing loans', 'npl ratio (%)')
+  QUALIFY row_number() OVER (PARTITION BY bank_id, year, lower(label) ORDER BY published_on, table_id, row_no) = 1),
+s AS (
+  SELECT bank_id, year, max(value) FILTER (WHERE what = 'non-performing loans') AS sn,
+    max(value) FILTER (WHERE what = 'npl ratio (%)') AS sr FROM f GROUP BY bank_id, year),
+j AS (
+  SELECT *, rn + rr + sn + sr IS NOT NULL AS whole, CASE WHEN rn > 0 THEN (rn - sn) / rn * 100 ELSE 0 END AS gap
+  FROM r FULL JOIN s USING (bank_id, year) WHERE rn IS NOT NULL OR sn IS NOT NULL)
+SELECT bank_id, year, rn AS returns_npl, sn AS statement_npl, CASE WHEN whole THEN rn - sn END AS difference,
+  CASE WHEN whole THEN gap END AS difference_pct, CASE WHEN whole THEN rr - sr END AS ratio_gap,
+  CASE WHEN NOT whole THEN 'incomplete' WHEN abs(gap) <= 5 AND abs(rr - sr) <= 1 THEN 'reconciled'
+       WHEN abs(gap) <= 7.5 THEN 'minor_variance' ELSE 'unreconciled' END AS status,
+  CASE WHEN whole THEN CASE WHEN abs(gap) <= 5 THEN (rn + sn) / 2 ELSE rn END END AS agreed_npl
+FROM j
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pesaflow.operators import banking as B
+from pesaflow.operators import statements
 from pesaflow.sources.sinks import rebuild_mart
 from pesaflow.sources.tables import read_table
 
@@ -65,3 +66,12 @@ def bank_sector_kpis(spark, base):
 
 def latest_year_headline(spark, base):
     return B.latest_year_headline(B.bank_sector_kpis(returns(spark, base)))
+
+
+def statement_lines(spark, base):
+    return statements.statement_lines(read_table(spark, base, "statement_cells"))
+
+
+def npl_reconciliation(spark, base):
+    returned = B.returned_npl(read_table(spark, base, "bank_returns"))
+    return B.reconcile_npl(returned, B.published_npl(statement_lines(spark, base)))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from pesaflow.functions.columns import money
+from pesaflow.operators import economy
 from pesaflow.operators import fiscal as X
 from pesaflow.operators import loans as LN
 from pesaflow.sources.tables import read_table
@@ -53,3 +57,27 @@ def origin_risk_matrix(spark, base):
 
 def overdraft_performance(spark, base):
     return LN.overdraft_performance(read_table(spark, base, "loan_book"))
+
+
+def shipment_risk(spark, base):
+    return X.shipment_risk(read_table(spark, base, "customs_declarations"))
+
+
+# Gross domestic product at current prices, in million KES.
+GDP_M_KES = {2021: 41621226, 2022: 46914777, 2023: 52309268, 2024: 56646868, 2025: 61356874}
+
+
+def tax_to_gdp(spark, base, gdp_m_kes: dict[int, float] = GDP_M_KES):
+    """Tax revenue of each year as a share of gross domestic product. A year that is only partly
+    collected is not scaled up."""
+    gdp = spark.createDataFrame([(y, str(v)) for y, v in gdp_m_kes.items()], "year int, gdp string").select(
+        "year", money("gdp").alias("gdp_current_prices_m_kes"))
+    revenue = revenue_by_tax_head(spark, base).withColumnRenamed("actual", "actual_m_kes")
+    return economy.tax_to_gdp(gdp, revenue).select(
+        "year", money("total_gdp_m_kes").alias("gdp_m_kes"), money("total_revenue_m_kes").alias("revenue_m_kes"),
+        F.col("tax_to_gdp_ratio_percent").alias("tax_to_gdp_pct"))
+
+
+def taxpayer_registrations(spark, base):
+    customers = read_table(spark, base, "customer_records")
+    return economy.registrations_summary(customers.withColumnRenamed("registered_on", "registration_date"))

@@ -90,3 +90,10 @@ def high_velocity_customers(spark, base):
 
 def latest_payments(spark, base):
     return P.latest_payments(staged(spark, base))
+
+
+def payment_lookup(spark: SparkSession, base: str, transaction_id: str | None = None,
+                   phone: str | None = "254700999001", first_date: str | None = "2024-02-01",
+                   last_date: str | None = "2024-05-31") -> DataFrame:
+    """Payments by transaction id, customer phone and date range, for customer support."""
+    return P.find_payments(events(spark, base), transaction_id, phone, first_date, last_date)

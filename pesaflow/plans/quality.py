@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pesaflow.operators import payments as P
 from pesaflow.operators import quality as Q
+from pesaflow.operators import requests
 from pesaflow.session import new_location
 from pesaflow.sources.sinks import incremental_append, read_mart, write_mart
 from pesaflow.sources.tables import SCHEMAS, read_table
@@ -90,3 +91,7 @@ def incremental_payment_append(spark, base, cutoff: str = "2024-04-01 00:00:00")
     ev.where(ev["received_at"] < ts_lit(cutoff)).write.mode("overwrite").parquet(target)
     incremental_append(spark, target, ev, "received_at")
     return spark.read.schema(SCHEMAS["payment_events"]).parquet(target)
+
+
+def rate_limit_audit(spark, base):
+    return requests.rate_limit_audit(read_table(spark, base, "request_log"))

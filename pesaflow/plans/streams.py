@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pesaflow.operators import quality as Q
 from pesaflow.session import new_location
 from pesaflow.sources.tables import read_table
+from pesaflow.streaming import failures as F
 from pesaflow.streaming import payments as S
 from pesaflow.streaming.tables import path_exists, read_versioned
 
@@ -91,3 +92,11 @@ def stream_publish(spark, base):
     events = read_table_stream(spark, base, "payment_events")
     _finish(PB.publish_transactions(spark, events, f"{root}/_checkpoint", f"{root}/sink"))
     return spark.read.schema("key string, value string, topic string").json(f"{root}/sink")
+
+
+def dead_letter_routing(spark, base):
+    """Send failed messages to another try, to an incident or to quarantine, and return the routes."""
+    root = new_location(spark, "streams/failures")
+    _finish(F.start_failure_routing(spark, base, f"{root}/routed", f"{root}/_checkpoint"))
+    return F.read_routed(spark, f"{root}/routed").select(
+        "entry_id", "message_id", "failure_reason", "route", "retry_count")

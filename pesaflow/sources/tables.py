@@ -25,6 +25,11 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 POINT = T.StructType([T.StructField("x", _D), T.StructField("y", _D)])
 
+SUBSCRIPTION = _schema(("product", _S), ("started_on", _DT), ("ended_on", _DT))
+REMITTANCE = _schema(
+    ("transfer_id", _L), ("sent_on", _DT), ("sender_country", _S), ("amount_usd", MONEY), ("transfer_fee_usd", MONEY),
+    ("exchange_rate", _D))
+
 SCHEMAS: dict[str, T.StructType] = {
     "payment_events": _schema(
         ("message_id", _L), ("received_at", _TS), ("source", _S), ("event_type", _S),
@@ -69,6 +74,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "tax_collections": _schema(
         ("tax_head", _S), ("year", _I), ("month", _I), ("actual_m_kes", MONEY),
         ("target_m_kes", MONEY), ("reported_date", _DT)),
+    "customer_records": _schema(
+        ("customer_id", _L), ("phone", _S), ("pin", _S), ("county", _S), ("sector", _S), ("registered_on", _DT),
+        ("is_active", _B), ("subscriptions", T.ArrayType(SUBSCRIPTION)), ("remittances", T.ArrayType(REMITTANCE))),
+    "request_log": _schema(
+        ("request_id", _L), ("received_at", _TS), ("route", _S), ("forwarded_for", _S), ("remote_addr", _S)),
+    "failed_messages": _schema(
+        ("entry_id", _L), ("failed_at", _TS), ("message_id", _S), ("original_topic", _S), ("failure_reason", _S),
+        ("retry_count", _I), ("max_retries", _I), ("is_recoverable", _B), ("payload", _S)),
+    "statement_cells": _schema(
+        ("table_id", _L), ("bank_id", _S), ("year", _I), ("published_on", _DT), ("row_no", _I), ("col_no", _I),
+        ("text", _S)),
     "documents": _schema(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)),
     "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
 }

@@ -119,18 +119,21 @@ def test_remittances_trade_and_agents(spark):
 
 
 def test_npl_bridge(spark):
-    from pesaflow.operators.banking import reconcile_npl
-    cols = "bank_code string, reporting_period string, reported_at int, npl_gross_amount double, npl_count int, npl_ratio double"
-    cbk = spark.createDataFrame([("A", "2024-06", 1, 100.0, 10, 5.0), ("A", "2024-06", 2, 999.0, 1, 1.0),
-                                 ("B", "2024-06", 1, 100.0, 10, 5.0), ("C", "2024-06", 1, 100.0, 10, 5.0),
-                                 ("D", "2024-06", 1, 100.0, 1, 1.0)], cols)
-    stmt = spark.createDataFrame([("A", "2024-06", 1, 96.0, 9, 4.5), ("B", "2024-06", 1, 93.0, 10, 5.0),
-                                  ("C", "2024-06", 1, 80.0, 10, 7.0)], cols)
-    got = {r.bank_code: r for r in reconcile_npl(cbk, stmt).collect()}
-    assert got["A"].status == "reconciled" and got["A"].reconciled_amount == 98.0 and got["A"].count_difference == 1
-    assert got["B"].status == "minor_variance" and got["B"].reconciled_amount == 100.0
-    assert got["C"].status == "unreconciled" and got["C"].exceeded == ["amount", "ratio"]
-    assert got["D"].status == "incomplete" and got["D"].exceeded is None
+    from pesaflow.operators.banking import reconcile_npl, returned_npl
+    reports = [("A", 100.0, 1), ("A", 999.0, 2), ("B", 100.0, 1), ("C", 100.0, 1), ("D", 100.0, 1), ("E", 0.0, 1)]
+    returns = spark.createDataFrame(
+        [(b, 2024, "non_performing_loans", v, dt.date(2024, 6, d)) for b, v, d in reports]
+        + [(b, 2024, "npl_ratio_pct", 5.0, dt.date(2024, 6, 1)) for b in "ABCDE"],
+        "bank_id string, year int, metric string, value double, reported_date date")
+    published = spark.createDataFrame(
+        [("A", 2024, 96.0, 4.5), ("B", 2024, 93.0, 5.0), ("C", 2024, 80.0, 7.0), ("E", 2024, 8.0, None)],
+        "bank_id string, year int, amount double, ratio double")
+    got = {r.bank_id: r for r in reconcile_npl(returned_npl(returns), published).collect()}
+    assert got["A"].status == "reconciled" and got["A"].agreed_npl == 98.0 and got["A"].ratio_gap == 0.5
+    assert got["B"].status == "minor_variance" and got["B"].agreed_npl == 100.0
+    assert got["C"].status == "unreconciled" and got["C"].difference_pct == 20.0 and got["C"].ratio_gap == -2.0
+    assert got["D"].status == "incomplete" and got["D"].difference is None
+    assert got["E"].status == "incomplete" and got["E"].agreed_npl is None
 
 
 def test_macro_indicators_and_allocation(spark):

@@ -12,7 +12,7 @@ from pesaflow.functions.quantiles import exact_quantiles
 from pesaflow.operators import payments as P
 from pesaflow.operators import risk as R
 from pesaflow.plans import payments as jobs
-from pesaflow.sources.tables import SCHEMAS
+from pesaflow.sources.tables import SCHEMAS, read_table
 
 UTC = dt.timezone.utc
 
@@ -127,3 +127,18 @@ def test_approx_daily_payers_within_bound(spark, data_root):
     rel = (j["payers"] - j["exact"]).abs() / j["exact"]
     assert (rel <= 0.05).mean() >= 0.95
     assert (j["payers"] <= j["payments"] * 1.05 + 1).all()
+
+
+def test_find_payments_by_phone_id_and_date(spark, sf_small):
+    from pesaflow.operators.payments import find_payments, staged_from_events
+    events = read_table(spark, sf_small, "payment_events")
+    staged = staged_from_events(events).collect()
+    one = next(r for r in staged if r.phone.startswith("2547") and r.payment_date)
+    local = "0" + one.phone[3:6] + " " + one.phone[6:]
+    found = [r.transaction_id for r in find_payments(events, phone=local).collect()]
+    assert sorted(found) == sorted(r.transaction_id for r in staged if r.phone == one.phone)
+    assert [r.phone for r in find_payments(events, transaction_id=one.transaction_id).collect()] == [one.phone]
+    day = find_payments(events, first_date=one.payment_date, last_date=one.payment_date).collect()
+    assert len(day) == sum(r.payment_date == one.payment_date for r in staged)
+    assert [r.transaction_time for r in day] == sorted((r.transaction_time for r in day), reverse=True)
+    assert find_payments(events, transaction_id="none such").count() == 0

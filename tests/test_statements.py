@@ -57,3 +57,22 @@ def test_metrics_last_row_wins_and_net_interest(spark):
     assert s.net_profit == -1.5 and s.total_assets == 95.0 and s.operating_expenses == 0.0
     assert s.shareholders_equity is None
     assert got["empty"].total_assets is None and got["empty"].net_interest_income == 0.0
+
+
+def test_tidy_lines(spark):
+    import datetime as dt
+    from pesaflow.operators.statements import statement_lines
+    from pesaflow.sources.tables import SCHEMAS
+    # A made-up scan: a title, a header with a blank and a repeated name, and lines of uneven length.
+    table = [["Accounts"], ["Item", "2023", "2023", " ", None], ["Total interest income", "(1,200)", " - ", "n/a"],
+             [" Fees ", "", "7.5", "(3", None, "+1"]]
+    bare = [["Total assets", "5"]]
+    cells = [(t, "BK1", 2023, dt.date(2024, 1, 1), r, c, text) for t, rows in ((1, table), (2, bare))
+             for r, row in enumerate(rows) for c, text in enumerate(row)]
+    df = spark.createDataFrame(cells, SCHEMAS["statement_cells"])
+    got = sorted((r.row_no, r.label, r.header, r.value) if r.value is not None else (r.row_no, r.label, r.header, "none")
+                 for r in statement_lines(df).where("statement = 'income_statement'").collect())
+    assert got == [(2, "Total interest income", "2023", -1200.0), (2, "Total interest income", "2023_1", 0.0),
+                   (2, "Total interest income", "col_3", "none"), (3, "Fees", "2023", 0.0), (3, "Fees", "2023_1", 7.5),
+                   (3, "Fees", "col_3", "none"), (3, "Fees", "col_5", "none")]
+    assert statement_lines(df).where("table_id = 2").count() == 0

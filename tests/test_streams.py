@@ -97,3 +97,17 @@ def test_alert_envelopes(spark):
     v = json.loads(r.value)
     assert r.topic == "fraud-alerts" and r.key == "254700000001"
     assert v["severity"] == "high" and v["alert_data"]["transaction_id"] == "T9"
+
+
+def test_failure_routing_continues_after_a_restart(spark, sf_small, tmp_path):
+    from pesaflow.streaming import failures as R
+    entries = read_table(spark, sf_small, "failed_messages")
+    landed, target, checkpoint = str(tmp_path / "landed"), str(tmp_path / "routed"), str(tmp_path / "checkpoint")
+    halves = [F.col("entry_id") % 2 == 1, F.col("entry_id") % 2 == 0]
+    for half in halves:
+        entries.where(half).write.mode("append").parquet(f"{landed}/failed_messages.parquet")
+        R.start_failure_routing(spark, landed, target, checkpoint).awaitTermination()
+    got = R.read_routed(spark, target).select("entry_id", "route", "retry_count", "payload")
+    expected = R.routed(entries).select("entry_id", "route", "retry_count", "payload")
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert {r.route for r in R.read_routed(spark, target, "incident").collect()} == {"incident"}
