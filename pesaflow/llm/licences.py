@@ -8,7 +8,9 @@ folder that holds a third of all files counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pesaflow.session import new_location
@@ -43,37 +45,59 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TEMPLATES, "licence string, wording string")
 
 
+def squared_length(terms: Column, weight: Column, rest: float) -> Column:
+    """Squared length of a text's vector, in which a term that stands k times has k times its weight
+    (``rest`` for terms outside the map). k * k is the sum of the first k odd numbers, so one pass
+    over the sorted terms is enough, however long the text."""
+    def step(seen: Column, term: Column) -> Column:
+        times = F.when(term == seen["term"], seen["times"] + 1).otherwise(1)
+        return F.struct(term.alias("term"), times.alias("times"),
+                        (seen["sum"] + (2 * times - 1) * F.coalesce(F.try_element_at(weight, term), F.lit(rest)) ** 2).alias("sum"))
+
+    start = F.struct(F.lit("").alias("term"), F.lit(0).alias("times"), F.lit(0.0).alias("sum"))
+    return F.aggregate(F.array_sort(terms), start, step, lambda seen: seen["sum"])
+
+
+def literal_map(values: dict[str, float]) -> Column:
+    return F.create_map(*[F.lit(part) for pair in values.items() for part in pair])
+
+
 def notices(files: DataFrame, least: float = 0.75) -> DataFrame:
     """The licence that each file's best matching line names: path, licence and score.
 
-    Term weights fall with the number of candidate lines a term stands in. Files without a line
-    that reaches the cosine ``least`` have no row. Ties go to the first licence by name.
+    Term weights fall with the number of candidate lines a term stands in. Only the weights of the
+    templates' few terms are gathered; each line is then scored where it lies, without a shuffle.
+    Files without a line that reaches the cosine ``least`` have no row. Ties go to the first
+    licence by name.
     """
     spark, at = files.sparkSession, new_location(files.sparkSession, "licences")
-    vectors = templates(spark).select("licence", F.explode(terms(F.col("wording"))).alias("term")).distinct()
-    vocabulary = sorted({row.term for row in vectors.select("term").collect()})
+    wordings: dict[str, set[str]] = {}
+    for row in templates(spark).select("licence", F.explode(terms(F.col("wording"))).alias("term")).collect():
+        wordings.setdefault(row.licence, set()).add(row.term)
+    vocabulary = sorted(set().union(*wordings.values()))
+    known = F.array(*map(F.lit, vocabulary))
     # A regular expression finds most lines without a term before they are split.
     telling = "(?i)" + "|".join(word for word in ("licen", "apache", "bsd", "cc", "gnu", "mit", "mozilla", "mpl", "public", "released", "domain"))
-    (files.where(F.col("text").rlike(telling)).select("path", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-     .where(F.col("line").rlike(telling)).select("path", "line_no", terms(F.col("line")).alias("terms"))
-     .where(F.arrays_overlap("terms", F.array(*map(F.lit, vocabulary)))).write.parquet(at))
+    (files.where(F.col("text").rlike(telling)).select("path", F.explode(F.split("text", "\n")).alias("line"))
+     .where(F.col("line").rlike(telling)).select("path", terms(F.col("line")).alias("terms"))
+     .where(F.arrays_overlap("terms", known)).write.parquet(at))
     lines = spark.read.parquet(at)
 
-    known = (lines.select(F.explode(F.array_intersect("terms", F.array(*map(F.lit, vocabulary)))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("lines")))
-    total = lines.agg(F.count("*").alias("total"))
-    weight = F.log((F.lit(2.0) + F.col("total")) / (F.coalesce("lines", F.lit(0)) + 1))
-    unit = Window.partitionBy("licence")
-    wanted = (vectors.join(known, "term", "left").withColumn("total", total.scalar()).withColumn("weight", weight)
-              .withColumn("unit", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(unit))))
-    # Every other term weighs like one that no line has.
-    entries = (lines.select("path", "line_no", F.explode("terms").alias("term")).groupBy("path", "line_no", "term").agg(F.count("*").alias("times"))
-               .join(known, "term", "left").withColumn("total", total.scalar()).withColumn("value", F.col("times") * weight))
-    norms = entries.groupBy("path", "line_no").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
-    products = (entries.join(wanted.select("licence", "term", "unit"), "term").groupBy("path", "line_no", "licence")
-                .agg(F.sum(F.col("value") * F.col("unit")).alias("product")))
-    scored = products.join(norms, ["path", "line_no"]).select("path", "licence", F.round(F.col("product") / F.col("norm"), 6).alias("score")).where(F.col("score") >= least)
-    best = scored.groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("order"), "licence")).alias("best"))
+    total, *counts = lines.agg(F.count("*"), *[F.count_if(F.array_contains("terms", word)) for word in vocabulary]).first()
+    # Every term outside the templates weighs like one that no line has.
+    weight = {word: math.log((2 + total) / (count + 1)) for word, count in zip(vocabulary, counts)}
+    length = F.sqrt(squared_length(F.col("terms"), literal_map(weight), math.log(2 + total)))
+
+    def cosine(words: set[str]) -> Column:
+        size = math.sqrt(sum(weight[word] ** 2 for word in words))
+        share = literal_map({word: weight[word] ** 2 / size for word in sorted(words)})
+        product = F.aggregate("found", F.lit(0.0), lambda sum, term: sum + F.coalesce(F.try_element_at(share, term), F.lit(0.0)))
+        return F.round(product / F.col("length"), 6)
+
+    scores = F.array(*[F.struct((-cosine(words)).alias("order"), F.lit(licence).alias("licence")) for licence, words in wordings.items()])
+    best = (lines.select("path", F.filter("terms", lambda term: term.isin(vocabulary)).alias("found"), length.alias("length"))
+            .select("path", F.array_min(scores).alias("best")).where(F.col("best.order") <= -least)
+            .groupBy("path").agg(F.min("best").alias("best")))
     return best.select("path", "best.licence", (-F.col("best.order")).alias("score"))
 
 
