@@ -11,7 +11,7 @@ from pesaflow.functions.columns import mean6, money, pct, time_bin
 def clean_transfers(transfers: DataFrame) -> DataFrame:
     """One row per txn_id (repeats are exact copies), positive amounts only,
     a boolean fraud flag (only 1 is fraud) and a UTC time-of-day bin."""
-    return (transfers.dropDuplicates(["txn_id"]).where(F.col("amount") > 0)
+    return (transfers.where(F.col("amount") > 0).dropDuplicates(["txn_id"])
             .select("txn_id", "ts", "sender_id", "receiver_id", "amount", "txn_type", "channel",
                     "county", "sim_swap_days",
                     F.coalesce(F.col("is_fraud") == 1, F.lit(False)).alias("is_fraud_flag"),

@@ -191,11 +191,18 @@ def start_velocity_alerts(spark: SparkSession, staged_target: str, alerts_target
                           minutes: int = 30, threshold: int = 5, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
     """Judge each newly staged payment against the payments received before it and append
-    its alert once; history comes from the staged table, limited to the batch's phones."""
+    its alert once; history comes from the staged table, limited to the batch's phones and to the
+    time that the batch looks back on."""
     stream = staged_stream(spark, staged_target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.unix_micros(F.min("transaction_time")).alias("first"),
+                         F.unix_micros(F.max("transaction_time")).alias("last")).first()
+        if span["first"] is None:
+            return
+        first, last = (F.timestamp_micros(F.lit(t)) for t in (span["first"] - minutes * 60_000_000, span["last"]))
         history = (confirmed(read_staged(batch.sparkSession, staged_target))
+                   .where(F.col("transaction_time").between(first, last))
                    .join(batch.select("phone").distinct(), "phone", "left_semi"))
         alerts = arrival_velocity(batch, history, minutes, threshold)
         append_new_keys(alerts, alerts_target, ["transaction_id"], VELOCITY_SCHEMA)
