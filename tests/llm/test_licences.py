@@ -25,6 +25,41 @@ def test_scan(spark):
     assert {r.path: (r.licence, r.origin) for r in got} == want and len(got) == len(want)
 
 
+MIT = """Copyright (c) 2018 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+GPL = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+
+
+def test_usual_notices_headers_and_texts(spark):
+    code = "\nint main() { return 0; }\n" * 50
+    cases = [
+        ("MIT License", "MIT"), ("Apache License", "Apache-2.0"), ("Mozilla Public License Version 2.0", "MPL-2.0"),
+        ("This project is licensed under the MIT License - see the LICENSE file for details", "MIT"),
+        ("// SPDX-License-Identifier: BSD-3-Clause" + code, "BSD-3-Clause"), ("SPDX-License-Identifier: ISC", None),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "GPL-3.0"), ("GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+        ("/*\n" + MIT + "\n*/" + code, "MIT"), ("# " + MIT.replace("\n", "\n# ") + code, "MIT"),
+        ("// " + GPL.replace("\n", "\n// ") + code, "GPL-2.0"),
+        ("A professor at MIT got a fishing license", None), ("Fahren Sie mit der Bahn", None),
+    ]
+    rows = [(f"{n}/file", text) for n, (text, _) in enumerate(cases)] + [("x/LICENSE", MIT), ("x/y/code", code)]
+    got = {r.path: r.licence for r in licences.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {f"{n}/file": licence for n, (_, licence) in enumerate(cases)} | {"x/LICENSE": "MIT", "x/y/code": "MIT"}
+
+
 def test_no_files_and_no_notices(spark):
     empty = spark.createDataFrame([], "path string, text string")
     assert licences.scan(empty).count() == 0
