@@ -60,6 +60,15 @@ def test_usual_notices_headers_and_texts(spark):
     assert got == {f"{n}/file": licence for n, (_, licence) in enumerate(cases)} | {"x/LICENSE": "MIT", "x/y/code": "MIT"}
 
 
+def test_scores_do_not_depend_on_other_files(spark):
+    rows = [("a", "Mozilla Public License Version 2.0"), ("b", "Released under the MIT License by Acme"), ("c", "see the Apache License, Version 2.0")]
+    more = [(f"x{n}", f"a public domain licence for you to see, number {n}\n" * 20) for n in range(200)]
+    few, many = [{r.path: (r.licence, r.score) for r in licences.notices(spark.createDataFrame(part, "path string, text string")).collect()}
+                 for part in (rows, rows + more)]
+    assert {path: licence for path, (licence, _) in few.items()} == {"a": "MPL-2.0", "b": "MIT", "c": "Apache-2.0"}
+    assert {path: many[path] for path in few} == few
+
+
 def test_no_files_and_no_notices(spark):
     empty = spark.createDataFrame([], "path string, text string")
     assert licences.scan(empty).count() == 0
