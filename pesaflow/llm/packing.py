@@ -1,9 +1,9 @@
 """Best-fit packing of documents into training sequences by bin completion.
 
-Packing needs no particular documents together, so every task packs what it reads and
-nothing is shuffled. Pieces that fill a sequence go out at once; shorter ones wait until
-BLOCK of them are there and are then packed together, so a task holds one block of ids and
-leaves at most about one sequence partly filled for each block.
+Pieces that fill a sequence stay where they are. The shorter ones, at most one a document, are
+dealt by a hash over blocks of about BLOCK pieces, so that every block sees the lengths of the
+whole table, however they are spread over files and sources. A task holds one block of ids and
+leaves about one sequence partly filled.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from pesaflow.llm.text import pieces
 from pesaflow.llm.tokens import default_path, encode
+from pesaflow.session import new_location
 
 BLOCK = 32_768
 
@@ -146,52 +148,51 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
                          StructField("length", LongType()), StructField("ids", BinaryType()),
                          StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 40
-        waiting: list[tuple] = []
-        id_type = None
-
-        def rows(placed: list[tuple]) -> Iterator[pa.RecordBatch]:
-            types = [id_type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-            for at in range(0, len(placed), 2048):
-                columns = zip(*placed[at:at + 2048])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            nonlocal next_id
-            by_length, placed = defaultdict(list), []
-            for row in waiting:
-                by_length[row[3]].append(row)
-            for items in complete_bins([row[3] for row in waiting], capacity):
-                offset = 0
-                for length in items:
-                    placed.append((*by_length[length].pop(), next_id, offset))
-                    offset += length
-                next_id += 1
-            waiting.clear()
-            yield from rows(placed)
+    def rows(placed: list[tuple], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+        types = [id_type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+        for at in range(0, len(placed), 2048):
+            columns = zip(*placed[at:at + 2048])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All pieces; only full ones have a sequence."""
+        next_id = TaskContext.get().partitionId() << 40
         for batch in batches:
-            id_type = batch.column("doc_id").type
             for part in pieces(batch, "text"):
-                full = []
+                found = []
                 texts = part.column("text").fill_null("").to_pylist()
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(path, texts)):
                     ids = np.append(ids, np.uint32(end_id))
                     n = len(ids)
                     start, stop = 0, (n - 1) % capacity + 1
                     for piece in range(-(-n // capacity)):
-                        row = (doc_id, piece, start, stop - start, ids[start:stop].tobytes())
-                        if stop - start == capacity:
-                            full.append((*row, next_id, 0))
-                            next_id += 1
-                        else:
-                            waiting.append(row)
+                        full = stop - start == capacity
+                        found.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes(), *((next_id, 0) if full else (None, None))))
+                        next_id += full
                         start, stop = stop, stop + capacity
-                yield from rows(full)
-                if len(waiting) >= BLOCK:
-                    yield from packed()
-        if waiting:
-            yield from packed()
+                yield from rows(found, batch.column("doc_id").type)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The block's pieces in sequences, numbered apart from the full ones."""
+        next_id = 1 << 62 | TaskContext.get().partitionId() << 40
+        by_length, id_type = defaultdict(list), None
+        for batch in batches:
+            id_type = batch.column("doc_id").type
+            for row in zip(*[column.to_pylist() for column in batch.columns[:5]]):
+                by_length[row[3]].append(row)
+        placed = []
+        for items in complete_bins([length for length, group in by_length.items() for _ in group], capacity):
+            offset = 0
+            for length in items:
+                placed.append((*by_length[length].pop(), next_id, offset))
+                offset += length
+            next_id += 1
+        yield from rows(placed, id_type)
+
+    # Written once, so that no text is tokenized twice and the number of short pieces is known.
+    spark, at = docs.sparkSession, new_location(docs.sparkSession, "packing")
+    docs.select("doc_id", "text").mapInArrow(cut, schema).write.parquet(at)
+    made = spark.read.schema(schema).parquet(at)
+    short = made.where("sequence_id is null")
+    blocks = max(1, -(-short.count() // BLOCK))
+    return made.where("sequence_id is not null").unionAll(short.repartition(blocks, F.xxhash64("doc_id", "ids")).mapInArrow(pack, schema))

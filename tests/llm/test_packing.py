@@ -26,6 +26,13 @@ def test_bins_hold_all_items_and_are_few():
     assert len(packing.complete_bins(hard, 10)) == 3
 
 
+def test_lengths_of_all_partitions_are_packed_together(spark):
+    # Words of one token each. No two of the long texts fit in a sequence, but each has room for a short one.
+    texts = [" the" * 600] * 300 + [" the" * 400] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartitionByRange(2, "doc_id")
+    assert packing.pack_documents(docs).select("sequence_id").distinct().count() == 300
+
+
 def test_pieces_hold_the_tokens_of_each_text(spark):
     texts = ODD + [prose(i, 40 * i) for i in range(40)] + ["literal <|endoftext|> mark"]
     rows = packing.pack_documents(frame(spark, texts)).collect()
