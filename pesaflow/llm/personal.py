@@ -26,6 +26,11 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Characters of an IBAN by country.
+_IBAN_LENGTHS = {country: int(length) for length, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
 _SOCIAL = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 CONTEXT = {
@@ -58,6 +63,24 @@ def mod_97(iban: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """The pattern also takes in capitals that follow a number, so its country's length decides
+    where an IBAN ends. The search goes on behind it, or at the next word if there is none."""
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        length = _IBAN_LENGTHS.get(text[start:start + 2])
+        if length:
+            places = [at for at in range(start, end) if text[at] != " "]
+            end = places[length - 1] + 1 if len(places) >= length else start
+        whole = end > start and not text[end:end + 1].isalnum()
+        if whole and mod_97(text[start:end]):
+            yield start, end
+        else:
+            end = start + 1
+        m = _IBAN.search(text, end)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     last, at = 0, text.find("@")
     while at >= 0:
@@ -89,9 +112,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int, float]]:
     for span, digits in cards:
         if 13 <= len(digits) <= 15 and luhn(digits):
             yield "short_card", *span, 0.3
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0]):
-            yield "iban", *m.span(), 0.8
+    for start, end in _ibans(text):
+        yield "iban", start, end, 0.8
     for m in _SOCIAL.finditer(text):
         yield "social", *m.span(), 0.3
 

@@ -30,6 +30,14 @@ def plain(text: str) -> list[tuple]:
     return [(kind, *m.span()) for kind, pattern in PLAIN.items() for m in re.finditer(pattern, text) if valid(kind, m[0])]
 
 
+def test_ibans_end_where_their_country_says():
+    spanish, german = "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00"
+    for text, want in [(f"IBAN {spanish} BIC CAIXESBB", [spanish]), (f"{spanish} {german} COBADEFF", [spanish, german]),
+                       (f"REF AB12 3456 {german}", [german]), (f"{german}, {spanish}", [german, spanish]), (f"{spanish}7", []),
+                       ("IBAN AT611904300234573201 BIC", ["AT611904300234573201"])]:
+        assert [text[s.start:s.end] for s in personal.find(text) if s.kind == "iban"] == want, text
+
+
 def test_base_kinds_match_plain_patterns():
     rng = random.Random(3)
     pool = ["4111111111111111", "4111 1111 1111 1111", "1.2.3.4", "256.1.1.1", "a.b@c.d", "@", ".", "+", "-", " ", "é", "+1 (555) 010-9999", "7", "00", "x", "@c-d.e", "version "]
