@@ -161,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
             for part in pieces(batch, "text"):
                 found = []
                 texts = part.column("text").fill_null("").to_pylist()
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(path, texts)):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(path, texts, added=True)):
                     ids = np.append(ids, np.uint32(end_id))
                     n = len(ids)
                     start, stop = 0, (n - 1) % capacity + 1

@@ -34,10 +34,9 @@ def test_lengths_of_all_partitions_are_packed_together(spark):
 
 
 def test_pieces_hold_the_tokens_of_each_text(spark):
-    texts = ODD + [prose(i, 40 * i) for i in range(40)] + ["literal <|endoftext|> mark"]
+    texts = ODD + [prose(i, 40 * i) for i in range(40)] + ["literal <|endoftext|> mark", "<|endoftext|><|endoftext|>  \n<|endoftext|"]
     rows = packing.pack_documents(frame(spark, texts)).collect()
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     documents, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         documents[row.doc_id].append(row)
