@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesaflow.llm import exact, language, mixing, near, packing, personal, quality, repeats
+from pesaflow.llm import alignment, exact, language, mixing, near, packing, personal, quality, repeats
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -70,3 +70,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 400-byte strings that occur more than once."""
     left = repeats.remove_repeats(documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Token groups and links between two tokenizers in each document, and how usual the links are in all of them."""
+    linked = alignment.align_tokens(documents(spark, folder))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
