@@ -6,10 +6,13 @@ outputs (texts, ids, spans) to a row per document with counts and digests.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesaflow.llm import alignment, exact, language, mixing, near, packing, personal, quality, repeats
+from pesaflow.llm import alignment, exact, language, mixing, near, packing, personal, quality, repeats, vectors
+from pesaflow.session import new_location
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -77,3 +80,20 @@ def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
     linked = alignment.align_tokens(documents(spark, folder))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of each embedding, what it loses, and what all of its label lose."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    books = vectors.fit_codebooks(table)
+    if books is None:
+        return table.where("false").selectExpr("vec_id", "'' as code", "0L as error", "0L as label_error", "'' as codebooks_sha256")
+    digest = hashlib.sha256(",".join(map(str, books.entries.reshape(-1).tolist())).encode()).hexdigest()
+    # Both are written, so that no vector is coded twice and Spark knows how large the sums are when it joins them.
+    at = new_location(spark, "vectors")
+    vectors.encode_vectors(table, books, ["vec_id", "label"]).write.parquet(f"{at}/codes")
+    codes = spark.read.parquet(f"{at}/codes")
+    codes.groupBy("label").agg(F.sum("error").alias("label_error")).write.parquet(f"{at}/labels")
+    labels = spark.read.parquet(f"{at}/labels").withColumnRenamed("label", "same")
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("same")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
