@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pesaflow.llm import alignment, exact, language, mixing, near, packing, personal, quality, repeats, vectors
+from pesaflow.llm import alignment, classifier, exact, language, mixing, near, packing, personal, quality, repeats, vectors
 from pesaflow.session import new_location
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -97,3 +97,11 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{at}/labels").withColumnRenamed("label", "same")
     return (codes.join(labels, F.col("label").eqNullSafe(F.col("same")))
             .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of each text. A fifth of the documents, by checksum of the id, is held out of training."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    scored = classifier.score_quality(docs, classifier.fit_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
