@@ -70,6 +70,12 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order. Sorting is far faster here than numpy's own unique()."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+
+
 def interleave(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Runs of A's ids, each followed by B's run of the same number, marked as B's."""
     both = np.empty(len(a) + len(b), np.uint32)
@@ -118,9 +124,9 @@ class Block:
     def full(self) -> bool:
         return self.n_windows >= self.most_windows or len(self.numbers) >= BLOCK_DISTINCT
 
-    def add(self, doc_ids: list, of_a: list[list[int]], of_b: list[list[int]]) -> None:
+    def add(self, doc_ids: list, of_a: list[np.ndarray], of_b: list[list[int]]) -> None:
         """Cut documents, given as the ids of both tokenizers, at their anchors."""
-        a, b = (np.fromiter(chain.from_iterable(ids), np.uint32) for ids in (of_a, of_b))
+        a, b = np.concatenate(of_a), np.fromiter(chain.from_iterable(of_b), np.uint32)
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         starts_a, starts_b = ends_a - self.a.lengths[a], ends_b - self.b.lengths[b]
         marks = np.zeros(len(a) and ends_a[-1], np.int8)
@@ -155,9 +161,9 @@ class Block:
         pairs, pair = np.unique(pair, return_inverse=True)
         n_pairs = np.bincount(window, minlength=len(sizes))
         doc = np.repeat(np.arange(len(self.docs)), [d[3] for d in self.docs])
-        doc, held = np.divmod(np.unique(doc * (len(sizes) + 1) + sequence), len(sizes) + 1)
+        doc, held = np.divmod(distinct(doc * (len(sizes) + 1) + sequence), len(sizes) + 1)
         linked = pair[runs((np.cumsum(n_pairs) - n_pairs)[held], n_pairs[held])]
-        linked = np.unique(np.repeat(doc, n_pairs[held]) * (len(pairs) + 1) + linked) % (len(pairs) + 1)
+        linked = distinct(np.repeat(doc, n_pairs[held]) * (len(pairs) + 1) + linked) % (len(pairs) + 1)
         counts = np.bincount(linked, minlength=len(pairs))
         return {"block": number, "docs": [dict(zip(("id", "n_a", "n_b", "n_windows"), d)) for d in self.docs],
                 "sequence": sequence.astype(np.int32).tobytes(), "aligned": aligned.tobytes(), "sizes": sizes.astype(np.int32).tobytes(),
@@ -212,16 +218,19 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, of_a, of_b = encoders(a_path, b_path)
+        none = np.zeros(0, np.uint32)
         number, block, schema = TaskContext.get().partitionId() << 32, Block(of_a, of_b, block_windows), None
         for batch in batches:
             schema = schema or block_type(batch.column("doc_id").type)
             for part in pieces(batch, "text"):
                 texts = part.column("text").fill_null("").to_pylist()
-                left, right = [a.encode_ordinary(" " + text) if text else [] for text in texts], b.encode(texts, num_threads=1)
+                left = [a.encode_to_numpy(" " + text, disallowed_special=()) if text else none for text in texts]
+                right = b.encode(texts, num_threads=1)
                 for i, text in enumerate(texts):
                     whole = (" " + text).encode()
-                    if text and (a.decode_bytes(left[i]) != whole or b"".join(map(of_b.tokens.__getitem__, right[i])) != whole):
-                        left[i], right[i] = [], []
+                    # A's tokens are the text's own bytes, so their length tells whether any are missing.
+                    if text and (of_a.lengths[left[i]].sum() != len(whole) or b"".join(map(of_b.tokens.__getitem__, right[i])) != whole):
+                        left[i], right[i] = none, []
                 block.add(part.column("doc_id").to_pylist(), left, right)
                 if block.full():
                     yield pa.RecordBatch.from_pylist([block.row(number)], schema=schema)
