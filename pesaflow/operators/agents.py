@@ -199,3 +199,23 @@ def stage_flow_summary(flows: DataFrame) -> DataFrame:
     count, null when the count is 0."""
     return flows.where(F.col("date").isNotNull()).withColumn(
         "avg_transaction_value", F.try_divide(F.col("amount"), F.when(F.col("count") != 0, F.col("count"))))
+
+
+AGENT_FILE_COLUMNS = ["agent_id", "transaction_id", "transaction_amount", "float_balance"]
+# A file whose header has one of these holds single transactions; any other holds whole agents.
+TRANSACTION_HEADERS = ("transaction_amount", "transaction_id", "transaction_type")
+
+
+def agent_file_totals(rows: DataFrame) -> DataFrame:
+    """Per layout ('transactions' or 'agents') and agent of headed files: rows, transactions, their
+    amount and the largest float. Rows without an agent are left out, and amounts that are not
+    numbers count as missing.
+
+    ``rows`` has AGENT_FILE_COLUMNS as text and ``file_header``, as ``read_headed_files`` gives them.
+    """
+    single = F.arrays_overlap("file_header", F.array(*map(F.lit, TRANSACTION_HEADERS)))
+    number = lambda c: F.coalesce(F.col(c).try_cast(MONEY), F.lit(0).cast(MONEY))
+    return (rows.where(F.col("agent_id").isNotNull() & (F.col("agent_id") != ""))
+            .groupBy(F.when(single, "transactions").otherwise("agents").alias("layout"), "agent_id")
+            .agg(F.count(F.lit(1)).alias("records"), F.count("transaction_id").alias("transactions"),
+                 money(F.sum(number("transaction_amount"))).alias("amount"), F.max(number("float_balance")).alias("float_balance")))

@@ -1,99 +1,96 @@
 """API responses landed as JSON text, flattened into typed rows.
 
-Responses are stored one per row (``body`` column). Each is parsed with a
-declared schema by ``from_json`` and its record list exploded, so any number
-of responses is flattened in parallel and a malformed one yields no rows
-instead of failing the load.
+Responses are stored one per row (column ``body``). Each is parsed once into a VARIANT, whose
+lists and fields are then read by path. So lists and fields may go by several names, numbers
+keep every digit, and a field may be text in one response and a number in the next. A response
+that isn't JSON has no rows; it doesn't fail the load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_S, _D = T.StringType(), T.DoubleType()
-
-BANK_TRANSACTION = T.StructType([
-    T.StructField("transactionId", _S), T.StructField("amount", _D), T.StructField("currency", _S),
-    T.StructField("description", _S), T.StructField("transactionDate", _S), T.StructField("category", _S),
-    T.StructField("status", _S)])
-BANK_ACCOUNT = T.StructType([
-    T.StructField("accountId", _S), T.StructField("accountNumber", _S), T.StructField("accountType", _S),
-    T.StructField("balance", _D), T.StructField("currency", _S)])
-
-# Fields every bank transaction must carry; only ``category`` may be missing.
-REQUIRED_TRANSACTION_FIELDS = ("transactionId", "amount", "currency", "description", "transactionDate", "status")
-
-
-def _snake(name: str) -> str:
-    out = []
-    for ch in name:
-        out.append("_" + ch.lower() if ch.isupper() else ch)
-    return "".join(out)
-
-
-def flatten_bank_feed(responses: DataFrame, body_col: str = "body") -> DataFrame:
-    """One typed row per transaction of ``{"data": [...], "status", "message"}`` responses,
-    with snake_case names and the response status beside it. Records missing any
-    required field are dropped; ``transaction_date`` is parsed as an instant."""
-    schema = T.StructType([T.StructField("data", T.ArrayType(BANK_TRANSACTION)),
-                           T.StructField("status", _S), T.StructField("message", _S)])
-    parsed = responses.select(F.from_json(F.col(body_col), schema).alias("r"))
-    rows = parsed.select(F.col("r.status").alias("response_status"), F.explode_outer("r.data").alias("t"))
-    complete = F.lit(True)
-    for f in REQUIRED_TRANSACTION_FIELDS:
-        complete = complete & F.col(f"t.{f}").isNotNull()
-    return rows.where(F.col("t").isNotNull() & complete).select(
-        *[F.col(f"t.{f.name}").alias(_snake(f.name)) for f in BANK_TRANSACTION.fields if f.name != "transactionDate"],
-        F.to_timestamp(F.col("t.transactionDate")).alias("transaction_date"), "response_status")
-
-
-def flatten_bank_accounts(responses: DataFrame, body_col: str = "body") -> DataFrame:
-    """Account records of ``{"data": [...]}`` responses as typed snake_case rows; every field required."""
-    schema = T.StructType([T.StructField("data", T.ArrayType(BANK_ACCOUNT))])
-    rows = responses.select(F.explode(F.from_json(F.col(body_col), schema)["data"]).alias("a"))
-    complete = F.lit(True)
-    for f in BANK_ACCOUNT.fields:
-        complete = complete & F.col(f"a.{f.name}").isNotNull()
-    return rows.where(complete).select(*[F.col(f"a.{f.name}").alias(_snake(f.name)) for f in BANK_ACCOUNT.fields])
-
-
-_AGENT_ITEM = T.MapType(_S, _S)
-
-
-def flatten_agent_feed(responses: DataFrame, body_col: str = "body", county_col: str | None = None) -> DataFrame:
-    """One row per agent of a paged agent-locator response. The list is the first
-    non-empty of ``agents``, ``data`` and ``results``; fields fall back to ``id``,
-    ``name``, ``lat`` and ``lon``/``lng``; missing numbers become 0, missing text ''
-    (the county falls back to ``county_col`` of the response row when given); the
-    agent type is lower-cased, 'outlet' when absent."""
-    schema = T.StructType([T.StructField(k, T.ArrayType(_AGENT_ITEM)) for k in ("agents", "data", "results")])
-    lists = F.from_json(F.col(body_col), schema)
-
-    def non_empty(key: str) -> F.Column:
-        arr = lists[key]
-        return F.when(F.size(arr) > 0, arr)
-
-    items = F.coalesce(non_empty("agents"), non_empty("data"), non_empty("results"))
-    fallback_county = F.col(county_col) if county_col else F.lit(None).cast("string")
-    rows = responses.select(fallback_county.alias("_county"), F.explode(items).alias("i"))
-
-    def field(*names: str) -> F.Column:
-        # empty text counts as missing, as a falsy value would
-        return F.coalesce(*[F.when(F.col("i")[n] != "", F.col("i")[n]) for n in names])
-
-    def number(*names: str) -> F.Column:
-        return F.coalesce(field(*names).try_cast("double"), F.lit(0.0))
-
-    return rows.select(
-        F.coalesce(field("agent_id", "id"), F.lit("")).alias("agent_id"),
-        F.coalesce(field("agent_name", "name"), F.lit("")).alias("agent_name"),
-        number("latitude", "lat").alias("latitude"),
-        number("longitude", "lon", "lng").alias("longitude"),
-        F.coalesce(field("county"), F.col("_county"), F.lit("")).alias("county"),
-        F.coalesce(field("constituency"), F.lit("")).alias("constituency"),
-        F.coalesce(field("ward"), F.lit("")).alias("ward"),
+
+from pesaflow.functions.columns import MONEY
+from pesaflow.session import new_location
+
+
+def response_items(responses: DataFrame, *lists: str, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of each response's list: the columns ``keep``, ``response`` and ``item`` (both VARIANT).
+
+    The list is the first of those named that has elements.
+    """
+    parsed = responses.select(*keep, F.try_parse_json(F.col(body)).alias("response"))
+    found = [F.try_variant_get("response", f"$.{name}", "array<variant>") for name in lists]
+    return parsed.select(*keep, "response", F.explode(F.coalesce(*(F.when(F.size(items) > 0, items) for items in found))).alias("item"))
+
+
+def field(names: tuple[str, ...] | str, kind: str = "string") -> Column:
+    """The item's value under the first of the names that is neither missing, null nor '', or null."""
+    names = (names,) if isinstance(names, str) else names
+    text = [F.try_variant_get("item", f"$.{name}", "string") for name in names]
+    return F.coalesce(*(F.when(t != "", t if kind == "string" else F.try_variant_get("item", f"$.{name}", kind)) for t, name in zip(text, names)))
+
+
+# Columns of an open-banking transaction: the field's name in the response and its type.
+BANK_TRANSACTION = {"transaction_id": ("transactionId", "string"), "amount": ("amount", MONEY.simpleString()), "currency": ("currency", "string"),
+                    "description": ("description", "string"), "transaction_date": ("transactionDate", "timestamp"),
+                    "category": ("category", "string"), "status": ("status", "string")}
+OPTIONAL_FIELDS = ("category",)
+
+
+def bank_records(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Every record of ``{"data": [...]}`` responses in the columns of BANK_TRANSACTION, with
+    ``missing``, the name of the first field that it lacks though it needs one, and ``record``, its JSON.
+
+    A value of the wrong type counts as missing. An empty text is a value.
+    """
+    values = {column: F.try_variant_get("item", f"$.{name}", kind) for column, (name, kind) in BANK_TRANSACTION.items()}
+    needed = [F.when(values[c].isNull(), name) for c, (name, _) in BANK_TRANSACTION.items() if c not in OPTIONAL_FIELDS]
+    return response_items(responses, "data", body=body).select(
+        *(value.alias(column) for column, value in values.items()), F.coalesce(*needed).alias("missing"), F.to_json("item").alias("record"))
+
+
+def load_bank_feed(responses: DataFrame, target: str, body: str = "body") -> tuple[DataFrame, DataFrame]:
+    """Write the responses' records below ``target`` and return the valid and the invalid ones.
+
+    The table is partitioned by ``missing``, so one pass over the responses fills it, and readers
+    of valid records don't open the files of the others. Invalid ones keep their JSON for repair.
+    """
+    spark, records = responses.sparkSession, bank_records(responses, body)
+    stored = records.withColumn("record", F.when(F.col("missing").isNotNull(), F.col("record")))
+    stored.withColumn("missing", F.coalesce("missing", F.lit("nothing"))).write.partitionBy("missing").parquet(target)
+    table = spark.read.schema(records.schema).parquet(target)
+    return (table.where("missing = 'nothing'").select(*BANK_TRANSACTION), table.where("missing != 'nothing'").select("missing", "record"))
+
+
+def bank_transactions(responses: DataFrame, body: str = "body") -> DataFrame:
+    """The valid transactions of the responses; invalid records go to a quarantine table beside them."""
+    return load_bank_feed(responses, new_location(responses.sparkSession, "feeds/bank"), body)[0]
+
+
+def flatten_bank_accounts(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Account records of ``{"data": [...]}`` responses; those that lack a field are left out."""
+    columns = {"account_id": ("accountId", "string"), "account_number": ("accountNumber", "string"), "account_type": ("accountType", "string"),
+               "balance": ("balance", MONEY.simpleString()), "currency": ("currency", "string")}
+    return (response_items(responses, "data", body=body)
+            .select(*(F.try_variant_get("item", f"$.{name}", kind).alias(column) for column, (name, kind) in columns.items())).dropna())
+
+
+def flatten_agent_feed(responses: DataFrame, body: str = "body", county_col: str | None = None) -> DataFrame:
+    """One row per agent of agent-locator responses, whose lists and fields go by several names.
+
+    The list is the first non-empty one of ``agents``, ``data`` and ``results``. Missing numbers
+    are 0 and missing texts ''. The county falls back to ``county_col`` of the response's row, if
+    given; the agent type is in lower case, 'outlet' if missing.
+    """
+    text = lambda *names: F.coalesce(field(names), F.lit(""))
+    number = lambda *names, kind="double": F.coalesce(field(names, kind), F.lit(0).cast(kind))
+    county = F.coalesce(field("county"), *([F.col(county_col)] if county_col else []), F.lit(""))
+    items = response_items(responses, "agents", "data", "results", body=body, keep=(county_col,) if county_col else ())
+    return items.select(
+        text("agent_id", "id").alias("agent_id"), text("agent_name", "name").alias("agent_name"),
+        number("latitude", "lat").alias("latitude"), number("longitude", "lon", "lng").alias("longitude"),
+        county.alias("county"), text("constituency").alias("constituency"), text("ward").alias("ward"),
         F.lower(F.coalesce(field("agent_type"), F.lit("outlet"))).alias("agent_type"),
-        number("float_balance").alias("float_balance"),
-        F.coalesce(field("last_transaction_date"), F.lit("")).alias("last_transaction_date"))
+        number("float_balance", kind=MONEY.simpleString()).alias("float_balance"), text("last_transaction_date").alias("last_transaction_date"))

@@ -48,50 +48,6 @@ def table_scan_with_fallback(spark: SparkSession, table_path: str, snapshot_path
     return spark.createDataFrame([], schema)
 
 
-TRANSACTION_HEADERS = ("transaction_amount", "transaction_id", "transaction_type")
-
-
-def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """The first line of every delimited file: (file_path, header).
-
-    Read as text with the file metadata column; the header is the first row of the
-    split that starts at byte 0, and rows keep file order inside a split, so the
-    lowest row id there is the first line.
-    """
-    lines = (spark.read.text(paths)
-             .select("value", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("_start"))
-             .where(F.col("_start") == 0)
-             .withColumn("_id", F.monotonically_increasing_id()))
-    return lines.groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
-
-
-def multi_file_scan(spark: SparkSession, paths: list[str] | str) -> tuple[DataFrame, str]:
-    """Read headed CSV files whose column layouts differ into one frame.
-
-    Files are grouped by header line; each layout is read by one CSV scan and the
-    scans are unioned by column name, missing columns as null. ``source_file``
-    names each row's file. The batch is 'transaction' level when any header names
-    a transaction column, else 'agent' level. Only the headers (one short line per
-    file) reach the driver, to plan one scan per layout.
-    """
-    headers = file_headers(spark, paths).collect()
-    by_layout: dict[str, list[str]] = {}
-    for r in sorted(headers, key=lambda r: r.file_path):
-        by_layout.setdefault(r.header.strip(), []).append(r.file_path)
-    names = {c.strip().lower() for h in by_layout for c in h.split(",")}
-    level = "transaction" if names & set(TRANSACTION_HEADERS) else "agent"
-    out = None
-    for files in by_layout.values():
-        part = (spark.read.option("header", "true").csv(files)
-                .withColumn("source_file", F.col("_metadata.file_path")))
-        part = part.toDF(*[c.strip().lower() for c in part.columns])
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    if out is None:
-        out = spark.createDataFrame([], "source_file string")
-    return out, level
-
-
 def latest_year_benchmark(spark: SparkSession, path: str, usd_rate: float = 130.0) -> DataFrame:
     """World import benchmarks from a trade-statistics export: a preamble, then a headed
     CSV table with 'Code', 'Product label' and one 'Value in <year>' column per year (in

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import types as T
 
+from pesaflow.operators.agents import AGENT_FILE_COLUMNS, agent_file_totals
 from pesaflow.sources.files import csv_full_load, table_scan_with_fallback
+from pesaflow.sources.headed import read_headed_files
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("amount", T.DoubleType()),
                        T.StructField("name", T.StringType())])
@@ -41,22 +45,23 @@ def test_fallback_order(spark):
     assert table_scan_with_fallback(spark, missing, os.path.join(folder, "nope.csv"), SCHEMA).count() == 0
 
 
-def test_multi_layout_scan(spark):
-    from pesaflow.sources.files import multi_file_scan
+def test_files_of_two_layouts(spark):
     folder = tempfile.mkdtemp(prefix="pesaflow-files-")
+    os.mkdir(os.path.join(folder, "later"))
     # made-up agent extracts for the test, in two layouts
-    _write(folder, "a.csv", "agent_id,name,float\n1,Ann,10\n2,Ben,20\n")
-    _write(folder, "b.csv", "agent_id,name,float\n3,Cy,30\n")
-    _write(folder, "c.csv", "Agent_ID,lat,lon\n4,-1.2,36.8\n")
-    df, level = multi_file_scan(spark, [os.path.join(folder, n) for n in ("a.csv", "b.csv", "c.csv")])
-    assert level == "agent"
-    rows = {r.agent_id: r for r in df.collect()}
-    assert set(rows) == {"1", "2", "3", "4"}
-    assert rows["4"].name is None and rows["4"].lat == "-1.2" and rows["1"].lat is None
-    assert rows["3"].source_file.endswith("b.csv")
-    _write(folder, "d.csv", "transaction_id,amount\nT1,5\n")
-    _, level = multi_file_scan(spark, folder)
-    assert level == "transaction"
+    _write(folder, "a.csv", 'agent_id,county,float_balance\n1,"Ann, ""A""\nB",10\n2,,20\n')
+    _write(folder, "later/b.csv", 'Float_Balance,AGENT_ID, County \n30.5,3,""\n')
+    _write(folder, "c.csv", "Transaction_ID,agent_id,transaction_amount\nT1,1,5.10\n,1,7\nT3,,9\n")
+    _write(folder, "only_header.csv", "agent_id,county\n")
+    _write(folder, "_SUCCESS", "")
+    _write(folder, ".hidden.csv", "agent_id\n99\n")
+    rows = read_headed_files(spark, folder, ["agent_id", "county", "float_balance"]).collect()
+    assert Counter((r.agent_id, r.county, r.float_balance) for r in rows) == Counter([
+        (None, None, None), ("1", 'Ann, "A"\nB', "10"), ("1", None, None), ("1", None, None), ("2", None, "20"), ("3", "", "30.5")])
+    assert {tuple(r.file_header) for r in rows if r.source_file.endswith("b.csv")} == {("float_balance", "agent_id", "county")}
+    totals = {(r.layout, r.agent_id): tuple(r)[2:] for r in agent_file_totals(read_headed_files(spark, folder, AGENT_FILE_COLUMNS)).collect()}
+    assert totals == {("agents", "1"): (1, 0, 0, 10), ("agents", "2"): (1, 0, 0, 20), ("agents", "3"): (1, 0, 0, Decimal("30.5")),
+                      ("transactions", "1"): (2, 1, Decimal("12.10"), 0)}
 
 
 def test_trade_benchmark_export(spark):
