@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pesaflow.functions.allocation import share_out
 from pesaflow.functions.columns import pct
 
 
@@ -58,6 +59,27 @@ def vat_efficiency_trend(vat: DataFrame) -> DataFrame:
     return vat.withColumn("prev_year_efficiency", F.lag("c_efficiency_ratio").over(w))
 
 
+def industry_vat(taxpayers: DataFrame, vat: DataFrame, value_added: DataFrame) -> DataFrame:
+    """What each industry's registered taxpayers paid of a year's VAT, beside its value added: the input of ``vat_gap``.
+
+    ``taxpayers`` is the register (sector, pin, registered_on, is_active), ``vat`` has the VAT
+    collected by year, ``value_added`` the value added by sector and year. VAT is booked by tax
+    head, not by payer. So it is shared out over the sectors by value added times the share of
+    their customers that were registered by the end of the year and are active. The parts add up
+    to the VAT collected, but for sectors without value added or without customers, which have no row.
+    """
+    sector = F.initcap(F.trim("sector"))
+    # One row per sector and year of registration, before any join.
+    joined = taxpayers.where(sector.isNotNull()).groupBy(sector.alias("sector"), F.year("registered_on").alias("since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("pin").isNotNull() & F.col("is_active")).alias("paying"))
+    years = value_added.join(vat, "year").join(joined, "sector")
+    rows = years.groupBy("sector", "year", "sector_gdp_m_kes", "collected").agg(
+        F.sum("customers").alias("customers"), F.coalesce(F.sum(F.when(F.col("since") <= F.col("year"), F.col("paying"))), F.lit(0)).alias("paying"))
+    weight = F.col("sector_gdp_m_kes").cast("double") * F.col("paying") / F.col("customers")
+    return share_out(rows, ["year"], "collected", weight, ["sector"], "actual_vat_m_kes").select(
+        "sector", "year", "sector_gdp_m_kes", "actual_vat_m_kes", F.col("paying").alias("taxpayers"))
+
+
 def registrations_summary(taxpayers: DataFrame) -> DataFrame:
     """Per county, sector and registration month: registrations with a PIN and how many
     of them are active."""

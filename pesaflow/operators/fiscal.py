@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pesaflow.functions.allocation import share_out
 from pesaflow.functions.columns import money, pct, pct_or_zero
 from pesaflow.sources.sinks import latest_per_key
 
@@ -283,13 +284,13 @@ ALLOCATION_WEIGHTS = (("income_tax", 0.40), ("customs", 0.35), ("vat", 0.15), ("
 
 
 def allocate_by_weight(totals: DataFrame, weights=ALLOCATION_WEIGHTS) -> DataFrame:
-    """Split each month's actual and target totals over tax heads by fixed weights, to 2
-    places. The weights are a literal array exploded per row, so no join is needed."""
+    """Split each month's actual and target totals over tax heads by fixed weights; the parts add
+    up to the totals exactly. The weights are a literal array exploded per row, so no join is needed."""
     w = F.array(*[F.struct(F.lit(h).alias("tax_head"), F.lit(x).alias("weight")) for h, x in weights])
-    return totals.select("year", "month", F.explode(w).alias("w"), "actual", "target").select(
-        "year", "month", F.col("w.tax_head").alias("tax_head"),
-        F.round(F.col("actual") * F.col("w.weight"), 2).alias("actual_m_kes"),
-        F.round(F.col("target") * F.col("w.weight"), 2).alias("target_m_kes"))
+    rows = totals.select("year", "month", "actual", "target", F.inline(w))
+    for amount in ("actual", "target"):
+        rows = share_out(rows, ["year", "month"], amount, "weight", ["tax_head"], f"{amount}_m_kes")
+    return rows.select("year", "month", "tax_head", "actual_m_kes", "target_m_kes")
 
 
 TAX_TO_GDP_SQL = _LATEST_TAX_SQL + """

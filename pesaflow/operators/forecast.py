@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pesaflow.operators.payments import STAGED_PAYMENTS_SQL
@@ -24,6 +24,11 @@ def short_code_daily(staged: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias("y")))
 
 
+def short_code_series(staged: DataFrame) -> DataFrame:
+    """Daily totals per short code with a zero for every day without payments between the first and the last."""
+    return gap_fill(short_code_daily(staged), ["short_code"], ("y",), ()).select("short_code", "ds", "y")
+
+
 def moving_average_forecast(staged: DataFrame, min_values: int = 7) -> DataFrame:
     """7- and 14-value moving averages, week-on-week direction and a whole-number forecast."""
     daily = short_code_daily(staged)
@@ -42,9 +47,8 @@ def moving_average_forecast(staged: DataFrame, min_values: int = 7) -> DataFrame
 
 def _lag_features(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows t >= 7: (y[t-1], y[t-7], mean(y[t-7..t-1])) and target y[t]."""
-    t = np.arange(7, len(y))
-    x = np.column_stack([y[t - 1], y[t - 7], np.array([y[i - 7:i].mean() for i in t])]) if len(t) else np.empty((0, 3))
-    return x, y[t]
+    means = np.lib.stride_tricks.sliding_window_view(y, 7).mean(axis=1)[:-1]
+    return np.column_stack([y[6:-1], y[:-7], means]), y[7:]
 
 
 def ridge_fit(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, float]:
@@ -55,43 +59,19 @@ def ridge_fit(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, f
     return w, float(my - mx @ w)
 
 
-def _settles(w: np.ndarray) -> bool:
-    """Whether forecasts fed back with these weights settle down instead of growing without end."""
-    step = np.eye(7, k=-1)  # moves the last seven values on by one day
-    step[0] = w[2] / 7
-    step[0, 0] += w[0]
-    step[0, 6] += w[1]
-    return bool(np.abs(np.linalg.eigvals(step)).max() < 1)
-
-
 def ridge_recursive(history: np.ndarray, horizon: int, alpha: float = 1.0) -> np.ndarray:
     """Fit on the history, then forecast ``horizon`` steps feeding each forecast back.
 
-    Where the recursion would diverge, the penalty is doubled until it settles.
+    A forecast outside the range of the history is set to its end before it is fed back, so
+    the recursion can't run away.
     """
-    x, y = _lag_features(history)
-    w, b = ridge_fit(x, y, alpha)
-    while not _settles(w):
-        alpha *= 2
-        w, b = ridge_fit(x, y, alpha)
-    h = list(history.astype(float))
-    out = []
+    w, b = ridge_fit(*_lag_features(history), alpha)
+    low, high = history.min(), history.max()
+    recent = list(history[-7:])
     for _ in range(horizon):
-        feats = np.array([h[-1], h[-7], float(np.mean(h[-7:]))])
-        nxt = float(feats @ w + b)
-        out.append(nxt)
-        h.append(nxt)
-    return np.array(out)
-
-
-def forecast_amounts(history: np.ndarray, horizon: int, alpha: float = 1.0) -> np.ndarray:
-    """Ridge forecast of daily amounts, fitted on their square roots.
-
-    Most days of most series are small or empty and a few are very large. On the amounts
-    themselves those few days decide the fit, and repeating the last week errs less. The
-    forecasts are those of a typical day: their sum lies below that of the payments to come.
-    """
-    return np.maximum(ridge_recursive(np.sqrt(np.maximum(history, 0)), horizon, alpha), 0) ** 2
+        forecast = w[0] * recent[-1] + w[1] * recent[-7] + w[2] * sum(recent[-7:]) / 7 + b
+        recent.append(min(max(forecast, low), high))
+    return np.array(recent[7:])
 
 
 def _ridge_group(pdf: pd.DataFrame, horizon: int, alpha: float, min_days: int) -> pd.DataFrame:
@@ -99,7 +79,7 @@ def _ridge_group(pdf: pd.DataFrame, horizon: int, alpha: float, min_days: int) -
     if len(pdf) < min_days:
         return pd.DataFrame({"short_code": pd.Series(dtype=str), "ds": pd.Series(dtype=object),
                              "yhat": pd.Series(dtype=float)})
-    yhat = forecast_amounts(pdf["y"].to_numpy(dtype=float), horizon, alpha)
+    yhat = ridge_recursive(pdf["y"].to_numpy(dtype=float), horizon, alpha)
     last = pd.Timestamp(pdf["ds"].iloc[-1])
     days = pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D").date
     return pd.DataFrame({"short_code": pdf["short_code"].iloc[0], "ds": days, "yhat": yhat})
@@ -108,17 +88,43 @@ def _ridge_group(pdf: pd.DataFrame, horizon: int, alpha: float, min_days: int) -
 def ridge_forecast(staged: DataFrame, horizon: int = 30, alpha: float = 1.0, min_days: int = 60) -> DataFrame:
     """Thirty-day recursive ridge forecast per short code on lag-1, lag-7 and 7-day-mean features.
 
-    The features and the fit are on square roots of the daily totals (see
-    ``forecast_amounts``). Series are gap-filled with zeros between their first and last day; series
+    Series are gap-filled with zeros between their first and last day; series
     shorter than ``min_days`` are skipped. Each series is fitted in its own
     pandas group (one row per day, so groups stay small).
     """
-    daily = gap_fill(short_code_daily(staged), ["short_code"], ("y",), ())
-    return (daily.select("short_code", "ds", "y").groupBy("short_code")
+    return (short_code_series(staged).groupBy("short_code")
             .applyInPandas(lambda pdf: _ridge_group(pdf, horizon, alpha, min_days),
                            "short_code string, ds date, yhat double"))
 
 
+def forecast_intervals(daily: DataFrame, horizon: int = 30, min_days: int = 60, coverage: float = 0.9) -> DataFrame:
+    """Forecast of the next days of every series (short_code, ds, y, without gaps), each with the range that held earlier forecasts' errors.
+
+    The forecast repeats the last seven days. It is tried out as if made after every earlier day,
+    from the seventh on; ``backtests`` counts the errors of the same number of days ahead, and the
+    bounds leave out equal shares of them at both ends. Series under ``min_days`` are skipped. A
+    series is one array with a value a day, so all of its backtests stay in Spark expressions.
+    """
+    series = (daily.groupBy("short_code").agg(F.array_sort(F.collect_list(F.struct("ds", "y"))).alias("days"), F.max("ds").alias("last"))
+              .where(F.size("days") >= min_days)
+              .select("short_code", "last", F.col("days.y").alias("y"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("days_ahead")))
+    ahead, n = F.col("days_ahead"), F.size("y")
+    weeks = F.ceil(ahead / 7) * 7
+    errors = F.transform(F.sequence(ahead + 7, n), lambda t: F.element_at("y", t) - F.element_at("y", (t - weeks).cast("int")))
+    tried = series.where(n >= ahead + 7).select("short_code", F.date_add("last", ahead).alias("ds"), "days_ahead",
+                                               F.element_at("y", (n + ahead - weeks).cast("int")).cast("double").alias("yhat"),
+                                               F.array_sort(F.transform(errors, lambda e: e.cast("double"))).alias("errors"))
+
+    def quantile(q: float) -> Column:
+        at = (F.size("errors") - 1) * F.lit(q)
+        low, high = (F.element_at("errors", (f(at) + 1).cast("int")) for f in (F.floor, F.ceil))
+        return low + (high - low) * (at - F.floor(at))
+
+    left_out = (1 - coverage) / 2
+    return tried.select("short_code", "ds", "days_ahead", "yhat", F.size("errors").cast("long").alias("backtests"),
+                        (F.col("yhat") + quantile(left_out)).alias("lower"), (F.col("yhat") + quantile(1 - left_out)).alias("upper"))
+
+
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
 MOVING_AVERAGE_FORECAST_SQL = STAGED_PAYMENTS_SQL + """
 , d AS (SELECT short_code, payment_date, CAST(sum(amount) AS DOUBLE) AS v FROM staged
@@ -131,3 +137,15 @@ SELECT short_code, ma_7, ma_14,
   CAST(trunc(ma_7) AS BIGINT) AS forecast
 FROM s WHERE n >= 7
 """
+
+FORECAST_INTERVALS_SQL = STAGED_PAYMENTS_SQL + """
+, d AS (SELECT short_code, payment_date AS ds, CAST(sum(amount) AS DOUBLE) AS v FROM staged WHERE payment_date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT short_code, CAST(unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY)) AS DATE) AS ds FROM d GROUP BY short_code),
+s AS (SELECT r.short_code, r.ds, coalesce(v, 0) AS y, row_number() OVER (PARTITION BY r.short_code ORDER BY r.ds) AS i,
+        count(*) OVER (PARTITION BY r.short_code) AS n FROM r LEFT JOIN d ON r.short_code = d.short_code AND r.ds = d.ds),
+h AS (SELECT CAST(k AS INT) AS h, CAST(ceil(k / 7.0) AS INT) * 7 AS lag FROM generate_series(1, 30) AS g(k)),
+e AS (SELECT a.short_code, h, count(*) AS backtests, quantile_cont(a.y - b.y, 0.05) AS low, quantile_cont(a.y - b.y, 0.95) AS high
+      FROM s a CROSS JOIN h JOIN s b ON a.short_code = b.short_code AND b.i = a.i - lag WHERE a.i >= 7 + h AND a.n >= 60 GROUP BY ALL)
+SELECT s.short_code, CAST(s.ds + lag AS DATE) AS ds, h.h AS days_ahead, s.y AS yhat, backtests, s.y + low AS lower, s.y + high AS upper
+FROM s JOIN h ON s.i = s.n + h.h - lag JOIN e ON e.short_code = s.short_code AND e.h = h.h
+"""

@@ -67,6 +67,11 @@ def ridge_forecast(spark, base):
     return FC.ridge_forecast(staged(spark, base))
 
 
+def forecast_interval(spark, base):
+    """Thirty-day forecast of every pay-bill number's takings with 90% intervals."""
+    return FC.forecast_intervals(FC.short_code_series(staged(spark, base)))
+
+
 def sequence_windows(spark, base):
     return S.sequence_windows(series(spark, base))
 

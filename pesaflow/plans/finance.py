@@ -81,3 +81,27 @@ def tax_to_gdp(spark, base, gdp_m_kes: dict[int, float] = GDP_M_KES):
 def taxpayer_registrations(spark, base):
     customers = read_table(spark, base, "customer_records")
     return economy.registrations_summary(customers.withColumnRenamed("registered_on", "registration_date"))
+
+
+# Shares of gross domestic product by industry, in percent: rounded figures of the national accounts, to be replaced each year.
+INDUSTRY_SHARES = {
+    "Agriculture": 21.2, "Mining": 0.9, "Manufacturing": 7.8, "Construction": 7.1, "Retail Trade": 7.9, "Transport": 9.7,
+    "Accommodation": 1.1, "Information Technology": 2.3, "Finance": 7.7, "Real Estate": 8.4, "Education": 4.2, "Health": 2.1}
+VAT_HEADS = ("vat_domestic", "vat_imports")
+
+
+def vat_gap(spark, base, gdp_m_kes: dict[int, float] = GDP_M_KES, shares: dict[str, float] = INDUSTRY_SHARES, rate: float = 0.16):
+    """Per industry and year: VAT due on its value added, what its registered taxpayers paid, the
+    gap, and how the share collected moved since the year before. Only years with twelve months of
+    collections count, as value added is yearly."""
+    value_added = spark.createDataFrame([(y, s, round(v * p / 100, 2)) for y, v in gdp_m_kes.items() for s, p in shares.items()],
+                                        "year int, sector string, sector_gdp_m_kes double").withColumn("sector_gdp_m_kes", money("sector_gdp_m_kes"))
+    collected = X.latest_collections(read_table(spark, base, "tax_collections")).where(F.col("tax_head").isin(*VAT_HEADS))
+    vat = (collected.groupBy("year").agg(money(F.sum("actual_m_kes")).alias("collected"), F.countDistinct("month").alias("months"))
+           .where("months = 12").drop("months"))
+    paid = economy.industry_vat(read_table(spark, base, "customer_records"), vat, value_added)
+    gaps = economy.vat_efficiency_trend(economy.vat_gap(paid, rate))
+    return gaps.select(
+        "sector", "year", F.col("sector_gdp_m_kes").alias("value_added_m_kes"), money("theoretical_vat_m_kes").alias("potential_vat_m_kes"),
+        F.col("actual_vat_m_kes").alias("paid_vat_m_kes"), money("vat_gap_m_kes").alias("gap_m_kes"), F.col("c_efficiency_ratio").alias("efficiency"),
+        F.round(F.col("c_efficiency_ratio") - F.col("prev_year_efficiency"), 4).alias("efficiency_change"))

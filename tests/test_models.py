@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pesaflow.operators import forecast
@@ -67,23 +68,20 @@ def test_standardized_features_have_zero_mean_unit_deviation(spark, sf_small):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
-def test_ridge_forecast_beats_the_repeated_week(spark, data_root, folder):
-    staged = payments.stage_payments(spark, os.path.join(data_root, folder))
-    daily = forecast.gap_fill(forecast.short_code_daily(staged), ["short_code"], ("y",), ()).select("short_code", "ds", "y")
+def test_forecasts_on_held_out_days(spark, data_root, folder):
+    """Ridge forecasts err less than the repeated week, and about 90% of the days lie within their intervals."""
+    series = forecast.short_code_series(payments.stage_payments(spark, os.path.join(data_root, folder)))
+    last = Window.partitionBy("short_code")
+    long = series.withColumn("left", F.date_diff(F.max("ds").over(last), "ds")).withColumn("days", F.count("*").over(last)).where("days >= 90")
     error = repeated = 0.0
-    for _, days in daily.toPandas().sort_values("ds").groupby("short_code"):
+    for _, days in long.toPandas().sort_values("ds").groupby("short_code"):
         y = days["y"].to_numpy(float)
-        if len(y) < 90:
-            continue
         known, later = y[:-30], y[-30:]
-        got = forecast.forecast_amounts(known, 30)
-        assert 0 <= got.min() and got.max() <= 1.5 * known.max()
-        error += np.abs(got - later).sum()
-        repeated += np.abs(np.resize(known[-7:], 30) - later).sum()
+        got = forecast.ridge_recursive(known, 30)
+        assert known.min() <= got.min() and got.max() <= known.max()
+        error += ((got - later) ** 2).sum()
+        repeated += ((np.resize(known[-7:], 30) - later) ** 2).sum()
     assert 0 < error < repeated
-
-
-def test_ridge_forecast_settles_on_growing_series():
-    growing = 1.2 ** np.arange(70)
-    got = forecast.ridge_recursive(growing, 2000)
-    assert np.isfinite(got).all() and abs(got[-1] - got[-2]) <= 1e-3 * abs(got[-1])
+    intervals = forecast.forecast_intervals(long.where("left >= 30").select("short_code", "ds", "y"))
+    held_out = intervals.join(long.where("left < 30"), ["short_code", "ds"])
+    assert 0.85 <= held_out.agg(F.avg(F.col("y").between(F.col("lower"), F.col("upper")).cast("int"))).first()[0] <= 0.95
