@@ -28,19 +28,38 @@ def normalize_phones(events: DataFrame) -> DataFrame:
 PHONE_RUN = r"(?<![0-9])[0-9]{10,12}(?![0-9])"
 LONG_KEY = r"[A-Za-z0-9]{40,}"
 QUOTED = r'"(?:[^"\\]|\\.)*"'
-# A list or object as a value, with others inside it up to four levels deep.
-NESTED = r'[\[{][^\[\]{}]*+[\]}]'
-for _ in range(4):
-    NESTED = rf'[\[{{](?:[^\[\]{{}}"]++|{QUOTED}|{NESTED})*+[\]}}]'
-AMOUNT_MEMBER = rf'("[^"]*(?i:amount)[^"]*"\s*:\s*)({QUOTED}|{NESTED}|[^,}}\]\s]+)'
+AMOUNT_NAME = r'"[^"]*(?i:amount)[^"]*"'
+AMOUNT_MEMBER = rf'({AMOUNT_NAME}\s*:\s*)({QUOTED}|[^,}}\]\s]+)'
+AMOUNT_IN_BRACKETS = rf'{AMOUNT_NAME}\s*:\s*[\[{{]'
+# A text in pieces: an amount member up to its opening bracket, a quoted text, a bracket, or what lies between them.
+PIECES = rf'{AMOUNT_IN_BRACKETS}|{QUOTED}|[\[\]{{}}]|[^"\[\]{{}}]+|"'
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 
 
+def hide_bracketed_amounts(text: F.Column) -> F.Column:
+    """Replace lists and objects that are the value of an amount member, whatever lies in them.
+
+    Goes through the text's pieces and counts how deep the value's brackets are still open; one
+    that a cut-off text never closes is hidden to the end. Few texts have such members, and only
+    they are taken apart.
+    """
+    def step(state: F.Column, piece: F.Column) -> F.Column:
+        depth, opens, closes = state["depth"], F.right(piece, F.lit(1)).isin("[", "{"), piece.isin("]", "}")
+        starts = (depth == 0) & piece.rlike(f"^{AMOUNT_IN_BRACKETS}$")
+        shown = F.when(starts, F.concat(F.substring(piece, 1, F.length(piece) - 1), F.lit('"[AMOUNT_REDACTED]"'))).when(depth == 0, piece).otherwise("")
+        inside = F.when(starts, 1).when(depth == 0, 0).when(opens, depth + 1).when(closes, depth - 1).otherwise(depth)
+        return F.struct(F.concat(state["text"], shown).alias("text"), inside.alias("depth"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
+    whole = F.aggregate(F.regexp_extract_all(text, F.lit(f"({PIECES})"), F.lit(1)), start, step, lambda state: state["text"])
+    return F.when(text.rlike(AMOUNT_IN_BRACKETS), whole).otherwise(text)
+
+
 def redact_text(c: str | F.Column) -> F.Column:
     col = F.col(c) if isinstance(c, str) else c
     s = F.regexp_replace(col, PHONE_RUN, "[PHONE_REDACTED]")
     s = F.regexp_replace(s, LONG_KEY, "[KEY_REDACTED]")
-    s = F.regexp_replace(s, AMOUNT_MEMBER, '$1"[AMOUNT_REDACTED]"')
+    s = F.regexp_replace(hide_bracketed_amounts(s), AMOUNT_MEMBER, '$1"[AMOUNT_REDACTED]"')
     return F.regexp_replace(s, EMAIL, "[EMAIL_REDACTED]")
 
 

@@ -35,6 +35,8 @@ def test_payloads_are_single_objects(spark):
 def test_amounts_of_any_shape_are_redacted(spark):
     cases = {'{"Amounts":[1,2],"x":3}': '{"Amounts":"[AMOUNT_REDACTED]","x":3}',
              '{"amount":{"v":[1,{"w":"}"}]},"x":3}': '{"amount":"[AMOUNT_REDACTED]","x":3}',
+             '{"TransAmount":' + '[1,{"b":' * 10 + '"]}[{"' + '}]' * 10 + ',"y":[2]}': '{"TransAmount":"[AMOUNT_REDACTED]","y":[2]}',
+             '{"x":[{"Amount" : [[22],{"amount":3},': '{"x":[{"Amount" : "[AMOUNT_REDACTED]"',
              '{"TransAmount":"12.5"}': '{"TransAmount":"[AMOUNT_REDACTED]"}', '{"amount": 7}': '{"amount": "[AMOUNT_REDACTED]"}'}
     df = spark.createDataFrame([(k,) for k in cases], "payload string")
     assert [r[0] for r in df.select(quality.redact_text("payload")).collect()] == list(cases.values())
