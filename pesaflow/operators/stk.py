@@ -37,22 +37,21 @@ def status_of(code: F.Column) -> F.Column:
     return out
 
 
-def stk_payment_status(requests: DataFrame, callbacks: DataFrame) -> DataFrame:
-    """Batch form: one row per checkout id seen anywhere, latest callback wins."""
-    parsed = parse_callbacks(callbacks)
-    per = parsed.groupBy("checkout_request_id").agg(
-        F.count(F.lit(1)).alias("callback_count"),
-        F.max_by(F.struct("received_at", "result_code", "receipt"),
-                 F.struct("received_at", "callback_id")).alias("_last"))
-    req = requests.select("checkout_request_id", "phone", "amount", "account_reference", "initiated_at")
-    j = req.join(per, "checkout_request_id", "full")
-    code = F.col("_last.result_code")
-    status = F.when(F.col("_last").isNull(), "initiated").otherwise(status_of(code))
-    return j.select("checkout_request_id", "phone", "amount", "account_reference", "initiated_at",
-                    status.alias("status"), code.alias("result_code"),
-                    F.coalesce(F.col("callback_count"), F.lit(0)).cast("bigint").alias("callback_count"),
-                    F.col("_last.received_at").alias("last_callback_at"),
-                    F.when(status == "completed", F.col("_last.receipt")).alias("receipt"))
+def prompt_status(requests: DataFrame, callbacks: DataFrame) -> DataFrame:
+    """One row per checkout id seen in a request or a parsed callback; the latest callback wins.
+
+    Both are aggregated as one table, so this also runs on streams, with one row of state per
+    checkout id.
+    """
+    asked = requests.select("checkout_request_id", F.struct("initiated_at", "phone", "amount", "account_reference").alias("request"))
+    answered = callbacks.select("checkout_request_id", F.struct("received_at", "callback_id", "result_code", "receipt").alias("callback"))
+    last, code = F.col("last"), F.col("last.result_code")
+    status = F.when(last.isNull(), "initiated").otherwise(status_of(code))
+    return (asked.unionByName(answered, allowMissingColumns=True).groupBy("checkout_request_id")
+            .agg(F.min("request").alias("request"), F.max("callback").alias("last"), F.count("callback").alias("callback_count"))
+            .select("checkout_request_id", "request.phone", "request.amount", "request.account_reference", "request.initiated_at",
+                    status.alias("status"), code.alias("result_code"), "callback_count", F.col("last.received_at").alias("last_callback_at"),
+                    F.when(status == "completed", F.col("last.receipt")).alias("receipt")))
 
 
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.

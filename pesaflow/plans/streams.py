@@ -16,7 +16,7 @@ from pesaflow.session import new_location
 from pesaflow.sources.tables import read_table
 from pesaflow.streaming import failures as F
 from pesaflow.streaming import payments as S
-from pesaflow.streaming.tables import path_exists, read_versioned
+from pesaflow.streaming.tables import path_exists, read_appended, read_latest
 
 
 def _finish(q: StreamingQuery) -> None:
@@ -31,7 +31,7 @@ def run_ingest(spark: SparkSession, base: str) -> str:
     target = f"{root}/staged"
     _finish(S.start_payment_ingest(spark, base, target, f"{root}/_checkpoint"))
     if not path_exists(spark, target):
-        spark.createDataFrame([], S.STAGED_SCHEMA).write.parquet(target)
+        spark.createDataFrame([], S.STAGED_SCHEMA).write.parquet(target)  # A stream can't start on a missing folder.
     return target
 
 
@@ -47,40 +47,34 @@ def stream_window_volumes(spark, base):
     staged = run_ingest(spark, base)
     root = new_location(spark, "streams/minute_volumes")
     _finish(S.start_minute_volumes(spark, staged, f"{root}/table", f"{root}/_checkpoint"))
-    return read_versioned(spark, f"{root}/table", S.MINUTE_SCHEMA)
-
-
-def _appended(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return read_latest(spark, f"{root}/table", ["window_start"], S.MINUTE_SCHEMA)
 
 
 def stream_velocity(spark, base):
     staged = run_ingest(spark, base)
     root = new_location(spark, "streams/velocity")
     _finish(S.start_velocity_alerts(spark, staged, f"{root}/alerts", f"{root}/_checkpoint"))
-    return _appended(spark, f"{root}/alerts", S.VELOCITY_SCHEMA)
+    return read_appended(spark, f"{root}/alerts", S.VELOCITY_SCHEMA)
 
 
 def stream_first_alert(spark, base):
     staged = run_ingest(spark, base)
     root = new_location(spark, "streams/first_alerts")
     _finish(S.start_first_alerts(spark, staged, f"{root}/alerts", f"{root}/_checkpoint"))
-    return _appended(spark, f"{root}/alerts", S.FIRST_ALERT_SCHEMA)
+    return read_appended(spark, f"{root}/alerts", S.FIRST_ALERT_SCHEMA)
 
 
 def stk_payment_status(spark, base):
     root = new_location(spark, "streams/prompt_status")
     _finish(S.start_prompt_status(spark, base, f"{root}/table", f"{root}/_checkpoint"))
-    return read_versioned(spark, f"{root}/table", S.STATUS_SCHEMA)
+    return read_latest(spark, f"{root}/table", ["checkout_request_id"], S.STATUS_SCHEMA)
 
 
 def stream_confirm_upsert(spark, base):
     """The payment status register kept by the message stream, as it stands after the run."""
     root = new_location(spark, "streams/status_register")
     _finish(S.start_status_register(spark, base, f"{root}/table", f"{root}/_checkpoint"))
-    return read_versioned(spark, f"{root}/table", S.STATUS_REGISTER_SCHEMA)
+    return read_latest(spark, f"{root}/table", ["transaction_id"], S.STATUS_REGISTER_SCHEMA)
 
 
 def stream_publish(spark, base):

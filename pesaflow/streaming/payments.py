@@ -1,23 +1,23 @@
 """Streaming payment jobs.
 
-``start_payment_ingest`` turns landed messages into the staged payments table:
-parse, keep the first delivery of each transaction id (across batches too) and
-append. The other jobs read that staged table as a stream:
+``start_payment_ingest`` turns landed messages into the staged payments table: parse, keep the
+first delivery of each transaction id (across batches too) and append. The other jobs read that
+staged table, or the landed ones, as a stream:
 
-* per-minute volumes, kept by Spark's streaming aggregation and upserted so
-  late rows update their minute;
+* per-minute volumes, kept current however late a payment arrives;
 * velocity alerts, each judged against only the payments that arrived before it;
 * first fraud alerts, one per customer, from running per-customer state;
-* payment-prompt status from the request and callback streams.
+* the payment status register, and payment-prompt status from requests and callbacks.
 
-Each query checkpoints under a folder the caller gives, so a restart resumes
-from the last committed batch, and every sink write is safe to repeat.
+What a job must remember is streaming state, kept under the checkpoint folder that the caller
+gives. So a batch reads no stored table, its work follows its own size, and a restart resumes
+from the last committed batch. Sinks add every batch once (see ``streaming.tables``).
+Payments are judged in order of arrival, so files must land in that order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -27,12 +27,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pesaflow.operators.payments import (
-    DEFAULT_EVENT_TYPE, INGEST_COLUMNS, first_deliveries, ingest_rows, merge_status, status_messages,
-)
-from pesaflow.operators.stk import STATUS_BY_CODE, parse_callbacks
+from pesaflow.operators.payments import DEFAULT_EVENT_TYPE, INGEST_COLUMNS, ingest_rows, merge_status, status_messages
+from pesaflow.operators.stk import parse_callbacks, prompt_status
 from pesaflow.sources.tables import MONEY, read_table_stream
-from pesaflow.streaming.tables import append_new_keys, upsert_versioned, version_before
+from pesaflow.streaming.tables import batch_writer, read_appended
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("phone", T.StringType()),
@@ -50,29 +48,37 @@ def _prepare_state_store(spark: SparkSession) -> None:
         spark.conf.set(key, _ROCKSDB)
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=processing_time or "30 seconds")
+def _start(rows: DataFrame, mode: str, target: str, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Write a stream to the table ``target``, what is there now or without end."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(batch_writer(target)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "30 seconds")
+    return writer.start()
+
+
+def new_transactions(rows: DataFrame) -> DataFrame:
+    """The first delivery of every transaction id that no earlier batch held.
+
+    ``current_timestamp`` is the same within a batch and grows from one to the next, so an id
+    is new if it was first seen when it was last seen. State holds one row per id for ever, as a
+    redelivery may come at any time.
+    """
+    row = F.struct("received_at", "message_id", *(c for c in INGEST_COLUMNS if c not in ("received_at", "transaction_id")))
+    seen = (rows.where(F.col("transaction_id").isNotNull()).withColumn("now", F.current_timestamp())
+            .groupBy("transaction_id").agg(F.min(row).alias("first"), F.min("now").alias("since"), F.max("now").alias("until")))
+    return seen.where("since = until").select("transaction_id", "first.*").select(*INGEST_COLUMNS)
 
 
 def start_payment_ingest(spark: SparkSession, source_base: str, target: str, checkpoint: str,
                          available_now: bool = True, processing_time: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream ``payment_events`` into the staged payments table at ``target``."""
-    src = read_table_stream(spark, source_base, "payment_events", max_files_per_trigger)
-    rows = ingest_rows(src)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch).select(*INGEST_COLUMNS)
-        append_new_keys(firsts, target, ["transaction_id"], STAGED_SCHEMA)
-
-    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, processing_time).start()
+    _prepare_state_store(spark)
+    events = read_table_stream(spark, source_base, "payment_events", max_files_per_trigger)
+    return _start(new_transactions(ingest_rows(events)), "update", target, checkpoint, available_now, processing_time)
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(STAGED_SCHEMA).parquet(target)
+    return read_appended(spark, target, STAGED_SCHEMA)
 
 
 def confirmed(staged: DataFrame) -> DataFrame:
@@ -94,31 +100,24 @@ MINUTE_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("customers", T.LongType())])
 
 
-def start_minute_volumes(spark: SparkSession, staged_target: str, table_root: str, checkpoint: str,
-                         available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Count, value and distinct customers per minute of transaction time, kept by Spark's
-    streaming aggregation and upserted, so a payment updates its minute however late it
-    arrives. There is no watermark: one would drop late payments, and a single payment dated
-    in the future would make it drop all others.
+def start_minute_volumes(spark: SparkSession, staged_target: str, table: str, checkpoint: str,
+                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Count, value and distinct customers per minute of transaction time. A batch adds the new
+    figures of the minutes that it changes (``read_latest`` by ``window_start`` gives the
+    current ones), however late its payments arrive. There is no watermark: one would drop late
+    payments, and a single payment dated in the future would make it drop all others.
 
     Distinct customers must be exact, which a streaming ``countDistinct`` cannot give;
     each minute's state holds the set of its payers instead, so state grows with the
     payers of a minute, not with the stream.
     """
     _prepare_state_store(spark)
-    pays = staged_stream(spark, staged_target).where(F.col("transaction_time").isNotNull())
-    out = (pays.groupBy(F.window("transaction_time", "1 minute").alias("w"))
-           .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total"),
-                F.size(F.collect_set("phone")).cast("bigint").alias("customers"))
-           .select(F.col("w.start").alias("window_start"), "payments", F.col("total").cast(MONEY).alias("total"),
-                   "customers"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_versioned(batch, batch_id, table_root, ["window_start"], MINUTE_SCHEMA)
-
-    w = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, processing_time).start()
+    payments = staged_stream(spark, staged_target).where(F.col("transaction_time").isNotNull())
+    minutes = (payments.groupBy(F.window("transaction_time", "1 minute").alias("w"))
+               .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total"),
+                    F.size(F.collect_set("phone")).cast("bigint").alias("customers"))
+               .select(F.col("w.start").alias("window_start"), "payments", F.col("total").cast(MONEY).alias("total"), "customers"))
+    return _start(minutes, "update", table, checkpoint, available_now, processing_time)
 
 
 # ---------------------------------------------------------------- velocity as payments arrive
@@ -129,86 +128,45 @@ VELOCITY_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()), T.StructField("score", T.DoubleType())])
 
 
-def _arrival_counts(pdf: pd.DataFrame, width_us: int) -> pd.DataFrame:
-    """For the probe rows of one group: rows of the same phone with time in [t - width, t]
-    that arrived no later (arrival, then id) than the probe.
+def arriving_alerts(payments: DataFrame, minutes: int = 30, threshold: int = 5) -> DataFrame:
+    """Payments that are at least the ``threshold``-th of their phone within the trailing
+    ``minutes`` of transaction time, counting only those that arrived no later.
 
-    Rows are sorted by (phone, time); a composite integer key (phone rank, time offset)
-    turns every probe's window into one ``searchsorted`` range.
+    Time is cut into spans of that length. State holds the payments of a phone and span, and
+    each payment also enters the next span, so the group in which a payment is judged holds all
+    that it looks back on. A phone's payments are spread over one small group per span, and a
+    batch touches the groups of its own payments alone.
     """
-    pdf = pdf.sort_values(["phone", "t", "arr", "transaction_id"]).reset_index(drop=True)
-    t = pdf["t"].to_numpy(dtype=np.int64)
-    arr = pdf["arr"].to_numpy(dtype=np.int64)
-    ids = pdf["transaction_id"].to_numpy()
-    rank = pd.factorize(pdf["phone"], sort=True)[0].astype(np.int64)
-    span = int(t.max() - t.min()) + width_us + 1 if len(t) else 1
-    key = rank * span + (t - (t.min() if len(t) else 0))
-    probes = np.flatnonzero(pdf["probe"].to_numpy())
-    lo = np.searchsorted(key, key[probes] - width_us, side="left")
-    hi = np.searchsorted(key, key[probes], side="right")
-    n = np.empty(len(probes), dtype=np.int64)
-    for k, (i, a, b) in enumerate(zip(probes, lo, hi)):
-        sa = arr[a:b]
-        n[k] = int(np.count_nonzero((sa < arr[i]) | ((sa == arr[i]) & (ids[a:b] <= ids[i]))))
-    out = pdf.iloc[probes][["transaction_id", "phone", "t", "arr"]].copy()
-    out["n"] = n
-    return out
-
-
-def arrival_velocity(probes: DataFrame, history: DataFrame, minutes: int = 30, threshold: int = 5,
-                     chunk_hours: int = 24, buckets: int = 16) -> DataFrame:
-    """Velocity alerts for ``probes`` counted over ``history`` (which includes them):
-    same phone, transaction time within the trailing ``minutes``, arrived no later.
-
-    Rows are grouped by (phone hash bucket, time chunk). Rows in the last ``minutes``
-    of a chunk are copied into the next chunk as a halo, so every probe's window lies
-    inside its own group; a busy phone is spread over one group per chunk.
-    """
-    width = minutes * 60 * 1_000_000
-    chunk = max(chunk_hours * 3600 * 1_000_000, width)
-
-    def prep(df: DataFrame, probe: bool) -> DataFrame:
-        return df.where(F.col("transaction_time").isNotNull()).select(
-            "transaction_id", "phone", F.unix_micros("transaction_time").alias("t"),
-            F.unix_micros("received_at").alias("arr"), F.lit(probe).alias("probe"))
-
-    hist = prep(history.join(probes.select("transaction_id"), "transaction_id", "left_anti"), False)
-    allrows = (prep(probes, True).unionByName(hist)
-               .withColumn("_c", F.floor(F.col("t") / chunk))
-               .withColumn("_b", F.abs(F.xxhash64("phone")) % buckets))
-    halo = (allrows.where(F.col("t") >= (F.col("_c") + 1) * chunk - width)
-            .withColumn("_c", F.col("_c") + 1).withColumn("probe", F.lit(False)))
-    counted = allrows.unionByName(halo).groupBy("_b", "_c").applyInPandas(
-        lambda pdf: _arrival_counts(pdf, width),
-        "transaction_id string, phone string, t long, arr long, n long")
-    return (counted.where(F.col("n") >= threshold)
-            .select("transaction_id", "phone", F.timestamp_micros("t").alias("transaction_time"),
-                    F.timestamp_micros("arr").alias("arrived_at"), "n",
-                    F.least(F.lit(100.0), 10.0 * F.col("n")).alias("score")))
+    span = minutes * 60
+    at = F.unix_micros("transaction_time")
+    place = F.floor(at / (span * 1_000_000))
+    seen = (payments.where(F.col("transaction_time").isNotNull())
+            .select("phone", F.struct(at.alias("at"), "received_at", "transaction_id", F.current_timestamp().alias("now")).alias("payment"),
+                    place.alias("home"), F.explode(F.array(place, place + 1)).alias("span"))
+            .groupBy("phone", "span").agg(F.collect_list(F.struct("payment", (F.col("home") == F.col("span")).alias("judged"))).alias("all"),
+                                          F.max("payment.now").alias("now")))
+    new = F.filter("all", lambda p: p["judged"] & (p["payment"]["now"] == F.col("now")))
+
+    def before(p):
+        """How many of the group lie in the payment's time window and came no later."""
+        arrival = lambda x: F.struct(x["received_at"], x["transaction_id"])
+        return F.size(F.filter("all", lambda other: other["payment"]["at"].between(p["at"] - span * 1_000_000, p["at"])
+                               & (arrival(other["payment"]) <= arrival(p))))
+
+    judged = seen.select("phone", F.explode(F.transform(new, lambda p: F.struct(
+        p["payment"].alias("payment"), before(p["payment"]).cast("long").alias("n")))).alias("found")).where(F.col("found.n") >= threshold)
+    return judged.select("found.payment.transaction_id", "phone", F.timestamp_micros("found.payment.at").alias("transaction_time"),
+                         F.col("found.payment.received_at").alias("arrived_at"), "found.n",
+                         F.least(F.lit(100.0), 10.0 * F.col("found.n")).alias("score"))
 
 
 def start_velocity_alerts(spark: SparkSession, staged_target: str, alerts_target: str, checkpoint: str,
                           minutes: int = 30, threshold: int = 5, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Judge each newly staged payment against the payments received before it and append
-    its alert once; history comes from the staged table, limited to the batch's phones and to the
-    time that the batch looks back on."""
-    stream = staged_stream(spark, staged_target)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.unix_micros(F.min("transaction_time")).alias("first"),
-                         F.unix_micros(F.max("transaction_time")).alias("last")).first()
-        if span["first"] is None:
-            return
-        first, last = (F.timestamp_micros(F.lit(t)) for t in (span["first"] - minutes * 60_000_000, span["last"]))
-        history = (confirmed(read_staged(batch.sparkSession, staged_target))
-                   .where(F.col("transaction_time").between(first, last))
-                   .join(batch.select("phone").distinct(), "phone", "left_semi"))
-        alerts = arrival_velocity(batch, history, minutes, threshold)
-        append_new_keys(alerts, alerts_target, ["transaction_id"], VELOCITY_SCHEMA)
-
-    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, processing_time).start()
+    """Judge each newly staged payment against those received before it and append its alert once."""
+    _prepare_state_store(spark)
+    alerts = arriving_alerts(staged_stream(spark, staged_target), minutes, threshold)
+    return _start(alerts, "update", alerts_target, checkpoint, available_now, processing_time)
 
 
 # ---------------------------------------------------------------- first fraud alert per customer
@@ -221,34 +179,25 @@ _CUSTOMER_STATE = T.StructType([T.StructField("payments", T.LongType()), T.Struc
                                 T.StructField("total_cents", T.LongType()), T.StructField("alerted", T.BooleanType())])
 
 
-def rule_score(payments: int, max_cents: int, total_cents: int) -> float:
+def rule_scores(payments: np.ndarray, max_cents: np.ndarray, total_cents: np.ndarray) -> np.ndarray:
     """The customer fraud-score rule on running figures (amounts in cents)."""
-    if payments >= 10 and max_cents >= 5_000_000:
-        return 0.9
-    if max_cents >= 10_000_000:
-        return 0.7
-    if total_cents >= 25_000_000:
-        return 0.6
-    return 0.1
+    return np.select([(payments >= 10) & (max_cents >= 5_000_000), max_cents >= 10_000_000, total_cents >= 25_000_000], [0.9, 0.7, 0.6], 0.1)
 
 
 def _first_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     payments, max_cents, total_cents, alerted = state.get if state.exists else (0, -(1 << 62), 0, False)
+    if alerted:
+        return
     rows = pd.concat(list(batches)).sort_values(["received_at", "transaction_id"])
-    hit = None
-    for tid, arr, cents in zip(rows["transaction_id"], rows["received_at"], rows["cents"]):
-        payments += 1
-        max_cents = max(max_cents, int(cents))
-        total_cents += int(cents)
-        if not alerted:
-            s = rule_score(payments, max_cents, total_cents)
-            if s >= 0.7:
-                alerted = True
-                hit = (tid, arr, s, payments)
-    state.update((payments, max_cents, total_cents, alerted))
-    if hit:
-        yield pd.DataFrame({"phone": [key[0]], "transaction_id": [hit[0]], "alerted_at": [hit[1]],
-                            "score": [hit[2]], "payments": [hit[3]]})
+    cents = rows["cents"].to_numpy(np.int64)
+    counts, largest, totals = payments + np.arange(1, len(rows) + 1), np.maximum.accumulate(np.append(max_cents, cents))[1:], total_cents + np.cumsum(cents)
+    scores = rule_scores(counts, largest, totals)
+    hits = np.flatnonzero(scores >= 0.7)
+    state.update((int(counts[-1]), int(largest[-1]), int(totals[-1]), bool(len(hits))))
+    if len(hits):
+        hit = hits[0]
+        yield pd.DataFrame({"phone": [key[0]], "transaction_id": [rows["transaction_id"].iloc[hit]], "alerted_at": [rows["received_at"].iloc[hit]],
+                            "score": [scores[hit]], "payments": [counts[hit]]})
 
 
 def start_first_alerts(spark: SparkSession, staged_target: str, alerts_target: str, checkpoint: str,
@@ -256,16 +205,11 @@ def start_first_alerts(spark: SparkSession, staged_target: str, alerts_target: s
     """Keep running count, largest and total per customer; emit the payment that first
     lifts the rule score to 0.7, once per customer, even across restarts."""
     _prepare_state_store(spark)
-    pays = staged_stream(spark, staged_target).select(
+    payments = staged_stream(spark, staged_target).select(
         "phone", "transaction_id", "received_at", (F.col("amount") * 100).cast("bigint").alias("cents"))
-    out = pays.groupBy("phone").applyInPandasWithState(
+    alerts = payments.groupBy("phone").applyInPandasWithState(
         _first_alert, FIRST_ALERT_SCHEMA, _CUSTOMER_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_keys(batch, alerts_target, ["phone"], FIRST_ALERT_SCHEMA)
-
-    w = out.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, processing_time).start()
+    return _start(alerts, "append", alerts_target, checkpoint, available_now, processing_time)
 
 
 # ---------------------------------------------------------------- payment status register
@@ -278,27 +222,16 @@ STATUS_REGISTER_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampType())])
 
 
-def start_status_register(spark: SparkSession, source_base: str, table_root: str, checkpoint: str,
+def start_status_register(spark: SparkSession, source_base: str, table: str, checkpoint: str,
                           available_now: bool = True, processing_time: str | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the payment status register current from the landed message stream: each
-    micro-batch is folded into the latest register version and written as the version
-    named after the batch, so a replayed batch rewrites the same version."""
-    src = read_table_stream(spark, source_base, "payment_events", max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        before = version_before(batch.sparkSession, table_root, batch_id)
-        mine = f"{table_root}/v={batch_id:012d}"
-        current = None
-        if before is not None:
-            current = batch.sparkSession.read.schema(STATUS_REGISTER_SCHEMA).parquet(before)
-        merged = merge_status(current, status_messages(batch))
-        if current is not None:
-            merged = current.join(merged.select("transaction_id"), "transaction_id", "left_anti").unionByName(merged)
-        merged.select(*STATUS_REGISTER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(mine)
-
-    w = src.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, processing_time).start()
+    """Keep the payment status register current from the landed message stream. State holds the
+    first and the latest message of every transaction, from which its row follows; a batch adds
+    the rows that it changes (``read_latest`` by ``transaction_id`` gives the register)."""
+    _prepare_state_store(spark)
+    messages = status_messages(read_table_stream(spark, source_base, "payment_events", max_files_per_trigger))
+    register = merge_status(None, messages).select(*STATUS_REGISTER_SCHEMA.fieldNames())
+    return _start(register, "update", table, checkpoint, available_now, processing_time)
 
 
 # ---------------------------------------------------------------- payment-prompt status
@@ -309,62 +242,12 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("initiated_at", T.TimestampType()), T.StructField("status", T.StringType()),
     T.StructField("result_code", T.IntegerType()), T.StructField("callback_count", T.LongType()),
     T.StructField("last_callback_at", T.TimestampType()), T.StructField("receipt", T.StringType())])
-_PROMPT_STATE = T.StructType([
-    T.StructField("phone", T.StringType()), T.StructField("amount", T.StringType()),
-    T.StructField("account_reference", T.StringType()), T.StructField("initiated_us", T.LongType()),
-    T.StructField("count", T.LongType()), T.StructField("last_us", T.LongType()),
-    T.StructField("last_id", T.LongType()), T.StructField("code", T.LongType()),
-    T.StructField("receipt", T.StringType())])
-def _ts(us: int | None) -> pd.Timestamp | None:
-    return None if us is None else pd.Timestamp(us, unit="us")
-
-
-def _prompt_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    s = list(state.get) if state.exists else [None, None, None, None, 0, None, None, None, None]
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            if r.kind == "req":
-                s[0], s[1], s[2], s[3] = r.phone, r.amount, r.account_reference, int(r.initiated_us)
-            else:
-                s[4] += 1
-                newer = s[5] is None or (int(r.received_us), int(r.callback_id)) > (s[5], s[6])
-                if newer:
-                    s[5], s[6] = int(r.received_us), int(r.callback_id)
-                    s[7] = None if pd.isna(r.result_code) else int(r.result_code)
-                    s[8] = None if pd.isna(r.receipt) else r.receipt
-    state.update(tuple(s))
-    if s[5] is None:
-        status = "initiated"
-    else:
-        status = STATUS_BY_CODE.get(s[7], "failed")
-    yield pd.DataFrame({
-        "checkout_request_id": [key[0]], "phone": [s[0]],
-        "amount": [None if s[1] is None else Decimal(s[1])], "account_reference": [s[2]],
-        "initiated_at": [_ts(s[3])], "status": [status], "result_code": [s[7]], "callback_count": [s[4]],
-        "last_callback_at": [_ts(s[5])], "receipt": [s[8] if status == "completed" else None]})
-
-
-def start_prompt_status(spark: SparkSession, source_base: str, table_root: str, checkpoint: str,
+
+
+def start_prompt_status(spark: SparkSession, source_base: str, table: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Read prompts and callbacks as two streams, keep per-checkout state (request details,
-    callback count, latest callback by arrival then id) and upsert the status table."""
+    """Read prompts and callbacks as two streams and keep the request, the number of callbacks and
+    the latest one (by arrival, then id) of every checkout; a batch adds the rows that it changes."""
     _prepare_state_store(spark)
-    req = read_table_stream(spark, source_base, "stk_requests").select(
-        F.lit("req").alias("kind"), "checkout_request_id", "phone", F.col("amount").cast("string").alias("amount"),
-        "account_reference", F.unix_micros("initiated_at").alias("initiated_us"),
-        F.lit(None).cast("long").alias("received_us"), F.lit(None).cast("long").alias("callback_id"),
-        F.lit(None).cast("int").alias("result_code"), F.lit(None).cast("string").alias("receipt"))
-    cb = parse_callbacks(read_table_stream(spark, source_base, "stk_callbacks")).select(
-        F.lit("cb").alias("kind"), "checkout_request_id", F.lit(None).cast("string").alias("phone"),
-        F.lit(None).cast("string").alias("amount"), F.lit(None).cast("string").alias("account_reference"),
-        F.lit(None).cast("long").alias("initiated_us"), F.unix_micros("received_at").alias("received_us"),
-        "callback_id", "result_code", "receipt")
-    out = req.unionByName(cb).groupBy("checkout_request_id").applyInPandasWithState(
-        _prompt_update, STATUS_SCHEMA, _PROMPT_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_versioned(batch, batch_id, table_root, ["checkout_request_id"], STATUS_SCHEMA)
-
-    w = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, processing_time).start()
-
+    status = prompt_status(read_table_stream(spark, source_base, "stk_requests"), parse_callbacks(read_table_stream(spark, source_base, "stk_callbacks")))
+    return _start(status.select(*STATUS_SCHEMA.fieldNames()), "update", table, checkpoint, available_now, processing_time)

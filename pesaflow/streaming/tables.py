@@ -1,76 +1,48 @@
-"""Stream sinks over plain Parquet: appends that never repeat a key, and keyed upserts.
+"""Tables that streams write: a folder of Parquet files for every micro-batch.
 
-Every micro-batch is written so that running it again (after a crash between
-the write and the checkpoint commit) leaves the table as one run would:
-appends skip keys already stored, and upserts write a complete new version
-named after the batch id, which a rerun simply replaces.
+A batch adds its folder and touches nothing else, so its work follows its own size. A batch that
+runs again after a crash finds its folder complete and leaves it, so that readers, other streams
+among them, see its rows once. Tables of changing rows keep every version; ``read_latest`` gives
+the newest of each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+BATCH = "batch"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
-def append_new_keys(batch: DataFrame, target: str, keys: Sequence[str], schema: T.StructType) -> None:
-    """Append the batch rows whose key is not stored yet."""
-    spark = batch.sparkSession
-    rows = batch
-    if path_exists(spark, target):
-        stored = spark.read.schema(schema).parquet(target).select(*keys)
-        rows = rows.join(stored, list(keys), "left_anti")
-    rows.write.mode("append").parquet(target)
-
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-def _versions(spark: SparkSession, root: str) -> list[str]:
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    return sorted(n for n in names if n.startswith("v=") and path_exists(spark, f"{root}/{n}/_SUCCESS"))
 
+def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
+    """What ``foreachBatch`` calls to add each batch's rows to the table once."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        folder = f"{target}/{BATCH}={batch_id}"
+        if not path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(folder)
+    return write
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    v = _versions(spark, root)
-    return f"{root}/{v[-1]}" if v else None
 
-
-def version_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The newest complete version written by an earlier batch than ``batch_id``."""
-    mine = f"v={batch_id:012d}"
-    earlier = [v for v in _versions(spark, root) if v < mine]
-    return f"{root}/{earlier[-1]}" if earlier else None
-
-
-def upsert_versioned(batch: DataFrame, batch_id: int, root: str, keys: Sequence[str],
-                     schema: T.StructType) -> None:
-    """Replace rows by key: current version minus the batch's keys, plus the batch, written
-    as version ``batch_id``. Versions before it stay readable until a newer one completes."""
-    spark = batch.sparkSession
-    mine = f"v={batch_id:012d}"
-    earlier = [v for v in _versions(spark, root) if v < mine]
-    merged = batch
-    if earlier:
-        old = spark.read.schema(schema).parquet(f"{root}/{earlier[-1]}")
-        merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id:012d}")
+def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """All rows that the batches added."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
-def read_versioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    path = latest_version(spark, root)
-    if path is None:
+def read_latest(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The newest row of every key."""
+    if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(target)
+    others = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH).alias("row"))
+    return latest.select(*(c if c in keys else F.col(f"row.{c}").alias(c) for c in schema.fieldNames()))

@@ -16,7 +16,7 @@ from pesaflow.operators import forecast, payments, quality, reports, stk
 from pesaflow.session import new_location
 from pesaflow.sources.tables import read_table
 from pesaflow.streaming import payments as streams
-from pesaflow.streaming.tables import read_versioned
+from pesaflow.streaming.tables import read_latest
 
 
 def test_only_whole_phones_are_valid(spark):
@@ -75,7 +75,7 @@ def test_old_payments_that_arrive_second_still_count(spark, sf_small):
         part.write.mode("append").parquet(f"{root}/landed/payment_events.parquet")
         streams.start_payment_ingest(spark, f"{root}/landed", f"{root}/staged", f"{root}/c1").awaitTermination()
         streams.start_minute_volumes(spark, f"{root}/staged", f"{root}/table", f"{root}/c2").awaitTermination()
-    counted = read_versioned(spark, f"{root}/table", streams.MINUTE_SCHEMA).agg(F.sum("payments")).first()[0]
+    counted = read_latest(spark, f"{root}/table", ["window_start"], streams.MINUTE_SCHEMA).agg(F.sum("payments")).first()[0]
     staged = streams.confirmed(streams.read_staged(spark, f"{root}/staged")).where("transaction_time is not null")
     assert counted == staged.count() > 0
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from pesaflow.functions.columns import MONEY
@@ -10,6 +12,7 @@ from pesaflow.plans import streams as jobs
 from pesaflow.session import new_location
 from pesaflow.sources.tables import read_table
 from pesaflow.streaming import payments as S
+from pesaflow.streaming.tables import batch_writer, read_appended, read_latest
 
 
 def _rows(df, order):
@@ -111,3 +114,47 @@ def test_failure_routing_continues_after_a_restart(spark, sf_small, tmp_path):
     expected = R.routed(entries).select("entry_id", "route", "retry_count", "payload")
     assert sorted(got.collect()) == sorted(expected.collect())
     assert {r.route for r in R.read_routed(spark, target, "incident").collect()} == {"incident"}
+
+
+def test_every_stream_goes_on_after_restarts_with_new_data(spark, data_root):
+    """Three runs from the same checkpoints, with a third of the data landing before each, equal one run over all of it."""
+    root, base = new_location(spark, "test/restarts"), f"{data_root}/sf0.01"
+    started = {
+        "staged": lambda at: S.start_payment_ingest(spark, f"{root}/landed", at, f"{at}-checkpoint"),
+        "minutes": lambda at: S.start_minute_volumes(spark, f"{root}/staged", at, f"{at}-checkpoint"),
+        "velocity": lambda at: S.start_velocity_alerts(spark, f"{root}/staged", at, f"{at}-checkpoint"),
+        "alerts": lambda at: S.start_first_alerts(spark, f"{root}/staged", at, f"{at}-checkpoint"),
+        "register": lambda at: S.start_status_register(spark, f"{root}/landed", at, f"{at}-checkpoint"),
+        "prompts": lambda at: S.start_prompt_status(spark, f"{root}/landed", at, f"{at}-checkpoint")}
+    tables = {"payment_events": "received_at", "stk_requests": "initiated_at", "stk_callbacks": "received_at"}
+    cuts = [F.lit(day).cast("timestamp") for day in ("2000-01-01", "2024-03-01", "2024-05-01", "2100-01-01")]
+    for low, high in zip(cuts, cuts[1:]):
+        for name, time in tables.items():
+            part = read_table(spark, base, name).where((F.col(time) >= low) & (F.col(time) < high))
+            part.write.mode("append").parquet(f"{root}/landed/{name}.parquet")
+        for name, start in started.items():
+            start(f"{root}/{name}").awaitTermination()
+
+    found = {"staged": S.read_staged(spark, f"{root}/staged"),
+             "minutes": read_latest(spark, f"{root}/minutes", ["window_start"], S.MINUTE_SCHEMA),
+             "velocity": read_appended(spark, f"{root}/velocity", S.VELOCITY_SCHEMA),
+             "alerts": read_appended(spark, f"{root}/alerts", S.FIRST_ALERT_SCHEMA),
+             "register": read_latest(spark, f"{root}/register", ["transaction_id"], S.STATUS_REGISTER_SCHEMA),
+             "prompts": read_latest(spark, f"{root}/prompts", ["checkout_request_id"], S.STATUS_SCHEMA)}
+    once = {"staged": jobs.payment_stream_ingest, "minutes": jobs.stream_window_volumes, "velocity": jobs.stream_velocity,
+            "alerts": jobs.stream_first_alert, "register": jobs.stream_confirm_upsert, "prompts": jobs.stk_payment_status}
+    for name, rows in found.items():
+        assert rows.count() > 0, name
+        assert Counter(rows.collect()) == Counter(once[name](spark, base).select(*rows.columns).collect()), name
+
+
+def test_a_repeated_batch_is_written_once(spark):
+    at = new_location(spark, "test/batches")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "key string, value int")
+    write = batch_writer(at)
+    write(rows, 0)
+    write(rows, 0)
+    assert read_appended(spark, at, rows.schema).count() == 2
+    write(rows.where("key = 'a'").withColumn("value", F.lit(5)), 10)
+    assert sorted(tuple(r) for r in read_latest(spark, at, ["key"], rows.schema).collect()) == [("a", 5), ("b", 2)]
+    assert read_latest(spark, f"{at}/missing", ["key"], rows.schema).count() == 0
