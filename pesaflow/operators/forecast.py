@@ -109,20 +109,22 @@ def forecast_intervals(daily: DataFrame, horizon: int = 30, min_days: int = 60,
               .where(F.size("days") >= min_days)
               .select("short_code", "last", F.col("days.y").alias("y"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("days_ahead")))
     ahead, n = F.col("days_ahead"), F.size("y")
-    weeks = F.ceil(ahead / 7) * 7
-    errors = F.transform(F.sequence(ahead + 7, n), lambda t: F.element_at("y", t) - F.element_at("y", (t - weeks).cast("int")))
-    tried = series.where(n >= ahead + 7).select("short_code", F.date_add("last", ahead).alias("ds"), "days_ahead",
-                                               F.element_at("y", (n + ahead - weeks).cast("int")).cast("double").alias("yhat"),
-                                               F.array_sort(F.transform(errors, lambda e: e.cast("double"))).alias("errors"))
-
-    def quantile(q: float) -> Column:
-        at = (F.size("errors") - 1) * F.lit(q)
-        low, high = (F.element_at("errors", (f(at) + 1).cast("int")) for f in (F.floor, F.ceil))
+    weeks = (F.ceil(ahead / 7) * 7).cast("int")
+    earlier = n - ahead - 6  # Backtests: the last of them forecasts the last day.
+    errors = F.zip_with(F.slice("y", ahead + 7, earlier), F.slice("y", ahead + 7 - weeks, earlier), lambda actual, forecast: actual - forecast)
+    left_out = (1 - coverage) / 2
+
+    def quantile(ranked: Column, q: float) -> Column:
+        at = (F.size(ranked) - 1) * F.lit(q)
+        low, high = (F.get(ranked, f(at).cast("int")) for f in (F.floor, F.ceil))
         return low + (high - low) * (at - F.floor(at))
 
-    left_out = (1 - coverage) / 2
-    return tried.select("short_code", "ds", "days_ahead", "yhat", F.size("errors").cast("long").alias("backtests"),
-                        (F.col("yhat") + quantile(left_out)).alias("lower"), (F.col("yhat") + quantile(1 - left_out)).alias("upper"))
+    # Bound to a name by transform(), so that the errors are computed and sorted once.
+    bounds = F.transform(F.array(F.sort_array(errors)), lambda e: F.struct(quantile(e, left_out).alias("low"), quantile(e, 1 - left_out).alias("high")))
+    yhat = F.element_at("y", n + ahead - weeks)
+    return (series.where(earlier > 0)
+            .select("short_code", F.date_add("last", ahead).alias("ds"), "days_ahead", yhat.alias("yhat"), earlier.cast("long").alias("backtests"), F.inline(bounds))
+            .select("short_code", "ds", "days_ahead", "yhat", "backtests", (F.col("yhat") + F.col("low")).alias("lower"), (F.col("yhat") + F.col("high")).alias("upper")))
 
 
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
