@@ -12,9 +12,8 @@ from __future__ import annotations
 import json
 import math
 
+import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,7 @@ from pesaflow.functions.columns import money, scalars
 from pesaflow.functions.geometry import (
     EARTH_RADIUS_KM, convex_hull, haversine_km, polygon_area_km2, representative_point, ring_bbox, strictly_inside,
 )
+from pesaflow.sources.sinks import written
 
 CELL_DEGREES = 0.05
 
@@ -159,35 +159,47 @@ KM_PER_DEG_LON = 111.320
 def coverage_gaps(register: DataFrame, km: float = 2.0) -> DataFrame:
     """Per agent: how many other points lie farther than ``km`` and their mean position.
 
-    Far points are everything minus the near ones, so only near pairs are ever
-    formed. The L1 ball is a diamond; in rotated coordinates u = a + b, v = a - b
-    (a, b the km offsets north and east) it is the square |du| <= km, |dv| <= km,
-    so a grid of km-sized (u, v) cells finds every near pair among the 3 x 3
-    neighbouring cells.
+    Far points are everything minus the near ones. The L1 ball is a diamond; in rotated
+    coordinates u = a + b, v = a - b (a, b the km offsets north and east) it is the square
+    |du| <= km, |dv| <= km. Of a grid whose cells are a whole part of ``km`` wide, the cells less
+    than ``km`` away lie in the square wholly, wherever in its cell an agent is. So they count as
+    sums, and only the points of the ring of cells around them are compared with the agent.
+    The denser the points, the narrower the cells, and with them the ring.
     """
-    pts = register.where(~((F.col("latitude") == 0) & (F.col("longitude") == 0))).select(
-        "agent_id", "latitude", "longitude")
+    # Read five times below.
+    pts = written(register.where(~((F.col("latitude") == 0) & (F.col("longitude") == 0))).select("agent_id", "latitude", "longitude"), "gap_points")
     tot = scalars(pts.agg(F.count(F.lit(1)).alias("n"), F.avg("latitude").alias("mlat"),
                           F.sum("latitude").alias("slat"), F.sum("longitude").alias("slon")))
-    scaled = pts.select("*", *[tot[c].alias(c) for c in ("n", "mlat", "slat", "slon")]).withColumn(
-        "_a", F.col("latitude") * KM_PER_DEG_LAT).withColumn(
-        "_b", F.col("longitude") * KM_PER_DEG_LON * F.cos(F.radians("mlat")))
-    scaled = (scaled.withColumn("_u", F.col("_a") + F.col("_b")).withColumn("_v", F.col("_a") - F.col("_b"))
-              .withColumn("_cu", F.floor(F.col("_u") / km)).withColumn("_cv", F.floor(F.col("_v") / km)))
-    offsets = F.array(*[F.struct(F.lit(i).alias("du"), F.lit(j).alias("dv")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    probe = scaled.select(F.col("agent_id").alias("qid"), F.col("_a").alias("qa"), F.col("_b").alias("qb"),
-                          F.explode(offsets).alias("o"), "_cu", "_cv").select(
-        "qid", "qa", "qb", (F.col("_cu") + F.col("o.du")).alias("_cu"), (F.col("_cv") + F.col("o.dv")).alias("_cv"))
-    near = (probe.join(scaled.select("_cu", "_cv", "_a", "_b", "latitude", "longitude"), ["_cu", "_cv"])
-            .where(F.abs(F.col("qa") - F.col("_a")) + F.abs(F.col("qb") - F.col("_b")) <= km)
-            .groupBy("qid").agg(F.count(F.lit(1)).alias("near"), F.sum("latitude").alias("nlat"),
-                                F.sum("longitude").alias("nlon")))
-    out = scaled.join(near, scaled["agent_id"] == near["qid"], "left").where(F.col("n") >= 3)
-    far = F.col("n") - F.coalesce(F.col("near"), F.lit(1))
-    return out.select(
-        "agent_id", far.cast("bigint").alias("far_count"),
-        F.when(far > 0, (F.col("slat") - F.col("nlat")) / far).alias("gap_lat"),
-        F.when(far > 0, (F.col("slon") - F.col("nlon")) / far).alias("gap_lon"))
+    a, b = F.col("latitude") * KM_PER_DEG_LAT, F.col("longitude") * KM_PER_DEG_LON * F.cos(F.radians(tot["mlat"]))
+    scaled = pts.select("*", a.alias("a"), b.alias("b"), ((a + b) / km).alias("u"), ((a - b) / km).alias("v"))
+    # How many points share a square of ``km`` with the average point.
+    crowd = scalars(scaled.groupBy(F.floor("u"), F.floor("v")).count().agg((F.sum(F.col("count") ** 2) / F.sum("count")).alias("points")))
+    # Balances the sums, whose number grows with this one's fourth power, with the comparisons.
+    cells = F.greatest(F.lit(1), F.ceil(F.pow(2 * crowd["points"] ** 2, F.lit(0.2)))).cast("int")
+    placed = (scaled.withColumn("m", cells).withColumn("i", F.floor(F.col("u") * F.col("m"))).withColumn("j", F.floor(F.col("v") * F.col("m")))
+              .drop("u", "v"))
+
+    inner = placed.groupBy("i", "j", "m").agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("lat"), F.sum("longitude").alias("lon"))
+    for side, other in (("i", "j"), ("j", "i")):
+        reach = F.col("m") - 1
+        inner = (inner.withColumn(side, F.explode(F.sequence(F.col(side) - reach, F.col(side) + reach)))
+                 .groupBy(side, other, "m").agg(*(F.sum(c).alias(c) for c in ("n", "lat", "lon"))))
+
+    m, around = F.col("m"), F.sequence(-F.col("m"), F.col("m"))
+    ring = F.filter(F.flatten(F.transform(around, lambda x: F.transform(around, lambda y: F.struct(x.alias("x"), y.alias("y"))))),
+                    lambda cell: F.greatest(F.abs(cell["x"]), F.abs(cell["y"])) == m)
+    probes = placed.select(F.col("agent_id").alias("near_id"), F.col("a").alias("qa"), F.col("b").alias("qb"), "i", "j", F.inline(ring)).select(
+        "near_id", "qa", "qb", (F.col("i") + F.col("x")).alias("i"), (F.col("j") + F.col("y")).alias("j"))
+    border = (probes.join(placed.select("i", "j", "a", "b", "latitude", "longitude"), ["i", "j"])
+              .where(F.abs(F.col("qa") - F.col("a")) + F.abs(F.col("qb") - F.col("b")) <= km)
+              .groupBy("near_id").agg(F.count(F.lit(1)).alias("bn"), F.sum("latitude").alias("blat"), F.sum("longitude").alias("blon")))
+
+    out = placed.join(inner.drop("m"), ["i", "j"]).join(border, F.col("agent_id") == F.col("near_id"), "left").where(tot["n"] >= 3)
+    near = lambda inside, edge: F.col(inside) + F.coalesce(F.col(edge), F.lit(0))
+    far = tot["n"] - near("n", "bn")
+    return out.select("agent_id", far.cast("bigint").alias("far_count"),
+                      F.when(far > 0, (tot["slat"] - near("lat", "blat")) / far).alias("gap_lat"),
+                      F.when(far > 0, (tot["slon"] - near("lon", "blon")) / far).alias("gap_lon"))
 
 
 def ward_demand_weights(aggregates: DataFrame, low: float = 0.05, high: float = 0.95) -> DataFrame:
@@ -257,56 +269,86 @@ def ward_hulls(wards: DataFrame, register: DataFrame, salt_buckets: int = 32) ->
     return counts.join(hulls, "ward_code", "left").select("ward_code", "agents", "hull")
 
 
-def suggest_sites(register: DataFrame, k: int = 20, min_separation_km: float = 1.0, seed: int = 42) -> DataFrame:
-    """Candidate agent sites from k-means centres of agent positions.
-
-    Each centre gets its cluster size, distance to the nearest existing agent
-    and a status: 'recommended', 'overlap_with_existing_agent' (an agent within
-    ``min_separation_km``) or 'too_close_to_another_candidate' (an earlier,
-    kept candidate within that distance). Centres are k rows, so comparing every
-    agent with them, and them with each other, is bounded by k.
+def demand_cells(wards: DataFrame, weights: DataFrame, cell: float = 0.02, least: float = 0.05) -> DataFrame:
+    """The demand of every ward (``ward_code``, ``weight``; ``least`` if it has none), spread evenly over the
+    grid cells whose centre lies in its polygon: ward_code, cx, cy, latitude, longitude, demand."""
+    boxes = wards.where(F.size("geom") > 0).select("ward_code", "geom", *ring_bbox("geom"))
+    side = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / cell), F.floor(F.col(high) / cell)))
+    centre = lambda c: (F.col(c) + 0.5) * cell
+    cells = (boxes.withColumn("cx", side("min_x", "max_x")).withColumn("cy", side("min_y", "max_y"))
+             .withColumn("longitude", centre("cx")).withColumn("latitude", centre("cy")).where(strictly_inside("geom", "longitude", "latitude")))
+    return (cells.join(weights.select("ward_code", "weight"), "ward_code", "left")
+            .withColumn("demand", F.coalesce("weight", F.lit(least)) / F.count("*").over(Window.partitionBy("ward_code")))
+            .select("ward_code", "cx", "cy", "latitude", "longitude", "demand"))
+
+
+def unserved_cells(cells: DataFrame, register: DataFrame, reach_km: float, cell: float = 0.02) -> DataFrame:
+    """The cells whose centre no agent is within ``reach_km`` of. Only agents in cells nearby are compared."""
+    steps = [F.lit(int(math.ceil(reach_km / km / cell)) + 1) for km in (KM_PER_DEG_LON * 0.9, KM_PER_DEG_LAT)]
+    spots = register.select(F.col("latitude").alias("alat"), F.col("longitude").alias("alon")).distinct()
+    near = spots.select("alat", "alon", *(F.floor(F.col(c) / cell).alias(n) for c, n in (("alon", "cx"), ("alat", "cy"))))
+    for name, step in zip(("cx", "cy"), steps):
+        near = near.withColumn(name, F.explode(F.sequence(F.col(name) - step, F.col(name) + step)))
+    near = near.withColumnsRenamed({"cx": "nx", "cy": "ny"})
+    close = haversine_km(F.col("latitude"), F.col("longitude"), F.col("alat"), F.col("alon")) <= reach_km
+    return cells.join(near, (F.col("cx") == F.col("nx")) & (F.col("cy") == F.col("ny")) & close, "left_anti")
+
+
+def suggest_sites(wards: DataFrame, weights: DataFrame, register: DataFrame, k: int = 20, reach_km: float = 3.0, cell: float = 0.02) -> DataFrame:
+    """Up to ``k`` sites for new agents that together reach most of the demand no agent reaches yet.
+
+    Demand is that of the wards, spread over grid cells. One site after the other is put in the
+    cell from which it reaches most of what is left (greedy maximum coverage, at least 63% of
+    the best choice). As reached cells drop out, sites lie farther than ``reach_km`` from every agent and
+    from each other. The cells that come to the driver are bounded by the wards' area, whatever
+    the number of agents.
     """
-    pts = register.where(~((F.col("latitude") == 0) & (F.col("longitude") == 0))).select(
-        "agent_id", "latitude", "longitude")
-    feats = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
-    spark = register.sparkSession
-    centres = spark.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
-        "site_id int, latitude double, longitude double")
-    sizes = model.transform(feats).groupBy(F.col("cluster").alias("site_id")).agg(
-        F.count(F.lit(1)).alias("cluster_agents"))
-    # one pass over the agents: k running minima, one per centre, combined map-side
-    dists = pts.agg(*[F.min(haversine_km(F.col("latitude"), F.col("longitude"), F.lit(float(c[0])),
-                                         F.lit(float(c[1])))).alias(f"d{i}")
-                      for i, c in enumerate(model.clusterCenters())])
-    stack = ", ".join(f"{i}, d{i}" for i in range(len(model.clusterCenters())))
-    nearest = dists.selectExpr(f"stack({len(model.clusterCenters())}, {stack}) as (site_id, nearest_agent_km)")
-    scored = centres.join(sizes, "site_id", "left").join(nearest, "site_id", "left").withColumn(
-        "overlap", F.col("nearest_agent_km") < min_separation_km)
-    rows = scored.orderBy("site_id").collect()  # k rows
-    kept: list[tuple[float, float]] = []
-    status = {}
-    for r in rows:
-        if r["overlap"]:
-            status[r["site_id"]] = "overlap_with_existing_agent"
-            continue
-        close = any(_haversine(r["latitude"], r["longitude"], la, lo) < min_separation_km for la, lo in kept)
-        status[r["site_id"]] = "too_close_to_another_candidate" if close else "recommended"
-        if not close:
-            kept.append((r["latitude"], r["longitude"]))
-    st = spark.createDataFrame(list(status.items()), "site_id int, status string")
-    return scored.join(st, "site_id").select(
-        "site_id", "latitude", "longitude", F.coalesce("cluster_agents", F.lit(0)).alias("cluster_agents"),
-        "nearest_agent_km", "status").orderBy("site_id")
-
-
-def _haversine(lat1, lon1, lat2, lon2) -> float:
-    p1, p2 = math.radians(lat1), math.radians(lat2)
-    h = (math.sin((p2 - p1) / 2) ** 2
-         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
-    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
-
+    cells = unserved_cells(demand_cells(wards, weights, cell), register, reach_km, cell)
+    # Where wards overlap, a cell has the demand of both.
+    found = cells.groupBy("cx", "cy").agg(F.sum("demand").alias("demand"), F.min("ward_code").alias("ward_code")).orderBy("cx", "cy").toPandas()
+    sites, columns = [], "site_id int, ward_code string, latitude double, longitude double, demand double"
+    if len(found):
+        x, y = found["cx"].to_numpy(), found["cy"].to_numpy()
+        grid = np.zeros((y.max() - y.min() + 1, x.max() - x.min() + 1))
+        places = y - y.min(), x - x.min()
+        grid[places] = found["demand"]
+        disk = _disk((np.arange(len(grid)) + y.min() + 0.5) * cell, reach_km, cell)
+        while len(sites) < k:
+            gain = _within(grid, disk)[places]
+            best = int(gain.argmax())
+            if gain[best] <= 0:
+                break
+            row, column = places[0][best], places[1][best]
+            sites.append((len(sites) + 1, found["ward_code"][best], float((y[best] + 0.5) * cell), float((x[best] + 0.5) * cell), float(gain[best])))
+            for (i, j), near in disk.items():
+                if near[row] and 0 <= row + i < grid.shape[0] and 0 <= column + j < grid.shape[1]:
+                    grid[row + i, column + j] = 0
+    return register.sparkSession.createDataFrame(sites, columns)
+
+
+def _disk(latitudes: np.ndarray, reach_km: float, cell: float) -> dict[tuple[int, int], np.ndarray]:
+    """Steps (rows, columns) to cells around, with whether they are within reach from a cell of each grid row."""
+    most = int(reach_km / KM_PER_DEG_LAT / cell / np.cos(np.radians(np.abs(latitudes).max() + 1))) + 1
+    steps = range(-most, most + 1)
+    lat = np.radians(latitudes)
+
+    def away(i: int, j: int) -> np.ndarray:
+        up, right = np.radians(i * cell), np.radians(j * cell)
+        h = np.sin(up / 2) ** 2 + np.cos(lat) * np.cos(lat + up) * np.sin(right / 2) ** 2
+        return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(h))
+
+    near = {(i, j): away(i, j) <= reach_km for i in steps for j in steps}
+    return {step: rows for step, rows in near.items() if rows.any()}
+
+
+def _within(grid: np.ndarray, disk: dict[tuple[int, int], np.ndarray]) -> np.ndarray:
+    """For each cell the sum of the cells within reach."""
+    most = max(max(map(abs, step)) for step in disk)
+    wide = np.pad(grid, most)
+    total = np.zeros_like(grid)
+    for (i, j), near in disk.items():
+        total += near[:, None] * wide[most + i:most + i + grid.shape[0], most + j:most + j + grid.shape[1]]
+    return total
 
 
 def ward_gazetteer(wards: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -84,7 +84,8 @@ def coverage_gaps(spark, base):
 
 
 def suggest_sites(spark, base):
-    return G.suggest_sites(register(spark, base))
+    """Sites for new agents where most demand of the wards is out of every agent's reach."""
+    return G.suggest_sites(wards(spark, base), ward_demand_weights(spark, base), register(spark, base))
 
 
 def ward_demand_weights(spark, base):

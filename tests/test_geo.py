@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from pesaflow.functions.geometry import _inside, convex_hull
@@ -95,3 +97,43 @@ def test_demand_weights_average_ties(spark):
                                 "ward_code string, agents bigint, transactions bigint")
     got = {r.ward_code: r.weight for r in G.ward_demand_weights(agg).collect()}
     assert got == {"a": 0.25, "b": 0.625, "c": 0.625, "d": 0.95}
+
+
+def test_coverage_gaps_equal_all_pairs_where_agents_crowd(spark):
+    """A town, some villages and agents in one spot; the grid gets several cells a radius here."""
+    rng = np.random.default_rng(6)
+    towns = [rng.normal((-1.28, 36.82), 0.01, (500, 2)), rng.normal((-0.1, 34.75), 0.03, (60, 2)), np.full((40, 2), (-4.05, 39.66)), [[0, 0], [-3.0, 38.0]]]
+    at = np.concatenate(towns)
+    df = spark.createDataFrame([(i, float(lat), float(lon)) for i, (lat, lon) in enumerate(at)], "agent_id bigint, latitude double, longitude double")
+    real = at[(at != 0).all(1)]
+    scale = np.array([G.KM_PER_DEG_LAT, G.KM_PER_DEG_LON * np.cos(np.radians(real[:, 0].mean()))])
+    rows = {r.agent_id: r for r in G.coverage_gaps(df).collect()}
+    assert len(rows) == len(real) and 600 not in rows
+    for i, row in rows.items():
+        far = real[np.abs((real - at[i]) * scale).sum(1) > 2]
+        assert row.far_count == len(far) and np.allclose([row.gap_lat, row.gap_lon], far.mean(0))
+
+
+def test_sites_reach_more_demand_than_cluster_centres(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    register, wards, weights = jobs.register(spark, base), jobs.wards(spark, base), jobs.ward_demand_weights(spark, base)
+    cells = G.demand_cells(wards, weights).toPandas()
+    polygons = wards.where("size(geom) > 0").join(weights, "ward_code", "left").agg(F.sum(F.coalesce("weight", F.lit(0.05)))).first()[0]
+    assert math.isclose(cells["demand"].sum(), polygons, rel_tol=0.02)  # A ward smaller than a cell may hold no centre.
+    at = lambda rows: np.array([(r.latitude, r.longitude) for r in rows])
+    km = lambda lat, lon, points: np.array([[G.EARTH_RADIUS_KM * math.acos(min(1, math.sin(a) * math.sin(c) + math.cos(a) * math.cos(c) * math.cos(b - d)))
+                                             for c, d in np.radians(points)] for a, b in np.radians(np.stack([lat, lon], 1))])
+    agents = at(register.collect())
+    sites = jobs.suggest_sites(spark, base).orderBy("site_id").collect()
+    places = at(sites)
+    assert len(sites) == 20 and km(*places.T, agents).min() > 3
+    apart = km(*places.T, places)
+    assert apart[~np.eye(20, dtype=bool)].min() > 3
+
+    open_cells = G.unserved_cells(G.demand_cells(wards, weights), register, 3.0).toPandas()
+    lat, lon, demand = (open_cells[c].to_numpy() for c in ("latitude", "longitude", "demand"))
+    reached = lambda points: demand[(km(lat, lon, points) <= 3).any(1)].sum()
+    assert math.isclose(reached(places), sum(r.demand for r in sites), rel_tol=1e-6)
+    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(register.where("latitude != 0"))
+    centres = np.array(KMeans(k=20, seed=1).fit(features).clusterCenters())
+    assert reached(places) > reached(centres)
