@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pesaflow.functions.columns import MONEY, money
-from pesaflow.functions.windows import next_row
+from pesaflow.functions.windows import next_row, sums_before
 from pesaflow.operators.payments import AS_OF, ts_lit
 
 
@@ -29,17 +30,18 @@ FX_RATES = {"KES": 130, "UGX": 3800, "TZS": 2600, "CDF": 2800, "RWF": 1280, "SSP
 KES_PER_USD = 130
 
 
-def fx_normalize(ledger: DataFrame, rates: dict[str, float] = FX_RATES) -> DataFrame:
-    """Amounts in USD and in KES at fixed rates; unknown currencies give 0 and 0.
+def converted(rates: dict[str, float] = FX_RATES) -> tuple[F.Column, F.Column]:
+    """``amount`` of ``currency`` in USD and in KES at fixed rates; unknown currencies give 0 and 0.
     The rate table is a literal map, so no join is needed."""
     mapping = F.create_map(*[x for k, v in rates.items() for x in (F.lit(k), F.lit(v).cast("decimal(18,6)"))])
     rate = F.try_element_at(mapping, F.upper(F.trim(F.col("currency"))))
     usd = F.col("amount") / rate
-    zero = F.lit(0).cast(MONEY)
-    return ledger.select(
-        "entry_id", "currency", "amount",
-        F.when(rate.isNull(), zero).otherwise(F.round(usd, 2).cast(MONEY)).alias("amount_usd"),
-        F.when(rate.isNull(), zero).otherwise(F.round(usd * KES_PER_USD, 2).cast(MONEY)).alias("amount_kes"))
+    return tuple(F.when(rate.isNull(), F.lit(0).cast(MONEY)).otherwise(F.round(x, 2).cast(MONEY)) for x in (usd, usd * KES_PER_USD))
+
+
+def fx_normalize(ledger: DataFrame, rates: dict[str, float] = FX_RATES) -> DataFrame:
+    usd, kes = converted(rates)
+    return ledger.select("entry_id", "currency", "amount", usd.alias("amount_usd"), kes.alias("amount_kes"))
 
 
 def structuring_count_rule(ledger: DataFrame, low=900_000, high=1_000_000, min_count: int = 3) -> DataFrame:
@@ -126,6 +128,49 @@ def aml_risk_profile(ledger: DataFrame, as_of=AS_OF, days: int = 90) -> DataFram
                     "in_band", "band_share", "risk_level"))
 
 
+# Monitoring limits; a value at a limit doesn't break it.
+DAILY_VALUE, MONTHLY_VALUE, HOURLY_ENTRIES, DAILY_ENTRIES, CASH = 10_000_000, 50_000_000, 20, 100, 500_000
+
+
+def cash_spikes(entries: DataFrame, days: int = 90, least: int = CASH) -> DataFrame:
+    """Entries (account_id, entry_id, booked_at, value) of at least ``least`` that exceed the mean of the
+    account's entries in the ``days`` before by more than three sample standard deviations.
+
+    The history is the difference of two running sums, in whole cents and their squares, so it is
+    exact and no account's entries are compared with each other.
+    """
+    cents = (F.col("value") * 100).cast("decimal(18,0)")
+    history = entries.select("account_id", F.col("booked_at").alias("at"), F.lit(1).alias("n"), cents.alias("s"), (cents * cents).cast("decimal(38,0)").alias("q"))
+    large = entries.where(F.col("value") >= least).select("account_id", "entry_id", "booked_at", "value")
+    ends = F.array(F.struct(F.col("booked_at").alias("at"), F.lit(1).alias("sign")),
+                   F.struct((F.col("booked_at") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("at"), F.lit(-1).alias("sign")))
+    asked = history.unionByName(large.select("*", F.inline(ends)), allowMissingColumns=True)
+    summed = sums_before(asked, ["account_id"], "at", ["n", "s", "q"]).where(F.col("sign").isNotNull())
+    part = lambda c: F.sum(F.col("sign") * F.coalesce(f"before_{c}", F.lit(0))).cast("decimal(38,0)").alias(c)
+    known = summed.groupBy("account_id", "entry_id", "booked_at", "value").agg(part("n"), part("s"), part("q"))
+    n, s, q = (F.col(c).cast("double") for c in "nsq")
+    deviation = F.sqrt(F.greatest(F.lit(0.0), (q - s * s / n) / (n - 1)))
+    return known.where((F.col("n") >= 2) & (F.col("value").cast("double") * 100 > s / n + 3 * deviation)).select("account_id", "entry_id", "booked_at", "value")
+
+
+def account_limit_alerts(ledger: DataFrame) -> DataFrame:
+    """Every account, rule and period in which the account broke a monitoring limit, with what was observed.
+
+    Value and number of entries are summed once per account and hour; days and months follow from that.
+    """
+    entries = ledger.select("entry_id", "account_id", "booked_at", F.abs(converted()[1]).alias("value"))
+    period = lambda unit, c="period_start": F.date_trunc(unit, F.col(c)).alias("period_start")
+    totals = lambda rows, unit: rows.groupBy("account_id", period(unit)).agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+    hours = entries.groupBy("account_id", period("hour", "booked_at")).agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value"))
+    days = totals(hours, "day")
+    spikes = cash_spikes(entries).groupBy("account_id", period("day", "booked_at")).agg(F.max("value").alias("value"))
+    rules = (("daily_value", days, "value", DAILY_VALUE), ("monthly_value", totals(days, "month"), "value", MONTHLY_VALUE),
+             ("hourly_count", hours, "n", HOURLY_ENTRIES), ("daily_count", days, "n", DAILY_ENTRIES), ("cash_spike", spikes, "value", 0))
+    alerts = [rows.where(F.col(c) > limit).select("account_id", F.lit(rule).alias("rule"), "period_start", F.col(c).cast("double").alias("observed"))
+              for rule, rows, c, limit in rules]
+    return reduce(DataFrame.unionByName, alerts)
+
+
 DEBT_WORDS = ("loan", "interest", "debt", "penalty")
 
 
@@ -267,3 +312,18 @@ SELECT entry_id, currency, amount,
        ELSE CAST(sign(cents) * ((2 * abs(cents) * 130 + rate) // (2 * rate)) AS DECIMAL(18, 2)) / 100 END AS amount_kes
 FROM r
 """
+
+ACCOUNT_LIMIT_ALERTS_SQL = f"""
+WITH fx AS ({FX_NORMALIZE_SQL})
+, e AS (SELECT l.account_id, l.booked_at, abs(fx.amount_kes) AS v FROM bank_ledger l JOIN fx USING (entry_id)),
+h AS (
+  SELECT a.account_id, a.booked_at, a.v, count(*) AS n, avg(b.v::DOUBLE) AS mean, stddev_samp(b.v::DOUBLE) AS sd
+  FROM e a JOIN e b ON a.account_id = b.account_id AND b.booked_at >= a.booked_at - INTERVAL 90 DAY AND b.booked_at < a.booked_at
+  WHERE a.v >= 500000 GROUP BY ALL),
+d AS (SELECT account_id, date_trunc('day', booked_at) AS p, count(*) AS n, sum(v) AS v FROM e GROUP BY ALL)
+SELECT account_id, 'daily_value' AS rule, p AS period_start, v::DOUBLE AS observed FROM d WHERE v > 10000000
+UNION ALL SELECT account_id, 'daily_count', p, n FROM d WHERE n > 100
+UNION ALL SELECT account_id, 'monthly_value', date_trunc('month', booked_at), sum(v) FROM e GROUP BY ALL HAVING sum(v) > 50000000
+UNION ALL SELECT account_id, 'hourly_count', date_trunc('hour', booked_at), count(*) FROM e GROUP BY ALL HAVING count(*) > 20
+UNION ALL SELECT account_id, 'cash_spike', date_trunc('day', booked_at), max(v) FROM h WHERE n >= 2 AND v > mean + 3 * sd GROUP BY ALL
+"""

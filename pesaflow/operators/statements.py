@@ -234,6 +234,33 @@ def statement_lines(cells: DataFrame) -> DataFrame:
         _line_value(F.col("cell.text")).alias("value"))
 
 
+# Metrics of the warehouse, named as in the supervisory returns.
+PUBLISHED_METRICS = (
+    "total_assets", "customer_deposits", "gross_loans", "non_performing_loans", "npl_ratio_pct", "shareholders_equity",
+    "interest_income", "interest_expense", "net_interest_income", "operating_expenses", "profit_after_tax")
+
+
+def metric_name(label: F.Column) -> F.Column:
+    """A line's label as a metric name: lower case, words joined by '_', '(%)' as 'pct'."""
+    return F.regexp_replace(F.replace(F.replace(F.lower(label), F.lit("'"), F.lit("")), F.lit("(%)"), F.lit("pct")), "[ -]", "_")
+
+
+def published_metrics(lines: DataFrame) -> DataFrame:
+    """Per bank, fiscal year and metric: the first and the last published value, the number of
+    statements that hold it, and by how much the last one restates the first.
+
+    A line counts for the year in its column's header, often the year before the statement's own.
+    """
+    order = F.struct("published_on", "table_id", "row_no", "col_no")
+    metric = metric_name(F.col("label"))
+    known = lines.where(F.col("value").isNotNull() & F.col("header").rlike(r"^[0-9]{4}\z") & metric.isin(*PUBLISHED_METRICS))
+    change = (F.col("last_value") - F.col("first_value")) / F.nullif(F.abs("first_value"), F.lit(0.0)) * 100
+    return (known.groupBy("bank_id", F.col("header").cast("int").alias("fiscal_year"), metric.alias("metric"))
+            .agg(F.min_by("value", order).alias("first_value"), F.max_by("value", order).alias("last_value"),
+                 F.countDistinct("table_id").alias("statements"))
+            .withColumn("restated_pct", change))
+
+
 _LINES_SQL = r"""
 WITH cells AS (
   SELECT *, regexp_replace(text, '^\s+|\s+$', '', 'g') AS t FROM statement_cells),
@@ -290,3 +317,13 @@ SELECT bank_id, year, rn AS returns_npl, sn AS statement_npl, CASE WHEN whole TH
   CASE WHEN whole THEN CASE WHEN abs(gap) <= 5 THEN (rn + sn) / 2 ELSE rn END END AS agreed_npl
 FROM j
 """
+
+PUBLISHED_METRICS_SQL = _LINES_SQL + """
+, m AS (SELECT *, CAST(header AS INT) AS fiscal_year, replace(replace(replace(replace(lower(label), '''', ''), '(%)', 'pct'), ' ', '_'), '-', '_') AS metric
+        FROM lines WHERE value IS NOT NULL AND regexp_full_match(header, '[0-9]{4}')),
+v AS (SELECT bank_id, fiscal_year, metric, arg_min(value, (published_on, table_id, row_no, col_no)) AS first_value,
+        arg_max(value, (published_on, table_id, row_no, col_no)) AS last_value, count(DISTINCT table_id) AS statements
+      FROM m WHERE metric IN ('total_assets', 'customer_deposits', 'gross_loans', 'non_performing_loans', 'npl_ratio_pct', 'shareholders_equity',
+        'interest_income', 'interest_expense', 'net_interest_income', 'operating_expenses', 'profit_after_tax') GROUP BY ALL)
+SELECT *, CASE WHEN first_value <> 0 THEN (last_value - first_value) / abs(first_value) * 100 END AS restated_pct FROM v
+"""

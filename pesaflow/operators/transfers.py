@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pesaflow.functions.columns import mean6, money, pct, time_bin
+from pesaflow.session import new_location
+from pesaflow.sources.sinks import written
 
 
 def clean_transfers(transfers: DataFrame) -> DataFrame:
@@ -19,6 +22,53 @@ def clean_transfers(transfers: DataFrame) -> DataFrame:
             .withColumn("time_bin", time_bin("hour")))
 
 
+def _sent_on(transfers: DataFrame, received: DataFrame, days: int) -> DataFrame:
+    """Transfers whose sender received money (phone, at) in the ``days`` before.
+
+    Time is cut into spans of ``days``. A transfer needs only the last receipt before it, which
+    lies in its own span or is the last one of the span before. So a phone's rows are ordered
+    span by span, and no transfer is paired with every receipt.
+    """
+    width = days * 86_400_000_000
+    span = lambda c: F.floor(F.unix_micros(c) / width)
+    sent = transfers.join(received.select(F.col("phone").alias("sender_id")).distinct(), "sender_id", "left_semi")
+    last = received.groupBy("phone", (span("at") + 1).alias("span")).agg(F.max("at").alias("at"))
+    receipts = received.select("phone", span("at").alias("span"), "at").unionByName(last).select(
+        F.col("phone").alias("sender_id"), "span", F.col("at").alias("at"), F.col("at").alias("received"))
+    before = Window.partitionBy("sender_id", "span").orderBy(F.unix_micros("at")).rangeBetween(Window.unboundedPreceding, -1)
+    rows = sent.withColumn("span", span("ts")).withColumn("at", F.col("ts")).unionByName(receipts, allowMissingColumns=True)
+    latest = rows.withColumn("latest", F.max("received").over(before)).where(F.col("txn_id").isNotNull())
+    return latest.where(F.unix_micros("ts") - F.unix_micros("latest") <= width).select(*transfers.columns)
+
+
+def money_trail(clean: DataFrame, days: int = 30) -> DataFrame:
+    """Transfers that carried on the money of a known fraud, with ``hop``, the fewest steps from it.
+
+    A transfer follows another if its sender received that one at most ``days`` before. Hop by hop,
+    the transfers reached for the first time are written, and only the phones that got them are
+    followed on. Money sent in a circle reaches no new transfer, so the search ends.
+    """
+    spark, at = clean.sparkSession, new_location(clean.sparkSession, "work/money_trail")
+    transfers = written(clean.select("txn_id", "ts", "sender_id", "receiver_id", "amount", "is_fraud_flag"), "transfers")
+    found, hop = transfers.where("is_fraud_flag"), 0
+    schema = StructType([*transfers.schema.fields, StructField("hop", IntegerType())])
+    while True:
+        found.write.parquet(f"{at}/hop={hop}")
+        traced = spark.read.schema(schema).parquet(at)
+        newest = traced.where(F.col("hop") == hop).groupBy(F.col("receiver_id").alias("phone"), F.col("ts").alias("at")).agg(F.lit(1))
+        if newest.isEmpty():
+            return traced
+        found = _sent_on(transfers, newest.select("phone", "at"), days).join(traced.select("txn_id"), "txn_id", "left_anti").select(*transfers.columns)
+        hop += 1
+
+
+def fraud_money_trail(clean: DataFrame) -> DataFrame:
+    """Every phone that money of a known fraud reached: fewest hops, traced transfers and their value, and the first receipt."""
+    return money_trail(clean).groupBy(F.col("receiver_id").alias("phone")).agg(
+        F.min("hop").alias("hops"), F.count(F.lit(1)).alias("traced_transfers"), money(F.sum("amount")).alias("traced_value"),
+        F.min("ts").alias("first_received_at"))
+
+
 def volume_trend(clean: DataFrame) -> DataFrame:
     """Daily count, value and fraud count, with zero rows for empty days."""
     daily = clean.groupBy(F.to_date("ts").alias("day")).agg(
@@ -149,3 +199,15 @@ SELECT txn_id, c.sender_id, amount, day_count, sender_mean, sender_stddev,
   CASE WHEN sender_stddev <> 0 THEN (CAST(amount AS DOUBLE) - sender_mean) / sender_stddev END AS z
 FROM c JOIN s USING (sender_id) JOIN dc ON dc.sender_id = c.sender_id AND dc.day = CAST(c.ts AS DATE)
 """
+
+FRAUD_MONEY_TRAIL_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT ON (txn_id) txn_id, ts, sender_id, receiver_id, amount, is_fraud FROM wallet_transfers WHERE amount > 0),
+trail AS (
+  SELECT 0 AS hop, txn_id, ts, receiver_id FROM c WHERE is_fraud = 1
+  UNION
+  SELECT t.hop + 1, c.txn_id, c.ts, c.receiver_id FROM trail t JOIN c ON c.sender_id = t.receiver_id AND c.ts > t.ts AND c.ts <= t.ts + INTERVAL 30 DAY
+  WHERE t.hop < 200),
+first AS (SELECT txn_id, min(hop) AS hop FROM trail GROUP BY txn_id)
+SELECT receiver_id AS phone, min(hop) AS hops, count(*) AS traced_transfers, CAST(sum(amount) AS DECIMAL(18, 2)) AS traced_value, min(ts) AS first_received_at
+FROM first JOIN c USING (txn_id) GROUP BY receiver_id
+"""

@@ -72,6 +72,10 @@ def statement_lines(spark, base):
     return statements.statement_lines(read_table(spark, base, "statement_cells"))
 
 
+def published_metrics(spark, base):
+    return statements.published_metrics(statement_lines(spark, base))
+
+
 def npl_reconciliation(spark, base):
     returned = B.returned_npl(read_table(spark, base, "bank_returns"))
     return B.reconcile_npl(returned, B.published_npl(statement_lines(spark, base)))

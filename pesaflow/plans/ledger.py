@@ -46,3 +46,7 @@ def aml_risk_profile(spark, base):
 
 def cashflow_credit_score(spark, base):
     return L.cashflow_credit_score(ledger(spark, base))
+
+
+def account_limit_alerts(spark, base):
+    return L.account_limit_alerts(ledger(spark, base))

@@ -42,3 +42,7 @@ def amount_zscores(spark, base):
 
 def fraud_by_county(spark, base):
     return T.fraud_by_county(cleaned(spark, base))
+
+
+def fraud_money_trail(spark, base):
+    return T.fraud_money_trail(cleaned(spark, base))
