@@ -267,16 +267,25 @@ def union_trade_feeds(feeds: list[DataFrame], usd_rate: float = 130.0) -> DataFr
         (value * 0.25 * 0.95).alias("duty_m_kes"), F.lit(10.0).alias("risk_score"))
 
 
-def trade_balance(duty: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Per year: recorded imports (from ``duty_collection``), the benchmark import value
-    and their difference. Each side is summed to (HS code, year) before the join, so a
-    code with many origins does not multiply the other side."""
-    d = duty.groupBy("hs_code", "year").agg(F.sum("value_m_kes").alias("imports_m_kes"))
-    b = benchmarks.groupBy("hs_code", "year").agg(F.sum("value_m_kes").alias("benchmark_m_kes"))
-    j = d.join(b, ["hs_code", "year"], "left")
-    return (j.groupBy("year").agg(F.sum("imports_m_kes").alias("imports_m_kes"),
-                                  F.sum("benchmark_m_kes").alias("benchmark_m_kes"))
-            .withColumn("difference_m_kes", F.col("imports_m_kes") - F.col("benchmark_m_kes")))
+def trade_discrepancy(duty: DataFrame, reported: DataFrame, tolerance_pct: float = 10.0) -> DataFrame:
+    """Per year and partner country: declared imports (``duty_collection``) beside the exports that the
+    partner reports for the same goods (``union_trade_feeds``), in million KES.
+
+    Both sides are summed per HS code before the join. ``missing`` is what partners report
+    beyond the declarations, good by good, so that too much of one doesn't hide too little of
+    another; ``undeclared_codes`` counts goods that were reported but never declared. A country is
+    ``suspicious`` if more than ``tolerance_pct`` of what it reports is missing: freight and
+    insurance put declared values above reported ones, never below.
+    """
+    keys = ["hs_code", "year", "origin_country"]
+    value = F.coalesce(F.sum(F.col("value_m_kes").cast("double")), F.lit(0.0))
+    sides = duty.groupBy(*keys).agg(value.alias("declared")).join(reported.groupBy(*keys).agg(value.alias("reported")), keys, "full")
+    declared, exported = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("declared", "reported"))
+    total = sides.groupBy("year", "origin_country").agg(
+        F.sum(declared).alias("declared_m_kes"), F.sum(exported).alias("reported_m_kes"), F.sum(F.greatest(exported - declared, F.lit(0.0))).alias("missing_m_kes"),
+        F.count_if((exported > 0) & F.col("declared").isNull()).alias("undeclared_codes"))
+    share = pct("missing_m_kes", "reported_m_kes")
+    return total.withColumn("missing_pct", share).withColumn("suspicious", F.coalesce(share > tolerance_pct, F.lit(False)))
 
 
 # Shares of monthly revenue assigned to each tax head when only totals are known.

@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# "Income Tax: KES 1,234.5 billion"-style statements: a name of letters and spaces, a
-# colon, then this figure (group 1 the text it takes up, group 2 the number).
-FIGURE = r"(?i)^(\s*(?:KES)?\s*([\d,]+\.?\d*)\s*(?:billion|million|thousand|bn|m|k)?)"
-# First "<Month> <year>" of a text gives its report date.
-REPORT_DATE = r"([A-Za-z]+)\s+(\d{4})"
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
+# Money as reports write it: perhaps a currency, digits with commas, perhaps a unit.
+CURRENCIES = ("KES", "KSh", "Sh")
+NUMBER = r"[0-9][0-9,]*(?:[.][0-9]+)?"
+UNITS = {"thousand": 1e3, "million": 1e6, "billion": 1e9}
+SHORT_UNITS = ("bn", "m", "k")
+# What follows the colon of a "name: figure" statement (group 1 all of it, group 2 the number).
+FIGURE = rf"(?i)^(\s*(?:{CURRENCIES[0]}\s*)?([0-9,]+[.]?[0-9]*)\s*(?:{'|'.join([*UNITS, *SHORT_UNITS])})?)"
+# The first month and year of a text date the report.
+REPORT_DATE = rf"(?i)\b({'|'.join(MONTHS)})\s+([0-9]{{4}})\b"
 
 # Tax heads by the first of these fragments found in the lower-cased name.
 TAX_HEAD_FRAGMENTS = (
@@ -138,30 +143,34 @@ def extract_html_table(pages: DataFrame, id_col: str = "page_id", html_col: str
 # Periods to be read: a numbered quarter or half ("Q3 2024", "H1 FY2024"), and a span that ends
 # on a date ("year ended 31 March 2024", "nine months to 30 September 2024").
 SPANS = ("quarter", "half year", "financial year", "year", "three months", "six months", "nine months", "twelve months")
-MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
 REPORTING_PERIOD = (rf"(?i)\b(?:[QH][1-4],? +(?:FY ?)?|(?:{'|'.join(SPANS)}) +(?:ended|ending|to) +(?:[0-9]{{1,2}} +)?"
                     rf"(?:(?:{'|'.join(MONTHS)}),? +)?)[0-9]{{4}}\b")
-# Result figures: the first number after any of the keywords (case ignored, same line).
-RESULT_KEYWORDS = (
-    ("revenue", "revenue|total revenue"), ("ebitda", "ebitda"), ("net_profit", "profit|net profit|net income"),
-    ("earnings_per_share", "eps|earnings per share"), ("dividend_per_share", "dividend|dps"),
-)
+# Names that announcements give each figure, the most telling first.
+RESULT_NAMES = {
+    "revenue": ("total revenue", "revenue", "turnover"),
+    "ebitda": ("ebitda",),
+    "net_profit": ("profit after tax", "net profit", "net income", "profit"),
+    "earnings_per_share": ("earnings per share", "eps"),
+    "dividend_per_share": ("dividend per share", "dps", "dividend")}
+
+
+def figure_after(text: F.Column, name: str) -> F.Column:
+    """The first number behind a name on its line, times its unit; null if there is none. A loss is negative."""
+    pattern = rf"(?i)\b{name}\b([^0-9\n]*)({NUMBER})(?:\s*({'|'.join(UNITS)}))?"
+    part = lambda group: F.regexp_extract(text, pattern, group)
+    unit = F.create_map(*(F.lit(x) for pair in UNITS.items() for x in pair))
+    value = F.replace(part(2), F.lit(","), F.lit("")).try_cast("double") * F.coalesce(F.try_element_at(unit, F.lower(part(3))), F.lit(1.0))
+    return F.when(part(1).rlike(r"(?i)\bloss\b|[-(]$"), -value).otherwise(value)
 
 
 def extract_results(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per results announcement: the reporting period ('Q3 2024', 'Year ended 31 March
-    2024', ...; 'unknown' when absent) and the first number after each figure's
-    keywords, commas removed, 0 when there is none."""
+    2024', ...; 'unknown' when absent) and each figure, by the first of its names that has a
+    number, 0 when none has."""
     text = F.col(text_col)
     period = F.regexp_extract(text, REPORTING_PERIOD, 0)
-    figures = [F.coalesce(F.regexp_replace(F.regexp_extract(text, f"(?i)(?:{words}).*?([0-9][0-9,]*)", 1), ",", "")
-                          .try_cast("double"), F.lit(0.0)).alias(name)
-               for name, words in RESULT_KEYWORDS]
-    return docs.select(F.col(id_col), F.when(period != "", period).otherwise(F.lit("unknown")).alias("reporting_period"),
-                       *figures)
-
-
-DECIMAL = r"(\d+\.\d+)"
+    figures = [F.coalesce(*(figure_after(text, name) for name in names), F.lit(0.0)).alias(figure) for figure, names in RESULT_NAMES.items()]
+    return docs.select(F.col(id_col), F.when(period != "", period).otherwise(F.lit("unknown")).alias("reporting_period"), *figures)
 
 
 def extract_macro_indicators(pages: DataFrame, id_col: str = "doc_id", page_col: str = "page_no",
@@ -172,20 +181,19 @@ def extract_macro_indicators(pages: DataFrame, id_col: str = "doc_id", page_col:
     million KES), the inflation rate (the last decimal on its page) and the KES per US
     dollar rate (the last decimal on the '1 US Dollar' line)."""
     text, page = F.col(text_col), F.col(page_col)
+    decimals = lambda t: F.regexp_extract_all(t, F.lit(r"([0-9]+[.][0-9]+)"), F.lit(1))
 
     def billions(phrase: str) -> F.Column:
-        found = F.regexp_extract(text, rf"(?is){phrase}.*?KSh ([\d\.,]+) billion", 1)
-        return F.when(page == trade_page, F.regexp_replace(found, ",", "").try_cast("double") * 1000)
+        found = F.regexp_extract(text, rf"(?i){phrase}[^0-9]*?(?:{'|'.join(CURRENCIES)})\s*({NUMBER})\s*billion", 1)
+        return F.when(page == trade_page, F.replace(found, F.lit(","), F.lit("")).try_cast("double") * 1000)
 
-    decimals = F.regexp_extract_all(text, F.lit(DECIMAL), 1)
-    usd_line = F.regexp_extract(text, r"(?m)^(.*1 US Dollar.*)$", 1)
-    usd = F.element_at(F.regexp_extract_all(usd_line, F.lit(DECIMAL), 1), -1)
+    dollar = F.filter(F.split(text, "\n"), lambda line: line.contains("1 US Dollar"))
+    usd = F.try_element_at(decimals(F.get(dollar, F.lit(0))), F.lit(-1))
     per_page = pages.select(
         F.col(id_col),
         billions("total exports").alias("exports"), billions("value of imports").alias("imports"),
-        F.when((page == inflation_page) & (F.size(decimals) > 0), F.element_at(decimals, -1).cast("double"))
-        .alias("inflation"),
-        F.when((page == fx_page) & (usd_line != ""), usd.cast("double")).alias("usd"))
+        F.when(page == inflation_page, F.try_element_at(decimals(text), F.lit(-1)).cast("double")).alias("inflation"),
+        F.when(page == fx_page, usd.cast("double")).alias("usd"))
     per_doc = per_page.groupBy(id_col).agg(*[F.max(c).alias(c) for c in ("exports", "imports", "inflation", "usd")])
     stacked = per_doc.selectExpr(
         id_col, "stack(4, 'Total Exports', exports, 'M KES', 'Total Imports', imports, 'M KES', "

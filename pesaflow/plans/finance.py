@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pesaflow.functions.columns import money
 from pesaflow.operators import economy
 from pesaflow.operators import fiscal as X
 from pesaflow.operators import loans as LN
+from pesaflow.session import new_location
+from pesaflow.sources.files import table_scan_with_fallback
+from pesaflow.sources.sinks import export_snapshot, same_rows, written
 from pesaflow.sources.tables import read_table
 
 
@@ -105,3 +111,18 @@ def vat_gap(spark, base, gdp_m_kes: dict[int, float] = GDP_M_KES, shares: dict[s
         "sector", "year", F.col("sector_gdp_m_kes").alias("value_added_m_kes"), money("theoretical_vat_m_kes").alias("potential_vat_m_kes"),
         F.col("actual_vat_m_kes").alias("paid_vat_m_kes"), money("vat_gap_m_kes").alias("gap_m_kes"), F.col("c_efficiency_ratio").alias("efficiency"),
         F.round(F.col("c_efficiency_ratio") - F.col("prev_year_efficiency"), 4).alias("efficiency_change"))
+
+
+SNAPSHOT_MARTS = {"revenue_by_tax_head": revenue_by_tax_head, "target_vs_actual": target_vs_actual, "duty_collection": duty_collection,
+                  "trade_by_hs_code": trade_by_hs_code, "taxpayer_registrations": taxpayer_registrations}
+
+
+def fiscal_snapshots(spark, base):
+    """Export the marts that the tax and customs dashboards read as text snapshots, load each as a
+    dashboard without its mart does, and tell whether all rows came back."""
+    root, checks = new_location(spark, "snapshots/fiscal"), []
+    for name, mart in SNAPSHOT_MARTS.items():
+        rows = written(mart(spark, base), name)
+        loaded = table_scan_with_fallback(spark, f"{root}/missing/{name}", export_snapshot(rows, f"{root}/{name}"), rows.schema)
+        checks.append(same_rows(rows, loaded).select(F.lit(name).alias("mart"), "row_count", "restored"))
+    return reduce(DataFrame.unionByName, checks)

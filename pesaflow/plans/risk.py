@@ -10,8 +10,8 @@ from pesaflow.operators import payments as P
 from pesaflow.operators import risk as R
 from pesaflow.plans.payments import staged
 from pesaflow.session import new_location
+from pesaflow.sources.sinks import exists
 from pesaflow.sources.tables import read_table
-from pesaflow.streaming.tables import path_exists
 
 
 def customer_fraud_score(spark, base):
@@ -81,7 +81,7 @@ def train_and_save(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
 def saved_model_path(spark: SparkSession, base: str) -> str:
     """The classifier saved for these tables in this application, trained now if there is none."""
     path = _SAVED_MODELS.get((spark.sparkContext.applicationId, base))
-    if path is None or not path_exists(spark, path):
+    if path is None or not exists(spark, path):
         path, _ = train_and_save(spark, base)
     return path
 

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pesaflow.operators import quality as Q
 from pesaflow.session import new_location
+from pesaflow.sources.sinks import exists
 from pesaflow.sources.tables import read_table
 from pesaflow.streaming import failures as F
 from pesaflow.streaming import payments as S
-from pesaflow.streaming.tables import path_exists, read_appended, read_latest
+from pesaflow.streaming.tables import read_appended, read_latest
 
 
 def _finish(q: StreamingQuery) -> None:
@@ -30,7 +31,7 @@ def run_ingest(spark: SparkSession, base: str) -> str:
     root = new_location(spark, "streams/payment_ingest")
     target = f"{root}/staged"
     _finish(S.start_payment_ingest(spark, base, target, f"{root}/_checkpoint"))
-    if not path_exists(spark, target):
+    if not exists(spark, target):
         spark.createDataFrame([], S.STAGED_SCHEMA).write.parquet(target)  # A stream can't start on a missing folder.
     return target
 

@@ -15,10 +15,18 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+# Text comes back as it was written: an unquoted empty field is null and a quoted one '', quotes are
+# doubled, and padding and line breaks stay. Used for reading and writing.
+EMPTY = "\ue000"  # Stands for '' while Spark reads, since it would take that for null. No text consists of this private character.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headed CSV with a declared schema; malformed fields become null rather than
     failing the load."""
-    return spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, emptyValue=EMPTY, mode="PERMISSIVE").csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.replace(EMPTY, "", texts) if texts else rows
 
 
 def csv_full_load(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:

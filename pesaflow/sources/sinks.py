@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pesaflow.functions.columns import scalars
 from pesaflow.session import new_location
+from pesaflow.sources.files import CSV_OPTIONS
 
 
 def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -62,7 +63,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -75,7 +76,7 @@ def incremental_append(spark: SparkSession, target_path: str, incoming: DataFram
     the same batch twice appends nothing the second time. An absent or empty
     target takes every row. Returns the number of rows appended.
     """
-    if _exists(spark, target_path):
+    if exists(spark, target_path):
         target = spark.read.schema(incoming.schema).parquet(target_path)
         mark = scalars(target.agg(F.max(ts_col).alias("mark")))["mark"]
         new_rows = incoming.where(mark.isNull() | (F.col(ts_col) > mark))
@@ -105,7 +106,7 @@ def upsert_by_key(spark: SparkSession, register_path: str | None, incoming: Data
     replaces ``register_path``.
     """
     merged = incoming
-    if register_path and _exists(spark, register_path):
+    if register_path and exists(spark, register_path):
         current = spark.read.schema(incoming.schema).parquet(register_path)
         merged = current.unionByName(incoming)
     out = new_location(spark, f"registers/{name}")
@@ -123,11 +124,21 @@ def replace_where(spark: SparkSession, target_path: str, incoming: DataFrame,
 
 
 def export_snapshot(df: DataFrame, path: str, fmt: str = "csv") -> str:
-    """Dump a mart as headed CSV or as JSON lines."""
+    """Write a mart as headed CSV or as JSON lines, in place of an earlier snapshot."""
     if fmt == "csv":
-        df.write.mode("overwrite").option("header", "true").csv(path)
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         df.write.mode("overwrite").json(path)
     else:
         raise ValueError(f"unknown snapshot format {fmt!r}")
     return path
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """One row: ``row_count`` of the first table, and whether both hold the same rows equally often (``restored``).
+
+    Rows are counted with a sign for their table, so the tables are read once and never joined.
+    """
+    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    left = signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_left"), F.count_if(F.col("_sign") == 1).alias("_rows"))
+    return left.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"), (F.count_if(F.col("_left") != 0) == 0).alias("restored"))

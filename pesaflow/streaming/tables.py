@@ -14,33 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH = "batch"
-
+from pesaflow.sources.sinks import exists
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+BATCH = "batch"
 
 
 def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     """What ``foreachBatch`` calls to add each batch's rows to the table once."""
     def write(rows: DataFrame, batch_id: int) -> None:
         folder = f"{target}/{BATCH}={batch_id}"
-        if not path_exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        if not exists(rows.sparkSession, f"{folder}/_SUCCESS"):
             rows.write.mode("overwrite").parquet(folder)
     return write
 
 
 def read_appended(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """All rows that the batches added."""
-    if not path_exists(spark, target):
+    if not exists(spark, target):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def read_latest(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """The newest row of every key."""
-    if not path_exists(spark, target):
+    if not exists(spark, target):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(target)
     others = [c for c in schema.fieldNames() if c not in keys]

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pesaflow.functions.allocation import share_out
 from pesaflow.operators.fiscal import latest_collections
 from pesaflow.plans import finance
+from pesaflow.session import new_location
+from pesaflow.sources.files import read_csv
+from pesaflow.sources.sinks import export_snapshot, same_rows
 from pesaflow.sources.tables import read_table
 
 
@@ -56,3 +59,20 @@ def test_vat_gap(spark, sf_small):
 
 def test_vat_gap_on_odd_rows(spark, odd_dir):
     assert finance.vat_gap(spark, odd_dir).where("paid_vat_m_kes < 0 or efficiency is null").count() == 0
+
+
+def test_snapshots_load_back(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        rows = finance.fiscal_snapshots(spark, folder).collect()
+        assert {r.mart for r in rows} == set(finance.SNAPSHOT_MARTS) and all(r.restored for r in rows)
+        assert next(r.row_count for r in rows if r.mart == "duty_collection") == finance.duty_collection(spark, folder).count()
+
+
+def test_snapshots_keep_odd_text_and_replace_earlier_ones(spark):
+    at = new_location(spark, "test/snapshot")
+    text = [None, "", " padded ", 'a "b", c', "two\nlines\r\n", "\\N", "007", "\\", '"', "ü,漢", "\t", "null", "text"]
+    rows = spark.createDataFrame([(t, 0.1 + i, i) for i, t in enumerate(text)] + [(None, None, None), ("", 1e-300, 1)] * 2, "t string, d double, i int")
+    for _ in range(2):
+        loaded = read_csv(spark, export_snapshot(rows, at), rows.schema)
+        assert tuple(same_rows(rows, loaded).first()) == (17, True)
+    assert not same_rows(rows, loaded.distinct()).first().restored and not same_rows(rows.where("i = 3"), rows.where("i = 4")).first().restored

@@ -96,10 +96,12 @@ def test_remittances_trade_and_agents(spark):
                                  "value_usd double")
     u = FI.union_trade_feeds([feed, feed.limit(0)]).collect()
     assert len(u) == 1 and u[0].value_m_kes == 130.0 and abs(u[0].duty_m_kes - 30.875) < 1e-9
-    duty = spark.createDataFrame([("0303", 2023, 5.0), ("0303", 2023, 5.0)], "hs_code string, year int, value_m_kes double")
-    bench = spark.createDataFrame([("0303", 2023, 4.0), ("0303", 2023, 4.0)], "hs_code string, year int, value_m_kes double")
-    b = FI.trade_balance(duty, bench).collect()[0]
-    assert (b.imports_m_kes, b.benchmark_m_kes, b.difference_m_kes) == (10.0, 8.0, 2.0)
+    columns = "hs_code string, year int, origin_country string, value_m_kes double"
+    duty = spark.createDataFrame([("0303", 2023, "IN", 5.0), ("0303", 2023, "IN", 5.0), ("8703", 2023, "IN", 9.0), ("8703", 2023, "JP", 1.0)], columns)
+    reported = spark.createDataFrame([("0303", 2023, "IN", 12.0), ("8703", 2023, "IN", 4.0), ("9999", 2023, "IN", 4.0)], columns)
+    found = {r.origin_country: r for r in FI.trade_discrepancy(duty, reported).collect()}
+    assert tuple(found["IN"])[2:] == (19.0, 20.0, 6.0, 1, 30.0, True)
+    assert tuple(found["JP"])[2:] == (1.0, 0.0, 0.0, 0, None, False)
     rows = spark.createDataFrame([(1, "T2", dt.datetime(2024, 1, 2), None, "Kisumu", 2.0),
                                   (1, "T1", dt.datetime(2024, 1, 1), "Ann", None, 3.0)],
                                  "agent_id bigint, transaction_id string, transaction_time timestamp, agent_name string, "

@@ -73,8 +73,8 @@ def test_results_figures(spark):
     docs = spark.createDataFrame([(1, text), (2, "nothing here")], "doc_id bigint, text string")
     got = {r.doc_id: r for r in R.extract_results(docs).collect()}
     assert got[1].reporting_period == "Year ended 31 March 2024"
-    assert got[1].revenue == 335420.0 and got[1].ebitda == 1601.0 and got[1].net_profit == 52000.0
-    assert got[1].earnings_per_share == 1.0 and got[1].dividend_per_share == 0.0
+    assert got[1].revenue == 335420e6 and got[1].ebitda == 1601e9 and got[1].net_profit == 52000.0
+    assert got[1].earnings_per_share == 1.3 and got[1].dividend_per_share == 0.0
     assert got[2].reporting_period == "unknown" and got[2].revenue == 0.0
 
 
