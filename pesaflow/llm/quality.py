@@ -27,9 +27,8 @@ from pesaflow.llm.text import SPACE, Texts, combine, map_texts
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
-# Last bytes of closing punctuation, with those of the characters … ” ’ » in UTF-8.
-CLOSING = np.zeros(256, bool)
-CLOSING[[*b".!?:;\"')]", 0xA6, 0x9D, 0x99, 0xBB]] = True
+# Characters that may end a sentence or what is quoted or bracketed in it, in several scripts.
+CLOSING = ".!?:;\"')]…”’»›。．！？：；）」』】〉》؟۔։।॥።၊။។"
 
 
 @dataclass(frozen=True)
@@ -63,6 +62,15 @@ def _again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, later
 
 
+def _closed(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character before each end is in CLOSING; whole characters of one to three bytes are compared."""
+    before = lambda steps: np.where(ends >= steps, data[np.maximum(ends - steps, 0)], 0).astype(np.int64)
+    last, second, third = before(1), before(2), before(3)
+    # Bytes above 0xBF begin a character; continuations lie between 0x80 and 0xBF.
+    code = np.where(last < 0x80, last, np.where(second >= 0xC0, second << 8 | last, third << 16 | second << 8 | last))
+    return np.isin(code, [int.from_bytes(c.encode(), "big") for c in CLOSING])
+
+
 def _running(mask: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(mask) + 1, np.int64)
     np.cumsum(mask, out=sums[1:])
@@ -106,7 +114,7 @@ def judge(texts: Texts, rules: Rules) -> list[pa.Array]:
     same_word = _running(same_word)
     capitals = count(_running((data >= 65) & (data <= 90)))
     letters = capitals + count(_running((data >= 97) & (data <= 122)))
-    open_end = ~CLOSING[data[ends[after - 1] - 1]] if len(after) else np.zeros(0, bool)
+    open_end = ~_closed(data, ends[after - 1])
     failed = ((words < rules.short_words) & open_end
               | (count(_running(data == ord("|"))) > rules.bars_per_word * words)
               | (count(symbols) > rules.symbols_per_word * words)

@@ -50,3 +50,12 @@ def test_failing_lines_leave_the_text(spark):
     assert [r.text for r in kept] == [good + "\n" + prose(3, 60)]
     assert kept[0].n_chars == len(kept[0].text) and list(kept[0].asDict()) == docs.columns
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_sentences_end_in_any_script(spark):
+    """Short lines count as headings unless whole characters close them."""
+    closed = ["你好。", "Так.", "何？", "« Oui »", "“Yes”", "हाँ।", "نعم؟", "So…", "x)"]
+    headings = ["Сигнал", "Konie się", "你好", "é", "Ûb", "»x", "\u0126"]
+    body = "\n".join(prose(i, 40) for i in range(2))
+    rows = {r.doc_id: r for r in quality.clean_lines(frame(spark, [f"{body}\n{line}" for line in closed + headings])).collect()}
+    assert [rows[i].lost_chars for i in range(len(rows))] == [0] * len(closed) + [len(line) for line in headings]
