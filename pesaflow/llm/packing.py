@@ -9,7 +9,7 @@ leaves about one sequence partly filled.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,30 +45,45 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def fillings(room: int, counts: list[int], present: int, width: int = 4) -> list[tuple[int, ...]]:
+def fillings(room: int, counts: list[int], present: int, mirror: int, width: int = 4) -> list[tuple[int, ...]]:
     """Undominated fillings of a room, the fullest first.
 
     A filling is dominated if another has an item at least as large for each of its items. A
     single item as large as the room dominates all others. ``width`` bounds the alternatives
-    tried for each item.
+    tried for each item; the fullest 4 * ``width`` fillings are compared. Bit n of ``present``
+    tells whether there is an item of length n, and ``mirror`` has the same bits from the other
+    end, so that a shift shows all pairs of items that fill a room exactly.
     """
     found: list[tuple[int, ...]] = []
-
-    def extend(chosen: tuple[int, ...], left: int) -> bool:
-        mask = present & ((1 << (min(left, chosen[-1] if chosen else left) + 1)) - 1)
+    capacity = len(counts) - 1
+
+    def extend(chosen: tuple[int, ...], left: int, last: int, times: int) -> bool:
+        """Add items no larger than the last one, which is there so many times. True once the room is full."""
+        most = min(left, last)
+        mask = present & ((2 << most) - 1)
+        # Behind the first item, so that a large one which nearly fills the room still comes first.
+        if chosen and not mask >> left:
+            half = left + 1 >> 1
+            pairs = (mask & (mirror >> (capacity - left))) >> half
+            larger = half + (pairs & -pairs).bit_length() - 1
+            other = left - larger
+            if pairs and counts[larger] > (times if larger == last else 0) + (larger == other):
+                found.append((*chosen, larger, other))
+                return True
         tried = 0
         while mask and tried < width:
             item = mask.bit_length() - 1
             mask ^= 1 << item
-            if counts[item] > chosen.count(item):
+            again = times if item == last else 0
+            if counts[item] > again:
                 tried += 1
-                if extend((*chosen, item), left - item):
+                if extend((*chosen, item), left - item, item, again + 1):
                     return True
         if not tried:
             found.append(chosen)
         return left == 0
 
-    extend((), room)
+    extend((), room, room, 0)
     found.sort(key=lambda items: (-sum(items), len(items)))
     kept: list[tuple[int, ...]] = []
     for items in found[:4 * width]:
@@ -88,16 +103,18 @@ def complete_bins(lengths: list[int], capacity: int, steps: int = 4) -> list[lis
     best = best_fit(lengths, capacity)
     total = sum(lengths)
     fewest = -(-total // capacity)
-    counts, present = [0] * (capacity + 1), 0
-    for length in lengths:
-        counts[length] += 1
-        present |= 1 << length
+    counts, present, mirror = [0] * (capacity + 1), 0, 0
 
-    def change(items: tuple[int, ...], by: int) -> None:
-        nonlocal present
+    def change(items: Iterable[int], by: int) -> None:
+        nonlocal present, mirror
         for item in items:
+            before = counts[item]
             counts[item] += by
-            present = present | 1 << item if counts[item] else present & ~(1 << item)
+            if not before or not counts[item]:
+                present ^= 1 << item
+                mirror ^= 1 << (capacity - item)
+
+    change(lengths, 1)
 
     def undo() -> None:
         nonlocal waste
@@ -108,7 +125,7 @@ def complete_bins(lengths: list[int], capacity: int, steps: int = 4) -> list[lis
     def around_largest() -> Iterator[tuple[int, ...]]:
         largest = present.bit_length() - 1
         change((largest,), -1)
-        options = fillings(capacity - largest, counts, present)
+        options = fillings(capacity - largest, counts, present, mirror)
         change((largest,), 1)
         return iter([(largest, *items) for items in options])
 
@@ -141,7 +158,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     into full pieces, of which the first may be shorter. One row per piece: doc_id, piece,
     start (tokens of the document before it), length, ids (little-endian unsigned 32-bit),
     sequence_id and offset in that sequence. A null text is empty and makes a piece of one
-    token. Repeated documents are packed as often as they occur; other columns are not read.
+    token. Repeated documents are packed as often as they occur, those without a doc_id like any
+    other; other columns are not read. Which pieces share a sequence depends on the documents
+    alone, not on how they are partitioned.
     """
     path = tokenizer_path or default_path()
     schema = StructType([docs.schema["doc_id"], StructField("piece", IntegerType()), StructField("start", LongType()),
@@ -173,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
                 yield from rows(found, batch.column("doc_id").type)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The block's pieces in sequences, numbered apart from the full ones."""
+        """The block's pieces, which come in a fixed order, in sequences numbered apart from the full ones."""
         next_id = 1 << 62 | TaskContext.get().partitionId() << 40
         by_length, id_type = defaultdict(list), None
         for batch in batches:
@@ -195,4 +214,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     made = spark.read.schema(schema).parquet(at)
     short = made.where("sequence_id is null")
     blocks = max(1, -(-short.count() // BLOCK))
-    return made.where("sequence_id is not null").unionAll(short.repartition(blocks, F.xxhash64("doc_id", "ids")).mapInArrow(pack, schema))
+    # Sorted, so that a block which is packed again after a lost executor comes out the same.
+    dealt = short.repartition(blocks, F.xxhash64("doc_id", "ids")).sortWithinPartitions("length", "doc_id", "piece", "ids")
+    return made.where("sequence_id is not null").unionAll(dealt.mapInArrow(pack, schema))

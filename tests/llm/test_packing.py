@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -55,3 +55,16 @@ def test_pieces_hold_the_tokens_of_each_text(spark):
         assert at <= 1024
     assert len(sequences) <= sum(r.length for r in rows) / 1024 + 6
     assert packing.pack_documents(frame(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_sequences_do_not_depend_on_partitions(spark):
+    texts = [prose(i, 20 + i % 90) for i in range(400)] + ODD + [prose(3, 50)] * 20
+    docs = frame(spark, texts, ids=[None if i % 50 == 0 else i // 2 for i in range(len(texts))])
+
+    def sequences(parts: int) -> Counter:
+        shared = defaultdict(list)
+        for r in packing.pack_documents(docs.repartition(parts)).collect():
+            shared[r.sequence_id].append((r.offset, r.doc_id, r.piece, r.ids))
+        return Counter(tuple(sorted(pieces, key=lambda p: p[0])) for pieces in shared.values())
+
+    assert sequences(3) == sequences(7)
