@@ -45,3 +45,19 @@ def test_removes_what_a_plain_count_removes(spark, monkeypatch, length, often):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(frame(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_passages_in_two_documents(spark):
+    """Passages of 51 to 120 words go from both documents once they have 400 bytes, and stay below that."""
+    passages = [prose(10_000 + n, n, 5000) for n in range(51, 121)]
+    around = lambda i: (prose(20_000 + i, 70, 9000), prose(30_000 + i, 70, 9000))
+    texts = [f"{before} {passages[i % len(passages)]} {after}" for i in range(2 * len(passages)) for before, after in [around(i)]]
+    rows = {r.doc_id: r for r in repeats.remove_repeats(frame(spark, texts)).collect()}
+    lengths = [len(p.encode()) for p in passages]
+    assert min(lengths) < 380 and max(lengths) > 500
+    for i, text in enumerate(texts):
+        length, kept = lengths[i % len(passages)], bytes(rows[i].kept).decode()
+        if length >= 400:
+            assert passages[i % len(passages)][:200] not in kept and length <= rows[i].n_removed <= length + 10
+        elif length < 390:  # The same characters around a passage may lengthen it.
+            assert kept == text
