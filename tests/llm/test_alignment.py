@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -63,3 +64,11 @@ def test_text_without_tokens_and_empty_tables(spark):
     rows = alignment.align_tokens(frame(spark, [None, ""], ids=[7, 7])).collect()
     assert [tuple(r) for r in rows] == [(7, 0, 0, 0, 0, 0, 0, "")] * 2
     assert alignment.align_tokens(frame(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_blocks_are_written_and_read_one_at_a_time(spark, tmp_path, monkeypatch):
+    """Memory must not grow with the blocks of a task, so each has a row group of its own."""
+    monkeypatch.setattr(alignment, "new_location", lambda *_: str(tmp_path / "blocks"))
+    alignment.align_tokens(frame(spark, [prose(i, 10_000) for i in range(60)]).coalesce(1), block_windows=5)
+    files = [pq.ParquetFile(file).metadata for file in (tmp_path / "blocks").glob("*.parquet")]
+    assert [file.num_row_groups for file in files] == [file.num_rows for file in files] and files[0].num_rows > 1
