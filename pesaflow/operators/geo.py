@@ -283,15 +283,20 @@ def demand_cells(wards: DataFrame, weights: DataFrame, cell: float = 0.02, least
 
 
 def unserved_cells(cells: DataFrame, register: DataFrame, reach_km: float, cell: float = 0.02) -> DataFrame:
-    """The cells whose centre no agent is within ``reach_km`` of. Only agents in cells nearby are compared."""
+    """The cells whose centre no agent is within ``reach_km`` of. Only agents in cells nearby are compared.
+
+    The cells are listed once for each cell nearby, not the agents: there are as many cells as the
+    wards' area holds, however many agents there are.
+    """
     steps = [F.lit(int(math.ceil(reach_km / km / cell)) + 1) for km in (KM_PER_DEG_LON * 0.9, KM_PER_DEG_LAT)]
     spots = register.select(F.col("latitude").alias("alat"), F.col("longitude").alias("alon")).distinct()
-    near = spots.select("alat", "alon", *(F.floor(F.col(c) / cell).alias(n) for c, n in (("alon", "cx"), ("alat", "cy"))))
-    for name, step in zip(("cx", "cy"), steps):
-        near = near.withColumn(name, F.explode(F.sequence(F.col(name) - step, F.col(name) + step)))
-    near = near.withColumnsRenamed({"cx": "nx", "cy": "ny"})
+    spots = spots.select("alat", "alon", *(F.floor(F.col(c) / cell).alias(n) for c, n in (("alon", "ax"), ("alat", "ay"))))
+    around = cells.select("cx", "cy", "latitude", "longitude").distinct()
+    for near, name, step in zip(("nx", "ny"), ("cx", "cy"), steps):
+        around = around.withColumn(near, F.explode(F.sequence(F.col(name) - step, F.col(name) + step)))
     close = haversine_km(F.col("latitude"), F.col("longitude"), F.col("alat"), F.col("alon")) <= reach_km
-    return cells.join(near, (F.col("cx") == F.col("nx")) & (F.col("cy") == F.col("ny")) & close, "left_anti")
+    served = around.join(spots, (F.col("nx") == F.col("ax")) & (F.col("ny") == F.col("ay")) & close, "left_semi").select("cx", "cy").distinct()
+    return cells.join(served, ["cx", "cy"], "left_anti")
 
 
 def suggest_sites(wards: DataFrame, weights: DataFrame, register: DataFrame, k: int = 20, reach_km: float = 3.0, cell: float = 0.02) -> DataFrame:

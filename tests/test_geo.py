@@ -137,3 +137,23 @@ def test_sites_reach_more_demand_than_cluster_centres(spark, data_root):
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(register.where("latitude != 0"))
     centres = np.array(KMeans(k=20, seed=1).fit(features).clusterCenters())
     assert reached(places) > reached(centres)
+
+
+def test_unserved_cells_do_not_copy_the_agents(spark):
+    """Many agents on a small grid: what is sent to every executor is bounded, and the cells left equal a plain comparison."""
+    agents = spark.range(20_000).selectExpr("id agent_id", "-1.5D + floor(id / 200) * 1e-3D latitude", "36.5D + id % 200 * 5e-4D longitude")
+    places = [(x, y, (y + 0.5) * 0.02, (x + 0.5) * 0.02) for x in range(1815, 1840) for y in range(-85, -60)]
+    cells = spark.createDataFrame([("W1", *place, 1.0) for place in places],
+                                  "ward_code string, cx bigint, cy bigint, latitude double, longitude double, demand double")
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "16m")
+    try:
+        left = {(r.cx, r.cy) for r in G.unserved_cells(cells, agents, 3.0).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    lat, lon = np.radians(np.array([tuple(r) for r in agents.select("latitude", "longitude").collect()])).T
+    for x, y, *centre in places:
+        a, b = np.radians(centre)
+        h = np.sin((lat - a) / 2) ** 2 + np.cos(lat) * np.cos(a) * np.sin((lon - b) / 2) ** 2
+        assert ((x, y) in left) == (2 * G.EARTH_RADIUS_KM * np.arcsin(np.sqrt(h.min())) > 3.0)
