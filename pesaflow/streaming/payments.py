@@ -17,6 +17,7 @@ Payments are judged in order of arrival, so files must land in that order.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -175,8 +176,9 @@ FIRST_ALERT_SCHEMA = T.StructType([
     T.StructField("phone", T.StringType()), T.StructField("transaction_id", T.StringType()),
     T.StructField("alerted_at", T.TimestampType()), T.StructField("score", T.DoubleType()),
     T.StructField("payments", T.LongType())])
-_CUSTOMER_STATE = T.StructType([T.StructField("payments", T.LongType()), T.StructField("max_cents", T.LongType()),
-                                T.StructField("total_cents", T.LongType()), T.StructField("alerted", T.BooleanType())])
+# Customers lie in so many groups by hash. One call and one state row for each customer take far longer than the rule.
+CUSTOMER_GROUPS = 1 << 11
+_CUSTOMERS = {"payments": 0, "max_cents": -(1 << 62), "total_cents": 0, "alerted": False}  # with the figures of a new customer
 
 
 def rule_scores(payments: np.ndarray, max_cents: np.ndarray, total_cents: np.ndarray) -> np.ndarray:
@@ -184,20 +186,25 @@ def rule_scores(payments: np.ndarray, max_cents: np.ndarray, total_cents: np.nda
     return np.select([(payments >= 10) & (max_cents >= 5_000_000), max_cents >= 10_000_000, total_cents >= 25_000_000], [0.9, 0.7, 0.6], 0.1)
 
 
-def _first_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    payments, max_cents, total_cents, alerted = state.get if state.exists else (0, -(1 << 62), 0, False)
-    if alerted:
-        return
-    rows = pd.concat(list(batches)).sort_values(["received_at", "transaction_id"])
-    cents = rows["cents"].to_numpy(np.int64)
-    counts, largest, totals = payments + np.arange(1, len(rows) + 1), np.maximum.accumulate(np.append(max_cents, cents))[1:], total_cents + np.cumsum(cents)
-    scores = rule_scores(counts, largest, totals)
-    hits = np.flatnonzero(scores >= 0.7)
-    state.update((int(counts[-1]), int(largest[-1]), int(totals[-1]), bool(len(hits))))
+def _first_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """First alerts of a group of customers. State is a table of their figures so far, by phone."""
+    known = pd.read_feather(io.BytesIO(state.get[0])).set_index("phone") if state.exists else pd.DataFrame(_CUSTOMERS, index=pd.Index([], name="phone"))
+    rows = pd.concat(list(batches)).sort_values(["received_at", "transaction_id"], ignore_index=True)
+    at = known.index.get_indexer(rows["phone"])  # -1, and so the last value, for a new customer
+    payments, max_cents, total_cents, alerted = (np.append(known[name].to_numpy(type(new)), new)[at] for name, new in _CUSTOMERS.items())
+    cents = rows.groupby("phone", sort=False)["cents"]
+    rows["payments"] = payments + cents.cumcount() + 1
+    rows["max_cents"] = np.maximum(max_cents, cents.cummax())
+    rows["total_cents"] = total_cents + cents.cumsum()
+    rows["score"] = rule_scores(rows["payments"], rows["max_cents"], rows["total_cents"])
+    hits = rows[(rows["score"] >= 0.7) & ~alerted].drop_duplicates("phone")
+    rows["alerted"] = alerted | rows["phone"].isin(hits["phone"])
+    latest = rows.drop_duplicates("phone", keep="last").set_index("phone")[list(_CUSTOMERS)]
+    table = io.BytesIO()
+    pd.concat([known[~known.index.isin(latest.index)], latest]).reset_index().to_feather(table)
+    state.update((table.getvalue(),))
     if len(hits):
-        hit = hits[0]
-        yield pd.DataFrame({"phone": [key[0]], "transaction_id": [rows["transaction_id"].iloc[hit]], "alerted_at": [rows["received_at"].iloc[hit]],
-                            "score": [scores[hit]], "payments": [counts[hit]]})
+        yield hits.rename(columns={"received_at": "alerted_at"})[FIRST_ALERT_SCHEMA.names]
 
 
 def start_first_alerts(spark: SparkSession, staged_target: str, alerts_target: str, checkpoint: str,
@@ -206,9 +213,10 @@ def start_first_alerts(spark: SparkSession, staged_target: str, alerts_target: s
     lifts the rule score to 0.7, once per customer, even across restarts."""
     _prepare_state_store(spark)
     payments = staged_stream(spark, staged_target).select(
-        "phone", "transaction_id", "received_at", (F.col("amount") * 100).cast("bigint").alias("cents"))
-    alerts = payments.groupBy("phone").applyInPandasWithState(
-        _first_alert, FIRST_ALERT_SCHEMA, _CUSTOMER_STATE, "append", GroupStateTimeout.NoTimeout)
+        "phone", "transaction_id", "received_at", (F.col("amount") * 100).cast("bigint").alias("cents"),
+        F.pmod(F.xxhash64("phone"), F.lit(CUSTOMER_GROUPS)).alias("customers"))
+    alerts = payments.groupBy("customers").applyInPandasWithState(
+        _first_alerts, FIRST_ALERT_SCHEMA, "figures binary", "append", GroupStateTimeout.NoTimeout)
     return _start(alerts, "append", alerts_target, checkpoint, available_now, processing_time)
 
 

@@ -158,3 +158,19 @@ def test_a_repeated_batch_is_written_once(spark):
     write(rows.where("key = 'a'").withColumn("value", F.lit(5)), 10)
     assert sorted(tuple(r) for r in read_latest(spark, at, ["key"], rows.schema).collect()) == [("a", 5), ("b", 2)]
     assert read_latest(spark, f"{at}/missing", ["key"], rows.schema).count() == 0
+
+
+def test_first_alerts_keep_few_state_rows_for_many_customers(spark, tmp_path):
+    """5000 customers with ten payments each: a state row or a call for each customer would take most of the time."""
+    # made-up payments for the test; every 50th customer pays 60,000 at the 3rd, and every 70th 100,000 at the 5th
+    payments = spark.range(50_000).selectExpr(
+        "concat('T', id) transaction_id", "concat('2547', lpad(id % 5000, 8, '0')) phone",
+        "cast(case when id % 5000 % 50 = 0 and id div 5000 = 2 then 60000 when id % 5000 % 70 = 0 and id div 5000 = 4 then 100000 else 10 end as decimal(18,2)) amount",
+        "timestamp_seconds(1700000000 + id) transaction_time", "timestamp_seconds(1700000000 + id) received_at", "'1' short_code",
+        f"'{P.DEFAULT_EVENT_TYPE}' event_type", "'x' account_reference")
+    payments.write.parquet(str(tmp_path / "staged"))
+    query = S.start_first_alerts(spark, str(tmp_path / "staged"), str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= S.CUSTOMER_GROUPS
+    found = {int(r.phone[4:]): (r.payments, r.score) for r in read_appended(spark, str(tmp_path / "alerts"), S.FIRST_ALERT_SCHEMA).collect()}
+    assert found == {**{c: (10, 0.9) for c in range(0, 5000, 50)}, **{c: (5, 0.7) for c in range(0, 5000, 70)}}
