@@ -6,11 +6,16 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pesaflow.operators import forecast
+from pesaflow.operators import ml as M
 from pesaflow.plans import payments
 from pesaflow.plans import risk as jobs
 from pesaflow.sources.tables import read_table
@@ -85,3 +90,22 @@ def test_forecasts_on_held_out_days(spark, data_root, folder):
     intervals = forecast.forecast_intervals(long.where("left >= 30").select("short_code", "ds", "y"))
     held_out = intervals.join(long.where("left < 30"), ["short_code", "ds"])
     assert 0.85 <= held_out.agg(F.avg(F.col("y").between(F.col("lower"), F.col("upper")).cast("int"))).first()[0] <= 0.95
+
+
+def test_boosted_trees_over_bins_equal_trees_over_rows(spark):
+    """The rows trained on are bounded by the bins, and each probability is that of plain training on every row."""
+    rng = np.random.default_rng(4)
+    n = 3000
+    amount, velocity = np.round(rng.lognormal(8, 1, n), 2), rng.integers(1, 15, n)
+    label = (rng.random(n) < np.where((amount > 5000) & (velocity > 8), 0.6, 0.03)).astype(float)
+    rows = spark.createDataFrame(pd.DataFrame({
+        "amount": amount, "velocity_60s": velocity.astype(float), "sim_swap_days": 9999.0, "is_night": (rng.random(n) < 0.2).astype(float),
+        "label": label, "weight": np.where(label == 1, 10.0, 1.0)}))
+    model = M.fit_boosted_trees(rows, trees=5)
+    bins = model.stages[0]
+    assert bins.transform(rows).select(*bins.getOutputCols(), "label").distinct().count() < n / 2
+    assert all(len(bounds) <= 33 for bounds in bins.getSplitsArray())
+    plain = Pipeline(stages=[VectorAssembler(inputCols=list(M.CLASSIFIER_FEATURES), outputCol="features"), GBTClassifier(
+        featuresCol="features", labelCol="label", weightCol="weight", maxIter=5, maxDepth=5, stepSize=0.1, seed=42)]).fit(rows)
+    found, want = (np.array([r.probability[1] for r in m.transform(rows).select("probability").collect()]) for m in (model, plain))
+    assert np.isclose(found, want, atol=1e-6).mean() > 0.99
