redact_payloads: apply each redaction rule once per text

Symptom: redact_payloads spent most of its CPU time in regular expressions, far more than payloads of about 200 characters need.
Evidence: Timed alone, the e-mail rule took the longest, as it began anew at each character of a word. The phone and key rules ran twice per payload, for the check for bracketed amounts and for its result.
Fix: Spark now shares the text of the first two rules. Keys and addresses are looked for where a run of their characters begins, and addresses only in texts with an @.
Effect: at 1 GB of input CPU 1357 -> 447 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 116 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7070 -> 2289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 194 -> 62 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1412 -> 482 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 123 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,14 +26,16 @@ def normalize_phones(events: DataFrame) -> DataFrame:
 
 # Log redaction rules, applied in this order, each to the previous result.
 PHONE_RUN = r"(?<![0-9])[0-9]{10,12}(?![0-9])"
-LONG_KEY = r"[A-Za-z0-9]{40,}"
+# Keys and addresses are looked for where a run of their characters begins, not again at each character in it.
+LONG_KEY = r"(?<![A-Za-z0-9])[A-Za-z0-9]{40,}"
 QUOTED = r'"(?:[^"\\]|\\.)*"'
 AMOUNT_NAME = r'"[^"]*(?i:amount)[^"]*"'
 AMOUNT_MEMBER = rf'({AMOUNT_NAME}\s*:\s*)({QUOTED}|[^,}}\]\s]+)'
 AMOUNT_IN_BRACKETS = rf'{AMOUNT_NAME}\s*:\s*[\[{{]'
 # A text in pieces: an amount member up to its opening bracket, a quoted text, a bracket, or what lies between them.
 PIECES = rf'{AMOUNT_IN_BRACKETS}|{QUOTED}|[\[\]{{}}]|[^"\[\]{{}}]+|"'
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# After one address (\G) the next may begin within the same run.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 
 
 def hide_bracketed_amounts(text: F.Column) -> F.Column:
@@ -52,7 +54,8 @@ def hide_bracketed_amounts(text: F.Column) -> F.Column:
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
     whole = F.aggregate(F.regexp_extract_all(text, F.lit(f"({PIECES})"), F.lit(1)), start, step, lambda state: state["text"])
-    return F.when(text.rlike(AMOUNT_IN_BRACKETS), whole).otherwise(text)
+    # With coalesce Spark computes ``text`` once for the check and the result; with otherwise, twice.
+    return F.coalesce(F.when(text.rlike(AMOUNT_IN_BRACKETS), whole), text)
 
 
 def redact_text(c: str | F.Column) -> F.Column:
@@ -60,7 +63,7 @@ def redact_text(c: str | F.Column) -> F.Column:
     s = F.regexp_replace(col, PHONE_RUN, "[PHONE_REDACTED]")
     s = F.regexp_replace(s, LONG_KEY, "[KEY_REDACTED]")
     s = F.regexp_replace(hide_bracketed_amounts(s), AMOUNT_MEMBER, '$1"[AMOUNT_REDACTED]"')
-    return F.regexp_replace(s, EMAIL, "[EMAIL_REDACTED]")
+    return F.when(s.contains("@"), F.regexp_replace(s, EMAIL, "[EMAIL_REDACTED]")).otherwise(s)
 
 
 def redact_payloads(events: DataFrame) -> DataFrame:

@@ -42,6 +42,23 @@ def test_amounts_of_any_shape_are_redacted(spark):
     assert [r[0] for r in df.select(quality.redact_text("payload")).collect()] == list(cases.values())
 
 
+def test_keys_and_addresses_are_redacted_wherever_they_begin(spark):
+    cases = {"ann@example.com%bob@example.co.ke": "[EMAIL_REDACTED][EMAIL_REDACTED]", "a@b,c.d+e@example.org.": "a@b,[EMAIL_REDACTED].",
+             "@example.com x@y@example.com": "@example.com x@[EMAIL_REDACTED]", "é" + "k1" * 20 + "-" + "k" * 39: "é[KEY_REDACTED]-" + "k" * 39,
+             "": "", None: None}
+    df = spark.createDataFrame([(k,) for k in cases], "payload string")
+    assert [r[0] for r in df.select(quality.redact_text("payload")).collect()] == list(cases.values())
+
+
+def test_redaction_computes_its_first_rules_once(spark):
+    # The amount rules name the text that the first two rules return several times.
+    plan = spark.createDataFrame([("x",)], "payload string").select(quality.redact_text("payload"))._jdf.queryExecution().optimizedPlan()
+    seen = spark._jvm.org.apache.spark.sql.catalyst.expressions.EquivalentExpressions(True)
+    seen.addExprTree(plan.expressions().apply(0), getattr(seen, "addExprTree$default$2")())
+    shared = seen.getCommonSubexpressions()
+    assert any(shared.apply(i).toString().endswith("[KEY_REDACTED], 1)") for i in range(shared.size()))
+
+
 def test_means_round_once_and_sums_are_exact(spark):
     # 19,999 cents over 40,000 payments are just under half a cent each.
     staged = spark.range(40_000).select(
