coverage_gaps: send each agent to fewer neighbouring cells

Symptom: The cost of coverage_gaps grew faster than its input. With ten times the agents, its shuffle grew from 2 to 64 MB.
Evidence: Each agent's row worked out its own ring of grid cells and was sent to all of them, 1,169,712 rows for 48,738 agents. The cells became narrow, and so the ring long, because their width ignored what it costs to send a row.
Fix: The ring is worked out once, and half of it will do, since two agents near each other now meet once and count for each other. The width of the cells now weighs rows sent against pairs compared.
Effect: at 1 GB of input CPU 494 -> 256 s, shuffle 1.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 411 -> 114 MB; at 6 GB of input CPU 4699 -> 782 s, shuffle 24.31 -> 3.14 GB, spill 10.79 -> 0.00 GB, read 0.45 -> 0.47 GB, longest task 174 -> 18 s, peak JVM execution memory of a task 1778 -> 306 MB; with hot keys, at 1 GB of input CPU 603 -> 265 s, shuffle 1.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 411 -> 114 MB.

@@ -154,6 +154,8 @@ def density_grid(register: DataFrame, cell: float = 0.02) -> DataFrame:
 
 KM_PER_DEG_LAT = 110.574
 KM_PER_DEG_LON = 111.320
+# So many pairs of points are compared, roughly, in the time it takes to shuffle one row.
+PAIRS_PER_ROW = 50
 
 
 def coverage_gaps(register: DataFrame, km: float = 2.0) -> DataFrame:
@@ -173,10 +175,14 @@ def coverage_gaps(register: DataFrame, km: float = 2.0) -> DataFrame:
     a, b = F.col("latitude") * KM_PER_DEG_LAT, F.col("longitude") * KM_PER_DEG_LON * F.cos(F.radians(tot["mlat"]))
     scaled = pts.select("*", a.alias("a"), b.alias("b"), ((a + b) / km).alias("u"), ((a - b) / km).alias("v"))
     # How many points share a square of ``km`` with the average point.
-    crowd = scalars(scaled.groupBy(F.floor("u"), F.floor("v")).count().agg((F.sum(F.col("count") ** 2) / F.sum("count")).alias("points")))
-    # Balances the sums, whose number grows with this one's fourth power, with the comparisons.
-    cells = F.greatest(F.lit(1), F.ceil(F.pow(2 * crowd["points"] ** 2, F.lit(0.2)))).cast("int")
-    placed = (scaled.withColumn("m", cells).withColumn("i", F.floor(F.col("u") * F.col("m"))).withColumn("j", F.floor(F.col("v") * F.col("m")))
+    crowd = scaled.groupBy(F.floor("u"), F.floor("v")).count().agg((F.sum(F.col("count") ** 2) / F.sum("count")).alias("points"))
+    # With m cells a radius, each point is sent to 4 m cells and compared with about 4 / m times as many points as share its square.
+    # Half of the ring will do: two points meet once, and each counts for the other.
+    m, around = F.col("m"), F.sequence(-F.col("m"), F.col("m"))
+    half = F.filter(F.flatten(F.transform(around, lambda x: F.transform(around, lambda y: F.struct(x.alias("x"), y.alias("y"))))),
+                    lambda cell: (F.greatest(F.abs(cell["x"]), F.abs(cell["y"])) == m) & ((cell["x"] > 0) | ((cell["x"] == 0) & (cell["y"] > 0))))
+    grid = scalars(crowd.select(F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("points") / PAIRS_PER_ROW))).cast("int").alias("m")).select("m", half.alias("half_ring")))
+    placed = (scaled.withColumn("m", grid["m"]).withColumn("i", F.floor(F.col("u") * F.col("m"))).withColumn("j", F.floor(F.col("v") * F.col("m")))
               .drop("u", "v"))
 
     inner = placed.groupBy("i", "j", "m").agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("lat"), F.sum("longitude").alias("lon"))
@@ -185,13 +191,12 @@ def coverage_gaps(register: DataFrame, km: float = 2.0) -> DataFrame:
         inner = (inner.withColumn(side, F.explode(F.sequence(F.col(side) - reach, F.col(side) + reach)))
                  .groupBy(side, other, "m").agg(*(F.sum(c).alias(c) for c in ("n", "lat", "lon"))))
 
-    m, around = F.col("m"), F.sequence(-F.col("m"), F.col("m"))
-    ring = F.filter(F.flatten(F.transform(around, lambda x: F.transform(around, lambda y: F.struct(x.alias("x"), y.alias("y"))))),
-                    lambda cell: F.greatest(F.abs(cell["x"]), F.abs(cell["y"])) == m)
-    probes = placed.select(F.col("agent_id").alias("near_id"), F.col("a").alias("qa"), F.col("b").alias("qb"), "i", "j", F.inline(ring)).select(
-        "near_id", "qa", "qb", (F.col("i") + F.col("x")).alias("i"), (F.col("j") + F.col("y")).alias("j"))
-    border = (probes.join(placed.select("i", "j", "a", "b", "latitude", "longitude"), ["i", "j"])
-              .where(F.abs(F.col("qa") - F.col("a")) + F.abs(F.col("qb") - F.col("b")) <= km)
+    point = F.struct("agent_id", "a", "b", "latitude", "longitude")
+    probes = placed.select(point.alias("p"), "i", "j", F.inline(grid["half_ring"])).select("p", (F.col("i") + F.col("x")).alias("i"), (F.col("j") + F.col("y")).alias("j"))
+    pairs = (probes.join(placed.select("i", "j", point.alias("q")), ["i", "j"])
+             .where(F.abs(F.col("p.a") - F.col("q.a")) + F.abs(F.col("p.b") - F.col("q.b")) <= km))
+    met = lambda one, other: F.struct(F.col(f"{one}.agent_id").alias("near_id"), F.col(f"{other}.latitude"), F.col(f"{other}.longitude"))
+    border = (pairs.select(F.inline(F.array(met("p", "q"), met("q", "p"))))
               .groupBy("near_id").agg(F.count(F.lit(1)).alias("bn"), F.sum("latitude").alias("blat"), F.sum("longitude").alias("blon")))
 
     out = placed.join(inner.drop("m"), ["i", "j"]).join(border, F.col("agent_id") == F.col("near_id"), "left").where(tot["n"] >= 3)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from pesaflow.functions.geometry import _inside, convex_hull
 from pesaflow.operators import geo as G
+from pesaflow.operators.agents import current_register
 from pesaflow.plans import agents as jobs
+from pesaflow.sources.tables import SCHEMAS
 
 
 def _rings(geom):
@@ -99,8 +103,10 @@ def test_demand_weights_average_ties(spark):
     assert got == {"a": 0.25, "b": 0.625, "c": 0.625, "d": 0.95}
 
 
-def test_coverage_gaps_equal_all_pairs_where_agents_crowd(spark):
+@pytest.mark.parametrize("pairs_per_row", [1, G.PAIRS_PER_ROW])
+def test_coverage_gaps_equal_all_pairs_where_agents_crowd(spark, monkeypatch, pairs_per_row):
     """A town, some villages and agents in one spot; the grid gets several cells a radius here."""
+    monkeypatch.setattr(G, "PAIRS_PER_ROW", pairs_per_row)
     rng = np.random.default_rng(6)
     towns = [rng.normal((-1.28, 36.82), 0.01, (500, 2)), rng.normal((-0.1, 34.75), 0.03, (60, 2)), np.full((40, 2), (-4.05, 39.66)), [[0, 0], [-3.0, 38.0]]]
     at = np.concatenate(towns)
@@ -114,6 +120,23 @@ def test_coverage_gaps_equal_all_pairs_where_agents_crowd(spark):
         assert row.far_count == len(far) and np.allclose([row.gap_lat, row.gap_lon], far.mean(0))
 
 
+def test_coverage_gaps_of_repeated_and_missing_ids(spark):
+    """Of a repeated agent the newest extract counts, and rows without an id or a point count nowhere."""
+    rows = [(1, -1.28, 36.82, 1), (1, 0.5, 35.0, 2), (2, -1.285, 36.825, 1), (3, -1.28, 36.82, 1), (None, -1.29, 36.815, 1), (4, None, 36.8, 1), (5, 0.0, 0.0, 1)]
+    columns = [f.name for f in SCHEMAS["agent_updates"]]
+    of = lambda i, lat, lon, day: {"agent_id": i, "latitude": lat, "longitude": lon, "extracted_at": dt.datetime(2024, 3, day)}
+    updates = spark.createDataFrame([tuple(of(*r).get(c) for c in columns) for r in rows], SCHEMAS["agent_updates"])
+    got = {r.agent_id: (r.far_count, r.gap_lat, r.gap_lon) for r in G.coverage_gaps(current_register(updates)).collect()}
+    want = {1: (2, -1.2825, 36.8225), 2: (1, 0.5, 35.0), 3: (1, 0.5, 35.0)}
+    assert got.keys() == want.keys() and all(np.allclose(got[i], want[i]) for i in want)
+
+
+def test_coverage_gaps_list_the_cells_around_once(spark, sf_small):
+    """The steps to the cells around are the same for every agent, so no agent's row may work them out again."""
+    plan = G.coverage_gaps(jobs.register(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate inline(" in plan and "Generate inline(filter(" not in plan
+
+
 def test_sites_reach_more_demand_than_cluster_centres(spark, data_root):
     base = f"{data_root}/sf0.01"
     register, wards, weights = jobs.register(spark, base), jobs.wards(spark, base), jobs.ward_demand_weights(spark, base)
