@@ -27,9 +27,12 @@ def test_only_whole_phones_are_valid(spark):
 
 def test_payloads_are_single_objects(spark):
     rows = [('{"a":1}', True), (' {"a":{"b":[1]}} \n', True), ('{"a":1} x', False), ('{"a":1}{"b":2}', False), ('{"a":1},{"b":2}', False),
-            ("[1]", False), ("", False), (None, False), ('{"a":', False)]
-    got = payments.parse_payloads(spark.createDataFrame(rows, "payload string, want boolean")).collect()
-    assert [r.payload_ok for r in got] == [r.want for r in got]
+            ("[1]", False), ("", False), (None, False), ('{"a":', False), ("\t\r\n{}", True), ("\u00a0{}", False), ("\x0b{}", False), ('"{"', False), ("{", False)]
+    parsed = payments.parse_payloads(spark.createDataFrame(rows, "payload string, want boolean"))
+    assert [r.payload_ok for r in parsed.collect()] == [r.want for r in parsed.collect()]
+    # One reading to check the payload, and one for its fields.
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("JsonExpressionUtils") + plan.count("from_json") == 2
 
 
 def test_amounts_of_any_shape_are_redacted(spark):
